@@ -1,0 +1,64 @@
+"""Per-task counting of shared owners for an assortment of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from tillsight.kernels.batches import index_pairs
+
+PAIR_COLUMNS = "a long, b long, owners_a long, owners_b long, via_hubs long, direct long"
+ROWS_PER_BATCH = 2**16
+
+
+def count_tiles(batches: Iterator[pa.RecordBatch], head: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the products that meet in tiles.
+
+    A product is `(item, owners, hubs)`. Within a tile, the `products` before `split` meet those
+    after it, or all meet each other if `split` is 0. A tile that is not `counted` only nominates
+    its pairs. Pairs of `head` products, sorted by item, recur all the time, so they are added up
+    in a dense matrix and leave the task once; Spark adds up the rare ones.
+    """
+    size = len(head)
+    dense = np.zeros(size * size, np.int32)
+    for batch in filter(len, batches):
+        products = np.column_stack([f.to_numpy() for f in batch["products"].flatten().flatten()])
+        lengths = batch["products"].value_lengths().to_numpy()
+        counted = np.repeat(batch["counted"].to_numpy(zero_copy_only=False), lengths)
+        slots = np.searchsorted(head[:, 0], products[:, 0]) % size
+        in_head = (head[slots, 0] == products[:, 0]) & counted
+        for left, right in index_pairs(*_partners(lengths, batch["split"].to_numpy())):
+            common = in_head[left] & in_head[right]
+            a, b = slots[left[common]], slots[right[common]]
+            np.add.at(dense, np.minimum(a, b) * size + np.maximum(a, b), np.int32(1))
+            left, right = left[~common], right[~common]
+            yield _pair_batch(products[left], products[right], counted[left])
+    filled = np.flatnonzero(dense != 0)
+    for places in np.split(filled, range(ROWS_PER_BATCH, len(filled), ROWS_PER_BATCH)):
+        yield _pair_batch(head[places // size], head[places % size], dense[places])
+
+
+def _partners(lengths: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each product of the concatenated tiles, the range of later ones that it meets."""
+    stop = np.repeat(np.cumsum(lengths), lengths)
+    split = np.repeat(splits, lengths)
+    middle = stop - np.repeat(lengths, lengths) + split
+    place = np.arange(len(stop))
+    return np.where(split == 0, place + 1, np.where(place < middle, middle, stop)), stop
+
+
+def _pair_batch(left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    in_order = left[:, :1] < right[:, :1]
+    a, b = np.where(in_order, left, right).T, np.where(in_order, right, left).T
+    return pa.record_batch(
+        {
+            "a": a[0],
+            "b": b[0],
+            "owners_a": a[1],
+            "owners_b": b[1],
+            "via_hubs": np.bitwise_count(a[2] & b[2]).astype(np.int64),
+            "direct": counts.astype(np.int64),
+        }
+    )

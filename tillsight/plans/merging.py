@@ -1,0 +1,46 @@
+"""Merging per-task partial results without sending all of them to one task."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+FAN_IN = 256
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is spread over in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def keyed_schema(frame: DataFrame, keys: Sequence[str], columns: str) -> StructType:
+    """The `keys` of a frame, followed by more columns."""
+    return StructType([*(frame.schema[key] for key in keys), *StructType.fromDDL(columns)])
+
+
+def spread_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows that are few but costly, on all cores. Spark would size tasks by bytes alone."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *keys).groupBy(*keys)
+
+
+def merge_in_tree(
+    partials: DataFrame, keys: Sequence[str], merge: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """Merge the tasks' partial results level by level, until each key has at most `FAN_IN` left.
+
+    `merge` combines partial results of one key into one of the same schema and bounded size.
+    """
+    sources = shuffle_width(partials.sparkSession)
+    while sources > FAN_IN:
+        sources = math.ceil(sources / FAN_IN)
+        slotted = partials.withColumn("_slot", F.spark_partition_id() % sources)
+        partials = slotted.groupBy(*keys, "_slot").applyInArrow(merge, partials.schema)
+    return partials

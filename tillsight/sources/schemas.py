@@ -1,0 +1,59 @@
+"""The columns of every input table, as Spark SQL type names."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+Columns = Mapping[str, str]
+
+SOURCE_COLUMNS: Columns = {
+    "invoice_no": "string",
+    "stock_code": "string",
+    "description": "string",
+    "quantity": "bigint",
+    "invoice_ts": "timestamp_ntz",
+    "unit_price": "decimal(18,4)",
+    "customer_id": "string",
+    "country": "string",
+}
+
+SCALER: Columns = {"feature": "string", "mean": "double", "scale": "double"}
+CENTRES: Columns = {"cluster_id": "bigint", "centre": "array<double>"}
+LABELS: Columns = {"cluster_id": "bigint", "segment": "string"}
+ADVICE: Columns = {"segment": "string", "advice": "string"}
+RECOMMENDATIONS: Columns = {
+    "item": "string",
+    "rank": "bigint",
+    "neighbor": "string",
+    "similarity": "double",
+}
+CATALOG: Columns = {
+    "description": "string",
+    "popularity_rank": "bigint",
+    "name_rank": "bigint",
+    "n_lines": "bigint",
+    "n_buyers": "bigint",
+}
+
+INPUTS: Mapping[str, Columns] = {
+    "invoice_lines": {**SOURCE_COLUMNS, "loaded_at": "timestamp_ntz"},
+    "export_files": {
+        "file_id": "bigint",
+        "file_name": "string",
+        "received_at": "timestamp_ntz",
+        "payload": "binary",
+    },
+    "segment_requests": {
+        "request_id": "bigint",
+        "requested_at": "timestamp_ntz",
+        "recency": "bigint",
+        "frequency": "bigint",
+        "monetary": "double",
+    },
+    "product_requests": {"request_id": "bigint", "requested_at": "timestamp_ntz", "item": "string"},
+}
+
+
+def ddl(columns: Columns) -> str:
+    """The columns as a schema string."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
