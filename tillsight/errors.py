@@ -19,3 +19,7 @@ class TooFewPointsError(TillsightError):
 
 class UnreadableDateError(TillsightError):
     """Strict cleaning met a purchase whose date cannot be read."""
+
+
+class ConcurrentWriteError(TillsightError):
+    """Two jobs wrote to one location at a time. The later one changed nothing and can be rerun."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,16 @@ ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 MONTH_FIRST_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z"
 
 
+def moment(value: date | str | None) -> Column:
+    """A constant time. Passed as text, it is not shifted by any time zone on its way to Spark."""
+    return F.lit(value and str(value)).cast("timestamp_ntz")
+
+
+def quarter_start(column: str) -> Column:
+    """The first day of the calendar quarter that a date or timestamp falls in."""
+    return F.trunc(F.col(column).cast("date"), "quarter")
+
+
 def month_end(column: str) -> Column:
     """The last day of the month that a date or timestamp falls in."""
     return F.last_day(F.col(column).cast("date"))

@@ -35,6 +35,11 @@ class Catalog:
                 "tillsight.operators.assortment handles any number"
             )
 
+    @classmethod
+    def of(cls, products: DataFrame) -> Catalog:
+        """A catalog from a stored or materialized table of its products."""
+        return cls(products, products.count())
+
     @classmethod
     def most_popular(cls, lines: DataFrame, size: int = CATALOG_SIZE) -> Catalog:
         """The products on the most lines; ties go by name."""
@@ -44,7 +49,7 @@ class Catalog:
         products = materialize(
             top.select("description", "popularity_rank", name_rank.alias("name_rank"), "n_lines")
         )
-        return cls(products, products.count())
+        return cls.of(products)
 
     def numbered(self) -> DataFrame:
         """The products with their `item` number."""

@@ -115,8 +115,14 @@ def fit_many(
 
 def fit(points: DataFrame, k: int, settings: KMeansSettings = DEFAULT_SETTINGS) -> Clustering:
     """The best clustering into `k` non-empty clusters."""
-    for clustering in fit_many(points, [k], settings):
-        return clustering
+    return with_k(fit_many(points, [k], settings), k)
+
+
+def with_k(clusterings: Iterable[Clustering], k: int) -> Clustering:
+    """The result of `fit_many` that has `k` clusters."""
+    for clustering in clusterings:
+        if clustering.k == k:
+            return clustering
     raise TooFewPointsError(f"{k} clusters need at least {k} customers with different features")
 
 

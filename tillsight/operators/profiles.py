@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import exact_mean
@@ -28,11 +28,14 @@ RULE_QUANTILES = {
 }
 
 
-def cluster_means(clustered: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each cluster's size and the means of its members' unscaled features."""
+def cluster_means(
+    clustered: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Each cluster's size, the means of its members' unscaled features, and `extra` aggregates."""
     return clustered.groupBy(*keys, "cluster_id").agg(
         F.count("*").alias("n_customers"),
         *(exact_mean(feature).alias(f"avg_{feature}") for feature in FEATURES),
+        *extra,
     )
 
 

@@ -39,6 +39,23 @@ def answer_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The entries to `insert`, `update` or `delete` so that the `old` lists become the `new`."""
+    before = old.toDF("item", "rank", "old_neighbor", "old_similarity")
+    after = new.toDF("item", "rank", "new_neighbor", "new_similarity")
+    change = (
+        F.when(F.isnull("old_neighbor"), "insert")
+        .when(F.isnull("new_neighbor"), "delete")
+        .otherwise("update")
+    )
+    return (
+        before.join(after, ["item", "rank"], "full")
+        .where("NOT (old_neighbor <=> new_neighbor AND old_similarity <=> new_similarity)")
+        .withColumn("change", change)
+        .select("item", "rank", "change", "old_neighbor", "new_neighbor", "new_similarity")
+    )
+
+
 def unanswered_requests(requests: DataFrame, lines: DataFrame, catalog: Catalog) -> DataFrame:
     """The requested names that have no list, with the likely reason and a suggested spelling."""
     names = catalog.products.withColumnRenamed("description", "item")

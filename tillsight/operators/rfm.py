@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import days_before, month_end, whole_days
+from tillsight.functions.dates import days_before, moment, month_end, whole_days
 from tillsight.operators.cleaning import having
 from tillsight.plans.joins import lookup_join
 from tillsight.plans.scratch import materialize
@@ -107,4 +107,4 @@ def _monthly_activity(lines: DataFrame) -> DataFrame:
 def holdout_cutoff(lines: DataFrame, days: int) -> Column:
     """The moment `days` before the latest sale, as a constant that scans can skip data by."""
     latest = lines.agg(F.max("invoice_ts").cast("string")).first()[0]
-    return days_before(F.lit(latest).cast("timestamp_ntz"), days)
+    return days_before(moment(latest), days)

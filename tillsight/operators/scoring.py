@@ -33,6 +33,10 @@ class SegmentModel:
         """Add the z-scores and everything that `classify` adds."""
         return self.classify(self.scaler.standardize(features))
 
+    def segments(self, features: DataFrame) -> DataFrame:
+        """Add just `cluster_id` and `segment`, which are null for a customer without a recency."""
+        return self.score(features).selectExpr(*features.columns, "cluster_id", "segment")
+
     def classify(self, standardized: DataFrame) -> DataFrame:
         """Add `cluster_id`, `distance`, `segment` and `advice`; all null if a z-score is null."""
         point = [F.col(name) for name in Z_COLUMNS]
@@ -43,6 +47,7 @@ class SegmentModel:
         named = standardized.withColumn("_nearest", nearest).withColumns(
             {
                 "cluster_id": cluster_id,
+                "squared_distance": F.col("_nearest.squared_distance"),
                 "distance": F.sqrt("_nearest.squared_distance"),
                 "segment": text_for(cluster_id, self.labels),
                 "advice": text_for(cluster_id, advice),

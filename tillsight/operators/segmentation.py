@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.geometry import nearest_centre
@@ -28,14 +28,6 @@ MAX_K = 10
 CENTRE_COLUMNS = dict.fromkeys(Z_COLUMNS, "double")
 
 
-@dataclass(frozen=True)
-class Training:
-    """A fitted `model`, and the `clustering` behind it with each cluster's size and inertia."""
-
-    model: SegmentModel
-    clustering: Clustering
-
-
 @dataclass(frozen=True)
 class Comparison:
     """A `report` on candidate models, and the `model` to keep, if there is one."""
@@ -56,12 +48,33 @@ def train_model(
     customers: DataFrame,
     names: Sequence[str] = SEGMENT_NAMES,
     settings: KMeansSettings = DEFAULT_SETTINGS,
-) -> Training:
+) -> SegmentModel:
     """Fit one cluster per name, and number and name the clusters by descending mean spend."""
     scaler = Scaler.fit(customers)
     found = kmeans.fit(_points(scaler.standardize(customers)), len(names), settings)
+    return _named_by_spend(scaler, found, names)
+
+
+def train_with_elbow_curve(
+    customers: DataFrame,
+    names: Sequence[str] = SEGMENT_NAMES,
+    settings: KMeansSettings = DEFAULT_SETTINGS,
+) -> Comparison:
+    """`train_model` and `elbow_curve` from the same passes over the customers."""
+    scaler = Scaler.fit(customers)
+    fits = kmeans.fit_many(_points(scaler.standardize(customers)), range(1, MAX_K + 1), settings)
+    model = _named_by_spend(scaler, kmeans.with_k(fits, len(names)), names)
+    return Comparison(_inertia_table(customers.sparkSession, fits), model)
+
+
+def _named_by_spend(scaler: Scaler, found: Clustering, names: Sequence[str]) -> SegmentModel:
     by_spend = found.descending_by(found.means[:, -1])
-    return Training(SegmentModel(scaler, by_spend.centres_by_id(), dict(enumerate(names))), by_spend)
+    return SegmentModel(scaler, by_spend.centres_by_id(), dict(enumerate(names)))
+
+
+def _inertia_table(spark: SparkSession, fits: Iterable[Clustering]) -> DataFrame:
+    rows = [(found.k, found.inertia, int(found.sizes.sum())) for found in fits]
+    return small_frame(spark, rows, {"k": "bigint", "inertia": "double", "n_customers": "bigint"})
 
 
 def segment_on_logs(
@@ -151,9 +164,7 @@ def elbow_curve(
 ) -> DataFrame:
     """The inertia of the best fit for each number of clusters."""
     points = _points(Scaler.fit(customers).standardize(customers))
-    rows = [(c.k, c.inertia, int(c.sizes.sum())) for c in kmeans.fit_many(points, ks, settings)]
-    columns = {"k": "bigint", "inertia": "double", "n_customers": "bigint"}
-    return small_frame(customers.sparkSession, rows, columns)
+    return _inertia_table(customers.sparkSession, kmeans.fit_many(points, ks, settings))
 
 
 def choose_k(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
@@ -24,6 +26,17 @@ def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner"
     return salted_join(facts, table, key, how)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark one side of a join on unique keys for broadcast, if it measures small enough."""
+    return F.broadcast(table) if measured_bytes(table) <= BROADCAST_BYTES else table
+
+
+def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `changes`, and the `stored` rows whose non-null `keys` are not among them."""
+    changed_keys = broadcast_if_small(changes.select(*keys))
+    return changes.unionByName(stored.join(changed_keys, list(keys), "left_anti"))
+
+
 def measured_bytes(table: DataFrame) -> int:
     """The in-memory size of a table of text and fixed-width columns, from its actual rows."""
 

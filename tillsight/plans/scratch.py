@@ -34,3 +34,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, for results that are read more than once."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_by(frame: DataFrame, column: str) -> DataFrame:
+    """As `materialize`, but partitioned, so that a filter on `column` reads only its own rows."""
+    folder = scratch_folder(frame.sparkSession, f"by-{column}")
+    frame.write.parquet(folder, partitionBy=column)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

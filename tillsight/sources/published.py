@@ -15,13 +15,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.errors import TableError, TillsightError
+from tillsight.errors import ConcurrentWriteError, TableError
 from tillsight.plans.concurrency import side_by_side
+from tillsight.sources.folders import Folder
 from tillsight.sources.schemas import ddl
 from tillsight.sources.tables import small_frame
 
-MAX_APPENDS = 32
-
 
 class PublishedTables:
     """The newest version at a location, plus the changes staged through this object.
@@ -32,12 +31,13 @@ class PublishedTables:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self._files = self._path("_versions").getFileSystem(spark._jsc.hadoopConfiguration())
-        self.version = max((int(n) for n in self._list("_versions") if n.isdigit()), default=0)
-        state = self._load_version() if self.version else {"tables": {}, "notes": {}}
-        self._tables: dict[str, dict] = state["tables"]
-        self.notes: dict = state["notes"]
+        self._root = Folder(spark, location)
+        self.location = self._root.location
+        versions = [int(name) for name in self._root.children("_versions") if name.isdigit()]
+        self.version = max(versions, default=0)
+        manifest = self._manifest(self.version)
+        self._tables: dict[str, dict] = manifest["tables"]
+        self.notes: dict = manifest["notes"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -68,8 +68,10 @@ class PublishedTables:
     def read_or_empty(
         self, name: str, like: DataFrame, partitions: Iterable | None = None
     ) -> DataFrame:
-        """As `read`, but a table that was never written has no rows and the columns of `like`."""
-        return self.read(name, partitions) if name in self else like.limit(0)
+        """The columns of `like` from a table. One that was never written has no rows."""
+        if name not in self:
+            return small_frame(self.spark, [], dict(like.dtypes))
+        return self.read(name, partitions).selectExpr(*like.columns)
 
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Stage `frame` as the whole table."""
@@ -79,44 +81,61 @@ class PublishedTables:
         """Stage several whole tables, with their jobs running side by side."""
         side_by_side(self.spark, [partial(self.write, *table) for table in frames.items()])
 
-    def replace_partitions(
-        self, name: str, frame: DataFrame, partition_by: str, cleared: Iterable = ()
-    ) -> None:
-        """Stage new contents for the partitions in `frame`, and none for other `cleared` ones.
-
-        The partition column holds dates or whole numbers.
-        """
-        written = self._write_folders(name, frame.hint("rebalance", partition_by), partition_by)
-        replaced = {*map(str, cleared), *map(_partition_of, written)}
-        kept = [folder for folder in self._staged(name) if _partition_of(folder) not in replaced]
-        self._stage(name, frame, kept + written)
-
-    def append(self, name: str, frame: DataFrame) -> None:
-        """Stage more rows for an unpartitioned table, rewriting it when it has many folders."""
-        if len(self._staged(name)) >= MAX_APPENDS:
-            self.write(name, self.read(name).unionByName(frame))
-        else:
-            self._stage(name, frame, self._staged(name) + self._write_folders(name, frame, None))
-
-    def commit(self) -> None:
+    def append(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
+        """Stage more rows for a table."""
+        written = self._write_folders(name, frame, partition_by)
+        self._stage(name, frame, self._staged(name) + written)
+
+    def append_all(self, frames: Mapping[str, DataFrame]) -> None:
+        """Stage more rows for several tables, with their jobs running side by side."""
+        side_by_side(self.spark, [partial(self.append, *table) for table in frames.items()])
+
+    def replace_partitions(self, name: str, frame: DataFrame, partition_by: str) -> None:
+        """Stage new contents for the partitions that `frame` has rows for. They are dates."""
+        written = self._write_folders(name, frame, partition_by)
+        self.clear_partitions(name, map(_partition_of, written))
+        self._stage(name, frame, self._staged(name) + written)
+
+    def clear_partitions(self, name: str, partitions: Iterable) -> None:
+        """Stage a table without the given partitions."""
+        cleared = set(map(str, partitions))
+        if name in self:
+            kept = [folder for folder in self._staged(name) if _partition_of(folder) not in cleared]
+            self._tables[name]["folders"] = kept
+
+    def commit(self) -> PublishedTables:
         """Put everything staged into service at once."""
-        draft = self._path(f"_versions/draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps({"tables": self._tables, "notes": self.notes}).encode())
-        finally:
-            stream.close()
-        target = self._version_path(self.version + 1)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise TillsightError(f"another job has published to {self.location}; run this one again")
+        manifest = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
+        if not self._root.create_text(_manifest_name(self.version + 1), manifest):
+            raise ConcurrentWriteError(f"another job has published to {self.location} meanwhile")
         self.version += 1
+        return self
+
+    def unused_folders(self, versions_kept: int = 2) -> list[str]:
+        """The folders that none of the newest versions reads, for a retention policy to expire.
+
+        Folders of a write that is still under way belong to a later version and are left out.
+        """
+        first_kept = max(self.version - versions_kept + 1, 1)
+        used = {
+            (name, folder.partition("/")[0])
+            for version in range(first_kept, self.version + 1)
+            for name, table in self._manifest(version)["tables"].items()
+            for folder in table["folders"]
+        }
+        return [
+            f"{self.location}/{name}/{folder}"
+            for name in self.names()
+            for folder in self._root.children(name)
+            if (name, folder) not in used and _version_of(folder) <= self.version
+        ]
 
     def _write_folders(self, name: str, frame: DataFrame, partition_by: str | None) -> list[str]:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         frame.write.parquet(f"{self.location}/{name}/{folder}", partitionBy=partition_by)
         if partition_by is None:
             return [folder]
-        children = self._list(f"{name}/{folder}")
+        children = self._root.children(f"{name}/{folder}")
         return [f"{folder}/{child}" for child in children if child.startswith(f"{partition_by}=")]
 
     def _stage(self, name: str, frame: DataFrame, folders: list[str]) -> None:
@@ -125,36 +144,30 @@ class PublishedTables:
     def _staged(self, name: str) -> list[str]:
         return self._tables[name]["folders"] if name in self else []
 
-    def _load_version(self) -> dict:
-        stream = self._files.open(self._version_path(self.version))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+    def _manifest(self, version: int) -> dict:
+        if version == 0:
+            return {"tables": {}, "notes": {}}
+        return json.loads(self._root.read_text(_manifest_name(version)))
+
 
-    def _list(self, folder: str) -> list[str]:
-        path = self._path(folder)
-        entries = self._files.listStatus(path) if self._files.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+def publish(location: str, frames: Mapping[str, DataFrame]) -> PublishedTables:
+    """Replace the named tables at a location, all together."""
+    tables = PublishedTables(next(iter(frames.values())).sparkSession, location)
+    tables.write_all(frames)
+    return tables.commit()
 
-    def _version_path(self, version: int):
-        return self._path(f"_versions/{version:010d}")
 
-    def _path(self, relative: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{relative}")
+def partitions_in(frame: DataFrame, column: str) -> list:
+    """The sorted values of a column of calendar periods, such as days or months."""
+    return frame.agg(F.sort_array(F.collect_set(column))).first()[0]
 
 
-def publish(location: str, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Replace one table at a location and return it as read back."""
-    tables = PublishedTables(frame.sparkSession, location)
-    tables.write(name, frame, partition_by)
-    tables.commit()
-    return tables.read(name)
+def _manifest_name(version: int) -> str:
+    return f"_versions/{version:010d}"
 
 
-def partitions_in(frame: DataFrame, column: str) -> list:
-    """The sorted values of a partition column: calendar periods or a fixed number of buckets."""
-    return frame.agg(F.sort_array(F.collect_set(column))).first()[0]
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("write=v").partition("-")[0])
 
 
 def _partition_of(folder: str) -> str:

@@ -17,6 +17,19 @@ SOURCE_COLUMNS: Columns = {
     "country": "string",
 }
 
+DELIVERY_COLUMNS: Columns = {
+    "file_id": "bigint",
+    "file_name": "string",
+    "received_at": "timestamp_ntz",
+}
+RECORD_COLUMNS: Columns = {
+    **DELIVERY_COLUMNS,
+    "encoding": "string",
+    "status": "string",
+    "record_no": "bigint",
+    "record": "string",
+}
+
 SCALER: Columns = {"feature": "string", "mean": "double", "scale": "double"}
 CENTRES: Columns = {"cluster_id": "bigint", "centre": "array<double>"}
 LABELS: Columns = {"cluster_id": "bigint", "segment": "string"}
@@ -37,12 +50,7 @@ CATALOG: Columns = {
 
 INPUTS: Mapping[str, Columns] = {
     "invoice_lines": {**SOURCE_COLUMNS, "loaded_at": "timestamp_ntz"},
-    "export_files": {
-        "file_id": "bigint",
-        "file_name": "string",
-        "received_at": "timestamp_ntz",
-        "payload": "binary",
-    },
+    "export_files": {**DELIVERY_COLUMNS, "payload": "binary"},
     "segment_requests": {
         "request_id": "bigint",
         "requested_at": "timestamp_ntz",

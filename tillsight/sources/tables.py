@@ -64,6 +64,12 @@ def stream_input(
     return reader.parquet(path)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow one of the known input tables in a data folder."""
+    # As a pattern, the location may name a single file as well as a folder.
+    return stream_input(spark, table_path(data_dir, f"{{{name}}}"), name)
+
+
 def read_model_rows(spark: SparkSession, path: str, name: str, expected: Columns) -> list[Row]:
     """The rows of a model table: few, free of nulls, and unique in their first column."""
     rows = read_checked(spark, path, name, expected).take(MAX_MODEL_ROWS + 1)
