@@ -84,18 +84,13 @@ def file_status(first_record: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted. Most records have no quotes and need no pattern."""
+    """The values of a record, with null for missing ones. Few records need the slower pattern."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def field_value(fields: str, place: int) -> Column:
-    """One field of the array column `fields` without its quotes; null if absent or missing."""
-    field = f"get({fields}, {place})"
-    is_quoted = f"""{field} LIKE '"%"'"""
-    inside_quotes = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    tokens = ", ".join(f"""'{token}', '"{token}"'""" for token in MISSING_TOKENS)
-    return F.expr(
-        f"CASE WHEN {field} IN ({tokens}) THEN NULL"
-        f" WHEN {is_quoted} THEN {inside_quotes} ELSE {field} END"
-    )
+    unquoted = F.transform(with_quotes, _unquoted)
+    fields = F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    return F.transform(fields, lambda field: F.when(~field.isin(*MISSING_TOKENS), field))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inside).otherwise(field)

@@ -1,4 +1,7 @@
-"""Cosine similarity between two sets of buyers, from their sizes and their overlap."""
+"""Cosine similarity, from the columns `shared`, `item_size` and `neighbor_size` of a product pair.
+
+For sets of buyers, those are the size of their overlap and the size of each.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def cosine(shared: Column, size_a: Column, size_b: Column) -> Column:
-    """The overlap divided by the geometric mean of both sizes."""
-    return shared / F.sqrt(size_a.cast("double") * size_b)
+def cosine() -> Column:
+    """The overlap divided by the geometric mean of both sizes, as `similarity`."""
+    return F.expr("shared / sqrt(double(item_size) * neighbor_size)").alias("similarity")
 
 
-def cosine_order(shared: Column, neighbor_size: Column) -> Column:
-    """A key that sorts one product's neighbours like `cosine`, but without a square root.
+def most_similar_first() -> list[Column]:
+    """The order of one product's neighbours by `cosine`, with ties going by name.
 
-    A single division of whole numbers gives equal doubles for equal ratios, so true ties stay ties.
+    A single division of whole numbers gives equal doubles for equal ratios. A square root would
+    split true ties by rounding.
     """
-    return shared.cast("double") * shared / neighbor_size
+    return [F.expr("double(shared) * shared / neighbor_size").desc(), F.col("neighbor")]

@@ -10,23 +10,22 @@ Three tables are published together, so a stopped run loses nothing and doubles
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import quarter_start
+from tillsight.jobs.ingest import STORED_CLEAN_COLUMNS
 from tillsight.operators import parsing
-from tillsight.operators.cleaning import CLEAN_COLUMNS
 from tillsight.plans.concurrency import side_by_side
-from tillsight.plans.joins import broadcast_if_small, lookup_join
-from tillsight.plans.scratch import materialize, materialize_by
+from tillsight.plans.joins import broadcast_if_small
+from tillsight.plans.scratch import materialize_by
 from tillsight.sources.exports import export_records, latest_deliveries
-from tillsight.sources.published import PublishedTables, partitions_in
+from tillsight.sources.published import PublishedTables
 from tillsight.sources.schemas import DELIVERY_COLUMNS
 
-LINE_COLUMNS = (*parsing.POSITION, *CLEAN_COLUMNS, "quarter")
-
 
 def upsert_exports(deliveries: DataFrame, output: str) -> PublishedTables:
     """Load the deliveries that the ledger lacks, in one batch per quarter, oldest first.
@@ -37,11 +36,16 @@ def upsert_exports(deliveries: DataFrame, output: str) -> PublishedTables:
     if "ledger" in tables:
         loaded = broadcast_if_small(tables.read("ledger").select("file_id"))
         deliveries = deliveries.join(loaded, "file_id", "left_anti")
-    records = _parse_by_quarter(deliveries)
-    for quarter in partitions_in(records, "quarter"):
-        _merge_batch(records.where(F.col("quarter") == quarter), tables)
+    # All payloads are parsed in one pass, however the source table is laid out.
+    parsed = parsing.text_of_faults_only(parsing.parse_purchases(export_records(deliveries)))
+    sources = (parsed, deliveries.select(*DELIVERY_COLUMNS))
+    records, arrivals = side_by_side(tables.spark, [partial(_by_quarter, s) for s in sources])
+
+    for quarter, rewritten in _batches(tables.read_or_empty("ledger", arrivals), arrivals):
+        in_batch = F.col("quarter") == quarter
+        _merge_batch(records.where(in_batch), arrivals.where(in_batch), rewritten, tables)
     if "ledger" not in tables:
-        _merge_batch(records, tables)
+        _merge_batch(records, arrivals, [], tables)
     return tables
 
 
@@ -54,43 +58,39 @@ def stored_files(tables: PublishedTables) -> DataFrame:
     return files.select("file_name", "file_id", "n_deliveries", "n_lines", "revenue").fillna(0)
 
 
-def _parse_by_quarter(deliveries: DataFrame) -> DataFrame:
-    """Parse all payloads in one pass, however the source table is laid out."""
-    checked = parsing.check_purchases(parsing.parse_records(export_records(deliveries)))
-    slim = checked.withColumns(
-        {
-            "quarter": quarter_start("received_at"),
-            "record": F.when(F.isnotnull("reason"), F.col("record")),
-        }
-    )
-    return materialize_by(slim, "quarter")
+def _by_quarter(frame: DataFrame) -> DataFrame:
+    return materialize_by(frame.withColumn("quarter", quarter_start("received_at")), "quarter")
+
 
+def _batches(ledger: DataFrame, arrivals: DataFrame) -> list[tuple[date, list[date]]]:
+    """Each quarter with arrivals, and the quarters whose stored lines they may replace.
 
-def _merge_batch(records: DataFrame, tables: PublishedTables) -> None:
-    arrivals = records.where("record_no = 0").selectExpr(*DELIVERY_COLUMNS)
-    replaced = _replaced_deliveries(tables.read_or_empty("ledger", arrivals), arrivals)
-    lines = parsing.purchases(records).selectExpr(*LINE_COLUMNS)
-    steps = [
-        partial(_merge_lines, lines, replaced, tables),
-        partial(tables.append, "ledger", arrivals),
-        partial(tables.append, "quarantine", parsing.quarantined(records)),
+    Those are the quarter itself and, for each of its file names, the last one before it.
+    """
+    names = (
+        ledger.selectExpr("file_name", "quarter", "false AS is_new")
+        .union(arrivals.selectExpr("file_name", "quarter", "true"))
+        .groupBy("file_name", "quarter")
+        .agg(F.bool_or("is_new").alias("is_new"))
+    )
+    previous = F.lag("quarter").over(Window.partitionBy("file_name").orderBy("quarter"))
+    batches = names.withColumn("previous", previous).where("is_new").groupBy("quarter")
+    earlier = sorted(batches.agg(F.collect_set("previous")).collect())
+    return [(quarter, [*before, quarter]) for quarter, before in earlier]
+
+
+def _merge_batch(
+    records: DataFrame, arrivals: DataFrame, rewritten: list[date], tables: PublishedTables
+) -> None:
+    lines = records.where(parsing.is_line()).selectExpr(*STORED_CLEAN_COLUMNS, "quarter")
+    lines = lines.union(tables.read_or_empty("clean_lines", lines, rewritten))
+    current = latest_deliveries(arrivals.union(tables.read_or_empty("ledger", arrivals)))
+    faults = records.where(parsing.is_faulty()).selectExpr(*parsing.QUARANTINE_COLUMNS)
+    tables.clear_partitions("clean_lines", rewritten)
+    appends = [
+        ("clean_lines", lines.join(current, "file_id", "left_semi"), "quarter"),
+        ("ledger", arrivals.hint("rebalance")),
+        ("quarantine", faults.hint("rebalance")),
     ]
-    side_by_side(tables.spark, steps)
+    side_by_side(tables.spark, [partial(tables.append, *table) for table in appends])
     tables.commit()
-
-
-def _replaced_deliveries(ledger: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The deliveries that were current or have just arrived, but are not their name's latest."""
-    contenders = latest_deliveries(ledger).drop("n_deliveries").unionByName(arrivals)
-    replaced = contenders.join(latest_deliveries(contenders), "file_id", "left_anti")
-    return replaced.select("file_id", quarter_start("received_at").alias("quarter"))
-
-
-def _merge_lines(lines: DataFrame, replaced: DataFrame, tables: PublishedTables) -> None:
-    replaced = materialize(replaced)
-    quarters = partitions_in(replaced, "quarter")
-    if quarters:
-        lines = lines.unionByName(tables.read_or_empty("clean_lines", lines, quarters))
-        lines = lookup_join(lines, replaced.select("file_id"), "file_id", "left_anti")
-        tables.clear_partitions("clean_lines", quarters)
-    tables.append("clean_lines", lines, "quarter")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.errors import UnreadableDateError
 from tillsight.operators import parsing
-from tillsight.operators.cleaning import CLEAN_COLUMNS, clean_lines, has_unreadable_customer
+from tillsight.operators.cleaning import CLEAN_COLUMNS, clean_lines, has_unreadable_customer, having
 from tillsight.sources.exports import export_records, only_latest
 from tillsight.sources.published import PublishedTables, publish
 from tillsight.sources.schemas import SOURCE_COLUMNS
 from tillsight.sources.tables import check_columns
 
+RAW_COLUMNS = (*parsing.POSITION, "file_name", "received_at", *parsing.FIELDS)
+STORED_CLEAN_COLUMNS = (*parsing.POSITION, *CLEAN_COLUMNS)
+
 
 def clean_with_quarantine(raw: DataFrame, output: str) -> DataFrame:
     """Publish the lines with an unreadable customer as `quarantine`, and return the purchases.
@@ -20,16 +25,16 @@ def clean_with_quarantine(raw: DataFrame, output: str) -> DataFrame:
     The purchases are a filter over `raw`, which is cheaper to read again than to store.
     """
     lines = check_columns(raw, "invoice_lines", SOURCE_COLUMNS)
-    unreadable = raw.where(has_unreadable_customer()).withColumn("reason", F.lit("bad_customer"))
-    publish(output, {"quarantine": unreadable})
+    unreadable = raw.where(has_unreadable_customer())
+    publish(output, {"quarantine": unreadable.withColumn("reason", F.lit(parsing.BAD_CUSTOMER))})
     return clean_lines(lines)
 
 
 def land_exports(deliveries: DataFrame, output: str) -> PublishedTables:
     """Publish the readable records of every delivery as `raw_lines`."""
-    parsed = parsing.parse_records(export_records(deliveries))
-    raw_lines = parsing.accepted(parsed).selectExpr(*parsing.POSITION, *parsing.FIELDS)
-    return publish(output, {"raw_lines": raw_lines, "quarantine": parsing.quarantined(parsed)})
+    tables = PublishedTables(deliveries.sparkSession, output)
+    stage_raw_exports(deliveries, tables)
+    return tables.commit()
 
 
 def clean_exports(deliveries: DataFrame, output: str, strict: bool = False) -> PublishedTables:
@@ -42,16 +47,28 @@ def clean_exports(deliveries: DataFrame, output: str, strict: bool = False) -> P
     return tables.commit()
 
 
+def stage_raw_exports(deliveries: DataFrame, tables: PublishedTables, append: bool = False) -> None:
+    """The work of `land_exports`, for a job that commits by itself."""
+    parsed = parsing.parse_records(export_records(deliveries))
+    _stage_with_quarantine(parsed, tables, "raw_lines", RAW_COLUMNS, append)
+
+
 def stage_clean_exports(deliveries: DataFrame, tables: PublishedTables, strict: bool) -> None:
-    """The work of `clean_exports`, for a job that publishes more tables along with these."""
-    records = export_records(only_latest(deliveries))
-    checked = parsing.check_purchases(parsing.parse_records(records))
-    lines = parsing.purchases(checked).selectExpr(*parsing.POSITION, *CLEAN_COLUMNS)
-    tables.write_all({"clean_lines": lines, "quarantine": parsing.quarantined(checked)})
+    """The work of `clean_exports`, for a job that commits by itself."""
+    parsed = parsing.parse_purchases(export_records(only_latest(deliveries)))
+    _stage_with_quarantine(parsed, tables, "clean_lines", STORED_CLEAN_COLUMNS, append=False)
     if strict:
         _refuse_bad_dates(tables.read("quarantine"))
 
 
+def _stage_with_quarantine(
+    parsed: DataFrame, tables: PublishedTables, name: str, columns: Sequence[str], append: bool
+) -> None:
+    table = F.when(parsing.is_faulty(), "quarantine").when(parsing.is_line(), name)
+    routed = having(parsing.text_of_faults_only(parsed).withColumn("table", table), "table")
+    tables.write_routed(routed, {name: columns, "quarantine": parsing.QUARANTINE_COLUMNS}, append)
+
+
 def _refuse_bad_dates(quarantine: DataFrame) -> None:
     bad_dates = quarantine.where(F.col("reason") == parsing.BAD_DATE)
     if first := bad_dates.orderBy(*parsing.POSITION).first():

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-PAIRS_PER_CHUNK = 2**18
-
 
 def as_matrix(column: pa.ListArray) -> np.ndarray:
     """A non-empty column of equally long arrays, as one matrix row per array."""
@@ -35,14 +34,16 @@ def with_keys(columns: dict, group: pa.Table, keys: Sequence[str]) -> pa.Table:
     return pa.table({**{key: pa.repeat(group[key][0], length) for key in keys}, **columns})
 
 
-def index_pairs(start: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs `(i, j)` with `start[i] <= j < stop[i]`, in chunks that fit the CPU cache."""
-    lengths = stop - start
-    cuts = np.searchsorted(np.cumsum(lengths), np.arange(0, lengths.sum(), PAIRS_PER_CHUNK)[1:])
-    for chunk in np.split(np.arange(len(lengths)), cuts):
-        counts = lengths[chunk]
-        left = np.repeat(chunk, counts)
-        yield left, np.arange(len(left)) + np.repeat(stop[chunk] - np.cumsum(counts), counts)
+def pack(array: np.ndarray) -> bytes:
+    """An array with its shape and type, as the value of a binary column."""
+    buffer = io.BytesIO()
+    np.save(buffer, array)
+    return buffer.getvalue()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The inverse of `pack`."""
+    return np.load(io.BytesIO(packed))
 
 
 def best_columns(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,132 +1,143 @@
 """The item-by-item matrix of dot products for a catalog of bounded size.
 
-Each task adds its customers into one dense matrix and ships the filled cells in bands of rows.
-What a task ships is therefore bounded by the catalog, however many customers it has read.
+Each task adds its customers into one dense matrix and ships it in bands of rows. What a task ships
+is therefore bounded by the catalog, however many customers it has read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tillsight.kernels.batches import best_columns, index_pairs, split_by_key, with_keys
+from tillsight.kernels.batches import best_columns, pack, split_by_key, unpack, with_keys
 
 BAND_ROWS = 32
-BAND_COLUMNS = "first_row long, diagonal binary, places binary, amounts binary"
+BAND_COLUMNS = "first_row long, cells binary"
+PAIRS_PER_CHUNK = 2**17
+CUSTOMERS_PER_BLOCK = 512
+
+
+class Band(NamedTuple):
+    """Some rows of the matrix. The item arrays run down it and the neighbour arrays across it."""
+
+    item: np.ndarray
+    neighbor: np.ndarray
+    shared: np.ndarray
+    item_size: np.ndarray
+    neighbor_size: np.ndarray
+
+    @classmethod
+    def of(cls, parts: pa.Table) -> Band:
+        """The sum of what all tasks have shipped for one band."""
+        cells = _summed(parts)
+        shared, sizes = cells[:-1], cells[-1]
+        items = parts["first_row"][0].as_py() + np.arange(len(shared))[:, None]
+        return cls(items, np.arange(len(sizes)), shared, sizes[items], sizes)
+
+    def at(self, rows: np.ndarray, columns: np.ndarray) -> dict[str, np.ndarray]:
+        """The chosen cells as table columns."""
+        whole = np.broadcast_arrays(*self)
+        return {name: cells[rows, columns] for name, cells in zip(self._fields, whole, strict=True)}
+
+
+# Keys that sort an item's neighbours by each metric. On whole numbers the first two are a single
+# division, so equal ratios give equal keys.
+ORDERINGS: dict[str, Callable[[Band], np.ndarray]] = {
+    "cosine": lambda b: b.shared * b.shared / b.neighbor_size,
+    "jaccard": lambda b: b.shared / (b.item_size + b.neighbor_size - b.shared),
+    "weighted_cosine": lambda b: np.round(b.shared / np.sqrt(b.item_size * b.neighbor_size), 9),
+}
 
 
 def accumulate(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str], size: int
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], size: int, weighted: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Bands of the sum of `scale * outer(weights)` over baskets, which arrive sorted by `keys`.
+    """The bands of one task's baskets, which arrive sorted by `keys`.
 
-    A basket has distinct `items` below `size`; its `weights` and `scale` are 1 where absent.
+    The `cells` of a band are its rows, followed by the diagonal of the whole matrix.
     """
     for key, pieces in groupby(split_by_key(batches, keys), itemgetter(0)):
-        half = np.zeros((size, size))
+        half = np.zeros((size, size), np.float64 if weighted else np.uint32)
         for _, baskets in pieces:
-            _add_baskets(half, baskets)
+            _add_baskets(half, baskets, weighted)
         diagonal = half.diagonal().copy()
-        np.fill_diagonal(half, diagonal / 2)
         for first in range(0, size, BAND_ROWS):
             rows = slice(first, first + BAND_ROWS)
-            packed = _packed(first, half[rows] + half[:, rows].T, diagonal)
-            yield pa.RecordBatch.from_pylist([dict(zip(keys, key, strict=True)) | packed])
+            cells = np.vstack([half[rows] + half[:, rows].T, diagonal])
+            np.fill_diagonal(cells[:-1, rows], diagonal[rows])
+            narrow = cells if weighted else cells.astype(np.min_scalar_type(diagonal.max()))
+            band = dict(zip(keys, key, strict=True), first_row=first, cells=pack(narrow))
+            yield pa.RecordBatch.from_pylist([band])
 
 
-def _add_baskets(half: np.ndarray, baskets: pa.RecordBatch) -> None:
-    """Add each product of two weights in a basket once, on either side of the diagonal."""
+def _add_baskets(half: np.ndarray, baskets: pa.RecordBatch, weighted: bool) -> None:
+    """Add each two items of a basket once, on either side of the diagonal."""
     items = baskets["items"].flatten().to_numpy().astype(np.int64)
     sizes = baskets["items"].value_lengths().to_numpy()
-    present = baskets.schema.names
-    weights = baskets["weights"].flatten().to_numpy() if "weights" in present else np.ones(len(items))
-    scaled = weights * np.repeat(baskets["scale"].to_numpy(), sizes) if "scale" in present else weights
+    partners = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(items))
+    if "settled" in baskets.schema.names:
+        partners *= partners > np.repeat(baskets["settled"].to_numpy(), sizes)
+    weights = baskets["weights"].flatten().to_numpy() if weighted else None
     row_starts, cells = items * len(half), half.reshape(-1)
-    for left, right in index_pairs(np.arange(len(items)), np.repeat(np.cumsum(sizes), sizes)):
-        np.add.at(cells, row_starts[left] + items[right], scaled[left] * weights[right])
+    for left, right in _pairs(partners):
+        amounts = weights[left] * weights[right] if weighted else np.uint32(1)
+        np.add.at(cells, row_starts[left] + items[right], amounts)
 
 
-def _packed(first_row: int, band: np.ndarray, diagonal: np.ndarray) -> dict:
-    places = np.flatnonzero(band != 0).astype(np.int32)
-    arrays = {"diagonal": diagonal, "places": places, "amounts": band.ravel()[places]}
-    return {"first_row": first_row, **{name: array.tobytes() for name, array in arrays.items()}}
+def _pairs(partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places `(i, j)` with `i <= j < i + partners[i]`, in chunks that fit the CPU cache."""
+    limits = np.arange(PAIRS_PER_CHUNK, partners.sum(), PAIRS_PER_CHUNK)
+    for chunk in np.split(np.arange(len(partners)), np.searchsorted(np.cumsum(partners), limits)):
+        counts = partners[chunk]
+        first_pair = np.cumsum(counts) - counts
+        left = np.repeat(chunk, counts)
+        yield left, np.arange(len(left)) + np.repeat(chunk - first_pair, counts)
 
 
-def _summed(partials: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    """First row, dense rows and whole diagonal of one band, over all tasks."""
-    parts = partials.to_pylist()
-    first = parts[0]["first_row"]
-    diagonal = sum(np.frombuffer(part["diagonal"]) for part in parts)
-    band = np.zeros((min(BAND_ROWS, len(diagonal) - first), len(diagonal)))
-    for part in parts:
-        band.reshape(-1)[np.frombuffer(part["places"], np.int32)] += np.frombuffer(part["amounts"])
-    return first, band, diagonal
+def _summed(parts: pa.Table) -> np.ndarray:
+    return sum(unpack(part.as_py()).astype(np.float64) for part in parts["cells"])
 
 
-def merge_band(partials: pa.Table, keys: Sequence[str]) -> pa.Table:
+def merge_band(parts: pa.Table, keys: Sequence[str]) -> pa.Table:
     """Several tasks' parts of one band as a single part."""
-    packed = _packed(*_summed(partials))
-    return with_keys({name: [value] for name, value in packed.items()}, partials, keys)
-
-
-def _entries(
-    first: int, band: np.ndarray, diagonal: np.ndarray, rows: np.ndarray, columns: np.ndarray
-) -> dict:
-    return {
-        "item": rows + first,
-        "neighbor": columns,
-        "shared": band[rows, columns],
-        "item_size": diagonal[rows + first],
-        "neighbor_size": diagonal[columns],
-    }
-
-
-def all_entries(partials: pa.Table, with_zeros: bool) -> pa.Table:
-    """The cells of one band, each with the diagonal values of its row and column."""
-    first, band, diagonal = _summed(partials)
-    return pa.table(_entries(first, band, diagonal, *np.nonzero((band != 0) | with_zeros)))
-
-
-# Sort keys from (dot product, the item's squared length, the neighbour's). On whole numbers each
-# of the first two is a single division, so equal ratios give equal keys.
-ORDERINGS = {
-    "cosine": lambda shared, _, other: shared * shared / other,
-    "jaccard": lambda shared, own, other: shared / (own + other - shared),
-    "weighted_cosine": lambda shared, own, other: np.round(shared / np.sqrt(own * other), 9),
-}
+    return with_keys({"cells": [pack(_summed(parts))]}, parts, [*keys, "first_row"])
+
+
+def kept_entries(parts: pa.Table, keep: Callable[[Band], np.ndarray]) -> pa.Table:
+    """The cells of one band that `keep` marks."""
+    band = Band.of(parts)
+    return pa.table(band.at(*np.nonzero(keep(band))))
 
 
 def best_entries(
-    partials: pa.Table, keys: Sequence[str], metrics: Sequence[str], n: int, with_zeros: bool
+    parts: pa.Table, keys: Sequence[str], metrics: Sequence[str], n: int, with_zeros: bool
 ) -> pa.Table:
     """Per row of one band and metric: the diagonal cell at rank 0, then the `n` best others."""
-    first, band, diagonal = _summed(partials)
-    sizes = np.where(diagonal > 0, diagonal, 1)
-    own = np.arange(len(band))
+    band = Band.of(parts)
     tables = []
     for metric in metrics:
-        scores = ORDERINGS[metric](band, sizes[own + first, None], sizes)
-        scores[own, own + first] = np.inf
-        if not with_zeros:
-            scores[band == 0] = -np.inf
+        with np.errstate(invalid="ignore"):
+            scores = ORDERINGS[metric](band)
+        scores[band.item == band.neighbor] = np.inf
+        scores[band.shared == 0] = 0 if with_zeros else -np.inf
         rows, columns, ranks = best_columns(scores, n + 1)
         ranked = {"metric": pa.repeat(metric, len(rows)), "rank": ranks}
-        tables.append(with_keys(ranked | _entries(first, band, diagonal, rows, columns), partials, keys))
+        tables.append(with_keys(ranked | band.at(rows, columns), parts, keys))
     return pa.concat_tables(tables)
 
 
 def best_unowned(
     batches: Iterator[pa.RecordBatch], encoder: np.ndarray, decoder: np.ndarray, n: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each basket's `n` highest scores of `basket @ encoder @ decoder`, outside the basket."""
-    block = 512
+    """Replace `items` by the `n` other items that score best in `basket @ encoder @ decoder`."""
     for batch in batches:
-        for start in range(0, len(batch), block):
-            baskets = batch.slice(start, block)
+        for start in range(0, len(batch), CUSTOMERS_PER_BLOCK):
+            baskets = batch.slice(start, CUSTOMERS_PER_BLOCK)
             owned = np.zeros((len(baskets), len(encoder)), encoder.dtype)
             owners = np.repeat(np.arange(len(baskets)), baskets["items"].value_lengths())
             cells = owners, baskets["items"].flatten().to_numpy()
@@ -134,11 +145,10 @@ def best_unowned(
             scores = owned @ encoder @ decoder
             scores[cells] = -np.inf
             rows, items, places = best_columns(scores, n)
-            yield pa.record_batch(
-                {
-                    "customer_id": baskets["customer_id"].take(rows),
-                    "rank": places + 1,
-                    "item": items,
-                    "score": scores[rows, items].astype(np.float64),
-                }
+            yield (
+                baskets.drop_columns("items")
+                .take(rows)
+                .append_column("rank", places + 1)
+                .append_column("item", items.astype(np.int32))
+                .append_column("score", scores[rows, items].astype(np.float64))
             )

@@ -2,131 +2,159 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.similarity import cosine, cosine_order
+from tillsight.functions.similarity import cosine, most_similar_first
+from tillsight.kernels.gram import Band
 from tillsight.operators.cleaning import having
-from tillsight.operators.overlaps import Ownership
-from tillsight.operators.similarity import LIST_LENGTH
+from tillsight.operators.overlaps import (
+    DEFAULT_SETTINGS,
+    ITEM,
+    OverlapSettings,
+    Ownership,
+    as_neighbors,
+)
+from tillsight.operators.similarity import LIST_LENGTH, matrix_entries, nearest_neighbors
+from tillsight.plans.joins import lookup_join, tiled_join
 from tillsight.plans.ranking import top_per_group
+from tillsight.plans.scratch import materialize
 
-# With this many sampled buyers, an estimated similarity has a standard error below 0.0071.
-SAMPLED_BUYERS = 20_000
+PAIR = ["item", "neighbor", "item_size", "neighbor_size"]
+MIRRORED = ["neighbor", "item", "neighbor_size", "item_size"]
+# Keeps a pair that lies exactly on a threshold from being lost to rounding.
+ROUNDING_SLACK = 1e-12
 
 
-def all_product_lists(lines: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def all_product_lists(
+    lines: DataFrame, n: int = LIST_LENGTH, settings: OverlapSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The exact cosine list of every product, filled up with products that share no buyer."""
-    buyers = Ownership.of(having(lines, "description"), F.col("customer_id"))
-    both_ways = buyers.overlaps().selectExpr(
-        "direct + via_hubs AS shared",
-        "stack(2, a, owners_a, b, owners_b, b, owners_b, a, owners_a)"
-        " AS (item, owners, neighbor, neighbor_size)",
-    )
-    candidates = (
-        _best(both_ways, n)
-        .drop("rank")
-        .unionByName(_indirect_candidates(buyers.products, n))
+    buyers = Ownership.of(having(lines, "description"), F.col("customer_id"), settings)
+    in_head = nearest_neighbors(buyers.baskets(), buyers.head.size, n, with_zeros=False)
+    with_tail = top_per_group(_both_ways(buyers.tail_overlaps()), ["item"], most_similar_first(), n)
+    sources = [buyers.head.describe(in_head, "item", "neighbor"), with_tail]
+    if buyers.n_hubs:
+        sources.append(_best_via_hubs(buyers, n))
+
+    candidates = _first_names(buyers.products, n)
+    for source in sources:
+        candidates = candidates.union(source.select(*PAIR, F.col("shared").cast("long")))
+    distinct = (
+        candidates.where("item != neighbor")
         .repartition("item")
-        .groupBy("item", "owners", "neighbor", "neighbor_size")
+        .groupBy(PAIR)
         .agg(F.max("shared").alias("shared"))
     )
-    lists = _best(candidates, n).select(
-        "item",
-        "rank",
-        "neighbor",
-        F.col("shared").alias("co_buyers"),
-        cosine(F.col("shared"), F.col("owners"), F.col("neighbor_size")).alias("similarity"),
+    return top_per_group(distinct, ["item"], most_similar_first(), n).select(
+        "item", "rank", "neighbor", F.col("shared").alias("co_buyers"), cosine()
     )
-    return buyers.describe(lists, "item", "neighbor")
-
-
-def _best(candidates: DataFrame, n: int) -> DataFrame:
-    order = [cosine_order(F.col("shared"), F.col("neighbor_size")).desc(), "neighbor"]
-    return top_per_group(candidates, ["item"], order, n)
-
 
-def _indirect_candidates(products: DataFrame, n: int) -> DataFrame:
-    """For each product, the best neighbours if only hubs counted as shared buyers.
 
-    Among products with the same hubs, those with the fewest buyers are the most similar to anyone,
-    so `n + 1` of them stand for all. The first `n + 1` names do the same for similarity 0. That
-    pool and the distinct hub masks are both bounded by the number of hubs, not by the data.
-    """
-    fewest_buyers = top_per_group(products, ["hubs"], ["owners", "item"], n + 1).drop("rank")
-    pool = fewest_buyers.unionByName(products.where(F.col("item") <= n))
-    pool = pool.agg(F.collect_set(F.struct("item", "owners", "hubs"))).scalar()
-
-    def candidate(other: Column) -> Column:
-        shared = F.bit_count(other["hubs"].bitwiseAND(F.col("hubs"))).cast("long")
-        return F.struct(
-            (-cosine_order(shared, other["owners"])).alias("order"),
-            other["item"].alias("neighbor"),
-            other["owners"].alias("neighbor_size"),
-            shared.alias("shared"),
-        )
-
-    best = F.slice(F.sort_array(F.transform("pool", candidate)), 1, n + 1).alias("best")
-    best_per_mask = products.select("hubs").distinct().withColumn("pool", pool).select("hubs", best)
-    offered = products.join(F.broadcast(best_per_mask), "hubs").select("item", "owners", F.inline("best"))
-    return offered.where("item != neighbor").drop("order")
-
-
-def bought_together(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
+def bought_together(
+    lines: DataFrame, min_baskets: int = 3, settings: OverlapSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Product pairs that share at least `min_baskets` baskets, with confidence and lift.
 
-    A basket is one customer's invoice. Two products can reach the minimum through hubs alone only
-    if each is in that many hubs.
+    A basket is one customer's invoice. A product can reach the minimum through hubs alone only if
+    it is in that many hubs.
     """
     # A customer number has only digits, so the first space tells it from the invoice number.
     basket = F.concat_ws(" ", "customer_id", "invoice_no")
-    baskets = Ownership.of(having(lines, "invoice_no", "description"), basket)
-    n_all = baskets.cells.agg(F.count_distinct("owner")).scalar()
-    shared = F.col("direct") + F.col("via_hubs")
-    pairs = baskets.overlaps(
-        keep_cell=F.col("owners") >= min_baskets, pair_via_hubs=F.bit_count("hubs") >= min_baskets
+    baskets = Ownership.of(having(lines, "invoice_no", "description"), basket, settings)
+    with_tail = baskets.tail_overlaps(min_baskets, F.bit_count("item_hubs") >= min_baskets)
+    shared = F.col("shared")
+    pairs = _ordered_pairs(
+        baskets, lambda band: band.shared >= min_baskets, with_tail.where(shared >= min_baskets)
     )
-    rules = pairs.where(shared >= min_baskets).select(
-        F.col("a").alias("item_a"),
-        F.col("b").alias("item_b"),
-        shared.alias("n_baskets"),
-        (shared / F.col("owners_a")).alias("confidence_ab"),
-        (shared / F.col("owners_b")).alias("confidence_ba"),
-        ((shared / F.col("owners_a")) / (F.col("owners_b") / n_all)).alias("lift"),
+    confidence = shared / F.col("item_size")
+    n_all = baskets.holdings.agg(F.count_distinct("owner")).scalar()
+    return pairs.select(
+        F.col("item").alias("item_a"),
+        F.col("neighbor").alias("item_b"),
+        shared.cast("long").alias("n_baskets"),
+        confidence.alias("confidence_ab"),
+        (shared / F.col("neighbor_size")).alias("confidence_ba"),
+        (confidence / (F.col("neighbor_size") / n_all)).alias("lift"),
     )
-    return baskets.describe(rules, "item_a", "item_b")
 
 
-def similar_pair_estimates(
+def similar_pairs(
     lines: DataFrame,
     threshold: float = 0.3,
     min_buyers: int = 5,
-    sampled_buyers: int = SAMPLED_BUYERS,
+    settings: OverlapSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Pairs whose estimated cosine reaches `threshold`, among products with enough buyers.
+    """All pairs whose cosine reaches `threshold`, among products with enough buyers.
 
-    Each customer draws one pseudo-random number, and a product keeps the buyers whose number is
-    below `sampled_buyers` divided by its buyers. The work per product is thus bounded however many
-    customers there are, and pairs of smaller products are exact. Sampled pairs are let through two
-    standard errors early, so that those just above the threshold are not lost.
+    Only products with a buyer in common are compared. Hubs count as such a buyer only for a product
+    that could reach the threshold through them alone.
     """
-    buyers = Ownership.of(having(lines, "description"), F.col("customer_id"))
-    owners, n_hubs = F.col("owners"), F.bit_count("hubs")
-    draw = F.pmod(F.xxhash64("owner"), F.lit(2**53)) / 2**53
-    best_via_hubs = cosine(n_hubs, owners, F.greatest(n_hubs, F.lit(min_buyers)))
-    pairs = buyers.overlaps(
-        keep_cell=(owners >= min_buyers) & (draw * owners < sampled_buyers),
-        pair_via_hubs=(owners >= min_buyers) & (best_via_hubs >= threshold),
+    buyers = Ownership.of(having(lines, "description"), F.col("customer_id"), settings)
+    least = threshold - ROUNDING_SLACK
+
+    def is_similar(band: Band) -> np.ndarray:
+        has_buyers = (band.item_size >= min_buyers) & (band.neighbor_size >= min_buyers)
+        return has_buyers & (band.shared**2 >= least**2 * band.item_size * band.neighbor_size)
+
+    n_hubs = F.bit_count("item_hubs")
+    at_best = n_hubs / F.sqrt(F.col("item_size") * F.greatest(n_hubs, F.lit(min_buyers)))
+    with_tail = buyers.tail_overlaps(min_buyers, via_hubs=at_best >= least)
+    with_tail = with_tail.where((F.col("neighbor_size") >= min_buyers) & (cosine() >= least))
+    return _ordered_pairs(buyers, is_similar, with_tail).select(
+        F.col("item").alias("item_a"),
+        F.col("neighbor").alias("item_b"),
+        F.col("item_size").cast("long").alias("buyers_a"),
+        F.col("neighbor_size").cast("long").alias("buyers_b"),
+        cosine(),
     )
-    rate = F.least(F.lit(1.0), sampled_buyers / F.greatest("owners_a", "owners_b"))
-    sizes = F.col("owners_a"), F.col("owners_b")
-    shared = F.least(F.col("direct") / rate + F.col("via_hubs"), *sizes)
-    error = F.sqrt(F.col("direct") * (1 - rate)) / rate
-    similar = pairs.where(cosine(shared + 2 * error, *sizes) >= threshold).select(
-        F.col("a").alias("item_a"),
-        F.col("b").alias("item_b"),
-        F.col("owners_a").alias("buyers_a"),
-        F.col("owners_b").alias("buyers_b"),
-        cosine(shared, *sizes).alias("similarity"),
+
+
+def _ordered_pairs(
+    owners: Ownership, keep: Callable[[Band], np.ndarray], with_tail: DataFrame
+) -> DataFrame:
+    """The kept pairs within the head and the given pairs with the tail, smaller name first."""
+    in_head = matrix_entries(
+        owners.baskets(), owners.head.size, lambda band: (band.item < band.neighbor) & keep(band)
+    )
+    named = owners.head.describe(in_head, "item", "neighbor")
+    return named.unionByName(_both_ways(with_tail).where("item < neighbor"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select("shared", F.stack(F.lit(2), *PAIR, *MIRRORED).alias(*PAIR))
+
+
+def _first_names(products: DataFrame, n: int) -> DataFrame:
+    """The first `n + 1` names as candidates for every product: all that similarity 0 can add."""
+    first = as_neighbors(products.orderBy("item").limit(n + 1))
+    fillers = first.agg(F.collect_list(F.struct("neighbor", "neighbor_size"))).scalar()
+    offered = products.withColumn("fillers", fillers).select("*", F.inline("fillers"))
+    return offered.select(*PAIR, F.lit(0).cast("long").alias("shared"))
+
+
+def _best_via_hubs(buyers: Ownership, n: int) -> DataFrame:
+    """Each product's best neighbours if only hubs counted as shared buyers.
+
+    Among products with the same hubs, those with the fewest buyers are the most similar to anyone,
+    so `n + 1` of them stand for all. And products with the same hubs have the same best neighbours.
+    """
+
+    def per_hub(frame: DataFrame) -> DataFrame:
+        repeated = frame.withColumn("hub", F.explode(F.lit(list(range(buyers.n_hubs)))))
+        return repeated.where(F.getbit("item_hubs", "hub") == 1)
+
+    products = buyers.products.where("item_hubs != 0").select(ITEM)
+    rarest = top_per_group(products, ["item_hubs"], ["item_size", "item"], n + 1)
+    rarest = materialize(per_hub(rarest))
+    kinds = rarest.where("rank = 1").select("hub", "item_hubs")
+    overlaps = (
+        tiled_join(kinds, as_neighbors(rarest), "hub")
+        .groupBy("item_hubs", "neighbor", "neighbor_size")
+        .agg(F.count("*").alias("shared"))
     )
-    return buyers.describe(similar, "item_a", "item_b")
+    best = top_per_group(overlaps, ["item_hubs"], most_similar_first(), n + 1)
+    return lookup_join(products, materialize(best), "item_hubs")

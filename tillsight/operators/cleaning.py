@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.money import line_amount
 from tillsight.sources.schemas import SOURCE_COLUMNS
 
-CUSTOMER_NUMBER = r"\A[0-9]+(?:\.[0-9]*)?\z"
+CUSTOMER_NUMBER = r"\A[0-9]++\.?[0-9]*+\z"
 CANCELLATION_PREFIX = "C"
 CLEAN_COLUMNS = (*SOURCE_COLUMNS, "line_total")
 
@@ -58,13 +58,19 @@ def cleaning_outcome() -> Column:
 
 def customer_number() -> Column:
     """The whole part of a readable `customer_id` without leading zeros, at any length."""
-    digits = F.ltrim(F.substring_index("customer_id", ".", 1), F.lit("0"))
-    return F.when(digits == "", "0").otherwise(digits)
+    is_padded = F.col("customer_id").startswith("0")
+    unpadded = F.regexp_extract("customer_id", r"\A0*([0-9]+)", 1)
+    return F.when(is_padded, unpadded).otherwise(F.substring_index("customer_id", ".", 1))
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
     """The purchases, with one spelling per customer and a `line_total`. Other columns stay."""
-    return raw.where(is_purchase()).withColumns(
+    return as_purchases(raw.where(is_purchase()))
+
+
+def as_purchases(lines: DataFrame) -> DataFrame:
+    """The second half of `clean_lines`, for callers that filter the lines themselves."""
+    return lines.withColumns(
         {
             "invoice_no": F.col("invoice_no").cast("string"),
             "customer_id": customer_number(),

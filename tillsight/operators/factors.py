@@ -48,25 +48,22 @@ def latent_recommendations(
     baskets = materialize(baskets.where(F.size("items") > 0))
 
     encoder, decoder = _fit_factors(baskets, catalog.size, factors)
-    best = baskets.select("customer_id", "items").mapInArrow(
+    best = baskets.mapInArrow(
         partial(best_unowned, encoder=encoder, decoder=decoder, n=n),
-        "customer_id string, rank long, item long, score double",
-    )
-    checked = best.join(baskets.select("customer_id", "later_items"), "customer_id").select(
-        "customer_id",
-        "rank",
-        F.col("item").alias("description"),
-        "score",
-        F.array_contains("later_items", F.col("item").cast("int")).alias("bought_later"),
+        "customer_id string, later_items array<int>, rank long, item int, score double",
     )
+    bought_later = F.array_contains("later_items", F.col("item")).alias("bought_later")
+    description = F.col("item").alias("description")
+    checked = best.select("customer_id", "rank", description, "score", bought_later)
     return catalog.describe(checked, "description")
 
 
 def _fit_factors(baskets: DataFrame, size: int, factors: int) -> tuple[np.ndarray, np.ndarray]:
     """The maps from a basket to its factors and back. Only catalog-sized data is collected."""
     # Every customer has the same total weight, so wide accounts do not blur the factors.
-    weighted = baskets.withColumn("scale", 1 / F.size("items"))
-    entries = matrix_entries(weighted, size).where("item <= neighbor")
+    weights = F.array_repeat(1 / F.sqrt(F.size("items")), F.size("items"))
+    weighted = baskets.withColumn("weights", weights)
+    entries = matrix_entries(weighted, size, lambda b: (b.shared > 0) & (b.item <= b.neighbor))
     rows, columns, values = map(np.asarray, entries.select("item", "neighbor", "shared").toArrow())
     buyers = baskets.select(F.explode("items").alias("item")).groupBy("item").count().collect()
     damping = np.array([count for _, count in sorted(buyers)]) ** -POPULARITY_DAMPING

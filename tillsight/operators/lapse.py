@@ -35,11 +35,17 @@ def _labelled_periods(
     lines: DataFrame, cutoff: Column, offsets: list[int], horizon_days: int
 ) -> DataFrame:
     """Features as of each number of `days_back` from the cutoff, with the outcome, from one scan."""
+    # The lines of an invoice that no period's start or end separates can stand in as one line.
+    boundaries = {days_back - span for days_back in offsets for span in (0, horizon_days)}
+    sides = [F.col("invoice_ts") <= days_before(cutoff, days) for days in sorted(boundaries)]
+    invoices = lines.groupBy("customer_id", "invoice_no", *sides).agg(
+        F.max("invoice_ts").alias("invoice_ts"), F.sum("line_total").alias("line_total")
+    )
     as_of = days_before(cutoff, F.col("days_back"))
     known = F.col("invoice_ts") <= as_of
     hidden = {c: F.when(known, F.col(c)) for c in ("invoice_ts", "invoice_no", "line_total")}
     totals = (
-        lines.withColumn("days_back", F.explode(F.lit(offsets)))
+        invoices.withColumn("days_back", F.explode(F.lit(offsets)))
         .where(days_before(F.col("invoice_ts"), horizon_days) <= as_of)
         .withColumns({"known": known, **hidden})
         .groupBy("days_back", "customer_id")

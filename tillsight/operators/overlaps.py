@@ -1,119 +1,136 @@
 """Counting the owners that two products share, for any number of products.
 
 An owner is a customer or a basket. Its cost is the square of its number of products, so one
-marketplace account that buys everything would outweigh all others together. Three things keep the
-work linear and balanced while the counts stay exact:
+marketplace account that buys everything would outweigh all others together. The counts stay exact,
+and the work balanced, by treating three kinds of pairs differently:
 
-* The widest owners are *hubs*. They are never expanded into pairs. Each product carries one bit
-  per hub, and what two products share through hubs is a bitwise and.
-* Any other wide owner is cut into tiles of bounded size, which different tasks work on.
-* Pairs of popular products are added up inside each task and leave it once.
+* The most popular products are the *head*. They account for nearly all pairs, and those are added
+  up in matrices inside the tasks, as for any catalog.
+* A pair with a product from the *tail* is found by a join on the owner, in tiles of bounded size.
+* The owners that would swamp that join are *hubs*, and stay out of it. Each product carries one
+  bit per hub, so what two products share through hubs is a bitwise and.
 
-A pair that shares nothing but hubs is not found by itself. Each caller has an exact rule for the
-few such pairs that can matter to it.
+A tail pair that shares nothing but hubs is not found by itself. Each caller has an exact rule for
+the few such pairs that can matter to it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.kernels.pairs import PAIR_COLUMNS, count_tiles
-from tillsight.plans.joins import lookup_join
-from tillsight.plans.merging import shuffle_width
-from tillsight.plans.ranking import top_ranked, with_position
+from tillsight.operators.catalog import MAX_CATALOG_SIZE, Catalog
+from tillsight.plans.joins import lookup_join, salted_join, tiled_join
 from tillsight.plans.scratch import materialize
 
-HUBS = 10
-TILE_PRODUCTS = 2048
-HEAD_PRODUCTS = 4096
+MAX_HUBS = 63
+ITEM = ["item", "item_size", "item_hubs"]
+NEIGHBOR = ["neighbor", "neighbor_size", "neighbor_hubs"]
+
+
+@dataclass(frozen=True)
+class OverlapSettings:
+    """How the work is divided. Results do not depend on it.
+
+    An owner becomes a hub if its tail products form more than `hub_pairs` pairs.
+    """
+
+    head_size: int = MAX_CATALOG_SIZE
+    hub_pairs: int = 250_000
+
+
+DEFAULT_SETTINGS = OverlapSettings()
 
 
 @dataclass(frozen=True)
 class Ownership:
     """Who has which product.
 
-    `cells` holds the distinct `(owner, description)` pairs. `products` holds each `description`
-    with its `item` number in name order, its number of `owners` and its bit mask of `hubs`.
-    `wide_owners` holds the hubs and the owners to be tiled, with `is_hub` and their `blocks`.
+    `holdings` has one row with the head `items` of each `owner`, and one for each tail
+    `description` that it has. `hub_bit` is the owner's bit, or 0. `products` has each name as
+    `item`, with its number of owners (`item_size`), its `item_hubs` and its `head_number`, if any.
     """
 
-    cells: DataFrame
+    head: Catalog
+    holdings: DataFrame
     products: DataFrame
-    wide_owners: DataFrame
+    n_hubs: int
 
     @classmethod
-    def of(cls, lines: DataFrame, owner: Column) -> Ownership:
-        """From lines with a description and an expression that names their owner."""
-        cells = materialize(lines.select(owner.alias("owner"), "description").distinct())
-        widths = materialize(cells.groupBy("owner").count())
-        hubs = top_ranked(widths, [F.desc("count"), "owner"], HUBS)
-        hubs = F.broadcast(hubs.selectExpr("owner", "shiftleft(1L, int(rank) - 1) AS bit"))
-        products = (
-            cells.join(hubs, "owner", "left")
-            .groupBy("description")
-            .agg(F.count("*").alias("owners"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("hubs"))
-        )
-        owners = widths.join(hubs, "owner", "left").select(
-            "owner",
-            F.isnotnull("bit").alias("is_hub"),
-            F.ceil(F.col("count") / TILE_PRODUCTS).alias("blocks"),
+    def of(cls, lines: DataFrame, owner: Column, settings: OverlapSettings) -> Ownership:
+        """From lines with a description, and an expression that names their owner."""
+        head = Catalog.most_popular(lines, settings.head_size)
+        tail_name = F.when(F.isnull("item"), F.col("description")).alias("description")
+        holdings = materialize(
+            head.select(lines, "left")
+            .groupBy(owner.alias("owner"), tail_name)
+            .agg(F.collect_set("item").alias("items"))
         )
-        wide_owners = materialize(owners.where("is_hub OR blocks > 1"))
-        numbered = materialize(with_position(products, ["description"], "item"))
-        return cls(cells, numbered, wide_owners)
-
-    def overlaps(
-        self,
-        keep_cell: Column | None = None,
-        pair_via_hubs: Column | None = None,
-    ) -> DataFrame:
-        """Pairs of items `a < b` with `owners_a`, `owners_b` and the owners that they share.
-
-        `via_hubs` counts the shared hubs and `direct` the other shared owners. A pair appears if
-        `direct` is above 0, or if it shares a hub and both products satisfy `pair_via_hubs`.
-        `keep_cell` limits the `direct` count to some cells. Both conditions can use the columns
-        of `products`, and `keep_cell` also `owner`.
+        hubs = _costliest_owners(holdings, settings.hub_pairs)
+        bits = (F.when(F.col("owner") == hub, 2**place) for place, hub in enumerate(hubs))
+        holdings = holdings.withColumn("hub_bit", F.coalesce(*bits, F.lit(0)).cast("long"))
+        return cls(head, holdings, materialize(_product_totals(holdings, head)), len(hubs))
+
+    def baskets(self) -> DataFrame:
+        """The head `items` of each `owner`."""
+        return self.holdings.where(F.isnull("description")).select("owner", "items")
+
+    def tail_overlaps(self, min_owners: int = 1, via_hubs: Column | None = None) -> DataFrame:
+        """Each pair with a tail `item` once, with its `neighbor`, `shared` owners and both sizes.
+
+        Tail products with fewer than `min_owners` are left out. A pair that shares only hubs
+        appears if its tail products satisfy `via_hubs`, a condition on the columns of `products`.
         """
-        cells = lookup_join(self.cells, self.wide_owners, "owner", "left")
-        cells = lookup_join(cells.fillna({"is_hub": False, "blocks": 1}), self.products, "description")
-        keep = F.when(F.col("is_hub"), False if pair_via_hubs is None else pair_via_hubs)
-        cells = cells.where(keep.otherwise(True if keep_cell is None else keep_cell))
-
-        popular = self.products.orderBy(F.desc("owners"), "item").select("item", "owners", "hubs")
-        head = np.array(sorted(popular.take(HEAD_PRODUCTS)), np.int64).reshape(-1, 3)
-        partials = _tiles(cells).mapInArrow(partial(count_tiles, head=head), PAIR_COLUMNS)
-        pair = [column for column in partials.columns if column != "direct"]
-        return partials.groupBy(*pair).agg(F.sum("direct").alias("direct"))
-
-    def describe(self, frame: DataFrame, *columns: str) -> DataFrame:
-        """Replace the item numbers in `columns` by their descriptions."""
-        named = materialize(frame)
-        for column in columns:
-            names = self.products.select("item", "description").toDF(column, "_name")
-            named = lookup_join(named, names, column).drop(column).withColumnRenamed("_name", column)
-        return named.select(frame.columns)
-
-
-def _tiles(cells: DataFrame) -> DataFrame:
-    """Every two products of an owner meet in exactly one tile, made of one or two of its blocks."""
-    block = F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block")
-    blocks = cells.groupBy("owner", "is_hub", "blocks", block).agg(
-        F.collect_list(F.struct("item", "owners", "hubs")).alias("products")
-    )
-    sides = blocks.withColumn("partner", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumns(
-        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    )
-    # Tiles are small in bytes but costly, so their number of tasks is not left to Spark.
-    tiles = (
-        sides.repartition(shuffle_width(cells.sparkSession), "owner", "low", "high")
-        .groupBy("owner", "low", "high", "is_hub")
-        .agg(F.collect_list("products").alias("sides"))
-    )
-    return tiles.selectExpr(
-        "flatten(sides) AS products", "if(low = high, 0, size(sides[0])) AS split", "NOT is_hub AS counted"
+        cells = self.holdings.where(F.isnotnull("description"))
+        products = self.products.where(F.isnull("head_number") & (F.col("item_size") >= min_owners))
+        tail = lookup_join(
+            cells.selectExpr("owner", "hub_bit = 0 AS counted", "description AS item"),
+            products.select(ITEM),
+            "item",
+        )
+        tail = materialize(tail.where("counted" if via_hubs is None else tail.counted | via_hubs))
+        shared = F.expr("direct + bit_count(item_hubs & neighbor_hubs)").alias("shared")
+        pairs = self._pairs_with_head(tail).unionByName(_pairs_within_tail(tail))
+        return pairs.select("item", "neighbor", shared, "item_size", "neighbor_size")
+
+    def _pairs_with_head(self, tail: DataFrame) -> DataFrame:
+        """Baskets travel to their tail products whole, so these pairs are never shuffled."""
+        head_products = self.products.where(F.isnotnull("head_number"))
+        return (
+            salted_join(tail, self.baskets(), "owner")
+            .repartition("item")
+            .withColumn("head_number", F.explode("items"))
+            .groupBy(*ITEM, "head_number")
+            .agg(F.count_if("counted").alias("direct"))
+            .join(F.broadcast(as_neighbors(head_products)), "head_number")
+            .drop("head_number")
+        )
+
+
+def as_neighbors(products: DataFrame) -> DataFrame:
+    """Rename the `ITEM` columns for the other side of a pair."""
+    return products.withColumnsRenamed(dict(zip(ITEM, NEIGHBOR, strict=True)))
+
+
+def _costliest_owners(holdings: DataFrame, min_pairs: int) -> list[str]:
+    n_tail = F.count("description")
+    pairs = n_tail.cast("double") * (n_tail + F.sum(F.size("items")))
+    costs = holdings.groupBy("owner").agg(pairs.alias("pairs")).where(F.col("pairs") > min_pairs)
+    return [row.owner for row in costs.orderBy(F.desc("pairs"), "owner").take(MAX_HUBS)]
+
+
+def _product_totals(holdings: DataFrame, head: Catalog) -> DataFrame:
+    totals = (
+        holdings.withColumn("head_number", F.explode_outer("items"))
+        .groupBy("description", "head_number")
+        .agg(F.count("*").alias("item_size"), F.bit_or("hub_bit").alias("item_hubs"))
     )
+    named = head.describe(totals.withColumn("item", F.col("head_number")), "item")
+    return named.withColumn("item", F.coalesce("item", "description")).select(*ITEM, "head_number")
+
+
+def _pairs_within_tail(tail: DataFrame) -> DataFrame:
+    pairs = tiled_join(tail, as_neighbors(tail.drop("counted")), "owner").where("item < neighbor")
+    return pairs.groupBy(*ITEM, *NEIGHBOR).agg(F.count_if("counted").alias("direct"))

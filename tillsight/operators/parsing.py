@@ -1,7 +1,7 @@
 """From the text records of CSV exports to typed lines, and on to purchases.
 
-No record is lost on the way. One that cannot be used gets a `reason`, and `quarantined` lists it
-with its file, position and original text.
+A file or record that cannot be read is not lost. It gets a `reason`, and keeps its position and
+original text for the quarantine.
 """
 
 from __future__ import annotations
@@ -9,23 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.csv_text import HEADER, field_value, split_fields
+from tillsight.functions.csv_text import HEADER, split_fields
 from tillsight.functions.dates import parse_export_time
-from tillsight.operators.cleaning import clean_lines, has_unreadable_customer, is_purchase
+from tillsight.operators.cleaning import as_purchases, has_unreadable_customer, is_purchase
 from tillsight.plans.evaluation import evaluated_once
 from tillsight.sources.schemas import SOURCE_COLUMNS
 
 FIELDS = tuple(HEADER.values())
 NUMBERS = ("quantity", "unit_price")
 POSITION = ("file_id", "record_no")
+QUARANTINE_COLUMNS = ("file_id", "file_name", "record_no", "reason", "record")
 QUANTITY = r"\A-?[0-9]{1,18}\z"
 PRICE = r"\A-?[0-9]{1,14}(?:\.[0-9]{1,4})?\z"
-BAD_DATE = "bad_date"
+BAD_DATE, BAD_CUSTOMER = "bad_date", "bad_customer"
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the eight `FIELDS` and a `reason`. Short records are padded; dates and ids stay text."""
-    values = (field_value("_fields", place).alias(name) for place, name in enumerate(FIELDS))
     reason = (
         F.when(F.col("status") == "empty", "empty_file")
         .when(F.col("status") == "bad_header", "bad_header")
@@ -36,48 +36,57 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     return (
         records.withColumn("_fields", evaluated_once(split_fields(F.col("record"))))
-        .select("*", F.inline(F.array(F.struct(*values))))
+        .withColumns({name: F.get("_fields", place) for place, name in enumerate(FIELDS)})
         .withColumn("reason", evaluated_once(reason))
         .withColumns({name: F.col(name).try_cast(SOURCE_COLUMNS[name]) for name in NUMBERS})
         .drop("_fields")
     )
 
 
-def check_purchases(parsed: DataFrame) -> DataFrame:
-    """Add `invoice_ts`, and a `reason` for an unreadable customer or a purchase's unreadable date.
+def parse_purchases(records: DataFrame) -> DataFrame:
+    """As `parse_records`, but with clean, dated lines in place of the records without a fault.
 
-    The date of a record that cleaning drops anyway is no fault.
+    An unreadable customer is a fault too, and so is an unreadable date, unless cleaning drops the
+    record anyway. The row that stands for each file stays.
     """
-    invoice_ts = evaluated_once(parse_export_time(F.col("invoice_date")))
-    has_bad_date = F.isnotnull("invoice_date") & F.isnull("invoice_ts") & is_purchase()
-    fault = F.when(has_unreadable_customer(), "bad_customer").when(has_bad_date, BAD_DATE)
-    reason = F.coalesce("reason", F.when(F.col("record_no") > 0, fault))
-    return parsed.withColumn("invoice_ts", invoice_ts).withColumn("reason", reason)
+    is_file = F.col("record_no") == 0
+    has_bad_date = F.isnull("invoice_ts") & F.isnotnull("invoice_date") & F.col("_kept")
+    fault = (
+        F.when(is_file, None)
+        .when(has_bad_date, BAD_DATE)
+        .when(~F.col("_kept") & has_unreadable_customer(), BAD_CUSTOMER)
+    )
+    checked = (
+        parse_records(records)
+        .withColumn("invoice_ts", evaluated_once(parse_export_time(F.col("invoice_date"))))
+        .withColumn("_kept", evaluated_once(is_purchase()))
+        .withColumn("reason", F.coalesce("reason", fault))
+    )
+    return as_purchases(checked.where(F.col("_kept") | is_file | is_faulty()).drop("_kept"))
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The records without a fault."""
-    return parsed.where("record_no > 0 AND reason IS NULL")
+def is_faulty() -> Column:
+    """Whether a file or record belongs in quarantine."""
+    return F.isnotnull("reason")
 
 
-def purchases(checked: DataFrame) -> DataFrame:
-    """The clean lines among the records from `check_purchases`."""
-    return clean_lines(accepted(checked))
+def is_line() -> Column:
+    """Whether a row is a record without a fault."""
+    return (F.col("record_no") > 0) & ~is_faulty()
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
-    """The faulty files, at `record_no` 0, and the faulty records."""
-    faulty = parsed.where("reason IS NOT NULL")
-    return faulty.select("file_id", "file_name", "record_no", "reason", "record")
+def text_of_faults_only(parsed: DataFrame) -> DataFrame:
+    """Clear the original text of the records that were understood, before they are stored."""
+    return parsed.withColumn("record", F.when(is_faulty(), F.col("record")))
 
 
 def file_report(parsed: DataFrame) -> DataFrame:
     """Each delivery's encoding and status, and what became of its records."""
     counts = {
-        "n_records": "record_no > 0",
-        "n_extra_fields": "reason = 'extra_fields'",
-        "n_bad_numbers": "reason IN ('bad_quantity', 'bad_price')",
-        "n_accepted": "record_no > 0 AND reason IS NULL",
+        "n_records": F.col("record_no") > 0,
+        "n_extra_fields": F.col("reason") == "extra_fields",
+        "n_bad_numbers": F.col("reason").isin("bad_quantity", "bad_price"),
+        "n_accepted": is_line(),
     }
     files = parsed.groupBy("file_id", "file_name", "encoding", "status")
-    return files.agg(*(F.count_if(F.expr(test)).alias(name) for name, test in counts.items()))
+    return files.agg(*(F.count_if(test).alias(name) for name, test in counts.items()))

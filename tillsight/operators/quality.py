@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_end
-from tillsight.functions.money import AMOUNT, line_amount
+from tillsight.functions.money import line_amount
 from tillsight.operators.catalog import CATALOG_SIZE, Catalog
 from tillsight.operators.cleaning import (
     clean_lines,
@@ -108,32 +108,40 @@ def unusual_lines(lines: DataFrame, quantity_factor: int = 50, price_factor: int
     lines = having(lines, "description").select(
         "invoice_no", "customer_id", "description", "invoice_ts", "quantity", "unit_price"
     )
-    # Twice the median is the sum of the two middle values, which keeps the comparison exact.
-    twice_quantity, twice_price = F.col("twice_quantity"), F.col("twice_unit_price")
-    flagged = lookup_join(lines, _doubled_medians(lines), "description").select(
+
+    def limit(measure: str, factor: int) -> Column:
+        # Cut down to the measure's own type, it orders lines the same and is cheap to compare.
+        exact = F.floor(F.col(f"median_{measure}") * factor, 4)
+        return exact.try_cast(SOURCE_COLUMNS[measure]).alias(f"{measure}_limit")
+
+    usual = _product_medians(lines, ["quantity", "unit_price"]).select(
+        "description",
+        F.col("median_quantity").cast("double"),
+        F.col("median_unit_price").cast("double").alias("median_price"),
+        limit("quantity", quantity_factor),
+        limit("unit_price", price_factor),
+    )
+    flagged = lookup_join(lines, materialize(usual), "description").selectExpr(
         *lines.columns,
-        (twice_quantity.cast("double") / 2).alias("median_quantity"),
-        (twice_price.cast("double") / 2).alias("median_price"),
-        (F.col("quantity").cast(AMOUNT) * 2 > twice_quantity * quantity_factor).alias("odd_quantity"),
-        (F.col("unit_price") * 2 > twice_price * price_factor).alias("odd_price"),
+        "median_quantity",
+        "median_price",
+        "(quantity > quantity_limit) IS TRUE AS odd_quantity",
+        "(unit_price > unit_price_limit) IS TRUE AS odd_price",
     )
-    return flagged.where(F.col("odd_quantity") | F.col("odd_price"))
+    return flagged.where("odd_quantity OR odd_price")
 
 
-def _doubled_medians(lines: DataFrame) -> DataFrame:
-    measures = ["quantity", "unit_price"]
+def _product_medians(lines: DataFrame, measures: list[str]) -> DataFrame:
+    combinations = lines.groupBy("description", *measures).count()
     middles = order_statistics(
-        lines.unpivot("description", measures, "measure", "value"),
+        combinations.unpivot(["description", "count"], measures, "measure", "value"),
         ["description", "measure"],
         {"lower": F.expr("(n - 1) div 2"), "upper": F.expr("n div 2")},
     )
-    doubled = middles.groupBy("description").agg(
-        *(
-            F.max(F.when(F.col("measure") == name, F.expr("lower + upper"))).alias(f"twice_{name}")
-            for name in measures
-        )
+    median = F.expr("(lower + upper) * 0.5")
+    return middles.groupBy("description").agg(
+        *(F.max(F.when(F.col("measure") == m, median)).alias(f"median_{m}") for m in measures)
     )
-    return materialize(doubled)
 
 
 def product_name_groups(lines: DataFrame) -> DataFrame:

@@ -95,8 +95,10 @@ def customer_recommendations(lines: DataFrame, catalog: Catalog, n: int = LIST_L
     lists = numbered_lists(baskets, catalog, with_zeros=False)
     # Decimal scores add up exactly, so equal sums tie in any order of addition.
     votes = lists.select("item", "neighbor", F.col("similarity").cast("decimal(7,6)").alias("vote"))
+    # Baskets are shuffled rather than their candidates, of which there are five per item.
     candidates = (
-        baskets.withColumn("item", F.explode("items"))
+        baskets.repartition("customer_id")
+        .withColumn("item", F.explode("items"))
         .join(F.broadcast(votes), "item")
         .where(~F.array_contains("items", F.col("neighbor").cast("int")))
         .groupBy("customer_id", F.col("neighbor").alias("description"))

@@ -153,9 +153,12 @@ def daily_product_units(lines: DataFrame) -> DataFrame:
 
 
 def in_windows(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Repeat each row for the `last_day` of every sliding window that holds its `sale_date`."""
+    """Repeat each product's day for the `last_day` of every sliding window that holds it.
+
+    The days are shuffled before they are repeated. A product has no more of them than the calendar.
+    """
     last_days = F.array(*(F.date_add("sale_date", ahead) for ahead in range(days)))
-    return daily.withColumn("last_day", F.explode(last_days))
+    return daily.repartition("description").withColumn("last_day", F.explode(last_days))
 
 
 def window_rankings(windowed_units: DataFrame, n: int = TOP_N) -> DataFrame:

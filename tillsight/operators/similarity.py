@@ -7,15 +7,16 @@ summed band by band. A customer who buys the whole catalog costs one matrix upda
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import numpy as np
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillsight.functions.similarity import cosine, cosine_order
-from tillsight.kernels.gram import BAND_COLUMNS, accumulate, all_entries, best_entries, merge_band
+from tillsight.functions.similarity import cosine, most_similar_first
+from tillsight.kernels import gram
 from tillsight.operators.catalog import CATALOG_SIZE, Catalog, purchase_matrix
 from tillsight.plans.merging import keyed_schema, merge_in_tree, spread_groups
 from tillsight.plans.ranking import top_ranked
@@ -34,14 +35,19 @@ class Recommender:
     catalog: DataFrame
 
 
-def matrix_entries(baskets: DataFrame, size: int, with_zeros: bool = False) -> DataFrame:
-    """The dot product (`shared`) of every `item` and `neighbor`, with their squared lengths.
+def matrix_entries(
+    baskets: DataFrame, size: int, keep: Callable[[gram.Band], np.ndarray]
+) -> DataFrame:
+    """The dot product (`shared`) of an `item` and a `neighbor`, with their squared lengths.
+
+    A basket has distinct `items`, and optionally `weights` for them. Without weights, `shared`
+    counts common buyers and the sizes count each product's buyers. If a basket has a number
+    `settled`, the pairs among that many of its last items are left out.
 
-    A basket has distinct `items`, and optionally `weights` for them and a `scale` for itself.
-    Without either, `shared` counts common buyers and the sizes count each product's buyers.
+    `keep` picks the wanted cells of the matrix, before any of them becomes a row.
     """
     bands = _bands(baskets, size, [])
-    return bands.applyInArrow(lambda band: all_entries(band, with_zeros), ENTRY_COLUMNS)
+    return bands.applyInArrow(lambda parts: gram.kept_entries(parts, keep), ENTRY_COLUMNS)
 
 
 def nearest_neighbors(
@@ -59,26 +65,22 @@ def nearest_neighbors(
     """
     schema = keyed_schema(baskets, keys, f"metric string, rank long, {ENTRY_COLUMNS}")
     return _bands(baskets, size, keys).applyInArrow(
-        lambda band: best_entries(band, keys, metrics, n, with_zeros), schema
+        lambda parts: gram.best_entries(parts, keys, metrics, n, with_zeros), schema
     )
 
 
 def _bands(baskets: DataFrame, size: int, keys: Sequence[str]) -> GroupedData:
-    needed = [c for c in (*keys, "items", "weights", "scale") if c in baskets.columns]
+    needed = [c for c in (*keys, "items", "weights", "settled") if c in baskets.columns]
     ordered = baskets.select(needed).sortWithinPartitions(*keys) if keys else baskets.select(needed)
-    partials = ordered.mapInArrow(
-        partial(accumulate, keys=keys, size=size), keyed_schema(baskets, keys, BAND_COLUMNS)
-    )
+    accumulate = partial(gram.accumulate, keys=keys, size=size, weighted="weights" in needed)
+    partials = ordered.mapInArrow(accumulate, keyed_schema(baskets, keys, gram.BAND_COLUMNS))
     band = [*keys, "first_row"]
-    return spread_groups(merge_in_tree(partials, band, lambda parts: merge_band(parts, keys)), band)
-
-
-def _similarity() -> Column:
-    return cosine(F.col("shared"), F.col("item_size"), F.col("neighbor_size")).alias("similarity")
+    merged = merge_in_tree(partials, band, lambda parts: gram.merge_band(parts, keys))
+    return spread_groups(merged, band)
 
 
 def _as_lists(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return entries.where("rank > 0").select(*keys, "item", "rank", "neighbor", _similarity())
+    return entries.where("rank > 0").select(*keys, "item", "rank", "neighbor", cosine())
 
 
 def numbered_lists(
@@ -101,21 +103,21 @@ def build_recommender(
 
 def item_similarity(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Shared buyers and cosine for every ordered pair that has a buyer, the diagonal included."""
-    entries = matrix_entries(catalog.baskets(lines), catalog.size).select(
-        "item", "neighbor", F.col("shared").cast("long").alias("co_buyers"), _similarity()
-    )
-    return catalog.describe(entries, "item", "neighbor")
+    entries = matrix_entries(catalog.baskets(lines), catalog.size, lambda band: band.shared > 0)
+    co_buyers = F.col("shared").cast("long").alias("co_buyers")
+    pairs = entries.select("item", "neighbor", co_buyers, cosine())
+    return catalog.describe(pairs, "item", "neighbor")
 
 
 def similarity_grid(lines: DataFrame, size: int = GRID_SIZE) -> DataFrame:
     """The full similarity matrix of the most popular products, zeros included, for a heatmap."""
     catalog = Catalog.most_popular(lines, size)
-    grid = matrix_entries(catalog.baskets(lines), catalog.size, with_zeros=True)
+    grid = matrix_entries(catalog.baskets(lines), catalog.size, lambda band: band.shared >= 0)
     for side in ("item", "neighbor"):
         axis = catalog.numbered().select("item", "description", "popularity_rank")
         axis = F.broadcast(axis.toDF(side, "description", f"{side}_rank"))
         grid = grid.join(axis, side).drop(side).withColumnRenamed("description", side)
-    return grid.select("item", "neighbor", "item_rank", "neighbor_rank", _similarity())
+    return grid.select("item", "neighbor", "item_rank", "neighbor_rank", cosine())
 
 
 def similar_items(
@@ -139,8 +141,8 @@ def similar_items(
     others = row.where(F.col("neighbor") != item).withColumns(
         {"item": item, "item_size": row.agg(F.max("shared")).scalar()}
     )
-    order = [cosine_order(F.col("shared"), F.col("neighbor_size")).desc(), "neighbor"]
-    return catalog.describe(_as_lists(top_ranked(others, order, n)), "item", "neighbor")
+    best = top_ranked(others, most_similar_first(), n)
+    return catalog.describe(_as_lists(best), "item", "neighbor")
 
 
 def jaccard_lists(lines: DataFrame, catalog: Catalog, n: int = LIST_LENGTH) -> DataFrame:

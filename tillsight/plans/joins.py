@@ -1,4 +1,4 @@
-"""Joins from many rows to one, where a single key may hold a large share of the rows."""
+"""Joins that stay balanced when a single key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tillsight.plans.merging import shuffle_width
+from tillsight.plans.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 FIELD_BYTES = 24
+TILE_ROWS = 1024
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -57,6 +59,32 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner"
     return spread.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides. Each side is read twice.
+
+    The matches of such a key are cut into tiles of about `rows` by `rows`, for different tasks.
+    """
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    grids = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / rows).alias("_down"),
+        F.ceil(F.count_if(~F.col("is_left")) / rows).alias("_across"),
+    )
+    large = materialize(grids.where("_down * _across > 1"))
+    is_needed = not large.isEmpty()
+    tile = [key, "_down", "_across"] if is_needed else [key]
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        if is_needed:
+            sized = lookup_join(side, large, key, "left").fillna(1, [own, other])
+            side = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+            side = side.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
+        # Tiles are small in bytes but costly, so the number of tasks is not left to Spark.
+        return side.repartition(shuffle_width(side.sparkSession), *tile).hint("merge")
+
+    tiles = placed(left, "_down", "_across").join(placed(right, "_across", "_down"), tile)
+    return tiles.drop("_down", "_across")
+
+
 def _fanout(facts: DataFrame, key: str) -> Column:
     """The number of tasks for each key. Fewer keys than tasks can exceed one task's fair share."""
     key_hash = F.xxhash64(key)

@@ -53,9 +53,10 @@ def order_statistics(
 
     Positions count from 0 and are expressions of the column `n`; one outside the group gives null.
     Equal values are counted before any sorting, and a large group is sorted by many tasks. Neither
-    the keys nor the values may be null.
+    the keys nor the values may be null. If there is a column `count`, a row stands for that many.
     """
-    counts = frame.groupBy(*keys, "value").count()
+    count = F.sum("count") if "count" in frame.columns else F.count("*")
+    counts = frame.groupBy(*keys, "value").agg(count.alias("count"))
     ranged = materialize(
         counts.repartitionByRange(*keys, "value").withColumn("_range", F.spark_partition_id())
     )

@@ -14,7 +14,8 @@ from tillsight.sources.tables import read_table
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of every delivery, typed and numbered, as landed in a raw table."""
     deliveries = read_table(spark, data_dir, "export_files")
-    return ingest.land_exports(deliveries, scratch_folder(spark, "raw-exports")).read("raw_lines")
+    tables = ingest.land_exports(deliveries, scratch_folder(spark, "raw-exports"))
+    return tables.read("raw_lines").drop("file_name", "received_at")
 
 
 def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,8 +136,8 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any two products with five or more buyers each whose estimated cosine is 0.3 or more."""
-    return assortment.similar_pair_estimates(read_lines(spark, data_dir))
+    """Any two products with five or more buyers each whose cosine is 0.3 or more."""
+    return assortment.similar_pairs(read_lines(spark, data_dir))
 
 
 def _lines_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ class PublishedTables:
         if partitions is not None:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return [f"{self.location}/{name}/{folder}" for folder in folders]
+        return [f"{self.location}/{folder}" for folder in folders]
 
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """A table, or the given partitions of it. Later changes do not affect the frame."""
@@ -62,7 +63,8 @@ class PublishedTables:
         columns = self._tables[name]["columns"]
         if not folders:
             return small_frame(self.spark, [], columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.location}/{name}")
+        base = folders[0].rpartition("/write=")[0]
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
         return reader.parquet(*folders).selectExpr(*columns)
 
     def read_or_empty(
@@ -86,9 +88,18 @@ class PublishedTables:
         written = self._write_folders(name, frame, partition_by)
         self._stage(name, frame, self._staged(name) + written)
 
-    def append_all(self, frames: Mapping[str, DataFrame]) -> None:
-        """Stage more rows for several tables, with their jobs running side by side."""
-        side_by_side(self.spark, [partial(self.append, *table) for table in frames.items()])
+    def write_routed(
+        self, frame: DataFrame, columns: Mapping[str, Sequence[str]], append: bool = False
+    ) -> None:
+        """Stage several tables from one pass over `frame`, whose column `table` routes each row.
+
+        `columns` names the tables, and the columns that each of them shows.
+        """
+        stored = frame.selectExpr("table", *dict.fromkeys(chain(*columns.values())))
+        written = self._write_folders("-and-".join(columns), stored, "table")
+        for name, shown in columns.items():
+            own = [folder for folder in written if _partition_of(folder) == name]
+            self._stage(name, frame.selectExpr(*shown), self._staged(name) + own if append else own)
 
     def replace_partitions(self, name: str, frame: DataFrame, partition_by: str) -> None:
         """Stage new contents for the partitions that `frame` has rows for. They are dates."""
@@ -118,24 +129,24 @@ class PublishedTables:
         """
         first_kept = max(self.version - versions_kept + 1, 1)
         used = {
-            (name, folder.partition("/")[0])
+            tuple(folder.split("/")[:2])
             for version in range(first_kept, self.version + 1)
-            for name, table in self._manifest(version)["tables"].items()
+            for table in self._manifest(version)["tables"].values()
             for folder in table["folders"]
         }
         return [
-            f"{self.location}/{name}/{folder}"
-            for name in self.names()
-            for folder in self._root.children(name)
-            if (name, folder) not in used and _version_of(folder) <= self.version
+            f"{self.location}/{name}/{write}"
+            for name in sorted({name for name, _ in used})
+            for write in self._root.children(name)
+            if (name, write) not in used and _version_of(write) <= self.version
         ]
 
     def _write_folders(self, name: str, frame: DataFrame, partition_by: str | None) -> list[str]:
-        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        frame.write.parquet(f"{self.location}/{name}/{folder}", partitionBy=partition_by)
+        folder = f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        frame.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
         if partition_by is None:
             return [folder]
-        children = self._root.children(f"{name}/{folder}")
+        children = self._root.children(folder)
         return [f"{folder}/{child}" for child in children if child.startswith(f"{partition_by}=")]
 
     def _stage(self, name: str, frame: DataFrame, folders: list[str]) -> None:

@@ -41,24 +41,20 @@ def track_shared_buyers(
 def stored_similarity(tables: PublishedTables) -> DataFrame:
     """Each pair of different products with a shared buyer, its counts and its cosine."""
     counts = tables.read("pair_counts")
-    pairs = counts.where("item < neighbor").toDF("item_a", "item_b", "co_buyers")
+    pairs = counts.where("item < neighbor").withColumnRenamed("co_buyers", "shared")
     buyers = F.broadcast(counts.where("item = neighbor").select("item", "co_buyers"))
-    for side in "ab":
-        pairs = pairs.join(buyers.toDF(f"item_{side}", f"buyers_{side}"), f"item_{side}")
-    sizes = [F.col(name) for name in ("co_buyers", "buyers_a", "buyers_b")]
-    scored = pairs.select("item_a", "item_b", *sizes, cosine(*sizes).alias("similarity"))
-    return Catalog.of(tables.read("catalog")).describe(scored, "item_a", "item_b")
+    for side in ("item", "neighbor"):
+        pairs = pairs.join(buyers.toDF(side, f"{side}_size"), side)
+    scored = pairs.select("item", "neighbor", "shared", "item_size", "neighbor_size", cosine())
+    named = Catalog.of(tables.read("catalog")).describe(scored, "item", "neighbor")
+    return named.toDF("item_a", "item_b", "co_buyers", "buyers_a", "buyers_b", "similarity")
 
 
 def _count_batch(purchases: DataFrame, tables: PublishedTables, size: int) -> None:
     grown = materialize(_grown_baskets(purchases, tables))
-    # A customer's new basket is added to the matrix, and their old one is taken out of it.
-    swaps = grown.selectExpr("stack(2, concat(owned, items), 1D, owned, -1D) AS (items, scale)")
-    counts = (
-        matrix_entries(swaps, size)
-        .where("item <= neighbor")
-        .select("item", "neighbor", F.col("shared").cast("long").alias("co_buyers"))
-    )
+    baskets = grown.selectExpr("concat(items, owned) AS items", "size(owned) AS settled")
+    added = matrix_entries(baskets, size, lambda b: (b.shared > 0) & (b.item <= b.neighbor))
+    counts = added.selectExpr("item", "neighbor", "bigint(shared) AS co_buyers")
     if "pair_counts" in tables:
         pairs = counts.unionByName(tables.read("pair_counts")).groupBy("item", "neighbor")
         counts = pairs.agg(F.sum("co_buyers").alias("co_buyers"))

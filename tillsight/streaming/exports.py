@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.operators import parsing
-from tillsight.sources.exports import export_records
-from tillsight.sources.published import PublishedTables
+from tillsight.jobs.ingest import stage_raw_exports
 from tillsight.streaming.runner import publish_batches
 
-RAW_COLUMNS = (*parsing.POSITION, "file_name", "received_at", *parsing.FIELDS)
-
 
 def land_exports(deliveries: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append each delivery once: its readable records to `raw_lines`, the rest to `quarantine`."""
-    return publish_batches(deliveries, _land_batch, output, every)
-
-
-def _land_batch(deliveries: DataFrame, tables: PublishedTables) -> None:
-    parsed = parsing.parse_records(export_records(deliveries))
-    raw_lines = parsing.accepted(parsed).selectExpr(*RAW_COLUMNS)
-    tables.append_all({"raw_lines": raw_lines, "quarantine": parsing.quarantined(parsed)})
+    return publish_batches(deliveries, partial(stage_raw_exports, append=True), output, every)
