@@ -1,52 +1,48 @@
-"""Distances in feature space, unrolled per axis so that they stay in generated code."""
+"""Distances in feature space, unrolled per axis so that they stay in generated code.
+
+A point is a sequence of column names or numbers. The formulas are written as SQL text, because
+building them operator by operator would take a thousand calls into the JVM.
+"""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Point = Sequence[Column]
-Centre = Sequence[Column | float]
+Point = Sequence[str | float]
 
 # Beyond this distance from the origin, squared distances no longer tell the centres apart.
 FAR_AWAY = 1e12
 
 
-def add_up(terms: Iterable[Column]) -> Column:
-    """The sum of several columns, from left to right."""
-    return reduce(operator.add, terms)
-
+def as_sql(value: str | float) -> str:
+    """A column name as it is, or a number as a double that keeps every bit."""
+    return value if isinstance(value, str) else f"double('{float(value)!r}')"
 
-def squared_length(vector: Iterable[Column]) -> Column:
-    """The squared Euclidean length of a vector."""
-    return add_up(value * value for value in vector)
 
-
-def squared_distance(point: Point, other: Centre) -> Column:
+def squared_distance(point: Point, other: Point) -> str:
     """The squared Euclidean distance between two points."""
-    return squared_length(a - b for a, b in zip(point, other, strict=True))
+    return " + ".join(
+        f"pow({as_sql(a)} - {as_sql(b)}, 2)" for a, b in zip(point, other, strict=True)
+    )
 
 
-def nearest_centre(point: Point, centres: Mapping[int, Centre]) -> Column:
-    """A struct with the nearest centre's `cluster_id` and `squared_distance`; ties to the lowest id.
+def nearest_centre(axes: Sequence[str], centres: Mapping[int, Point]) -> Column:
+    """A struct of the nearest centre's `cluster_id` and `squared_distance`; ties to the lowest id.
 
     For an extremely distant point, the nearest centre is the one lying furthest in its direction.
     """
-    is_far = add_up(F.abs(value) for value in point) > FAR_AWAY
-    away = [value / -FAR_AWAY for value in point]
-    candidates = []
-    for cluster_id, centre in centres.items():
-        distance = squared_distance(point, centre)
-        lag = add_up(a * b for a, b in zip(away, centre, strict=True))
-        candidates.append(
-            F.struct(
-                F.when(is_far, lag).otherwise(distance).alias("order"),
-                F.lit(cluster_id).cast("long").alias("cluster_id"),
-                distance.alias("squared_distance"),
-            )
+    is_far = " + ".join(f"abs({axis})" for axis in axes) + f" > {as_sql(FAR_AWAY)}"
+    away = [f"{axis} / {as_sql(-FAR_AWAY)}" for axis in axes]
+
+    def candidate(cluster_id: int, centre: Point) -> str:
+        distance = squared_distance(axes, centre)
+        lag = " + ".join(f"{a} * {as_sql(b)}" for a, b in zip(away, centre, strict=True))
+        return (
+            f"struct(if({is_far}, {lag}, {distance}) AS remoteness,"
+            f" bigint({cluster_id}) AS cluster_id, {distance} AS squared_distance)"
         )
-    return F.least(*candidates) if len(candidates) > 1 else candidates[0]
+
+    return F.expr(f"array_min(array({', '.join(candidate(*each) for each in centres.items())}))")

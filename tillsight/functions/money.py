@@ -11,15 +11,15 @@ UNITS_PER_POUND = 10_000
 
 def line_amount() -> Column:
     """Quantity times unit price, exact and signed."""
-    return (F.col("quantity") * F.col("unit_price")).cast(AMOUNT)
+    return F.expr(f"cast(quantity * unit_price AS {AMOUNT})")
 
 
 def exact_mean(column: str) -> Column:
     """The mean as one division of whole numbers, so that equal means give equal doubles."""
-    units = F.sum(F.col(column).cast(AMOUNT)) * UNITS_PER_POUND
-    return F.try_divide(units.cast("double"), F.count(column) * UNITS_PER_POUND)
+    units = f"sum(cast({column} AS {AMOUNT})) * {UNITS_PER_POUND}"
+    return F.expr(f"try_divide(double({units}), count({column}) * {UNITS_PER_POUND})")
 
 
 def as_doubles(frame: DataFrame, *columns: str) -> DataFrame:
     """Turn exact amounts into doubles for presentation."""
-    return frame.withColumns({name: F.col(name).cast("double") for name in columns})
+    return frame.withColumns({name: F.expr(f"double({name})") for name in columns})

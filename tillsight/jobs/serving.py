@@ -58,7 +58,7 @@ def serve(
 
 def write_audiences(lines: DataFrame, model: SegmentModel, output: str) -> PublishedTables:
     """Publish `audiences`, the scored customers in one folder per segment, in place of the last."""
-    scored = model.score(dated_customers(customer_features(lines))).drop("squared_distance")
+    scored = model.score(dated_customers(customer_features(lines)))
     tables = PublishedTables(lines.sparkSession, output)
     tables.write("audiences", scored, partition_by="segment")
     return tables.commit()

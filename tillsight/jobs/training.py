@@ -98,7 +98,7 @@ def refine_centres(lines: DataFrame, model: SegmentModel, output: str) -> DataFr
 
 def fitted_tables(features: DataFrame, model: SegmentModel) -> dict[str, DataFrame]:
     """A model's own tables and its `cluster_report`: sizes, means, inertia and both labelings."""
-    inertia = F.sum("squared_distance").alias("inertia")
+    inertia = F.expr("sum(distance * distance) AS inertia")
     means = cluster_means(model.score(dated_customers(features)), extra=[inertia])
     report = with_rule_labels(with_spend_ranks(means))
     return {"cluster_report": report} | model_tables(features.sparkSession, model)

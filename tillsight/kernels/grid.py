@@ -13,12 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tillsight.kernels.batches import as_matrix, split_by_key
+from tillsight.kernels.batches import as_matrix, pack, split_by_key, unpack
+from tillsight.kernels.centres import squared_distances
 
 FINEST_CELLS_PER_UNIT = 2.0**52
 COARSEST_LEVEL = 63
 MAX_OPEN_GRIDS = 256
-GRID_COLUMNS = "level long, axes long, cells binary, totals binary"
+# Spread lengthens a mean distance only on the two axes in three that run across it.
+VARIANCE_SHARE = 2 / 3
+GRID_COLUMNS = "level long, cells binary, totals binary"
 
 
 class Grid(NamedTuple):
@@ -34,13 +37,11 @@ class Grid(NamedTuple):
         return cls(0, cells, np.column_stack([np.ones(len(points)), (points**2).sum(1), points]))
 
     @classmethod
-    def from_row(cls, row) -> Grid:
-        cells = np.frombuffer(row["cells"], np.int64).reshape(-1, row["axes"])
-        return cls(row["level"], cells, np.frombuffer(row["totals"]).reshape(len(cells), -1))
+    def from_row(cls, row: dict) -> Grid:
+        return cls(row["level"], unpack(row["cells"]), unpack(row["totals"]))
 
     def to_row(self) -> dict:
-        packed = {"cells": self.cells.tobytes(), "totals": self.totals.tobytes()}
-        return {"level": self.level, "axes": self.cells.shape[1], **packed}
+        return {"level": self.level, "cells": pack(self.cells), "totals": pack(self.totals)}
 
     @property
     def weights(self) -> np.ndarray:
@@ -111,26 +112,24 @@ def merge_rows(partials: pa.Table, keys: Sequence[str], max_cells: int) -> pa.Ta
     return pa.Table.from_pylist([key | grid_of(partials, max_cells).to_row()])
 
 
-def summed_distances(points: np.ndarray, grid: Grid, block: int = 128) -> np.ndarray:
-    """Each point's total distance to the points behind a summary.
+def summed_distances(own: Grid, other: Grid) -> np.ndarray:
+    """For a typical point in each cell of `own`, its total distance to the points of `other`.
 
-    The mean distance to a cell's points lies between `d` and `sqrt(d² + variance)`, where `d` is
-    the distance to their mean. Half the variance is used, which is exact for single points.
+    The mean distance between two cells' points lies between `d` and `sqrt(d² + variances)`, where
+    `d` is the distance between their means. The estimate is exact for cells of equal points.
     """
-    means, slack = grid.means.T.copy(), grid.variances / 2
-    sums = []
-    for part in np.split(points, range(block, len(points), block)):
-        squared = sum((axis[:, None] - mean) ** 2 for axis, mean in zip(part.T, means, strict=True))
-        sums.append(np.sqrt(squared + slack) @ grid.weights)
-    return np.concatenate(sums)
+    squared = squared_distances(other.means, own.means)
+    squared += VARIANCE_SHARE * (own.variances[:, None] + other.variances)
+    return np.sqrt(squared) @ other.weights
 
 
-def silhouettes(points: np.ndarray, own: Grid, others: Sequence[Grid]) -> np.ndarray:
-    """The silhouette of points of one cluster, from the summaries of it and of the other ones."""
+def mean_silhouette(own: Grid, others: Sequence[Grid]) -> float:
+    """The mean silhouette of one cluster's points, from the summaries of all clusters."""
     peers = own.weights.sum() - 1
     if not peers or not others:
-        return np.zeros(len(points))
-    inside = summed_distances(points, own) / peers
-    outside = np.min([summed_distances(points, grid) / grid.weights.sum() for grid in others], 0)
+        return 0.0
+    inside = summed_distances(own, own) / peers
+    outside = np.min([summed_distances(own, grid) / grid.weights.sum() for grid in others], 0)
     larger = np.maximum(inside, outside)
-    return np.divide(outside - inside, larger, out=np.zeros(len(points)), where=larger > 0)
+    scores = np.divide(outside - inside, larger, out=np.zeros_like(larger), where=larger > 0)
+    return np.average(scores, weights=own.weights)

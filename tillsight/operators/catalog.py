@@ -53,7 +53,7 @@ class Catalog:
 
     def numbered(self) -> DataFrame:
         """The products with their `item` number."""
-        return self.products.withColumn("item", (F.col("name_rank") - 1).cast("int"))
+        return self.products.selectExpr("*", "int(name_rank - 1) AS item")
 
     def select(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """The lines of catalog products, with `item`. With `how="left"`, other lines stay too."""
@@ -77,7 +77,7 @@ class Catalog:
         return counted.select(*self.products.columns, "n_buyers")
 
     def _names(self) -> DataFrame:
-        return self.numbered().select("description", "item")
+        return self.numbered().selectExpr("description", "item")
 
 
 def product_catalog(lines: DataFrame, size: int = CATALOG_SIZE) -> DataFrame:

@@ -20,29 +20,27 @@ CLEAN_COLUMNS = (*SOURCE_COLUMNS, "line_total")
 
 def has_customer() -> Column:
     """Whether `customer_id` is digits with an optional fraction, as spreadsheets export it."""
-    customer = F.col("customer_id")
-    return customer.isNotNull() & customer.rlike(CUSTOMER_NUMBER)
+    return F.isnotnull("customer_id") & F.rlike("customer_id", F.lit(CUSTOMER_NUMBER))
 
 
 def has_unreadable_customer() -> Column:
     """Whether `customer_id` is present but no number."""
-    return F.col("customer_id").isNotNull() & ~has_customer()
+    return F.isnotnull("customer_id") & ~F.rlike("customer_id", F.lit(CUSTOMER_NUMBER))
 
 
 def is_cancellation() -> Column:
     """Whether the invoice number marks a cancellation. A missing number does not."""
-    invoice = F.col("invoice_no")
-    return invoice.isNotNull() & invoice.startswith(CANCELLATION_PREFIX)
+    return F.expr(f"invoice_no IS NOT NULL AND invoice_no LIKE '{CANCELLATION_PREFIX}%'")
 
 
-def is_positive(column: str) -> Column:
-    """Whether a number is present and above zero."""
-    return F.col(column).isNotNull() & (F.col(column) > 0)
+def is_positive(*columns: str) -> Column:
+    """Whether the numbers are all present and above zero."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} > 0" for name in columns))
 
 
 def is_purchase() -> Column:
     """Whether a raw line passes every rule. All but the last test are pushed into the scan."""
-    return is_positive("quantity") & is_positive("unit_price") & ~is_cancellation() & has_customer()
+    return is_positive("quantity", "unit_price") & ~is_cancellation() & has_customer()
 
 
 def cleaning_outcome() -> Column:
@@ -58,7 +56,7 @@ def cleaning_outcome() -> Column:
 
 def customer_number() -> Column:
     """The whole part of a readable `customer_id` without leading zeros, at any length."""
-    is_padded = F.col("customer_id").startswith("0")
+    is_padded = F.expr("customer_id LIKE '0%'")
     unpadded = F.regexp_extract("customer_id", r"\A0*([0-9]+)", 1)
     return F.when(is_padded, unpadded).otherwise(F.substring_index("customer_id", ".", 1))
 
@@ -72,7 +70,7 @@ def as_purchases(lines: DataFrame) -> DataFrame:
     """The second half of `clean_lines`, for callers that filter the lines themselves."""
     return lines.withColumns(
         {
-            "invoice_no": F.col("invoice_no").cast("string"),
+            "invoice_no": F.expr("string(invoice_no)"),
             "customer_id": customer_number(),
             "line_total": line_amount(),
         }

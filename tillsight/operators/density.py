@@ -7,14 +7,14 @@ their neighbours counted. Clusters are the connected components of cells, not of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.geometry import squared_length
+from tillsight.functions.geometry import as_sql, squared_distance
 from tillsight.operators.scaling import Z_COLUMNS
 from tillsight.plans.components import connected_components
 from tillsight.plans.joins import lookup_join
@@ -55,23 +55,27 @@ def density_clusters(
     )
 
 
-def _indices(radius: float, depth: int) -> list[Column]:
+def _indices(radius: float, depth: int) -> list[str]:
     width = radius / CELLS_PER_RADIUS / PARTS_PER_AXIS**depth
-    return [F.floor(F.col(axis) / width) for axis in Z_COLUMNS]
+    return [f"floor({axis} / {as_sql(width)})" for axis in Z_COLUMNS]
+
+
+def _named(indices: Iterable[str]) -> Column:
+    return F.expr(f"concat_ws(' ', {', '.join(indices)})")
 
 
 def _box(radius: float, depth: int) -> Column:
     """The name of the box that holds a point after `depth` refinements; at 0 that is its cell."""
-    return F.concat_ws(" ", *(Z_COLUMNS if depth > MAX_REFINEMENTS else _indices(radius, depth)))
+    return _named(Z_COLUMNS if depth > MAX_REFINEMENTS else _indices(radius, depth))
 
 
 def _reaching(points: DataFrame, radius: float) -> DataFrame:
     """Repeat each point for every `other_cell` that could hold a neighbour of it."""
     steps = product(range(-CELLS_PER_RADIUS, CELLS_PER_RADIUS + 1), repeat=len(Z_COLUMNS))
     offsets = F.expr(f"array({', '.join(f'array{step}' for step in steps)})")
-    moved = (index + F.col("_offset")[axis] for axis, index in enumerate(_indices(radius, 0)))
+    moved = (f"{index} + _offset[{axis}]" for axis, index in enumerate(_indices(radius, 0)))
     repeated = points.withColumn("_offset", F.explode(offsets))
-    return repeated.withColumn("other_cell", F.concat_ws(" ", *moved)).drop("_offset")
+    return repeated.withColumn("other_cell", _named(moved)).drop("_offset")
 
 
 def _as_other(frame: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def _as_other(frame: DataFrame) -> DataFrame:
 
 
 def _squared_gap() -> Column:
-    return squared_length(F.col(axis) - F.col(f"other_{axis}") for axis in Z_COLUMNS)
+    return F.expr(squared_distance(Z_COLUMNS, [f"other_{axis}" for axis in Z_COLUMNS]))
 
 
 def _contacts(few: DataFrame, many: DataFrame, radius: float) -> DataFrame:
@@ -125,10 +129,8 @@ def _outline() -> list[Column]:
 
 def _in_reach(box_pairs: DataFrame, radius: float, *keep: str) -> DataFrame:
     """The pairs of boxes whose bounds are close enough, `touching` if their sample points are."""
-    between_bounds = squared_length(
-        F.expr(f"greatest(low_{axis} - other_high_{axis}, other_low_{axis} - high_{axis}, 0)")
-        for axis in Z_COLUMNS
-    )
+    gaps = [f"greatest(low_{z} - other_high_{z}, other_low_{z} - high_{z}, 0)" for z in Z_COLUMNS]
+    between_bounds = F.expr(squared_distance(gaps, [0] * len(gaps)))
     touching = (_squared_gap() <= radius**2).alias("touching")
     return box_pairs.where(between_bounds <= radius**2).select(*keep, touching)
 

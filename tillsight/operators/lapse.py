@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import days_before
-from tillsight.functions.geometry import add_up
 from tillsight.operators.cleaning import having
 from tillsight.operators.rfm import FEATURES, customer_aggregates, holdout_cutoff, with_recency
 from tillsight.plans.scratch import materialize
@@ -28,7 +27,8 @@ def lapse_risk(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     offsets = sorted({0, horizon_days, years_back * DAYS_PER_YEAR})
     periods = _labelled_periods(lines, cutoff, offsets, horizon_days)
     risk = _learn_risk(periods.where("days_back > 0"))
-    return periods.where("days_back = 0").select("customer_id", *FEATURES, risk.alias("risk"), "lapsed")
+    tested = periods.where("days_back = 0")
+    return tested.select("customer_id", *FEATURES, risk.alias("risk"), "lapsed")
 
 
 def _labelled_periods(
@@ -65,5 +65,6 @@ def _learn_risk(training: DataFrame) -> Column:
         F.col("lapsed").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-    weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients, strict=True))
-    return 1 / (1 + F.exp(-(add_up(weighted) + model.intercept)))
+    weighted = zip(terms, model.coefficients.toArray().tolist(), strict=True)
+    log_odds = sum((term * weight for term, weight in weighted), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))

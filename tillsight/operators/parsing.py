@@ -26,19 +26,22 @@ BAD_DATE, BAD_CUSTOMER = "bad_date", "bad_customer"
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the eight `FIELDS` and a `reason`. Short records are padded; dates and ids stay text."""
-    reason = (
-        F.when(F.col("status") == "empty", "empty_file")
-        .when(F.col("status") == "bad_header", "bad_header")
-        .when(F.col("record_no") == 0, None)
-        .when(F.size("_fields") > len(FIELDS), "extra_fields")
-        .when(~F.col("quantity").rlike(QUANTITY), "bad_quantity")
-        .when(~F.col("unit_price").rlike(PRICE), "bad_price")
-    )
+    fields = (f"get(_fields, {place}) AS {name}" for place, name in enumerate(FIELDS))
+    numbers = {name: F.expr(f"try_cast({name} AS {SOURCE_COLUMNS[name]})") for name in NUMBERS}
+    reason = F.expr(f"""
+        CASE WHEN status = 'empty' THEN 'empty_file'
+             WHEN status = 'bad_header' THEN 'bad_header'
+             WHEN record_no = 0 THEN NULL
+             WHEN size(_fields) > {len(FIELDS)} THEN 'extra_fields'
+             WHEN quantity NOT RLIKE r'{QUANTITY}' THEN 'bad_quantity'
+             WHEN unit_price NOT RLIKE r'{PRICE}' THEN 'bad_price'
+        END
+    """)
     return (
         records.withColumn("_fields", evaluated_once(split_fields(F.col("record"))))
-        .withColumns({name: F.get("_fields", place) for place, name in enumerate(FIELDS)})
+        .selectExpr("*", *fields)
         .withColumn("reason", evaluated_once(reason))
-        .withColumns({name: F.col(name).try_cast(SOURCE_COLUMNS[name]) for name in NUMBERS})
+        .withColumns(numbers)
         .drop("_fields")
     )
 

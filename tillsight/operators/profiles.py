@@ -56,7 +56,7 @@ def with_spend_ranks(
             "spend_order": order.cast("long"),
         }
     )
-    return ranked.withColumn("rank_label", text_for(F.col("spend_order"), dict(enumerate(names, 1))))
+    return ranked.withColumn("rank_label", text_for("spend_order", dict(enumerate(names, 1))))
 
 
 def with_rule_labels(means: DataFrame) -> DataFrame:

@@ -36,10 +36,10 @@ def recency(latest_sale: Column) -> Column:
 
 def with_recency(totals: DataFrame, within: str | None = None) -> DataFrame:
     """Add `recency` to stored customer totals, against one snapshot or one per `within` group."""
-    latest = F.max("last_purchase").alias("latest_sale")
     if within is None:
-        return totals.withColumn("recency", recency(totals.agg(latest).scalar()))
-    dated = lookup_join(totals, totals.groupBy(within).agg(latest), within)
+        return totals.withColumn("recency", recency(_latest(totals, "last_purchase")))
+    latest = totals.groupBy(within).agg(F.max("last_purchase").alias("latest_sale"))
+    dated = lookup_join(totals, materialize(latest), within)
     return dated.withColumn("recency", recency(F.col("latest_sale"))).drop("latest_sale")
 
 
@@ -105,6 +105,10 @@ def _monthly_activity(lines: DataFrame) -> DataFrame:
 
 
 def holdout_cutoff(lines: DataFrame, days: int) -> Column:
-    """The moment `days` before the latest sale, as a constant that scans can skip data by."""
-    latest = lines.agg(F.max("invoice_ts").cast("string")).first()[0]
-    return days_before(moment(latest), days)
+    """The moment `days` before the latest sale."""
+    return days_before(_latest(lines, "invoice_ts"), days)
+
+
+def _latest(frame: DataFrame, column: str) -> Column:
+    """The greatest time in a column as a constant, so that later jobs need not look it up again."""
+    return moment(frame.selectExpr(f"string(max({column}))").first()[0])

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import exact_mean
+from tillsight.functions.geometry import as_sql
 from tillsight.operators.rfm import FEATURES
 from tillsight.plans.joins import lookup_join
 from tillsight.plans.scratch import materialize
@@ -42,27 +42,27 @@ class Scaler:
 
     def standardize(self, frame: DataFrame, sources: Sequence[str] = FEATURES) -> DataFrame:
         """Add the three z-scores, row by row."""
-        return frame.withColumns(
-            {
-                f"z_{name}": (F.col(source).cast("double") - self.means[name]) / self.scales[name]
-                for name, source in zip(FEATURES, sources, strict=True)
-            }
+        means, scales = (
+            [as_sql(numbers[name]) for name in FEATURES] for numbers in (self.means, self.scales)
         )
+        return frame.selectExpr("*", *map(_z_score, sources, means, scales, Z_COLUMNS))
 
 
-def moments(frame: DataFrame, column: str) -> Column:
+def _z_score(value: str, mean: str, scale: str, name: str) -> str:
+    return f"(double({value}) - {mean}) / {scale} AS {name}"
+
+
+def moments(column: str) -> Column:
     """A struct of aggregates: `mean`, population `std`, and `scale`, which is 1 where `std` is 0.
 
     A constant column is recognised by its range, so rounding noise is never mistaken for spread.
     """
-    value = F.col(column).cast("double")
-    mean = F.avg(value) if dict(frame.dtypes)[column] == "double" else exact_mean(column)
-    varies = F.min(value) < F.max(value)
-    std = F.when(varies, F.stddev_pop(value))
-    return F.struct(
-        F.when(varies, mean).otherwise(F.min(value)).alias("mean"),
-        std.otherwise(0.0).alias("std"),
-        std.otherwise(1.0).alias("scale"),
+    value = f"double({column})"
+    varies = f"min({value}) < max({value})"
+    return F.expr(
+        f"struct(if({varies}, avg({value}), min({value})) AS mean,"
+        f" if({varies}, stddev_pop({value}), 0) AS std,"
+        f" if({varies}, stddev_pop({value}), 1) AS scale)"
     )
 
 
@@ -73,10 +73,10 @@ def feature_statistics(
     named = zip(FEATURES, sources, strict=True)
     wide = customers.groupBy(*keys).agg(
         F.count("*").alias("n_customers"),
-        *(moments(customers, source).alias(feature) for feature, source in named),
+        *(moments(source).alias(feature) for feature, source in named),
     )
     long = wide.where("n_customers > 0").unpivot([*keys, "n_customers"], None, "feature", "moments")
-    return long.select(*keys, "feature", "n_customers", "moments.*")
+    return long.selectExpr(*keys, "feature", "n_customers", "moments.*")
 
 
 def scaler_table(customers: DataFrame, sources: Sequence[str] = FEATURES) -> DataFrame:
@@ -98,18 +98,13 @@ def standardize_logs(customers: DataFrame) -> DataFrame:
 
 def standardize_within(customers: DataFrame, key: str) -> DataFrame:
     """Add z-scores against the statistics of each customer's own group."""
+    means, scales = ([f"{part}_{name}" for name in FEATURES] for part in ("mean", "scale"))
     statistics = customers.groupBy(key).agg(
-        *(
-            moments(customers, feature)[part].alias(f"{part}_{feature}")
-            for feature in FEATURES
-            for part in ("mean", "scale")
-        )
+        *(moments(name)["mean"].alias(f"mean_{name}") for name in FEATURES),
+        *(moments(name)["scale"].alias(f"scale_{name}") for name in FEATURES),
     )
-    scores = [
-        ((F.col(name).cast("double") - F.col(f"mean_{name}")) / F.col(f"scale_{name}")).alias(z)
-        for name, z in zip(FEATURES, Z_COLUMNS, strict=True)
-    ]
-    return lookup_join(customers, materialize(statistics), key).select(*customers.columns, *scores)
+    joined = lookup_join(customers, materialize(statistics), key)
+    return joined.selectExpr(*customers.columns, *map(_z_score, FEATURES, means, scales, Z_COLUMNS))
 
 
 def drift(snapshots: DataFrame, scaler: Scaler) -> DataFrame:

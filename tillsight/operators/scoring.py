@@ -6,7 +6,6 @@ plain projection, with no join or shuffle, on batches and streams alike.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -19,6 +18,13 @@ from tillsight.operators.scaling import Z_COLUMNS, Scaler
 ANSWER_COLUMNS = ("reject_reason", *Z_COLUMNS, "cluster_id", "segment", "advice")
 UNLABELLED = "Unlabelled"
 
+# What a request must satisfy, by the reason given if it does not. Spark sorts NaN above infinity.
+REQUEST_RULES = {
+    "bad_recency": "recency >= 0",
+    "bad_frequency": "frequency >= 1",
+    "bad_monetary": "monetary >= 0 AND monetary < double('infinity')",
+}
+
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -39,40 +45,31 @@ class SegmentModel:
 
     def classify(self, standardized: DataFrame) -> DataFrame:
         """Add `cluster_id`, `distance`, `segment` and `advice`; all null if a z-score is null."""
-        point = [F.col(name) for name in Z_COLUMNS]
         is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in Z_COLUMNS))
-        nearest = F.when(is_complete, nearest_centre(point, self.centres))
-        cluster_id = F.col("_nearest.cluster_id")
-        advice = {c: self.advice.get(self.labels.get(c), "") for c in self.centres}
-        named = standardized.withColumn("_nearest", nearest).withColumns(
-            {
-                "cluster_id": cluster_id,
-                "squared_distance": F.col("_nearest.squared_distance"),
-                "distance": F.sqrt("_nearest.squared_distance"),
-                "segment": text_for(cluster_id, self.labels),
-                "advice": text_for(cluster_id, advice),
-            }
+        nearest = F.when(is_complete, nearest_centre(Z_COLUMNS, self.centres))
+        clustered = standardized.withColumn("_nearest", nearest).selectExpr(
+            *standardized.columns,
+            "_nearest.cluster_id",
+            "sqrt(_nearest.squared_distance) AS distance",
         )
-        return named.drop("_nearest")
+        advice = {c: self.advice.get(self.labels.get(c), "") for c in self.centres}
+        texts = {"segment": self.labels, "advice": advice}
+        return clustered.withColumns({name: text_for("cluster_id", texts[name]) for name in texts})
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Score requests. An invalid one keeps its row, with a `reject_reason` and no answer."""
         checked = self.scaler.standardize(requests.withColumn("reject_reason", reject_reason()))
-        accepted = {name: F.when(F.isnull("reject_reason"), F.col(name)) for name in Z_COLUMNS}
+        accepted = {name: F.expr(f"if(reject_reason IS NULL, {name}, NULL)") for name in Z_COLUMNS}
         return self.classify(checked.withColumns(accepted))
 
 
-def text_for(number: Column, texts: Mapping[int, str]) -> Column:
-    """The text that a number maps to, or null."""
+def text_for(column: str, texts: Mapping[int, str]) -> Column:
+    """The text that the number in a column maps to, or null."""
     table = F.create_map(*(F.lit(part) for entry in texts.items() for part in entry))
-    return F.try_element_at(table.cast("map<bigint,string>"), number)
+    return F.try_element_at(table.cast("map<bigint,string>"), column)
 
 
 def reject_reason() -> Column:
-    """Why a request cannot be scored, or null. Spark sorts NaN above infinity, so it fails too."""
-    rules = {
-        "bad_recency": F.col("recency") >= 0,
-        "bad_frequency": F.col("frequency") >= 1,
-        "bad_monetary": (F.col("monetary") >= 0) & (F.col("monetary") < math.inf),
-    }
-    return F.coalesce(*(F.when(~rule.eqNullSafe(True), reason) for reason, rule in rules.items()))
+    """The first of `REQUEST_RULES` that a request breaks, or null."""
+    cases = (f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in REQUEST_RULES.items())
+    return F.expr(f"CASE {' '.join(cases)} END")

@@ -41,7 +41,7 @@ def _points(standardized: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def _cluster_id(clustering: Clustering) -> Column:
-    return nearest_centre([F.col(z) for z in Z_COLUMNS], clustering.centres_by_id())["cluster_id"]
+    return nearest_centre(Z_COLUMNS, clustering.centres_by_id())["cluster_id"]
 
 
 def train_model(
@@ -88,7 +88,7 @@ def segment_on_logs(
     means = cluster_means(standardized.withColumn("cluster_id", _cluster_id(found)))
     by_spend = found.descending_by([row.avg_monetary for row in sorted(means.collect())])
     clustered = standardized.select(*customers.columns, _cluster_id(by_spend).alias("cluster_id"))
-    return clustered.withColumn("segment", text_for(F.col("cluster_id"), dict(enumerate(names))))
+    return clustered.withColumn("segment", text_for("cluster_id", dict(enumerate(names))))
 
 
 def segment_within(
@@ -104,8 +104,8 @@ def segment_within(
     standardized = materialize(standardize_within(customers, key))
     models = kmeans.fit_per_group(kmeans.as_points(standardized, [key]), key, len(names), settings)
     axes = range(len(Z_COLUMNS))
-    centres = {c: [F.col(f"centre_{c}_{axis}") for axis in axes] for c in range(len(names))}
-    nearest = nearest_centre([F.col(z) for z in Z_COLUMNS], centres)["cluster_id"]
+    centres = {c: [f"centre_{c}_{axis}" for axis in axes] for c in range(len(names))}
+    nearest = nearest_centre(Z_COLUMNS, centres)["cluster_id"]
     clustered = lookup_join(standardized, models, key, "left").select(
         *customers.columns, F.when(F.isnotnull("centre_0_0"), nearest).alias("cluster_id")
     )
@@ -115,7 +115,7 @@ def segment_within(
     place = F.get(F.array(*(F.col(str(c)) for c in centres)), F.col("cluster_id").cast("int"))
     ordered = lookup_join(clustered, materialize(places), key)
     ordered = ordered.select(*customers.columns, place.alias("cluster_id"))
-    return ordered.withColumn("segment", text_for(F.col("cluster_id"), dict(enumerate(names))))
+    return ordered.withColumn("segment", text_for("cluster_id", dict(enumerate(names))))
 
 
 def nested_segments(

@@ -1,25 +1,25 @@
-"""The silhouette (Rousseeuw, 1987) with plain Euclidean distance, in linear time.
+"""The silhouette (Rousseeuw, 1987) with plain Euclidean distance, in one pass over the customers.
 
 MLlib's evaluator uses squared distance, which gives a different number. The exact score compares
-every two customers. Here every customer is scored, but against a fixed-size grid summary of each
-cluster. That is exact while no cluster has more distinct points than the grid has cells.
+every two customers. Here all customers are totalled into a fixed-size grid per cluster, and cells
+are compared instead. Unlike a sample, a grid cannot miss the huge accounts that dominate a mean
+distance. The score is exact while no cluster has more distinct points than the grid has cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.kernels.batches import as_matrix, split_by_key
-from tillsight.kernels.grid import Grid, merge_rows, silhouettes
+from tillsight.kernels.batches import with_keys
+from tillsight.kernels.grid import Grid, mean_silhouette, merge_rows
 from tillsight.operators.kmeans import as_points, partial_grids
-from tillsight.plans.merging import keyed_schema
+from tillsight.plans.merging import keyed_schema, spread_groups
 
-CELLS_PER_CLUSTER = 512
-MAX_CLUSTERS = 2000
+CELLS_PER_CLUSTER = 1024
 
 
 def silhouette_scores(
@@ -27,44 +27,38 @@ def silhouette_scores(
 ) -> DataFrame:
     """Per cluster: `n_customers`, their mean `silhouette` and the `overall_silhouette`.
 
-    `clustered` has z-scores and a bigint `cluster_id`, and is read twice. The bigint or text
-    columns `by` tell several clusterings apart. Scores are null where a clustering has a single
-    cluster or only single customers.
+    `clustered` has z-scores and a bigint `cluster_id`. The bigint or text columns `by` tell several
+    clusterings apart. Scores are null where a clustering has one cluster or only lone customers.
     """
     keys = [*by, "cluster_id"]
-    points = as_points(clustered, keys)
-    grids = clustered.sparkSession.sparkContext.broadcast(_cluster_grids(points, keys, max_cells))
+    clustering = Window.partitionBy(*by)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = {key: Grid.from_row(row) for key, row in grids.value.items()}
-        for key, members in split_by_key(batches, keys):
-            others = [grid for k, grid in summaries.items() if k != key and k[:-1] == key[:-1]]
-            total = silhouettes(as_matrix(members["point"]), summaries[key], others).sum()
-            row = dict(zip(keys, key, strict=True), n_customers=len(members), total=total)
-            yield pa.RecordBatch.from_pylist([row])
+    def score(summaries: pa.Table) -> pa.Table:
+        grids = {row["cluster_id"]: Grid.from_row(row) for row in summaries.to_pylist()}
+        cluster_id = summaries["scored_id"][0].as_py()
+        own = grids.pop(cluster_id)
+        columns = {
+            "cluster_id": [cluster_id],
+            "n_customers": [round(own.weights.sum())],
+            "silhouette": [mean_silhouette(own, list(grids.values()))],
+        }
+        return with_keys(columns, summaries, by)
 
-    clusters = (
-        points.mapInArrow(score, keyed_schema(points, keys, "n_customers long, total double"))
-        .groupBy(*keys)
-        .agg(F.sum("n_customers").alias("n_customers"), F.sum("total").alias("total"))
+    partials = partial_grids(as_points(clustered, keys), keys, max_cells)
+    summaries = partials.groupBy(*keys).applyInArrow(
+        lambda rows: merge_rows(rows, keys, max_cells), partials.schema
     )
-    clustering = Window.partitionBy(*by)
+    cluster_ids = summaries.withColumn("scored_id", F.collect_list("cluster_id").over(clustering))
+    per_scored = cluster_ids.withColumn("scored_id", F.explode("scored_id"))
+    schema = keyed_schema(partials, keys, "n_customers long, silhouette double")
+    clusters = spread_groups(per_scored, [*by, "scored_id"]).applyInArrow(score, schema)
+
     n_clusters, n_customers = F.count("*").over(clustering), F.sum("n_customers").over(clustering)
-    defined = (n_clusters > 1) & (n_clusters < n_customers)
+    is_defined = (n_clusters > 1) & (n_clusters < n_customers)
+    overall = F.expr("sum(silhouette * n_customers)").over(clustering) / n_customers
     return clusters.select(
         *keys,
         "n_customers",
-        F.when(defined, F.col("total") / F.col("n_customers")).alias("silhouette"),
-        F.when(defined, F.sum("total").over(clustering) / n_customers).alias("overall_silhouette"),
-    )
-
-
-def _cluster_grids(points: DataFrame, keys: list[str], max_cells: int) -> dict[tuple, dict]:
-    partials = partial_grids(points, keys, max_cells)
-    merged = partials.groupBy(*keys).applyInArrow(
-        lambda rows: merge_rows(rows, keys, max_cells), partials.schema
+        F.when(is_defined, F.col("silhouette")).alias("silhouette"),
+        F.when(is_defined, overall).alias("overall_silhouette"),
     )
-    rows = merged.take(MAX_CLUSTERS + 1)
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"score at most {MAX_CLUSTERS} clusters in one call")
-    return {row[: len(keys)]: row.asDict() for row in rows}

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from tillsight.plans.merging import shuffle_width
 from tillsight.plans.scratch import materialize
@@ -41,14 +40,9 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 
 def measured_bytes(table: DataFrame) -> int:
     """The in-memory size of a table of text and fixed-width columns, from its actual rows."""
-
-    def width(field: StructField) -> Column | int:
-        if isinstance(field.dataType, StringType):
-            return F.coalesce(F.octet_length(field.name), F.lit(0)) + FIELD_BYTES
-        return FIELD_BYTES
-
-    row_bytes = sum(map(width, table.schema.fields), F.lit(0).cast("long"))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string")
+    row_bytes = " + ".join([f"bigint({FIELD_BYTES * len(table.columns)})", *texts])
+    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
 def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

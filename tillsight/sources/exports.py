@@ -18,6 +18,7 @@ from tillsight.plans.evaluation import evaluated_once
 from tillsight.plans.joins import broadcast_if_small
 from tillsight.sources.large_exports import records_of_large_files
 from tillsight.sources.schemas import RECORD_COLUMNS
+from tillsight.sources.tables import file_stream
 
 # A file in a folder is read in one piece up to this size, and by many tasks beyond it.
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -38,8 +39,8 @@ def stream_export_folder(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder as CSV files are moved into it."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    files = spark.readStream.load(folder, "binaryFile", FILE_SCHEMA, **FOLDER_OPTIONS, **limit)
+    reader = file_stream(spark, files_per_batch)
+    files = reader.load(folder, "binaryFile", FILE_SCHEMA, **FOLDER_OPTIONS)
     return _as_deliveries(files, WHOLE_FILE_BYTES)
 
 

@@ -76,7 +76,7 @@ def _move_centres(updated: DataFrame, tables: PublishedTables, model: SegmentMod
     history = refined.report.select(
         F.lit(tables.version + 1).cast("long").alias("version"),
         "cluster_id",
-        text_for(F.col("cluster_id"), latest.labels).alias("segment"),
+        text_for("cluster_id", latest.labels).alias("segment"),
         *refined.report.drop("cluster_id").columns,
     )
     tables.write_all({"customers": customers, **model_tables(tables.spark, refined.model)})

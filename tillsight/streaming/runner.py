@@ -29,9 +29,9 @@ def publish_batches(
     The batch number is committed with the tables, so a batch that is replayed after a stop is
     recognised.
     """
+    tables = PublishedTables(rows.sparkSession, output)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        tables = PublishedTables(batch.sparkSession, output)
         if batch_id <= tables.notes.get("batch_id", -1):
             # The rows must still be computed, or Spark would not save the state behind them.
             batch.write.format("noop").mode("append").save()
