@@ -218,8 +218,9 @@ SELECT item_a, item_b, n_baskets, n_baskets / with_a AS confidence_ab,
        n_baskets / with_b AS confidence_ba, confidence_ab / (with_b / (FROM n_all)) AS lift
 FROM together WHERE n_baskets >= 3"""
 
-# The true values behind `approx_similar_pairs`, down to somewhat below its threshold.
-EXACT_SIMILAR_PAIRS = f"""
+APPROX_SIMILAR_PAIRS = f"""
 WITH {LINES}, {recommender_of("lines", limit="")}
 SELECT item AS item_a, neighbor AS item_b, buyers_a, buyers_b, similarity
-FROM pairs WHERE item < neighbor AND least(buyers_a, buyers_b) >= 5 AND similarity >= 0.25"""
+FROM pairs
+WHERE item < neighbor AND least(buyers_a, buyers_b) >= 5
+  AND co_buyers * co_buyers >= 0.3 * 0.3 * buyers_a * buyers_b"""
