@@ -93,6 +93,13 @@ def test_serving_needs_all_five_tables(spark, trained, odd_data, tmp_path, outpu
     assert not Path(output).exists()
 
 
+def test_serving_does_not_mix_training_runs(spark, trained, gift_shop, odd_data, tmp_path, output):
+    mixed = shutil.copytree(trained.location, str(tmp_path / "mixed"))
+    training.build_recommendations(gift_shop, mixed)
+    with pytest.raises(TableError, match="'recommendations' is not from the same training run"):
+        serving.serve(spark, mixed, table_path(odd_data, "segment_requests"), output)
+
+
 def test_lists_with_repeated_entries_are_refused(spark, trained, odd_data, tmp_path, output):
     lists, location = trained.read("recommendations"), str(tmp_path / "doubled")
     publish(location, {"recommendations": lists.union(lists), "catalog": trained.read("catalog")})

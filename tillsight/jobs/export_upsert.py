@@ -20,7 +20,7 @@ from tillsight.functions.dates import quarter_start
 from tillsight.jobs.ingest import STORED_CLEAN_COLUMNS
 from tillsight.operators import parsing
 from tillsight.plans.concurrency import side_by_side
-from tillsight.plans.joins import broadcast_if_small
+from tillsight.plans.joins import Join, broadcast_if_small, join_suited_to
 from tillsight.plans.scratch import materialize_by
 from tillsight.sources.exports import export_records, latest_deliveries
 from tillsight.sources.published import PublishedTables
@@ -41,11 +41,13 @@ def upsert_exports(deliveries: DataFrame, output: str) -> PublishedTables:
     sources = (parsed, deliveries.select(*DELIVERY_COLUMNS))
     records, arrivals = side_by_side(tables.spark, [partial(_by_quarter, s) for s in sources])
 
-    for quarter, rewritten in _batches(tables.read_or_empty("ledger", arrivals), arrivals):
+    ledger = tables.read_or_empty("ledger", arrivals)
+    merge = partial(_merge_batch, tables, join_suited_to(ledger.union(arrivals).select("file_id")))
+    for quarter, rewritten in _batches(ledger, arrivals):
         in_batch = F.col("quarter") == quarter
-        _merge_batch(records.where(in_batch), arrivals.where(in_batch), rewritten, tables)
+        merge(records.where(in_batch), arrivals.where(in_batch), rewritten)
     if "ledger" not in tables:
-        _merge_batch(records, arrivals, [], tables)
+        merge(records, arrivals, rewritten=[])
     return tables
 
 
@@ -80,7 +82,11 @@ def _batches(ledger: DataFrame, arrivals: DataFrame) -> list[tuple[date, list[da
 
 
 def _merge_batch(
-    records: DataFrame, arrivals: DataFrame, rewritten: list[date], tables: PublishedTables
+    tables: PublishedTables,
+    join: Join,
+    records: DataFrame,
+    arrivals: DataFrame,
+    rewritten: list[date],
 ) -> None:
     lines = records.where(parsing.is_line()).selectExpr(*STORED_CLEAN_COLUMNS, "quarter")
     lines = lines.union(tables.read_or_empty("clean_lines", lines, rewritten))
@@ -88,7 +94,7 @@ def _merge_batch(
     faults = records.where(parsing.is_faulty()).selectExpr(*parsing.QUARANTINE_COLUMNS)
     tables.clear_partitions("clean_lines", rewritten)
     appends = [
-        ("clean_lines", lines.join(current, "file_id", "left_semi"), "quarter"),
+        ("clean_lines", join(lines, current.select("file_id"), "file_id", "left_semi"), "quarter"),
         ("ledger", arrivals.hint("rebalance")),
         ("quarantine", faults.hint("rebalance")),
     ]

@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import moment, month_end
 from tillsight.operators.cleaning import having
-from tillsight.operators.rfm import FEATURES, with_recency
+from tillsight.operators.rfm import FEATURES, INVOICE, with_recency
 from tillsight.plans.concurrency import side_by_side
 from tillsight.plans.scratch import materialize, materialize_by
 from tillsight.sources.published import PublishedTables
 
-INVOICE = ["customer_id", "invoice_no"]
-
 
 def merge_new_loads(lines: DataFrame, output: str, base_before: date) -> PublishedTables:
     """Merge the clean lines that landed since the last run, one commit per increment.

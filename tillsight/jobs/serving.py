@@ -6,16 +6,18 @@ name of a table that is missing or malformed.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.recommending import answer_requests
 from tillsight.operators.rfm import customer_features, dated_customers
 from tillsight.operators.scoring import ANSWER_COLUMNS, SegmentModel
 from tillsight.operators.similarity import Recommender
-from tillsight.plans.concurrency import side_by_side
-from tillsight.sources.models import load_model, published_model, published_recommender, with_advice
+from tillsight.sources.models import (
+    load_model,
+    published_recommender,
+    published_training,
+    with_advice,
+)
 from tillsight.sources.published import PublishedTables, publish
 from tillsight.sources.tables import read_input
 
@@ -45,10 +47,7 @@ def serve(
     product_requests: str | None = None,
 ) -> PublishedTables:
     """Answer requests from one training run, and only if all five of its tables are sound."""
-    tables = PublishedTables(spark, trained)
-    model, recommender = side_by_side(
-        spark, [partial(published_model, tables), partial(published_recommender, tables)]
-    )
+    model, recommender = published_training(PublishedTables(spark, trained))
     model = with_advice(spark, model, advice)
     answers = {"segment_answers": _segment_answers(spark, model, segment_requests)}
     if product_requests:

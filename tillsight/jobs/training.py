@@ -100,8 +100,10 @@ def fitted_tables(features: DataFrame, model: SegmentModel) -> dict[str, DataFra
     """A model's own tables and its `cluster_report`: sizes, means, inertia and both labelings."""
     inertia = F.expr("sum(distance * distance) AS inertia")
     means = cluster_means(model.score(dated_customers(features)), extra=[inertia])
-    report = with_rule_labels(with_spend_ranks(means))
-    return {"cluster_report": report} | model_tables(features.sparkSession, model)
+    saved = model_tables(features.sparkSession, model)
+    centres = named_centres(saved["centres"], saved["labels"])
+    report = centres.join(with_rule_labels(with_spend_ranks(means)), "cluster_id")
+    return {"cluster_report": report} | saved
 
 
 def named_centres(centres: DataFrame, labels: DataFrame) -> DataFrame:

@@ -28,6 +28,13 @@ def split_by_key(
             yield tuple(key.values()), batch.take(rows.values)
 
 
+def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without the rows that repeat another of the same batch."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def with_keys(columns: dict, group: pa.Table, keys: Sequence[str]) -> pa.Table:
     """A table of `columns`, led by the key values of the `group` they were computed from."""
     length = len(next(iter(columns.values())))

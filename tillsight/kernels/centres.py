@@ -50,12 +50,24 @@ def assign_to_each(
             yield sized.append_column("cluster_id", squared_distances(points, centres).argmin(0))
 
 
-def starting_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: Sequence[int], max_iterations: int
-) -> np.ndarray:
-    """Centres that fit a small weighted summary: greedy k-means++, then Lloyd until they rest."""
+def settled_starts(
+    points: np.ndarray, weights: np.ndarray, k: int, seeds: Sequence, max_iterations: int
+) -> pa.Array:
+    """The distinct sets of `k` centres that the seeds lead to on a small weighted summary."""
     points = np.asfortranarray(points)
-    random = np.random.default_rng(seed)
+    found = []
+    for seed in seeds if k <= len(points) else ():
+        seeded = _seeded(points, weights, k, np.random.default_rng(seed))
+        centres = sorted(_settled(points, weights, seeded, max_iterations).tolist())
+        if centres not in found:
+            found.append(centres)
+    return pa.array(found, pa.list_(pa.list_(pa.float64())))
+
+
+def _seeded(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each centre is the best of few draws."""
     centres = random.choice(points, 1, p=weights / weights.sum())
     while len(centres) < k:
         costs = squared_distances(points, centres).min(0)
@@ -63,7 +75,13 @@ def starting_centres(
         trials = random.choice(points, 2 + int(np.log(k)), p=odds / odds.sum())
         remaining = np.minimum(costs, squared_distances(points, trials)) @ weights
         centres = np.vstack([centres, trials[remaining.argmin()]])
+    return centres
+
 
+def _settled(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int
+) -> np.ndarray:
+    """Lloyd iterations until nothing moves. An emptied centre jumps to the worst-served point."""
     for _ in range(max_iterations):
         totals = cluster_totals(points, weights, centres)
         if not totals[:, 0].all():

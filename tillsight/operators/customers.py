@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,14 +10,11 @@ from pyspark.sql import functions as F
 from tillsight.functions.money import as_doubles, line_amount
 from tillsight.operators.cleaning import customer_number, has_customer, is_cancellation, is_positive
 from tillsight.operators.histogram import BINS, histograms
-from tillsight.operators.rfm import FEATURES, customer_features, feature_values
-from tillsight.operators.sales import invoice_values
+from tillsight.operators.rfm import FEATURES, feature_values
 from tillsight.plans.ranking import order_statistics, top_ranked, with_position
 
 # Histograms leave out values from these limits up, which would squeeze everyone else into one bin.
 ZOOM_LIMITS = {"frequency": 100, "monetary": 10_000}
-PERCENTILES = (1, 25, 50, 75, 90, 99)
-QUANTILE_ACCURACY = 10_000
 
 
 def preview(features: DataFrame, n: int = 5) -> DataFrame:
@@ -103,27 +99,3 @@ def net_spend(raw: DataFrame) -> DataFrame:
         F.count_distinct(F.when(cancelled, F.col("invoice_no"))).alias("n_cancellations"),
     )
     return as_doubles(totals, "monetary", "cancelled_value", "net_spend")
-
-
-def value_quantile_estimates(
-    lines: DataFrame, percentiles: Sequence[int] = PERCENTILES
-) -> DataFrame:
-    """Estimated percentiles of spend per line and per invoice, and of the three features."""
-    sources = [
-        lines.select("line_total"),
-        invoice_values(lines).select("invoice_value"),
-        customer_features(lines).select(*FEATURES),
-    ]
-    levels = [percentile / 100 for percentile in percentiles]
-
-    def sketch(name: str) -> Column:
-        estimates = F.percentile_approx(F.col(name).cast("double"), levels, QUANTILE_ACCURACY)
-        by_percentile = F.map_from_arrays(F.lit(list(percentiles)).cast("array<long>"), estimates)
-        return F.struct(by_percentile.alias("estimates"), F.count(name).alias("n_values")).alias(name)
-
-    def sketches(source: DataFrame) -> DataFrame:
-        return source.agg(*map(sketch, source.columns)).unpivot([], None, "measure", "sketch")
-
-    return reduce(DataFrame.unionByName, map(sketches, sources)).select(
-        "measure", F.explode("sketch.estimates").alias("percentile", "estimate"), "sketch.n_values"
-    )

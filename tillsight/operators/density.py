@@ -36,7 +36,8 @@ def density_clusters(
     A core customer has `min_neighbours` within `radius`, counting themselves. A border customer
     joins their nearest core neighbour. A cluster is named by its smallest core customer id.
     """
-    placed = materialize(standardized.select("customer_id", *Z_COLUMNS, _box(radius, 0).alias("cell")))
+    cell = _box(radius, depth=0).alias("cell")
+    placed = materialize(standardized.select("customer_id", *Z_COLUMNS, cell))
     sparse_cells = placed.groupBy("cell").count().where(F.col("count") < min_neighbours)
     sparse = lookup_join(placed, materialize(sparse_cells), "cell", "left_semi")
     counts = _contacts(sparse, placed, radius).groupBy(*placed.columns).count()
@@ -143,7 +144,8 @@ def _hidden_links(core: DataFrame, doubtful: DataFrame, radius: float) -> Iterat
         depth += 1
         needed = doubtful.select(F.explode(F.array("box", "other_box")).alias("box")).distinct()
         inside = lookup_join(core.withColumn("box", _box(radius, depth - 1)), needed, "box")
-        parts = materialize(inside.groupBy("box", _box(radius, depth).alias("part")).agg(*_outline()))
+        part = _box(radius, depth).alias("part")
+        parts = materialize(inside.groupBy("box", part).agg(*_outline()))
         pairs = doubtful.join(parts, "box").join(_as_other(parts), "other_box")
         pairs = materialize(_in_reach(pairs, radius, *link, "part", "other_part"))
         linked = pairs.where("touching").select(*link).distinct()

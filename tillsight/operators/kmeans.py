@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import TooFewPointsError
 from tillsight.kernels.batches import with_keys
-from tillsight.kernels.centres import assign_to_each, starting_centres, total_by_model
+from tillsight.kernels.centres import assign_to_each, settled_starts, total_by_model
 from tillsight.kernels.grid import GRID_COLUMNS, grid_of, merge_rows, summarize_points
 from tillsight.operators.scaling import Z_COLUMNS
 from tillsight.plans.merging import keyed_schema, merge_in_tree, spread_groups
@@ -35,6 +35,9 @@ from tillsight.sources.tables import small_frame
 
 GROUPS_PER_WAVE = 2000
 
+# The key of a group of points, and a set of centres for it.
+KeyedCentres = tuple[tuple, np.ndarray]
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -64,12 +67,21 @@ class Clustering:
     means: np.ndarray
     iterations: int = 1
 
+    @classmethod
+    def from_totals(cls, key: tuple, centres: np.ndarray, totals: np.ndarray) -> Clustering:
+        """From a row per centre that holds its size, its inertia and the sum of its points."""
+        sizes, inertias, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
+        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+        return cls(key, centres, sizes.ravel().astype(int), inertias, means)
+
     @property
     def k(self) -> int:
+        """The number of clusters."""
         return len(self.centres)
 
     @property
     def inertia(self) -> float:
+        """The summed squared distance of all points to their centres."""
         return float(self.inertias.sum())
 
     def centres_by_id(self) -> dict[int, list[float]]:
@@ -88,11 +100,9 @@ def as_points(standardized: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return standardized.select(*keys, F.array(*Z_COLUMNS).alias("point"))
 
 
-def partial_grids(points: DataFrame, keys: Sequence[str], max_cells: int) -> DataFrame:
-    """A bounded number of mergeable summaries per key, which together cover all its points."""
-    summarize = partial(summarize_points, keys=keys, max_cells=max_cells)
-    partials = points.mapInArrow(summarize, keyed_schema(points, keys, GRID_COLUMNS))
-    return merge_in_tree(partials, keys, lambda rows: merge_rows(rows, keys, max_cells))
+def fit(points: DataFrame, k: int, settings: KMeansSettings = DEFAULT_SETTINGS) -> Clustering:
+    """The best clustering into `k` non-empty clusters."""
+    return with_k(fit_many(points, [k], settings), k)
 
 
 def fit_many(
@@ -103,7 +113,7 @@ def fit_many(
 ) -> list[Clustering]:
     """The best clustering for each key and `k`, skipping a `k` above the distinct points.
 
-    `points` comes from `as_points` and is read once per pass, so it should be materialized.
+    `points` comes from `as_points` and is read once per pass, so it should be cheap to scan.
     """
     measured = measure(points, _starts(points, list(ks), settings, keys), keys)
     best: dict[tuple, Clustering] = {}
@@ -113,11 +123,6 @@ def fit_many(
     return iterate(points, [best[model] for model in sorted(best)], settings, keys)
 
 
-def fit(points: DataFrame, k: int, settings: KMeansSettings = DEFAULT_SETTINGS) -> Clustering:
-    """The best clustering into `k` non-empty clusters."""
-    return with_k(fit_many(points, [k], settings), k)
-
-
 def with_k(clusterings: Iterable[Clustering], k: int) -> Clustering:
     """The result of `fit_many` that has `k` clusters."""
     for clustering in clusterings:
@@ -126,16 +131,21 @@ def with_k(clusterings: Iterable[Clustering], k: int) -> Clustering:
     raise TooFewPointsError(f"{k} clusters need at least {k} customers with different features")
 
 
+def centre_columns(k: int) -> dict[int, list[str]]:
+    """The columns in which `fit_per_group` returns each cluster's centre."""
+    return {cluster: [f"centre_{cluster}_{axis}" for axis in Z_COLUMNS] for cluster in range(k)}
+
+
 def fit_per_group(
     points: DataFrame, key: str, k: int, settings: KMeansSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """One row per group that has `k` distinct points, with the columns `centre_<cluster>_<axis>`.
+    """A row with the `centre_columns` for each group that has `k` distinct points.
 
     Groups of any size share the same passes. They are fitted in waves, so that the centres held
     at one time stay bounded however many groups there are.
     """
     columns = {key: dict(points.dtypes)[key]}
-    columns |= {f"centre_{c}_{axis}": "double" for c in range(k) for axis in range(len(Z_COLUMNS))}
+    columns |= {name: "double" for centre in centre_columns(k).values() for name in centre}
     waves = math.ceil(points.select(key).distinct().count() / GROUPS_PER_WAVE)
 
     def centres_of(some_points: DataFrame) -> DataFrame:
@@ -151,9 +161,9 @@ def fit_per_group(
 
 
 def measure(
-    points: DataFrame, models: Sequence[tuple[tuple, np.ndarray]], keys: Sequence[str] = ()
+    points: DataFrame, models: Sequence[KeyedCentres], keys: Sequence[str] = ()
 ) -> list[Clustering]:
-    """Assign all points under each `(key, centres)` model, in a single pass."""
+    """Assign all points under each of the models, in a single pass."""
     if not models:
         return []
     by_key: dict[tuple, dict[int, np.ndarray]] = defaultdict(dict)
@@ -162,20 +172,14 @@ def measure(
     add_up = partial(total_by_model, keys=keys, models=by_key)
     sums = (
         points.mapInArrow(add_up, "model long, totals array<double>")
-        .select("model", F.posexplode("totals").alias("place", "amount"))
+        .selectExpr("model", "posexplode(totals) AS (place, amount)")
         .groupBy("model", "place")
         .sum("amount")
     )
     totals = [np.zeros((len(centres), centres.shape[1] + 2)) for _, centres in models]
     for number, place, amount in sums.collect():
         totals[number].flat[place] = amount
-
-    clusterings = []
-    for (key, centres), total in zip(models, totals, strict=True):
-        sizes = total[:, :1]
-        means = np.where(sizes > 0, total[:, 2:] / np.maximum(sizes, 1), centres)
-        clusterings.append(Clustering(key, centres, total[:, 0].astype(int), total[:, 1], means))
-    return clusterings
+    return [Clustering.from_totals(*model, totals[number]) for number, model in enumerate(models)]
 
 
 def iterate(
@@ -195,13 +199,14 @@ def iterate(
         return move > settings.tolerance and clustering.iterations < settings.max_iterations
 
     current = list(clusterings)
-    moving = [place for place, clustering in enumerate(current) if is_moving(clustering)]
-    while moving:
-        moved = measure(points, [(current[i].key, current[i].means) for i in moving], keys)
-        accepted = [(i, c) for i, c in zip(moving, moved, strict=True) if allow_empty or c.sizes.all()]
-        for place, clustering in accepted:
-            current[place] = replace(clustering, iterations=current[place].iterations + 1)
-        moving = [place for place, _ in accepted if is_moving(current[place])]
+    unsettled = list(range(len(current)))
+    while moving := [place for place in unsettled if is_moving(current[place])]:
+        targets = [(current[place].key, current[place].means) for place in moving]
+        unsettled = []
+        for place, moved in zip(moving, measure(points, targets, keys), strict=True):
+            if allow_empty or moved.sizes.all():
+                current[place] = replace(moved, iterations=current[place].iterations + 1)
+                unsettled.append(place)
     return current
 
 
@@ -212,23 +217,27 @@ def assign_all(standardized: DataFrame, clusterings: Sequence[Clustering]) -> Da
     return standardized.select(*Z_COLUMNS).mapInArrow(assign, schema)
 
 
+def partial_grids(points: DataFrame, keys: Sequence[str], max_cells: int) -> DataFrame:
+    """A bounded number of mergeable summaries per key, which together cover all its points."""
+    summarize = partial(summarize_points, keys=keys, max_cells=max_cells)
+    partials = points.mapInArrow(summarize, keyed_schema(points, keys, GRID_COLUMNS))
+    return merge_in_tree(partials, keys, lambda rows: merge_rows(rows, keys, max_cells))
+
+
 def _starts(
     points: DataFrame, ks: list[int], settings: KMeansSettings, keys: Sequence[str]
-) -> list[tuple[tuple, np.ndarray]]:
-    """The distinct outcomes of all starts on the grid, in an order that is the same in every run."""
-    starts, seed, cells = settings.starts, settings.seed, settings.grid_cells
-    max_iterations = settings.max_iterations
+) -> list[KeyedCentres]:
+    """The distinct outcomes of all starts on the grid, in the same order in every run."""
+    seeds = [(settings.seed, start) for start in range(settings.starts)]
+    max_cells, max_iterations = settings.grid_cells, settings.max_iterations
 
     def settle(partials: pa.Table) -> pa.Table:
-        summary, k = grid_of(partials, cells), partials["k"][0].as_py()
-        found = []
-        for start in range(starts if k <= len(summary.cells) else 0):
-            centres = starting_centres(summary.means, summary.weights, k, [seed, start], max_iterations)
-            if (ordered := sorted(centres.tolist())) not in found:
-                found.append(ordered)
-        return with_keys({"centres": pa.array(found, pa.list_(pa.list_(pa.float64())))}, partials, keys)
-
-    tasks = partial_grids(points, keys, cells).withColumn("k", F.explode(F.lit(ks).cast("array<int>")))
+        grid, k = grid_of(partials, max_cells), partials["k"][0].as_py()
+        found = settled_starts(grid.means, grid.weights, k, seeds, max_iterations)
+        return with_keys({"centres": found}, partials, keys)
+
+    every_k = F.explode(F.lit(ks).cast("array<int>"))
+    grids = partial_grids(points, keys, max_cells).withColumn("k", every_k)
     schema = keyed_schema(points, keys, "centres array<array<double>>")
-    rows = spread_groups(tasks, [*keys, "k"]).applyInArrow(settle, schema).collect()
+    rows = spread_groups(grids, [*keys, "k"]).applyInArrow(settle, schema).collect()
     return [(tuple(key), np.array(centres)) for *key, centres in sorted(rows)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import days_before
 from tillsight.operators.cleaning import having
-from tillsight.operators.rfm import FEATURES, customer_aggregates, holdout_cutoff, with_recency
+from tillsight.operators.rfm import (
+    FEATURES,
+    collapse_invoices,
+    customer_aggregates,
+    holdout_cutoff,
+    with_recency,
+)
 from tillsight.plans.scratch import materialize
 
 HORIZON_DAYS = 90
@@ -23,7 +31,7 @@ def lapse_risk(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     the one just before it, for the current level, and the one a year before, for the season.
     """
     cutoff = holdout_cutoff(lines, horizon_days)
-    years_back = -(-horizon_days // DAYS_PER_YEAR)
+    years_back = math.ceil(horizon_days / DAYS_PER_YEAR)
     offsets = sorted({0, horizon_days, years_back * DAYS_PER_YEAR})
     periods = _labelled_periods(lines, cutoff, offsets, horizon_days)
     risk = _learn_risk(periods.where("days_back > 0"))
@@ -34,18 +42,16 @@ def lapse_risk(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
 def _labelled_periods(
     lines: DataFrame, cutoff: Column, offsets: list[int], horizon_days: int
 ) -> DataFrame:
-    """Features as of each number of `days_back` from the cutoff, with the outcome, from one scan."""
+    """Features as of each number of `days_back` from the cutoff, and what came after."""
     # The lines of an invoice that no period's start or end separates can stand in as one line.
     boundaries = {days_back - span for days_back in offsets for span in (0, horizon_days)}
     sides = [F.col("invoice_ts") <= days_before(cutoff, days) for days in sorted(boundaries)]
-    invoices = lines.groupBy("customer_id", "invoice_no", *sides).agg(
-        F.max("invoice_ts").alias("invoice_ts"), F.sum("line_total").alias("line_total")
-    )
     as_of = days_before(cutoff, F.col("days_back"))
     known = F.col("invoice_ts") <= as_of
     hidden = {c: F.when(known, F.col(c)) for c in ("invoice_ts", "invoice_no", "line_total")}
     totals = (
-        invoices.withColumn("days_back", F.explode(F.lit(offsets)))
+        collapse_invoices(lines, *sides)
+        .withColumn("days_back", F.explode(F.lit(offsets)))
         .where(days_before(F.col("invoice_ts"), horizon_days) <= as_of)
         .withColumns({"known": known, **hidden})
         .groupBy("days_back", "customer_id")

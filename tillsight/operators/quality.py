@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_end
@@ -151,8 +151,9 @@ def product_name_groups(lines: DataFrame) -> DataFrame:
     same groups as linking every two, with one link per description and code.
     """
     uses = materialize(having(lines, "description").groupBy("description", "stock_code").count())
-    codes = having(uses, "stock_code").groupBy("stock_code").agg(F.min("description").alias("anchor"))
-    anchored = lookup_join(uses, materialize(codes), "stock_code", "left")
+    codes = having(uses, "stock_code").groupBy("stock_code")
+    anchors = materialize(codes.agg(F.min("description").alias("anchor")))
+    anchored = lookup_join(uses, anchors, "stock_code", "left")
     links = having(anchored, "anchor").select("description", "anchor").toDF("a", "b")
     groups = connected_components(links).toDF("description", "group_name")
 

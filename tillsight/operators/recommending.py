@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import loose_spelling
@@ -110,8 +110,9 @@ def customer_recommendations(lines: DataFrame, catalog: Catalog, n: int = LIST_L
 
 
 def win_back_offers(lines: DataFrame, catalog: Catalog, customers: DataFrame) -> DataFrame:
-    """The given customers by past spend, each with a `favourite` and a related, unbought `offer`."""
-    units = catalog.select(lines).groupBy("customer_id", "item").agg(F.sum("quantity").alias("units"))
+    """The given customers by past spend, with a `favourite` and a related, unbought `offer`."""
+    cells = catalog.select(lines).groupBy("customer_id", "item")
+    units = cells.agg(F.sum("quantity").alias("units"))
     baskets = materialize(
         units.groupBy("customer_id").agg(
             F.min_by("item", F.struct(-F.col("units"), "item")).alias("item"),
@@ -164,7 +165,7 @@ def backtest(
 ) -> DataFrame:
     """How often the first `k` suggestions for a product are in a later basket that holds it.
 
-    Lists built before the holdout period (`similar`) are compared with the best sellers (`popular`).
+    Lists built before the holdout period (`similar`) are compared with best sellers (`popular`).
     """
     cutoff = holdout_cutoff(lines, holdout_days)
     past = lines.where(F.col("invoice_ts") <= cutoff)
@@ -186,12 +187,20 @@ def backtest(
         )
     )
     cases = baskets.where("is_mixed").withColumn("item", F.explode("items"))
-    cases = cases.join(F.broadcast(similar), "item", "left").select(
-        *(
-            F.array_position(F.transform(items, lambda i: F.array_contains("items", i)), True).alias(method)
-            for method, items in suggestions.items()
-        )
+    first_hits = cases.join(F.broadcast(similar), "item", "left").select(
+        *(_first_in_basket(items).alias(method) for method, items in suggestions.items())
     )
+    return _hit_rates(first_hits, n)
+
+
+def _first_in_basket(suggested: Column) -> Column:
+    """The rank of the first suggestion that is among the basket's `items`, or 0."""
+    is_in_basket = F.transform(suggested, lambda item: F.array_contains("items", item))
+    return F.array_position(is_in_basket, True)
+
+
+def _hit_rates(first_hits: DataFrame, n: int) -> DataFrame:
+    """A row per method and `k`, from a row per case with a column per method."""
     results = [
         F.struct(
             F.lit(method).alias("method"),
@@ -199,8 +208,8 @@ def backtest(
             F.count("*").alias("n_cases"),
             F.count_if(F.col(method).between(1, k)).alias("n_hits"),
         )
-        for method in suggestions
+        for method in first_hits.columns
         for k in range(1, n + 1)
     ]
-    scores = cases.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    scores = first_hits.agg(F.array(*results).alias("results")).select(F.inline("results"))
     return scores.withColumn("hit_rate", F.try_divide("n_hits", "n_cases"))

@@ -18,6 +18,14 @@ from tillsight.plans.scratch import materialize
 from tillsight.plans.series import fill_months
 
 FEATURES = ("recency", "frequency", "monetary")
+INVOICE = ["customer_id", "invoice_no"]
+
+
+def collapse_invoices(lines: DataFrame, *apart: Column) -> DataFrame:
+    """One line per customer's invoice, and per value of `apart`, that gives the same features."""
+    return lines.groupBy(*INVOICE, *apart).agg(
+        F.max("invoice_ts").alias("invoice_ts"), F.sum("line_total").alias("line_total")
+    )
 
 
 def customer_aggregates() -> list[Column]:
@@ -86,20 +94,17 @@ def monthly_snapshots(lines: DataFrame) -> DataFrame:
 
 def _monthly_activity(lines: DataFrame) -> DataFrame:
     """Per customer and active month: last purchase, invoices first seen, and spend."""
-    invoice_months = (
-        having(lines, "invoice_ts")
-        .groupBy("customer_id", "invoice_no", month_end("invoice_ts").alias("month_end"))
-        .agg(F.max("invoice_ts").alias("last_purchase"), F.sum("line_total").alias("monetary"))
-    )
-    first_month = F.min("month_end").over(Window.partitionBy("customer_id", "invoice_no"))
+    month = month_end("invoice_ts").alias("month_end")
+    invoice_months = collapse_invoices(having(lines, "invoice_ts"), month)
+    first_month = F.min("month_end").over(Window.partitionBy(INVOICE))
     is_new = F.isnotnull("invoice_no") & (F.col("month_end") == first_month)
     return (
         invoice_months.withColumn("is_new", is_new)
         .groupBy("customer_id", "month_end")
         .agg(
-            F.max("last_purchase").alias("last_purchase"),
+            F.max("invoice_ts").alias("last_purchase"),
             F.count_if("is_new").alias("frequency"),
-            F.sum("monetary").alias("monetary"),
+            F.sum("line_total").alias("monetary"),
         )
     )
 

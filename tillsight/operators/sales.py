@@ -14,8 +14,6 @@ from tillsight.plans.series import fill_months
 
 TOP_N = 10
 WINDOW_DAYS = 7
-# 2**14 HyperLogLog registers give a standard error below 1%.
-SKETCH_BITS = 14
 
 
 def _revenue() -> Column:
@@ -102,34 +100,6 @@ def invoice_value_histogram(lines: DataFrame, bins: int = BINS) -> DataFrame:
     return binned.drop("feature").withColumnRenamed("count", "n_invoices")
 
 
-def active_customer_estimates(lines: DataFrame) -> DataFrame:
-    """Estimated distinct customers and invoices per country by month, year and for all time.
-
-    Lines are sketched once per month; longer periods are unions of those sketches.
-    """
-    counted = {"n_customers": "customer_id", "n_invoices": "invoice_no"}
-
-    def sketch(column: str) -> Column:
-        # The sketch would skip an empty string, which is an invoice number like any other.
-        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
-
-    monthly = (
-        having(lines, "country", "invoice_ts")
-        .groupBy("country", month_end("invoice_ts").alias("month_end"))
-        .agg(F.count("*").alias("n_lines"), *(sketch(c).alias(n) for n, c in counted.items()))
-    )
-    day = F.col("month_end").cast("string")
-    periods = F.array(F.substring_index(day, "-", 2), F.substring_index(day, "-", 1), F.lit("all"))
-    return (
-        monthly.withColumn("period", F.explode(periods))
-        .groupBy("country", "period")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-        )
-    )
-
-
 def daily_country_sales(lines: DataFrame) -> DataFrame:
     """Lines, units and exact revenue per day and country."""
     return (
@@ -163,6 +133,7 @@ def in_windows(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
 
 def window_rankings(windowed_units: DataFrame, n: int = TOP_N) -> DataFrame:
     """The best-selling products of each sliding window; ties go by name."""
-    units = windowed_units.groupBy("last_day", "description").agg(F.sum("quantity").alias("quantity"))
+    products = windowed_units.groupBy("last_day", "description")
+    units = products.agg(F.sum("quantity").alias("quantity"))
     ranked = top_per_group(units, ["last_day"], [F.desc("quantity"), "description"], n)
     return ranked.select("last_day", "rank", "description", "quantity")

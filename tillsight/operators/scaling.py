@@ -111,7 +111,8 @@ def drift(snapshots: DataFrame, scaler: Scaler) -> DataFrame:
     """How far each month's features lie from a scaler, in that scaler's units."""
 
     def deployed(values: Mapping[str, float]) -> Column:
-        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("feature")]
+        by_feature = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+        return by_feature[F.col("feature")]
 
     statistics = feature_statistics(snapshots, ["month_end"]).drop("scale")
     return statistics.withColumns(

@@ -23,7 +23,7 @@ def members(scored: DataFrame) -> DataFrame:
 
 
 def sample_clusters(scored: DataFrame, per_cluster: int = 500, seed: int = 42) -> DataFrame:
-    """An even random sample of each cluster for plotting. It depends on the ids, not on row order."""
+    """A random sample of each cluster for plotting. It depends on the ids, not on row order."""
     order = [F.xxhash64(F.lit(seed), "customer_id"), "customer_id"]
     return top_per_group(scored, ["cluster_id"], order, per_cluster).drop("rank")
 
@@ -86,7 +86,7 @@ def migration(scored_snapshots: DataFrame) -> DataFrame:
 
 
 def validity_periods(scored_snapshots: DataFrame) -> DataFrame:
-    """Each customer's runs of months in one cluster. `valid_to` is exclusive, and null while open."""
+    """Each customer's runs of months in one cluster. `valid_to` is exclusive, or null if open."""
     history = Window.partitionBy("customer_id").orderBy("month_end")
     stayed = F.col("cluster_id").eqNullSafe(F.lag("cluster_id").over(history))
     valid_to = F.lead("month_end").over(history)

@@ -6,7 +6,7 @@ All functions take dated customers with the three features.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.geometry import nearest_centre
 from tillsight.operators import kmeans
+from tillsight.operators.cleaning import having
 from tillsight.operators.kmeans import DEFAULT_SETTINGS, Clustering, KMeansSettings
 from tillsight.operators.profiles import SEGMENT_NAMES, cluster_means, with_spend_ranks
 from tillsight.operators.scaling import Z_COLUMNS, Scaler, standardize_logs, standardize_within
@@ -103,19 +104,23 @@ def segment_within(
     """
     standardized = materialize(standardize_within(customers, key))
     models = kmeans.fit_per_group(kmeans.as_points(standardized, [key]), key, len(names), settings)
-    axes = range(len(Z_COLUMNS))
-    centres = {c: [f"centre_{c}_{axis}" for axis in axes] for c in range(len(names))}
-    nearest = nearest_centre(Z_COLUMNS, centres)["cluster_id"]
+    is_fitted = F.isnotnull(models.columns[-1])
+    nearest = nearest_centre(Z_COLUMNS, kmeans.centre_columns(len(names)))["cluster_id"]
     clustered = lookup_join(standardized, models, key, "left").select(
-        *customers.columns, F.when(F.isnotnull("centre_0_0"), nearest).alias("cluster_id")
+        *customers.columns, F.when(is_fitted, nearest).alias("cluster_id")
     )
+    by_spend = _renumbered_by_spend(clustered, key, len(names))
+    return by_spend.withColumn("segment", text_for("cluster_id", dict(enumerate(names))))
 
-    ranked = with_spend_ranks(cluster_means(clustered, [key]), [key])
-    places = ranked.groupBy(key).pivot("cluster_id", list(centres)).agg(F.max("spend_order") - 1)
-    place = F.get(F.array(*(F.col(str(c)) for c in centres)), F.col("cluster_id").cast("int"))
-    ordered = lookup_join(clustered, materialize(places), key)
-    ordered = ordered.select(*customers.columns, place.alias("cluster_id"))
-    return ordered.withColumn("segment", text_for("cluster_id", dict(enumerate(names))))
+
+def _renumbered_by_spend(clustered: DataFrame, key: str, k: int) -> DataFrame:
+    ranked = with_spend_ranks(cluster_means(having(clustered, "cluster_id"), [key]), [key])
+    new_ids = [f"new_id_{cluster}" for cluster in range(k)]
+    by_old_id = ranked.groupBy(key).pivot("cluster_id", list(range(k)))
+    per_group = materialize(by_old_id.agg(F.max("spend_order") - 1).toDF(key, *new_ids))
+    joined = lookup_join(clustered, per_group, key, "left")
+    new_id = F.get(F.array(*new_ids), F.col("cluster_id").cast("int"))
+    return joined.withColumn("cluster_id", new_id).drop(*new_ids)
 
 
 def nested_segments(
@@ -131,8 +136,8 @@ def nested_segments(
     standardized = standardize_logs(customers)
     finest = kmeans.fit(_points(standardized), max(levels), settings)
     leaves = standardized.select("customer_id", _cluster_id(finest).cast("int").alias("leaf"))
-    groups = (F.get(F.lit(ward_groups(finest, n)), "leaf").cast("long").alias(f"group_{n}") for n in levels)
-    return leaves.select("customer_id", *groups)
+    groups = {f"group_{n}": F.get(F.lit(ward_groups(finest, n)), "leaf") for n in levels}
+    return leaves.select("customer_id", *(groups[name].cast("long").alias(name) for name in groups))
 
 
 def ward_groups(clustering: Clustering, n_groups: int) -> list[int]:
@@ -180,9 +185,9 @@ def choose_k(
     best_k = max(sorted(scores), key=scores.get, default=None)
 
     rows = [
-        (k, cluster_id, *centre, int(found.sizes[cluster_id]), found.inertia, scores[k], k == best_k)
+        (k, cluster, *centre, int(found.sizes[cluster]), found.inertia, scores[k], k == best_k)
         for k, found in fits.items()
-        for cluster_id, centre in found.centres_by_id().items()
+        for cluster, centre in found.centres_by_id().items()
     ]
     columns = {"k": "bigint", "cluster_id": "bigint", **CENTRE_COLUMNS, "n_customers": "bigint"}
     columns |= {"inertia": "double", "silhouette": "double", "is_best": "boolean"}
@@ -191,14 +196,14 @@ def choose_k(
 
 
 def _overall_silhouettes(standardized: DataFrame, fits: Iterable[Clustering]) -> dict[int, float]:
-    clustered = materialize(kmeans.assign_all(standardized, list(fits)))
+    clustered = kmeans.assign_all(standardized, list(fits))
     return dict(silhouette_scores(clustered, ["k"]).select("k", "overall_silhouette").collect())
 
 
 def refine_centres(
     customers: DataFrame, model: SegmentModel, settings: KMeansSettings = DEFAULT_SETTINGS
 ) -> Comparison:
-    """Move a model's centres to the current customers, keeping its scaler, cluster ids and labels."""
+    """Move a model's centres to the current customers. Its scaler, ids and labels stay."""
     points = _points(model.scaler.standardize(customers))
     cluster_ids = sorted(model.centres)
     start = np.array([model.centres[cluster_id] for cluster_id in cluster_ids], float)
@@ -214,5 +219,5 @@ def refine_centres(
     ]
     columns = {"cluster_id": "bigint", **CENTRE_COLUMNS, "n_customers": "bigint"}
     columns |= {"inertia": "double", "moved": "double", "n_rounds": "bigint"}
-    refined = SegmentModel(model.scaler, centres, model.labels, model.advice)
+    refined = replace(model, centres=centres)
     return Comparison(small_frame(customers.sparkSession, rows, columns), refined)

@@ -96,7 +96,7 @@ def build_recommender(
     """The catalog and its cosine lists, from two scans of the lines."""
     catalog = Catalog.most_popular(lines, catalog_size)
     entries = materialize(nearest_neighbors(catalog.baskets(lines), catalog.size, n)).coalesce(1)
-    buyers = entries.where("rank = 0").select("item", F.col("shared").cast("long").alias("n_buyers"))
+    buyers = entries.where("rank = 0").selectExpr("item", "bigint(shared) AS n_buyers")
     lists = catalog.describe(_as_lists(entries), "item", "neighbor")
     return Recommender(lists, catalog.with_buyers(buyers))
 

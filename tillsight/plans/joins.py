@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,15 @@ BROADCAST_BYTES = 64 * 2**20
 FIELD_BYTES = 24
 TILE_ROWS = 1024
 
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The in-memory size of a table of text and fixed-width columns, from its actual rows."""
+    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string")
+    row_bytes = " + ".join([f"bigint({FIELD_BYTES * len(table.columns)})", *texts])
+    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+
 
 def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `facts` to a `table` that has few rows per key, without overloading any task.
@@ -22,13 +31,16 @@ def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner"
     side can be read twice, so pass frames that are cheap to scan or materialized. `how` is
     `inner`, `left`, `left_semi` or `left_anti`.
     """
-    if measured_bytes(table) <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(table), key, how)
-    return salted_join(facts, table, key, how)
+    return join_suited_to(table)(facts, table, key, how)
+
+
+def join_suited_to(table: DataFrame) -> Join:
+    """The choice that `lookup_join` makes, for reuse with any table that is no larger."""
+    return _broadcast_join if measured_bytes(table) <= BROADCAST_BYTES else salted_join
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark one side of a join on unique keys for broadcast, if it measures small enough."""
+    """Mark one side of a join without hot keys for broadcast, if it measures small enough."""
     return F.broadcast(table) if measured_bytes(table) <= BROADCAST_BYTES else table
 
 
@@ -38,19 +50,17 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return changes.unionByName(stored.join(changed_keys, list(keys), "left_anti"))
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The in-memory size of a table of text and fixed-width columns, from its actual rows."""
-    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string")
-    row_bytes = " + ".join([f"bigint({FIELD_BYTES * len(table.columns)})", *texts])
-    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
-
-
 def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each key over as many tasks as its share of `facts` calls for."""
+    """A shuffle join that spreads each key over as many tasks as its share of `facts` calls for.
+
+    The salt comes from a row's values and its partition. That separates copies of one row, and,
+    unlike a random number, sends a row the same way when a lost task is run again.
+    """
     fanout = _fanout(facts, key)
-    spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), fanout))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), fanout - 1)))
-    return spread.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), fanout)
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), fanout - 1))
+    copies = table.withColumn("_salt", every_salt).hint("merge")
+    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, rows: int = TILE_ROWS) -> DataFrame:
@@ -59,24 +69,24 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, rows: int = TILE_ROW
     The matches of such a key are cut into tiles of about `rows` by `rows`, for different tasks.
     """
     sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    grids = sides.groupBy(key).agg(
-        F.ceil(F.count_if("is_left") / rows).alias("_down"),
-        F.ceil(F.count_if(~F.col("is_left")) / rows).alias("_across"),
+    n_tiles = sides.groupBy(key).agg(
+        F.expr(f"ceil(count_if(is_left) / {rows}) AS _down"),
+        F.expr(f"ceil(count_if(NOT is_left) / {rows}) AS _across"),
     )
-    large = materialize(grids.where("_down * _across > 1"))
-    is_needed = not large.isEmpty()
-    tile = [key, "_down", "_across"] if is_needed else [key]
+    large_keys = materialize(n_tiles.where("_down * _across > 1"))
+    tile = [key]
+    if not large_keys.isEmpty():
+        left = _in_tiles(left, large_keys, key, own="_down", other="_across")
+        right = _in_tiles(right, large_keys, key, own="_across", other="_down")
+        tile += ["_down", "_across"]
+    # Tiles are small in bytes but costly, so the number of tasks is not left to Spark.
+    tasks = shuffle_width(left.sparkSession)
+    left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
+    return left.join(right.hint("merge"), tile).drop("_down", "_across")
 
-    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
-        if is_needed:
-            sized = lookup_join(side, large, key, "left").fillna(1, [own, other])
-            side = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
-            side = side.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
-        # Tiles are small in bytes but costly, so the number of tasks is not left to Spark.
-        return side.repartition(shuffle_width(side.sparkSession), *tile).hint("merge")
 
-    tiles = placed(left, "_down", "_across").join(placed(right, "_across", "_down"), tile)
-    return tiles.drop("_down", "_across")
+def _broadcast_join(facts: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    return facts.join(F.broadcast(table), key, how)
 
 
 def _fanout(facts: DataFrame, key: str) -> Column:
@@ -88,3 +98,10 @@ def _fanout(facts: DataFrame, key: str) -> Column:
     hot = tasks.where(F.col("tasks") > 1)
     by_hash = hot.agg(F.map_from_entries(F.collect_list(F.struct("key_hash", "tasks")))).scalar()
     return F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
+
+
+def _in_tiles(side: DataFrame, n_tiles: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """Give each row one place on its `own` axis, and repeat it along the `other`."""
+    sized = lookup_join(side, n_tiles, key, "left").fillna(1, [own, other])
+    placed = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+    return placed.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))

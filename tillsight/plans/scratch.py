@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,21 @@ from tillsight.errors import TillsightError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every node can reach. Only a local session may fall back on a temporary one."""
+    """The folder that every node can reach. Only a local session falls back on a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise TillsightError(f"set {SHARED_FOLDER_SETTING} to a folder that all nodes share")
-        folder = tempfile.mkdtemp(prefix="tillsight-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise TillsightError(f"set {SHARED_FOLDER_SETTING} to a folder all nodes share")
+            folder = tempfile.mkdtemp(prefix="tillsight-")
+        if in_use is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.money import as_doubles
 from tillsight.jobs import rfm_increments
 from tillsight.jobs.history import write_snapshots
-from tillsight.operators import customers, scaling
+from tillsight.operators import customers, estimates, scaling
 from tillsight.operators.lapse import lapse_risk
 from tillsight.operators.rfm import FEATURES
 from tillsight.plans.scratch import scratch_folder
@@ -70,7 +70,7 @@ def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched percentiles of line totals, invoice values and the three features."""
-    return customers.value_quantile_estimates(read_lines(spark, data_dir))
+    return estimates.value_quantiles(read_lines(spark, data_dir))
 
 
 def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.money import as_doubles
 from tillsight.jobs.restatement import apply_loads, revenue_by_load
-from tillsight.operators import sales
+from tillsight.operators import estimates, sales
 from tillsight.plans.scratch import scratch_folder
 from tillsight.queries.inputs import FIRST_NEW_LOAD, read_lines
 
@@ -49,7 +49,7 @@ def product_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched counts of customers and invoices per country, by month, by year and overall."""
-    return sales.active_customer_estimates(read_lines(spark, data_dir))
+    return estimates.active_customers(read_lines(spark, data_dir))
 
 
 def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from tillsight.sources.tables import file_stream
 
 # A file in a folder is read in one piece up to this size, and by many tasks beyond it.
 WHOLE_FILE_BYTES = 64 * 2**20
+# The records of a payload are parsed by one task up to this size, and in runs by many beyond it.
+ONE_TASK_BYTES = 8 * 2**20
 RECORDS_PER_RUN = 1024
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 FOLDER_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
@@ -85,11 +87,28 @@ def export_records(deliveries: DataFrame) -> DataFrame:
 
 
 def _records_of_payloads(deliveries: DataFrame) -> DataFrame:
+    """Records stay in the task that read them, unless that would leave the parsing to a few tasks.
+
+    That is so for a huge payload, and for all payloads if they lie in fewer files than cores.
+    """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+
+    def dealt_out(some: DataFrame) -> DataFrame:
+        run = F.expr(f"record_no div {RECORDS_PER_RUN}")
+        return _split(some).repartition(cores, "file_id", run)
+
+    if len(deliveries.inputFiles()) < cores:
+        return dealt_out(deliveries)
+    is_huge = F.octet_length("payload") > ONE_TASK_BYTES
+    return _split(deliveries.where(~is_huge)).union(dealt_out(deliveries.where(is_huge)))
+
+
+def _split(deliveries: DataFrame) -> DataFrame:
     encoding = csv_text.encoding_name(csv_text.is_utf8(F.col("payload")))
     text = csv_text.decoded(csv_text.without_byte_order_mark("payload"), F.col("encoding"))
     header = F.get("records", 0)
     wanted = F.when(F.col("status") == "ok", F.col("records")).otherwise(F.array(header))
-    records = (
+    return (
         deliveries.withColumn("encoding", evaluated_once(encoding))
         .withColumn("records", evaluated_once(csv_text.split_records(text)))
         .withColumn("status", evaluated_once(csv_text.file_status(header)))
@@ -97,8 +116,3 @@ def _records_of_payloads(deliveries: DataFrame) -> DataFrame:
         .withColumn("record_no", F.col("record_no").cast("long"))
         .selectExpr(*RECORD_COLUMNS)
     )
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    if len(deliveries.inputFiles()) >= cores:
-        return records
-    # Too few files to occupy the cluster: runs of records are dealt out before they are parsed.
-    return records.repartition(cores, "file_id", F.expr(f"record_no div {RECORDS_PER_RUN}"))

@@ -89,6 +89,15 @@ def published_recommender(tables: PublishedTables) -> Recommender:
     return Recommender(*side_by_side(tables.spark, reads))
 
 
+def published_training(tables: PublishedTables) -> tuple[SegmentModel, Recommender]:
+    """All five results of one training run, or an error that names the table at fault."""
+    for name in (*MODEL_PARTS, "recommendations", "catalog"):
+        if tables.written_in(name) != tables.written_in("scaler"):
+            raise TableError(name, "is not from the same training run as the scaler")
+    loads = [partial(published_model, tables), partial(published_recommender, tables)]
+    return tuple(side_by_side(tables.spark, loads))
+
+
 def _read_keyed(
     tables: PublishedTables, name: str, columns: schemas.Columns, key: list[str], max_rows: int
 ) -> DataFrame:

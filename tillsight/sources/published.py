@@ -57,6 +57,10 @@ class PublishedTables:
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         return [f"{self.location}/{folder}" for folder in folders]
 
+    def written_in(self, name: str) -> int:
+        """The version that last wrote any of a table's rows."""
+        return max(map(_version_of, self.folders(name)), default=0)
+
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """A table, or the given partitions of it. Later changes do not affect the frame."""
         folders = self.folders(name, partitions)
@@ -178,7 +182,7 @@ def _manifest_name(version: int) -> str:
 
 
 def _version_of(folder: str) -> int:
-    return int(folder.removeprefix("write=v").partition("-")[0])
+    return int(folder.rpartition("write=v")[2].partition("-")[0])
 
 
 def _partition_of(folder: str) -> str:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.cleaning import clean_lines, having
-from tillsight.operators.rfm import dated_customers, with_recency
+from tillsight.operators.rfm import INVOICE, dated_customers, with_recency
 from tillsight.operators.scoring import SegmentModel, text_for
 from tillsight.operators.segmentation import refine_centres
 from tillsight.plans.joins import upsert
 from tillsight.plans.scratch import materialize
 from tillsight.sources.models import model_tables, published_model
 from tillsight.sources.published import PublishedTables
+from tillsight.streaming.firsts import first_arrivals
 from tillsight.streaming.runner import publish_batches
 
 
@@ -45,7 +46,7 @@ def running_totals(raw: DataFrame) -> DataFrame:
     account is spread over all partitions.
     """
     lines = clean_lines(raw)
-    invoices = having(lines, "invoice_no").select("customer_id", "invoice_no").dropDuplicates()
+    invoices = first_arrivals(having(lines, "invoice_no").select(INVOICE), INVOICE)
     spend = lines.select("customer_id", "invoice_ts", "line_total")
     return (
         spend.unionByName(invoices, allowMissingColumns=True)

@@ -12,6 +12,7 @@ from tillsight.operators.scoring import ANSWER_COLUMNS, UNLABELLED, SegmentModel
 from tillsight.operators.similarity import Recommender
 from tillsight.plans.scratch import materialize
 from tillsight.sources.published import PublishedTables
+from tillsight.streaming.firsts import first_arrivals
 from tillsight.streaming.runner import append_to_table, publish_batches
 from tillsight.streaming.upserts import changed_months, replace_months
 
@@ -31,7 +32,7 @@ def recommend_products(
 
     A redelivery can come at any time, so the state store keeps every id that was answered.
     """
-    first_deliveries = requests.dropDuplicates(["request_id"])
+    first_deliveries = first_arrivals(requests, ["request_id"])
     return append_to_table(answer_requests(first_deliveries, recommender.lists), output, every)
 
 
