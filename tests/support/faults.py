@@ -22,6 +22,7 @@ def stopped_at_commit(version: int, just_after: bool = False) -> Iterator[None]:
             commit(tables)
         raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(PublishedTables, "commit", failing_commit)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

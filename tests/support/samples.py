@@ -40,7 +40,7 @@ ARROW_TYPES = {
 
 # Cluster 5 has no name, 2 and 7 share one, 9 is a copy of 0, and 40 is out of everyone's reach.
 MODEL = {
-    "deployed_scaler": [("recency", 90.5, 80.0), ("frequency", 4.0, 5.0), ("monetary", 400.0, 900.0)],
+    "deployed_scaler": [("recency", 90.5, 80), ("frequency", 4, 5), ("monetary", 400, 900)],
     "deployed_centres": [
         (7, [-0.9, 2.4, 2.6]),
         (9, [1.6, -0.3, -0.15]),
@@ -53,7 +53,8 @@ MODEL = {
     "segment_advice": [("At-Risk", "Write to them; don't wait."), ("High-Value", "Say thanks.")],
 }
 
-ODD_NAMES = ["", " ", "MUG", "mug", "MUG ", "CAFÉ", "CAFÉ", '7" FRAME, OAK', "A\nB", "Ａ", "🎁"]
+ODD_NAMES = ["", " ", "MUG", "mug", "MUG ", "CAFÉ", "CAFE\u0301", '7" FRAME, OAK', "A\nB", "Ａ", "🎁"]
+ODD_PRICES = ["2.5", "1.25", "0.0001", "0", "-1", "90"]
 ODD_CUSTOMERS = [None, "", "NA", "-5", " 5", "5 ", "5\n", "1e3", ".5", "٥", "00", "5.", "9" * 25]
 
 
@@ -165,7 +166,7 @@ def _odd_lines(draw: random.Random, n_invoices: int) -> list[dict]:
                 description=products[product],
                 quantity=draw.choices([1, 2, 3, 12, 0, -1, 700], [9, 9, 9, 5, 1, 1, 0.3])[0],
                 invoice_ts=sold + timedelta(hours=draw.choice([0, 0, 0, 30])),
-                unit_price=draw.choices(["2.5", "1.25", "0.0001", "0", "-1", "90"], [9, 9, 1, 1, 1, 1])[0],
+                unit_price=draw.choices(ODD_PRICES, [9, 9, 1, 1, 1, 1])[0],
                 customer_id=draw.choice(["{}", "{}.0", "00{}", "{}.7"]).format(customer),
                 country=country,
                 loaded_at=sold + timedelta(days=draw.choice([2, 2, 2, 2, 45, 120])),

@@ -50,7 +50,8 @@ def test_approx_similar_pairs_misses_nothing(spark, small_data):
 
 def test_an_account_that_buys_everything_is_not_expanded_into_pairs(spark):
     n_products = 100_000
-    lines = spark.range(n_products).selectExpr("'7' AS customer_id", "lpad(id, 6, 0) AS description")
+    numbers = spark.range(n_products)
+    lines = numbers.selectExpr("'7' AS customer_id", "lpad(id, 6, 0) AS description")
     lists = assortment.all_product_lists(lines, settings=OverlapSettings(head_size=100))
     times_listed = dict(rows_of(lists.where("similarity = 1").groupBy("neighbor").count()))
     assert times_listed == {f"00000{n}": n_products - 1 for n in range(5)} | {"000005": 5}

@@ -116,11 +116,23 @@ def test_train_segment_model(spark, medium_data):
     assert model.inertia.sum() <= brute_force.best_inertia(points.to_numpy(), 4) * 1.1
 
 
+def test_segment_agreement(spark, small_data):
+    deployed = run_sql(segments_sql.ASSIGN_SEGMENTS, small_data).to_pandas()
+    fitted = clustering.segment_customers(spark, small_data).toPandas()
+    moves = deployed.merge(fitted, on="customer_id").groupby(["segment_x", "segment_y"]).monetary_x
+    sizes = deployed.segment.value_counts()
+    assert rows_of(clustering.segment_agreement(spark, small_data)) == [
+        (old, new, len(spend), pytest.approx(spend.sum()), len(spend) / sizes[old])
+        for (old, new), spend in moves
+    ]
+
+
 def test_elbow_curve(spark, medium_data):
     points = points_of(customers_sql.STANDARDIZE_RFM, medium_data).to_numpy()
     curve = dict(rows_of(clustering.elbow_curve(spark, medium_data), "k", "inertia"))
     assert curve[1] == pytest.approx(3 * len(points))
-    assert curve == pytest.approx({k: brute_force.best_inertia(points, k) for k in range(1, 11)}, 0.1)
+    independent = {k: brute_force.best_inertia(points, k) for k in range(1, 11)}
+    assert curve == pytest.approx(independent, rel=0.1)
 
 
 def test_choose_k(spark, medium_data):

@@ -29,7 +29,8 @@ def test_density_segments(spark, medium_data):
 def test_a_thin_cloud_with_a_third_of_the_customers_at_one_point(spark):
     points = np.random.default_rng(3).uniform(-3, 3, (1500, 3))
     points[:500] = points[0]
-    assert {role for _, role, _ in cluster_and_compare(spark, points)} == {"core", "border", "noise"}
+    roles = {role for _, role, _ in cluster_and_compare(spark, points)}
+    assert roles == {"core", "border", "noise"}
 
 
 @pytest.mark.parametrize(("gap", "n_clusters"), [(0.5, 1), (0.5 + 2**-30, 2)])

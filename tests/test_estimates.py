@@ -20,17 +20,18 @@ def on_a_line(spark, clusters):
 def test_approx_active_customers(spark, medium_data):
     key = ["country", "period"]
     exact = run_sql(sales_sql.EXACT_ACTIVE_CUSTOMERS, medium_data).to_pandas().set_index(key)
-    errors = (sales.approx_active_customers(spark, medium_data).toPandas().set_index(key) - exact).abs()
+    estimated = sales.approx_active_customers(spark, medium_data).toPandas().set_index(key)
+    errors = (estimated - exact).abs()
     assert (errors.n_lines == 0).all()
     assert errors.le((0.05 * exact).clip(lower=2)).all(axis=None)
 
 
 def test_approx_value_quantiles(spark, medium_data):
-    values = run_sql(customers_sql.MEASURED_VALUES, medium_data).to_pandas().groupby("measure").value
+    values = run_sql(customers_sql.MEASURED_VALUES, medium_data).to_pandas()
     estimates = rows_of(customers.approx_value_quantiles(spark, medium_data))
     assert len(estimates) == 5 * 6
     for measure, percentile, estimate, n_values in estimates:
-        measured = values.get_group(measure)
+        measured = values.value[values.measure == measure]
         assert n_values == len(measured) and (measured == estimate).any()
         assert (measured < estimate).sum() <= (percentile / 100 + 0.001) * n_values + 1
         assert (measured <= estimate).sum() >= (percentile / 100 - 0.001) * n_values - 1

@@ -98,6 +98,13 @@ def test_dates_are_read_in_two_formats_and_no_others(spark, output):
     assert rows_of(tables.read("quarantine"), "reason") == [("bad_date",)] * len(unreadable)
 
 
+def test_dates_can_have_a_format_of_their_own(spark, output):
+    text = export_text(record(date=date) for date in ["26/3/2023 1:30", "3/26/2023 1:30", "soon"])
+    deliveries = deliveries_of(spark, text.encode())
+    tables = ingest.clean_exports(deliveries, output, time_format="d/M/yyyy H:mm")
+    assert rows_of(tables.read("clean_lines"), "invoice_ts") == [(datetime(2023, 3, 26, 1, 30),)]
+
+
 def test_strict_cleaning_fails_only_on_the_date_of_a_purchase(spark, output):
     dropped = export_text([record(), record(date="soon", quantity="0")])
     ingest.clean_exports(deliveries_of(spark, dropped.encode()), output, strict=True)

@@ -19,7 +19,8 @@ from tillsight.operators.scaling import Scaler, standardize
 
 
 def test_countries_rank_by_lines(gift_shop):
-    assert rows_of(sales.top_countries(gift_shop)) == [(1, "UK", 7), (2, "France", 3), (3, "Spain", 1)]
+    ranking = rows_of(sales.top_countries(gift_shop))
+    assert ranking == [(1, "UK", 7), (2, "France", 3), (3, "Spain", 1)]
 
 
 def test_products_rank_by_units(gift_shop):
@@ -45,7 +46,10 @@ def test_features(gift_shop):
 
 
 def test_recency_ignores_a_change_of_the_clocks(spark):
-    lines = [line(invoice_ts="2023-03-25 01:30"), line(customer_id="2", invoice_ts="2023-03-27 01:30")]
+    lines = [
+        line(customer_id="101", invoice_ts="2023-03-25 01:30"),
+        line(customer_id="2", invoice_ts="2023-03-27 01:30"),
+    ]
     features = customer_features(clean_lines(samples.frame(spark, "invoice_lines", lines)))
     assert rows_of(features, "customer_id", "recency") == [("101", 3), ("2", 1)]
 

@@ -78,10 +78,12 @@ def test_one_month_of_snapshots_can_be_replaced(gift_shop, output):
 
 
 def test_segment_history_grows_month_by_month_and_merges_each_once(spark, odd_data, output):
-    scored = deployed_model(spark, odd_data).segments(monthly_snapshots(read_lines(spark, odd_data)))
+    snapshots = monthly_snapshots(read_lines(spark, odd_data))
+    scored = deployed_model(spark, odd_data).segments(snapshots)
     history.merge_months(scored, PublishedTables(spark, output), through=date(2023, 6, 30))
     tables = history.update_segment_history(scored, output)
-    assert_same_rows(history.stored_history(tables), run_sql(segments_sql.SEGMENT_HISTORY, odd_data))
+    expected = run_sql(segments_sql.SEGMENT_HISTORY, odd_data)
+    assert_same_rows(history.stored_history(tables), expected)
     assert history.update_segment_history(scored, output).version == tables.version
 
 

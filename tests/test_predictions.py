@@ -25,14 +25,16 @@ def test_lapse_risk_scores(spark, medium_data):
     history = past.groupby("customer_id")
     scores = customers.lapse_risk_scores(spark, medium_data).orderBy("customer_id").toPandas()
     assert list(scores.customer_id) == list(history.groups)
-    assert list(scores.recency) == list((past.invoice_ts.max() - history.invoice_ts.max()).dt.days + 1)
+    idle = past.invoice_ts.max() - history.invoice_ts.max()
+    assert list(scores.recency) == list(idle.dt.days + 1)
     assert list(scores.frequency) == list(history.invoice_no.nunique())
     assert list(scores.monetary) == list(history.line_total.sum().astype(float))
     assert list(scores.lapsed) == list(~scores.customer_id.isin(later.customer_id))
 
     assert scores.risk.between(0, 1).all()
     assert scores.risk.mean() == pytest.approx(scores.lapsed.mean(), abs=0.1)
-    assert area_under_roc(scores.risk, scores.lapsed) > area_under_roc(scores.recency, scores.lapsed)
+    recency_alone = area_under_roc(scores.recency, scores.lapsed)
+    assert area_under_roc(scores.risk, scores.lapsed) > recency_alone
 
 
 def test_latent_factor_recommendations(spark, medium_data):

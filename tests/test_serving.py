@@ -57,7 +57,12 @@ def test_ties_go_to_the_lowest_cluster_and_huge_values_to_the_nearest(spark):
 
 
 def test_the_two_labelings_can_disagree(spark):
-    rows = [(0, 10.0, 20.0, 5e3), (1, 40.0, 5.0, 900.0), (2, 200.0, 2.0, 300.0), (3, 30.0, 1.0, 100.0)]
+    rows = [
+        (0, 10.0, 20.0, 5000.0),
+        (1, 40.0, 5.0, 900.0),
+        (2, 200.0, 2.0, 300.0),
+        (3, 30.0, 1.0, 100.0),
+    ]
     named = profiles.with_rule_labels(profiles.with_spend_ranks(spark.createDataFrame(rows, MEANS)))
     assert set(rows_of(named, *profiles.RULE_QUANTILES)) == {(1925, 3.5, 1.75, 35)}
     assert rows_of(named, "cluster_id", "rule_label", "rank_label") == [
@@ -71,9 +76,9 @@ def test_the_two_labelings_can_disagree(spark):
 def test_tied_clusters_share_a_rank_but_not_a_name(spark):
     rows = [(number, 1.0, 1.0, spend) for number, spend in enumerate([9.0, 5.0, 5.0, 1.0, 0.5])]
     ranked = profiles.with_spend_ranks(spark.createDataFrame(rows, MEANS))
-    _, ranks, labels = zip(*rows_of(ranked, "cluster_id", "monetary_rank", "rank_label"), strict=True)
-    assert ranks == (1, 2.5, 2.5, 4, 5)
-    assert labels == (*profiles.SEGMENT_NAMES, None)
+    clusters = ranked.orderBy("cluster_id").collect()
+    assert [cluster.monetary_rank for cluster in clusters] == [1, 2.5, 2.5, 4, 5]
+    assert [cluster.rank_label for cluster in clusters] == [*profiles.SEGMENT_NAMES, None]
 
 
 def test_a_loaded_model_answers_like_the_one_that_was_saved(spark, small_data):
@@ -110,8 +115,8 @@ def test_lists_with_repeated_entries_are_refused(spark, trained, odd_data, tmp_p
 @pytest.mark.parametrize(
     ("table", "rows"),
     [
-        ("deployed_scaler", [("recency", 1.0, 1.0), ("frequency", 1.0, 1.0)]),
-        ("deployed_scaler", [("recency", 1.0, 1.0), ("frequency", 1.0, 1.0), ("monetary", 1.0, 0.0)]),
+        ("deployed_scaler", [("recency", 1, 1), ("frequency", 1, 1)]),
+        ("deployed_scaler", [("recency", 1, 1), ("frequency", 1, 1), ("monetary", 1, 0)]),
         ("deployed_centres", []),
         ("deployed_centres", [(0, [1.0, 2.0])]),
         ("deployed_centres", [(0, [1.0, 2.0, math.nan])]),
@@ -138,4 +143,4 @@ def test_a_rerun_leaves_nobody_in_an_earlier_audience(spark, gift_shop, output):
         serving.write_audiences(gift_shop, SegmentModel(UNSCALED, centres, labels), output)
     folders = PublishedTables(spark, output).folders("audiences")
     sizes = {Path(folder).name: spark.read.parquet(folder).count() for folder in folders}
-    assert sizes == {"segment=At-Risk": 4, "segment=Regular": 1}
+    assert sizes == {"audience=At-Risk": 4, "audience=Regular": 1}

@@ -35,10 +35,14 @@ ROWS_SHOWN = 60
 
 
 def analyze(
-    spark: SparkSession, exports: str, output: str, strict: bool = False
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    strict: bool = False,
+    time_format: str | None = None,
 ) -> PublishedTables:
     """Run the whole analysis, from CSV exports to summaries, segments and recommendations."""
-    return analysis.run_analysis(_deliveries(spark, exports), output, strict)
+    return analysis.run_analysis(_deliveries(spark, exports), output, strict, time_format)
 
 
 def land_exports(spark: SparkSession, exports: str, output: str) -> PublishedTables:
@@ -47,15 +51,21 @@ def land_exports(spark: SparkSession, exports: str, output: str) -> PublishedTab
 
 
 def clean_exports(
-    spark: SparkSession, exports: str, output: str, strict: bool = False
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    strict: bool = False,
+    time_format: str | None = None,
 ) -> PublishedTables:
     """Replace the table of clean lines by those of the current CSV exports."""
-    return ingest.clean_exports(_deliveries(spark, exports), output, strict)
+    return ingest.clean_exports(_deliveries(spark, exports), output, strict, time_format)
 
 
-def upsert_exports(spark: SparkSession, exports: str, output: str) -> PublishedTables:
+def upsert_exports(
+    spark: SparkSession, exports: str, output: str, time_format: str | None = None
+) -> PublishedTables:
     """Merge new and re-sent CSV exports into the table of clean lines."""
-    return export_upsert.upsert_exports(_deliveries(spark, exports), output)
+    return export_upsert.upsert_exports(_deliveries(spark, exports), output, time_format)
 
 
 def train(spark: SparkSession, purchases: str, output: str) -> PublishedTables:
@@ -95,9 +105,12 @@ def similar_to(spark: SparkSession, purchases: str, product: str) -> None:
     _show(similar_items(lines, Catalog.most_popular(lines), product))
 
 
-def audiences(spark: SparkSession, purchases: str, model: str, output: str) -> PublishedTables:
+def audiences(
+    spark: SparkSession, purchases: str, model: str, output: str, advice: str | None = None
+) -> PublishedTables:
     """Write a campaign audience for each segment of a saved model."""
-    return serving.write_audiences(_purchases(spark, purchases), load_model(spark, model), output)
+    loaded = with_advice(spark, load_model(spark, model), advice)
+    return serving.write_audiences(_purchases(spark, purchases), loaded, output)
 
 
 def merge_features(

@@ -35,6 +35,7 @@ OPTIONS: dict[str, dict] = {
     "name": {"help": "one of %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"},
     "product": {"help": "the exact description of a product"},
     "strict": {"help": "fail if a purchase has an unreadable date", "action": "store_true"},
+    "time_format": {"help": "a Spark datetime pattern, if dates are in neither usual format"},
     "base_before": {"help": "the first day after the base load", "type": date.fromisoformat},
     "months": {"help": "replace only these month ends", "type": date.fromisoformat, "nargs": "+"},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of stopping"},

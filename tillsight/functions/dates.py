@@ -47,8 +47,19 @@ def whole_days(earlier: Column, later: Column) -> Column:
     return F.extract(F.lit("DAY"), later - earlier).cast("long")
 
 
-def parse_export_time(text: Column) -> Column:
-    """Read `2023-01-05 09:30:00` or, month first, `1/5/2023 9:30`; anything else gives null."""
+def utc_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant."""
+    return moment("1970-01-01") + (instant - F.timestamp_seconds(F.lit(0)))
+
+
+def parse_export_time(text: Column, time_format: str | None = None) -> Column:
+    """Read `2023-01-05 09:30:00` or, month first, `1/5/2023 9:30`; anything else gives null.
+
+    A Spark datetime pattern such as `dd.MM.yyyy HH:mm` replaces those two formats.
+    """
+    if time_format:
+        in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+        return utc_clock(in_utc)
     iso = F.when(text.rlike(ISO_TIME), text).when(
         text.rlike(MONTH_FIRST_TIME), F.regexp_replace(text, MONTH_FIRST_TIME, "$3-$1-$2 $4:00")
     )

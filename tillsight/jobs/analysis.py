@@ -39,10 +39,12 @@ CONTROL_COLUMNS = {
 }
 
 
-def run_analysis(deliveries: DataFrame, output: str, strict: bool = False) -> PublishedTables:
+def run_analysis(
+    deliveries: DataFrame, output: str, strict: bool = False, time_format: str | None = None
+) -> PublishedTables:
     """Store the exports' clean lines, derive every table from them, and publish all together."""
     tables = PublishedTables(deliveries.sparkSession, output)
-    stage_clean_exports(deliveries, tables, strict)
+    stage_clean_exports(deliveries, tables, strict, time_format)
     lines = tables.read("clean_lines")
     branches = (_stage_segments, _stage_recommendations, _stage_sales)
     side_by_side(tables.spark, [partial(branch, lines, tables) for branch in branches])

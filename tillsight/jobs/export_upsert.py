@@ -27,7 +27,9 @@ from tillsight.sources.published import PublishedTables
 from tillsight.sources.schemas import DELIVERY_COLUMNS
 
 
-def upsert_exports(deliveries: DataFrame, output: str) -> PublishedTables:
+def upsert_exports(
+    deliveries: DataFrame, output: str, time_format: str | None = None
+) -> PublishedTables:
     """Load the deliveries that the ledger lacks, in one batch per quarter, oldest first.
 
     Deliveries may be offered again or out of order: an older one never replaces a newer one.
@@ -37,8 +39,8 @@ def upsert_exports(deliveries: DataFrame, output: str) -> PublishedTables:
         loaded = broadcast_if_small(tables.read("ledger").select("file_id"))
         deliveries = deliveries.join(loaded, "file_id", "left_anti")
     # All payloads are parsed in one pass, however the source table is laid out.
-    parsed = parsing.text_of_faults_only(parsing.parse_purchases(export_records(deliveries)))
-    sources = (parsed, deliveries.select(*DELIVERY_COLUMNS))
+    parsed = parsing.parse_purchases(export_records(deliveries), time_format)
+    sources = (parsing.text_of_faults_only(parsed), deliveries.select(*DELIVERY_COLUMNS))
     records, arrivals = side_by_side(tables.spark, [partial(_by_quarter, s) for s in sources])
 
     ledger = tables.read_or_empty("ledger", arrivals)
@@ -91,12 +93,11 @@ def _merge_batch(
     lines = records.where(parsing.is_line()).selectExpr(*STORED_CLEAN_COLUMNS, "quarter")
     lines = lines.union(tables.read_or_empty("clean_lines", lines, rewritten))
     current = latest_deliveries(arrivals.union(tables.read_or_empty("ledger", arrivals)))
-    faults = records.where(parsing.is_faulty()).selectExpr(*parsing.QUARANTINE_COLUMNS)
     tables.clear_partitions("clean_lines", rewritten)
     appends = [
         ("clean_lines", join(lines, current.select("file_id"), "file_id", "left_semi"), "quarter"),
         ("ledger", arrivals.hint("rebalance")),
-        ("quarantine", faults.hint("rebalance")),
+        ("quarantine", parsing.quarantined(records).hint("rebalance")),
     ]
     side_by_side(tables.spark, [partial(tables.append, *table) for table in appends])
     tables.commit()

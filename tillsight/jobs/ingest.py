@@ -37,13 +37,15 @@ def land_exports(deliveries: DataFrame, output: str) -> PublishedTables:
     return tables.commit()
 
 
-def clean_exports(deliveries: DataFrame, output: str, strict: bool = False) -> PublishedTables:
+def clean_exports(
+    deliveries: DataFrame, output: str, strict: bool = False, time_format: str | None = None
+) -> PublishedTables:
     """Publish the purchases in the latest delivery of each file as `clean_lines`.
 
     With `strict`, a purchase with an unreadable date stops the job and nothing is replaced.
     """
     tables = PublishedTables(deliveries.sparkSession, output)
-    stage_clean_exports(deliveries, tables, strict)
+    stage_clean_exports(deliveries, tables, strict, time_format)
     return tables.commit()
 
 
@@ -53,9 +55,11 @@ def stage_raw_exports(deliveries: DataFrame, tables: PublishedTables, append: bo
     _stage_with_quarantine(parsed, tables, "raw_lines", RAW_COLUMNS, append)
 
 
-def stage_clean_exports(deliveries: DataFrame, tables: PublishedTables, strict: bool) -> None:
+def stage_clean_exports(
+    deliveries: DataFrame, tables: PublishedTables, strict: bool, time_format: str | None
+) -> None:
     """The work of `clean_exports`, for a job that commits by itself."""
-    parsed = parsing.parse_purchases(export_records(only_latest(deliveries)))
+    parsed = parsing.parse_purchases(export_records(only_latest(deliveries)), time_format)
     _stage_with_quarantine(parsed, tables, "clean_lines", STORED_CLEAN_COLUMNS, append=False)
     if strict:
         _refuse_bad_dates(tables.read("quarantine"))

@@ -7,10 +7,11 @@ name of a table that is missing or malformed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators.recommending import answer_requests
 from tillsight.operators.rfm import customer_features, dated_customers
-from tillsight.operators.scoring import ANSWER_COLUMNS, SegmentModel
+from tillsight.operators.scoring import ANSWER_COLUMNS, UNLABELLED, SegmentModel
 from tillsight.operators.similarity import Recommender
 from tillsight.sources.models import (
     load_model,
@@ -59,7 +60,8 @@ def write_audiences(lines: DataFrame, model: SegmentModel, output: str) -> Publi
     """Publish `audiences`, the scored customers in one folder per segment, in place of the last."""
     scored = model.score(dated_customers(customer_features(lines)))
     tables = PublishedTables(lines.sparkSession, output)
-    tables.write("audiences", scored, partition_by="segment")
+    audience = F.coalesce("segment", F.lit(UNLABELLED))
+    tables.write("audiences", scored.withColumn("audience", audience), partition_by="audience")
     return tables.commit()
 
 

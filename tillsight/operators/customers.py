@@ -1,4 +1,4 @@
-"""Reports on the customer features: distributions, scores, caps and net spend."""
+"""Reports on the customer features: distributions, scores, caps, retention and net spend."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import months_apart
 from tillsight.functions.money import as_doubles, line_amount
 from tillsight.operators.cleaning import customer_number, has_customer, is_cancellation, is_positive
 from tillsight.operators.histogram import BINS, histograms
 from tillsight.operators.rfm import FEATURES, feature_values
+from tillsight.operators.sales import monthly_spend
 from tillsight.plans.ranking import order_statistics, top_ranked, with_position
+from tillsight.plans.scratch import materialize
+from tillsight.plans.series import fill_months
 
 # Histograms leave out values from these limits up, which would squeeze everyone else into one bin.
 ZOOM_LIMITS = {"frequency": 100, "monetary": 10_000}
@@ -84,6 +88,28 @@ def cap_outliers(customers: DataFrame, quantile: float = 0.99) -> DataFrame:
     )
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """For the customers who first bought in each month, who and how much is left in later ones."""
+    month = F.col("month_end")
+    first_month = F.min(month).over(Window.partitionBy("customer_id"))
+    cohorts = materialize(
+        monthly_spend(lines)
+        .withColumn("cohort_month_end", first_month)
+        .groupBy("cohort_month_end", month)
+        .agg(F.count("*").alias("n_buyers"), F.sum("revenue").cast("double").alias("revenue"))
+    )
+    last_month = cohorts.agg(F.max(month)).scalar()
+    filled = fill_months(cohorts, ["cohort_month_end"], ["n_buyers", "revenue"], until=last_month)
+    cohort_size = F.max("n_buyers").over(Window.partitionBy("cohort_month_end"))
+    return filled.select(
+        "cohort_month_end",
+        months_apart(F.col("cohort_month_end"), month).cast("long").alias("months_later"),
+        "n_buyers",
+        (F.col("n_buyers") / cohort_size).alias("retention"),
+        "revenue",
+    )
+
+
 def net_spend(raw: DataFrame) -> DataFrame:
     """Each customer's purchases set against their cancellations, which `monetary` ignores."""
     cancelled = is_cancellation()

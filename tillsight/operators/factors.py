@@ -64,7 +64,8 @@ def _fit_factors(baskets: DataFrame, size: int, factors: int) -> tuple[np.ndarra
     weights = F.array_repeat(1 / F.sqrt(F.size("items")), F.size("items"))
     weighted = baskets.withColumn("weights", weights)
     entries = matrix_entries(weighted, size, lambda b: (b.shared > 0) & (b.item <= b.neighbor))
-    rows, columns, values = map(np.asarray, entries.select("item", "neighbor", "shared").toArrow())
+    narrow = entries.selectExpr("smallint(item)", "smallint(neighbor)", "float(shared)")
+    rows, columns, values = map(np.asarray, narrow.toArrow().columns)
     buyers = baskets.select(F.explode("items").alias("item")).groupBy("item").count().collect()
     damping = np.array([count for _, count in sorted(buyers)]) ** -POPULARITY_DAMPING
 

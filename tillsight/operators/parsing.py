@@ -46,13 +46,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_purchases(records: DataFrame) -> DataFrame:
+def parse_purchases(records: DataFrame, time_format: str | None = None) -> DataFrame:
     """As `parse_records`, but with clean, dated lines in place of the records without a fault.
 
     An unreadable customer is a fault too, and so is an unreadable date, unless cleaning drops the
     record anyway. The row that stands for each file stays.
     """
     is_file = F.col("record_no") == 0
+    invoice_ts = parse_export_time(F.col("invoice_date"), time_format)
     has_bad_date = F.isnull("invoice_ts") & F.isnotnull("invoice_date") & F.col("_kept")
     fault = (
         F.when(is_file, None)
@@ -61,7 +62,7 @@ def parse_purchases(records: DataFrame) -> DataFrame:
     )
     checked = (
         parse_records(records)
-        .withColumn("invoice_ts", evaluated_once(parse_export_time(F.col("invoice_date"))))
+        .withColumn("invoice_ts", evaluated_once(invoice_ts))
         .withColumn("_kept", evaluated_once(is_purchase()))
         .withColumn("reason", F.coalesce("reason", fault))
     )
@@ -78,6 +79,11 @@ def is_line() -> Column:
     return (F.col("record_no") > 0) & ~is_faulty()
 
 
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The faulty records, and the faulty files at `record_no` 0, each with its `reason`."""
+    return parsed.where(is_faulty()).selectExpr(*QUARANTINE_COLUMNS)
+
+
 def text_of_faults_only(parsed: DataFrame) -> DataFrame:
     """Clear the original text of the records that were understood, before they are stored."""
     return parsed.withColumn("record", F.when(is_faulty(), F.col("record")))

@@ -9,7 +9,7 @@ from tillsight.functions.text import loose_spelling
 from tillsight.operators.catalog import CATALOG_SIZE, Catalog
 from tillsight.operators.cleaning import having
 from tillsight.operators.rfm import holdout_cutoff
-from tillsight.operators.similarity import LIST_LENGTH, numbered_lists
+from tillsight.operators.similarity import LIST_LENGTH, Recommender, numbered_lists
 from tillsight.plans.components import connected_components
 from tillsight.plans.ranking import top_per_group, with_position
 from tillsight.plans.scratch import materialize
@@ -56,6 +56,24 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def exposure(requests: DataFrame, recommender: Recommender) -> DataFrame:
+    """Per catalog product: the lists that hold it, and the requests that it is shown for."""
+    lists = recommender.lists.select("item", "neighbor")
+    demand = (
+        requests.where(F.col("item") != "")
+        .join(F.broadcast(lists), "item", "left_semi")
+        .groupBy("item")
+        .agg(F.count_distinct("request_id").alias("n_requests"))
+    )
+    shown = (
+        lists.join(demand, "item", "left")
+        .groupBy(F.col("neighbor").alias("description"))
+        .agg(F.count("*").alias("n_lists"), F.sum("n_requests").alias("n_shown"))
+    )
+    products = recommender.catalog.select("description", "popularity_rank")
+    return products.join(shown, "description", "left").fillna(0)
+
+
 def unanswered_requests(requests: DataFrame, lines: DataFrame, catalog: Catalog) -> DataFrame:
     """The requested names that have no list, with the likely reason and a suggested spelling."""
     names = catalog.products.withColumnRenamed("description", "item")

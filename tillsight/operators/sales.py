@@ -71,6 +71,15 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
     return fill_months(months.agg(_revenue()), zeroed=["revenue"])
 
 
+def monthly_spend(lines: DataFrame) -> DataFrame:
+    """The exact `revenue` from each customer in each month that they bought in."""
+    return (
+        having(lines, "invoice_ts")
+        .groupBy("customer_id", month_end("invoice_ts").alias("month_end"))
+        .agg(F.sum("line_total").alias("revenue"))
+    )
+
+
 def product_monthly_demand(lines: DataFrame) -> DataFrame:
     """Each product's units per month without gaps, with a three-month mean and the change."""
     sold = (

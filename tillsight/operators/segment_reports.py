@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import month_end
 from tillsight.operators.cleaning import having
-from tillsight.operators.sales import TOP_N
-from tillsight.operators.scoring import UNLABELLED
+from tillsight.operators.sales import TOP_N, monthly_spend
+from tillsight.operators.scoring import UNLABELLED, SegmentModel
 from tillsight.plans.joins import lookup_join
 from tillsight.plans.ranking import top_per_group
 from tillsight.plans.scratch import materialize
@@ -30,13 +29,9 @@ def sample_clusters(scored: DataFrame, per_cluster: int = 500, seed: int = 42) -
 
 def monthly_revenue(lines: DataFrame, segment_members: DataFrame) -> DataFrame:
     """Revenue and buyers per month and current segment, on one gap-free calendar."""
-    spend = (
-        having(lines, "invoice_ts")
-        .groupBy("customer_id", month_end("invoice_ts").alias("month_end"))
-        .agg(F.sum("line_total").alias("revenue"))
-    )
     totals = materialize(
-        spend.join(segment_members, "customer_id")
+        monthly_spend(lines)
+        .join(segment_members, "customer_id")
         .groupBy("month_end", "segment")
         .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("n_buyers"))
     )
@@ -85,6 +80,19 @@ def migration(scored_snapshots: DataFrame) -> DataFrame:
     return moves.withColumn("share", F.col("n_customers") / leaving)
 
 
+def agreement(customers: DataFrame, deployed: SegmentModel, candidate: SegmentModel) -> DataFrame:
+    """Where the customers of each deployed segment would land if a candidate model replaced it."""
+    compared = customers
+    for name, model in {"deployed_segment": deployed, "candidate_segment": candidate}.items():
+        segment = F.coalesce("segment", F.lit(UNLABELLED)).alias(name)
+        compared = model.segments(compared).select(*compared.columns, segment)
+    moves = compared.groupBy("deployed_segment", "candidate_segment").agg(
+        F.count("*").alias("n_customers"), F.sum("monetary").cast("double").alias("monetary")
+    )
+    whole_segment = F.sum("n_customers").over(Window.partitionBy("deployed_segment"))
+    return moves.withColumn("share", F.col("n_customers") / whole_segment)
+
+
 def validity_periods(scored_snapshots: DataFrame) -> DataFrame:
     """Each customer's runs of months in one cluster. `valid_to` is exclusive, or null if open."""
     history = Window.partitionBy("customer_id").orderBy("month_end")

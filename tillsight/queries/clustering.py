@@ -11,6 +11,7 @@ from tillsight.operators.cleaning import having
 from tillsight.operators.density import density_clusters
 from tillsight.operators.rfm import FEATURES, customer_features, dated_customers
 from tillsight.operators.scaling import standardize
+from tillsight.operators.segment_reports import agreement
 from tillsight.plans.scratch import scratch_folder
 from tillsight.queries.inputs import UNLABELLED_MODEL, read_customers, read_lines
 from tillsight.sources.models import ADVICE_TABLE, deployed_model
@@ -48,6 +49,12 @@ def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.read("segment_answers")
 
 
+def segment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and the spend that a freshly fitted model would move between segments."""
+    deployed, customers = deployed_model(spark, data_dir), read_customers(spark, data_dir)
+    return agreement(customers, deployed, candidate=segmentation.train_model(customers))
+
+
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inertia left by one to ten clusters. Where it stops falling, more clusters add little."""
     return segmentation.elbow_curve(read_customers(spark, data_dir))

@@ -40,6 +40,11 @@ def net_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.net_spend(read_table(spark, data_dir, "invoice_lines"))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new customers who buy again, month by month after their first."""
+    return customers.cohort_retention(read_lines(spark, data_dir))
+
+
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and population standard deviation of each feature."""
     return scaling.scaler_table(read_customers(spark, data_dir))

@@ -8,6 +8,7 @@ from tillsight.queries.inputs_sql import (
     LINES,
     SNAPSHOTS,
     histograms_of,
+    months_of,
 )
 
 
@@ -55,6 +56,20 @@ SELECT customer_id, sum(bought)::DOUBLE AS monetary, sum(cancelled)::DOUBLE AS c
        sum(bought - cancelled)::DOUBLE AS net_spend, count(DISTINCT cancellation) AS n_cancellations
 FROM entries GROUP BY ALL"""
 
+COHORT_RETENTION = f"""
+WITH {LINES},
+sales AS (
+    SELECT customer_id, line_total, last_day(invoice_ts) AS month_end,
+           min(month_end) OVER (PARTITION BY customer_id) AS cohort_month_end
+    FROM lines WHERE invoice_ts IS NOT NULL
+),
+cohorts AS (SELECT cohort_month_end, count(DISTINCT customer_id) AS size FROM sales GROUP BY ALL)
+SELECT cohort_month_end, date_diff('month', cohort_month_end, month_end) AS months_later,
+       count(DISTINCT customer_id) AS n_buyers, n_buyers / size AS retention,
+       coalesce(sum(line_total), 0)::DOUBLE AS revenue
+FROM cohorts JOIN ({months_of("lines")}) ON month_end >= cohort_month_end
+LEFT JOIN sales USING (cohort_month_end, month_end) GROUP BY cohort_month_end, month_end, size"""
+
 FIT_SCALER = f"""
 WITH {FEATURES}
 SELECT feature, avg(value) AS mean, if(min(value) < max(value), stddev_pop(value), 1) AS scale,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.jobs import analysis, export_upsert, ingest
 from tillsight.operators import parsing
 from tillsight.plans.scratch import scratch_folder
-from tillsight.sources.exports import export_records
+from tillsight.sources.exports import export_records, only_latest
 from tillsight.sources.tables import read_table
 
 
@@ -25,6 +25,13 @@ def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read("clean_lines")
 
 
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files and records that cleaning the exports set aside, for their senders to correct."""
+    deliveries = read_table(spark, data_dir, "export_files")
+    parsed = parsing.parse_purchases(export_records(only_latest(deliveries)))
+    return parsing.quarantined(parsed)
+
+
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: its encoding, whether its header is right, and the fate of its records."""
     records = export_records(read_table(spark, data_dir, "export_files"))

@@ -1,7 +1,7 @@
 """The results of the export queries in DuckDB's SQL."""
 
 from tillsight.functions.csv_text import HEADER, MISSING_TOKENS
-from tillsight.queries.inputs_sql import SOURCE_COLUMNS, purchases_of
+from tillsight.queries.inputs_sql import HAS_CUSTOMER, SOURCE_COLUMNS, purchases_of
 
 RECORDS = f"""
 files AS (
@@ -23,7 +23,7 @@ file_records AS (
     FROM files
 ),
 split AS (
-    SELECT file_id, place - 1 AS record_no, [
+    SELECT file_id, place - 1 AS record_no, record, [
         if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
         FOR field IN regexp_extract_all(record || ',', '((?:"[^"]*")+|[^,]*),', 1)
     ] AS fields
@@ -42,8 +42,8 @@ statuses AS (
 records AS (
     SELECT *, CASE
         WHEN len(f) > 8 THEN 'extra_fields'
-        WHEN NOT regexp_full_match(f[4], '-?[0-9]{{1,18}}')
-          OR NOT regexp_full_match(f[6], '-?[0-9]{{1,14}}(\\.[0-9]{{1,4}})?') THEN 'bad_number'
+        WHEN NOT regexp_full_match(f[4], '-?[0-9]{{1,18}}') THEN 'bad_quantity'
+        WHEN NOT regexp_full_match(f[6], '-?[0-9]{{1,14}}(\\.[0-9]{{1,4}})?') THEN 'bad_price'
         ELSE 'accepted'
     END AS outcome
     FROM (
@@ -72,9 +72,9 @@ dated AS (
         THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M')
     END AS invoice_ts
     FROM raw_lines SEMI JOIN latest USING (file_id)
-    WHERE invoice_date IS NULL OR invoice_ts IS NOT NULL
 ),
-lines AS ({purchases_of("dated")})"""
+purchases AS ({purchases_of("dated")}),
+lines AS (FROM purchases WHERE invoice_date IS NULL OR invoice_ts IS NOT NULL)"""
 
 READ_CSV_EXPORTS = f"WITH {RECORDS} SELECT * EXCLUDE (file_name, received_at) FROM raw_lines"
 
@@ -82,11 +82,26 @@ CLEAN_CSV_EXPORTS = f"""
 WITH {EXPORT_LINES}
 SELECT file_id, record_no, {SOURCE_COLUMNS}, line_total FROM lines"""
 
+QUARANTINED_RECORDS = f"""
+WITH {EXPORT_LINES},
+faults AS (
+    SELECT file_id, record_no, outcome AS reason FROM records WHERE outcome != 'accepted'
+    UNION ALL
+    SELECT file_id, 0, if(status = 'empty', 'empty_file', status) FROM statuses WHERE status != 'ok'
+    UNION ALL
+    SELECT file_id, record_no, 'bad_customer'
+    FROM dated WHERE customer_id IS NOT NULL AND NOT {HAS_CUSTOMER}
+    UNION ALL
+    SELECT file_id, record_no, 'bad_date' FROM purchases ANTI JOIN lines USING (file_id, record_no)
+)
+SELECT file_id, file_name, record_no, reason, record
+FROM faults JOIN latest USING (file_id) LEFT JOIN split USING (file_id, record_no)"""
+
 CSV_FILE_REPORT = f"""
 WITH {RECORDS}
 SELECT file_id, s.file_name, s.encoding, s.status, count(outcome) AS n_records,
        count(*) FILTER (outcome = 'extra_fields') AS n_extra_fields,
-       count(*) FILTER (outcome = 'bad_number') AS n_bad_numbers,
+       count(*) FILTER (outcome IN ('bad_quantity', 'bad_price')) AS n_bad_numbers,
        count(*) FILTER (outcome = 'accepted') AS n_accepted
 FROM statuses s LEFT JOIN records USING (file_id) GROUP BY ALL"""
 

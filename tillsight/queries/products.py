@@ -82,6 +82,13 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommending.unanswered_requests(requests, *_lines_and_catalog(spark, data_dir))
 
 
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is listed and shown, to spot those that nobody is ever offered."""
+    requests = read_table(spark, data_dir, "product_requests")
+    recommender = similarity.build_recommender(read_lines(spark, data_dir))
+    return recommending.exposure(requests, recommender)
+
+
 def jaccard_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists by the Jaccard overlap of buyers, with each entry's rank in the cosine list."""
     return similarity.jaccard_lists(*_lines_and_catalog(spark, data_dir))

@@ -70,6 +70,13 @@ SELECT *, CASE
 END AS reason
 FROM missed"""
 
+RECOMMENDATION_EXPOSURE = f"""
+WITH {PRODUCT_ANSWERS}
+SELECT description, popularity_rank,
+       (SELECT count(*) FROM lists WHERE neighbor = description) AS n_lists,
+       (SELECT count(*) FROM product_answers WHERE neighbor = description) AS n_shown
+FROM catalog"""
+
 JACCARD_RECOMMENDATIONS = f"""
 WITH {RECOMMENDER},
 jaccard AS (

@@ -36,7 +36,7 @@ def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     model = read_advising_model(spark, data_dir)
     output = scratch_folder(spark, "audiences")
     tables = serving.write_audiences(read_lines(spark, data_dir), model, output)
-    return as_doubles(tables.read("audiences"), "monetary")
+    return as_doubles(tables.read("audiences").drop("audience"), "monetary")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

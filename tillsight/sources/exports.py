@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions import csv_text
-from tillsight.functions.dates import moment
+from tillsight.functions.dates import utc_clock
 from tillsight.plans.evaluation import evaluated_once
 from tillsight.plans.joins import broadcast_if_small
 from tillsight.sources.large_exports import records_of_large_files
@@ -48,11 +48,10 @@ def stream_export_folder(
 
 def _as_deliveries(files: DataFrame, whole_file_bytes: int) -> DataFrame:
     """Small files get a `payload`. Large ones get a `path` instead, and are not read yet."""
-    since_epoch = F.col("modificationTime") - F.timestamp_seconds(F.lit(0))
     delivery = [
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_name"),
-        (moment("1970-01-01") + since_epoch).alias("received_at"),
+        utc_clock(F.col("modificationTime")).alias("received_at"),
     ]
     uri = F.col("_metadata.file_path").alias("uri")
     is_small = F.col("length") <= whole_file_bytes
