@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support.comparison import rows_of
+from tillsight.cli.main import main
 from tillsight.errors import ConcurrentWriteError, TableError
 from tillsight.sources.published import PublishedTables, publish
 
@@ -45,6 +46,29 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, output):
     assert rows_of(tables.read("a")) == [(JANUARY, 1), (FEBRUARY, 2)]
 
 
+@pytest.mark.parametrize(("partition_by", "n_folders"), [(None, 1), ("month", 2)])
+def test_compacting_keeps_the_rows_and_the_partitions(spark, output, partition_by, n_folders):
+    months = spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 2)], ["month", "n"])
+    tables = PublishedTables(spark, output)
+    for _ in range(3):
+        tables.append("a", months, partition_by)
+    tables.commit()
+    assert main(["compact", f"--output={output}", "--table=a"]) == 0
+    compacted = PublishedTables(spark, output)
+    assert len(compacted.folders("a")) == n_folders
+    assert rows_of(compacted.read("a")) == rows_of(tables.read("a"))
+
+
+def test_routed_rows_can_be_appended_to_a_compacted_table(spark, output):
+    routed = spark.range(3).selectExpr("id", "-id AS minus", "if(id < 2, 'a', 'b') AS table")
+    tables = PublishedTables(spark, output)
+    for _ in range(2):
+        tables.write_routed(routed, {"a": ["id"], "b": ["minus"], "c": ["id"]}, append=True)
+        rows = [rows_of(tables.read(name)) for name in "abc"]
+        tables.compact("a")
+    assert rows == [[(0,), (0,), (1,), (1,)], [(-2,), (-2,)], []]
+
+
 def test_only_folders_of_expired_versions_are_unused(spark, output):
     versions = [publish(output, {"a": spark.range(1)}).folders("a") for _ in range(3)]
     PublishedTables(spark, output).write("a", spark.range(1))

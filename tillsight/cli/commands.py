@@ -228,6 +228,13 @@ def query(
     return publish(output, {name: result}) if output else _show(result)
 
 
+def compact(spark: SparkSession, output: str, table: str) -> PublishedTables:
+    """Rewrite a table that has grown by many small appends. Stop its stream first."""
+    tables = PublishedTables(spark, output)
+    tables.compact(table)
+    return tables.commit()
+
+
 def unused_folders(spark: SparkSession, output: str, versions_kept: int = 2) -> None:
     """List the folders that only old versions use. Nothing is removed."""
     for folder in PublishedTables(spark, output).unused_folders(versions_kept):
@@ -266,6 +273,7 @@ COMMANDS: dict[str, Callable] = {
         stream_centres,
         stream_shared_buyers,
         query,
+        compact,
         unused_folders,
     )
 }

@@ -32,6 +32,7 @@ OPTIONS: dict[str, dict] = {
     "product_requests": {"help": "a Parquet table of product requests"},
     "data": {"help": "a folder that holds the input tables as <table>.parquet"},
     "output": {"help": "where the results are published"},
+    "table": {"help": "the name of a published table"},
     "name": {"help": "one of %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"},
     "product": {"help": "the exact description of a product"},
     "strict": {"help": "fail if a purchase has an unreadable date", "action": "store_true"},

@@ -18,6 +18,7 @@ from tillsight.functions.dates import moment, month_end
 from tillsight.operators.cleaning import having
 from tillsight.operators.rfm import FEATURES, INVOICE, with_recency
 from tillsight.plans.concurrency import side_by_side
+from tillsight.plans.joins import broadcast_if_small
 from tillsight.plans.scratch import materialize, materialize_by
 from tillsight.sources.published import PublishedTables
 
@@ -72,7 +73,9 @@ def _merge(invoices: DataFrame, tables: PublishedTables) -> None:
     unseen = having(invoices, "invoice_no").select(*INVOICE)
     parts = invoices.drop("load", "invoice_no")
     if "customers" in tables:
-        unseen = materialize(unseen.join(tables.read("invoices"), INVOICE, "left_anti"))
+        # This way round, the stored invoices need no shuffle when the increment is small.
+        seen = tables.read("invoices").join(broadcast_if_small(unseen), INVOICE, "left_semi")
+        unseen = materialize(unseen.join(seen, INVOICE, "left_anti"))
         parts = parts.unionByName(tables.read("customers"), allowMissingColumns=True)
     counted = unseen.select("customer_id", F.lit(1).alias("frequency"))
     parts = parts.unionByName(counted, allowMissingColumns=True)

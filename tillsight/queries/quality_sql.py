@@ -87,15 +87,18 @@ uses AS (
     SELECT description, stock_code, count(*) AS n
     FROM lines WHERE description IS NOT NULL GROUP BY ALL
 ),
-links AS (SELECT a.description AS a, b.description AS b FROM uses a JOIN uses b USING (stock_code)),
-reached AS (
-    SELECT description, description AS other FROM uses
-    UNION SELECT description, b FROM reached JOIN links ON other = a
-),
-named AS (
-    FROM uses JOIN (SELECT description, min(other) AS group_name FROM reached GROUP BY ALL)
-    USING (description)
+labels(description, group_name) USING KEY (description) AS (
+    SELECT DISTINCT description, description FROM uses
+    UNION ALL
+    SELECT description, min(offered)
+    FROM (
+        SELECT stock_code, min(group_name) AS offered
+        FROM labels JOIN uses USING (description) GROUP BY ALL
+    )
+    JOIN uses USING (stock_code) JOIN recurring.labels USING (description)
+    WHERE offered < group_name GROUP BY ALL
 ),
+named AS (FROM uses JOIN labels USING (description)),
 sizes AS (
     SELECT group_name, count(DISTINCT description) AS n_names, count(DISTINCT stock_code) AS n_codes
     FROM named GROUP BY ALL

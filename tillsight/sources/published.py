@@ -67,8 +67,9 @@ class PublishedTables:
         columns = self._tables[name]["columns"]
         if not folders:
             return small_frame(self.spark, [], columns)
-        base = folders[0].rpartition("/write=")[0]
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
+        reader = self.spark.read.schema(ddl(columns))
+        if self._partition_column(name):
+            reader = reader.option("basePath", f"{self.location}/{name}")
         return reader.parquet(*folders).selectExpr(*columns)
 
     def read_or_empty(
@@ -118,6 +119,11 @@ class PublishedTables:
             kept = [folder for folder in self._staged(name) if _partition_of(folder) not in cleared]
             self._tables[name]["folders"] = kept
 
+    def compact(self, name: str) -> None:
+        """Stage a table that has grown by many small appends as a single write, in larger files."""
+        frame, partition_by = self.read(name), self._partition_column(name)
+        self.write(name, frame.hint("rebalance", *filter(None, [partition_by])), partition_by)
+
     def commit(self) -> PublishedTables:
         """Put everything staged into service at once."""
         manifest = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
@@ -159,6 +165,10 @@ class PublishedTables:
     def _staged(self, name: str) -> list[str]:
         return self._tables[name]["folders"] if name in self else []
 
+    def _partition_column(self, name: str) -> str | None:
+        leaves = {folder.rpartition("/")[2].partition("=")[0] for folder in self._staged(name)}
+        return next((column for column in self._tables[name]["columns"] if column in leaves), None)
+
     def _manifest(self, version: int) -> dict:
         if version == 0:
             return {"tables": {}, "notes": {}}
