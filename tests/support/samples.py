@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight import schemas
 from tillsight.functions.csv_text import HEADER
-from tillsight.sources import schemas
 
 Rows = Sequence[Mapping]
 

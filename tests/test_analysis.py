@@ -8,8 +8,8 @@ from tests.support.faults import stopped_at_commit
 from tillsight.cli.main import main
 from tillsight.jobs.analysis import control_totals
 from tillsight.queries import customers_sql, exports, exports_sql, products_sql, sales_sql
+from tillsight.schemas import SOURCE_COLUMNS
 from tillsight.sources.published import PublishedTables
-from tillsight.sources.schemas import SOURCE_COLUMNS
 from tillsight.sources.tables import table_path
 
 EXPECTED_OUTPUTS = {

@@ -8,8 +8,8 @@ import pytest
 from tests.support import samples
 from tillsight.cli.main import build_parser, main
 from tillsight.jobs import training
+from tillsight.schemas import INPUTS
 from tillsight.sources.published import PublishedTables
-from tillsight.sources.schemas import INPUTS
 from tillsight.sources.tables import table_path
 
 # A command line, and a table that it publishes.

@@ -6,9 +6,9 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.brute_force import Z_COLUMNS
-from tests.support.comparison import rows_of, run_sql
+from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tillsight.errors import TooFewPointsError
-from tillsight.operators import kmeans, segmentation
+from tillsight.operators import kmeans, segmentation, selection
 from tillsight.operators.profiles import SEGMENT_NAMES
 from tillsight.operators.rfm import customer_features
 from tillsight.plans import merging
@@ -45,7 +45,7 @@ def test_the_gift_shop_gets_its_optimal_segments(gift_shop):
 
 
 def test_the_elbow_curve_stops_at_the_number_of_customers(gift_shop):
-    curve = rows_of(segmentation.elbow_curve(customer_features(gift_shop)), "k", "inertia")
+    curve = rows_of(selection.elbow_curve(customer_features(gift_shop)), "k", "inertia")
     optimum = {1: 15, 2: 9.240394, 3: 4.219393, 4: 0.120396, 5: 0}
     assert dict(curve) == pytest.approx(optimum, abs=1e-6)
 
@@ -103,6 +103,12 @@ def test_segment_customers_by_country(spark, medium_data):
             assert_good_segments(market, brute_force.z_scores(market[FEATURES]), slack=1.25)
 
 
+def test_fitting_countries_in_waves_changes_nothing(spark, odd_data, monkeypatch):
+    at_once = clustering.segment_customers_by_country(spark, odd_data).toArrow()
+    monkeypatch.setattr(kmeans, "GROUPS_PER_WAVE", 3)
+    assert_same_rows(clustering.segment_customers_by_country(spark, odd_data), at_once)
+
+
 def test_train_segment_model(spark, medium_data):
     model = clustering.train_segment_model(spark, medium_data).toPandas().sort_values("cluster_id")
     points = points_of(customers_sql.STANDARDIZE_RFM, medium_data)

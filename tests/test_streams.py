@@ -102,6 +102,16 @@ def test_daily_sales(publish_with_crashes, odd_data):
     assert_same_rows(days, run_sql(streams_sql.STREAM_DAILY_SALES, odd_data))
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path, "invoice_lines")
+    feed.deliver(samples.arrow_table("invoice_lines", [line()]))
+    settings = spark.conf.getAll
+    query = sales.track_daily_sales(feed.stream, output)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == settings
+
+
 def test_top_products(publish_with_crashes, odd_data):
     tables = publish_with_crashes("invoice_lines", sales.track_top_products)
     rankings = tables.read("rankings").drop("month_end")

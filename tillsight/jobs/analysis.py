@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 
 from tillsight.jobs.ingest import stage_clean_exports
 from tillsight.jobs.training import fitted_tables, log_clusters
-from tillsight.operators import sales, segmentation
+from tillsight.operators import sales
 from tillsight.operators.customers import feature_histograms
 from tillsight.operators.rfm import customer_features, dated_customers
 from tillsight.operators.scaling import scaler_table
 from tillsight.operators.segment_reports import sample_clusters
+from tillsight.operators.selection import train_with_elbow_curve
 from tillsight.operators.silhouette import silhouette_scores
 from tillsight.operators.similarity import build_recommender
 from tillsight.plans.concurrency import side_by_side
@@ -83,7 +84,7 @@ def _stage_recommendations(lines: DataFrame, tables: PublishedTables) -> None:
 def _stage_segments(lines: DataFrame, tables: PublishedTables) -> None:
     features = customer_features(lines)
     customers = dated_customers(features)
-    sweep = segmentation.train_with_elbow_curve(customers)
+    sweep = train_with_elbow_curve(customers)
     fitted = fitted_tables(features, sweep.model)
     silhouettes = silhouette_scores(sweep.model.score(customers)).drop("n_customers")
     tables.write_all(

@@ -22,9 +22,9 @@ from tillsight.operators import parsing
 from tillsight.plans.concurrency import side_by_side
 from tillsight.plans.joins import Join, broadcast_if_small, join_suited_to
 from tillsight.plans.scratch import materialize_by
+from tillsight.schemas import DELIVERY_COLUMNS
 from tillsight.sources.exports import export_records, latest_deliveries
 from tillsight.sources.published import PublishedTables
-from tillsight.sources.schemas import DELIVERY_COLUMNS
 
 
 def upsert_exports(
@@ -49,6 +49,7 @@ def upsert_exports(
         in_batch = F.col("quarter") == quarter
         merge(records.where(in_batch), arrivals.where(in_batch), rewritten)
     if "ledger" not in tables:
+        # Nothing has ever arrived. Readers still get their tables, empty.
         merge(records, arrivals, rewritten=[])
     return tables
 
@@ -69,18 +70,19 @@ def _by_quarter(frame: DataFrame) -> DataFrame:
 def _batches(ledger: DataFrame, arrivals: DataFrame) -> list[tuple[date, list[date]]]:
     """Each quarter with arrivals, and the quarters whose stored lines they may replace.
 
-    Those are the quarter itself and, for each of its file names, the last one before it.
+    For each file name, that is the quarter itself if the name was loaded in it before, and
+    otherwise the last earlier quarter with that name.
     """
     names = (
         ledger.selectExpr("file_name", "quarter", "false AS is_new")
         .union(arrivals.selectExpr("file_name", "quarter", "true"))
         .groupBy("file_name", "quarter")
-        .agg(F.bool_or("is_new").alias("is_new"))
+        .agg(F.bool_or("is_new").alias("any_new"), F.bool_and("is_new").alias("all_new"))
     )
     previous = F.lag("quarter").over(Window.partitionBy("file_name").orderBy("quarter"))
-    batches = names.withColumn("previous", previous).where("is_new").groupBy("quarter")
-    earlier = sorted(batches.agg(F.collect_set("previous")).collect())
-    return [(quarter, [*before, quarter]) for quarter, before in earlier]
+    replaces = F.when(F.col("all_new"), previous).otherwise(F.col("quarter"))
+    batches = names.withColumn("replaces", replaces).where("any_new").groupBy("quarter")
+    return sorted(batches.agg(F.collect_set("replaces")).collect())
 
 
 def _merge_batch(

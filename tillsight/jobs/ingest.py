@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillsight.errors import UnreadableDateError
 from tillsight.operators import parsing
 from tillsight.operators.cleaning import CLEAN_COLUMNS, clean_lines, has_unreadable_customer, having
+from tillsight.schemas import SOURCE_COLUMNS
 from tillsight.sources.exports import export_records, only_latest
 from tillsight.sources.published import PublishedTables, publish
-from tillsight.sources.schemas import SOURCE_COLUMNS
 from tillsight.sources.tables import check_columns
 
 RAW_COLUMNS = (*parsing.POSITION, "file_name", "received_at", *parsing.FIELDS)

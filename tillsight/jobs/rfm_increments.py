@@ -41,6 +41,7 @@ def merge_new_loads(lines: DataFrame, output: str, base_before: date) -> Publish
         applied.append({"load": str(load), "loaded_through": loaded_through})
         tables.commit()
     if "customers" not in tables:
+        # Nothing has ever been loaded. Readers still get their tables, empty.
         _merge(invoices, tables)
         tables.commit()
     return tables

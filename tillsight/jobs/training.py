@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators import segmentation
+from tillsight.operators import segmentation, selection
 from tillsight.operators.profiles import cluster_means, with_rule_labels, with_spend_ranks
 from tillsight.operators.recommending import list_changes
 from tillsight.operators.rfm import customer_features, dated_customers
@@ -83,17 +83,17 @@ def refresh_recommendations(lines: DataFrame, output: str) -> DataFrame:
 
 def choose_k(lines: DataFrame, output: str) -> DataFrame:
     """Compare numbers of clusters, publish the best model unlabelled, and return the comparison."""
-    comparison = segmentation.choose_k(dated_customers(customer_features(lines)))
-    if comparison.model:
-        publish(output, model_tables(lines.sparkSession, comparison.model))
-    return comparison.report
+    outcome = selection.choose_k(dated_customers(customer_features(lines)))
+    if outcome.model:
+        publish(output, model_tables(lines.sparkSession, outcome.model))
+    return outcome.report
 
 
 def refine_centres(lines: DataFrame, model: SegmentModel, output: str) -> DataFrame:
     """Publish a copy of `model` whose centres fit the current customers; return how they moved."""
-    comparison = segmentation.refine_centres(dated_customers(customer_features(lines)), model)
-    publish(output, model_tables(lines.sparkSession, comparison.model))
-    return comparison.report
+    outcome = segmentation.refine_centres(dated_customers(customer_features(lines)), model)
+    publish(output, model_tables(lines.sparkSession, outcome.model))
+    return outcome.report
 
 
 def fitted_tables(features: DataFrame, model: SegmentModel) -> dict[str, DataFrame]:

@@ -1,12 +1,14 @@
-"""Views of Arrow batches as NumPy arrays."""
+"""Moving between Arrow batches and NumPy arrays."""
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def as_matrix(column: pa.ListArray) -> np.ndarray:
@@ -14,18 +16,20 @@ def as_matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def split_by_key(
+def runs_by_key(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Cut each batch into one non-empty piece per key. A key recurs if several batches hold it."""
-    for batch in filter(len, batches):
-        if not keys:
-            yield (), batch
-            continue
-        numbered = pa.table({**{key: batch[key] for key in keys}, "row": np.arange(len(batch))})
-        groups = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "list")])
-        for key, rows in zip(groups.select(keys).to_pylist(), groups["row_list"], strict=True):
-            yield tuple(key.values()), batch.take(rows.values)
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with equal, non-null `keys`: their values, and the rows in batches."""
+    pieces = (piece for batch in batches if len(batch) for piece in _cut_at_changes(batch, keys))
+    return groupby(pieces, lambda piece: tuple(piece[key][0].as_py() for key in keys))
+
+
+def _cut_at_changes(batch: pa.RecordBatch, keys: Sequence[str]) -> list[pa.RecordBatch]:
+    changes = np.zeros(len(batch) - 1, bool)
+    for key in keys:
+        changes |= np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1]))
+    cuts = [0, *np.flatnonzero(changes) + 1, len(batch)]
+    return [batch[start:stop] for start, stop in pairwise(cuts)]
 
 
 def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

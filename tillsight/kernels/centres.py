@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tillsight.kernels.batches import as_matrix, split_by_key
+from tillsight.kernels.batches import as_matrix, runs_by_key
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -29,13 +29,15 @@ def total_by_model(
     models: Mapping[tuple, Mapping[int, np.ndarray]],
 ) -> Iterator[pa.RecordBatch]:
     """One task's `cluster_totals`, flattened, for each of the numbered models of each key."""
-    totals: dict[int, np.ndarray] = {}
-    for key, batch in split_by_key(batches, keys):
-        points = np.asfortranarray(as_matrix(batch["point"]))
-        weights = np.ones(len(points))
-        for model, centres in models.get(key, {}).items():
-            totals[model] = totals.get(model, 0) + cluster_totals(points, weights, centres).ravel()
-    if totals:
+    for key, pieces in runs_by_key(batches, keys):
+        if key not in models:
+            continue
+        totals = dict.fromkeys(models[key], 0)
+        for piece in pieces:
+            points = np.asfortranarray(as_matrix(piece["point"]))
+            weights = np.ones(len(points))
+            for model, centres in models[key].items():
+                totals[model] += cluster_totals(points, weights, centres).ravel()
         yield pa.record_batch({"model": list(totals), "totals": list(totals.values())})
 
 

@@ -7,14 +7,12 @@ is therefore bounded by the catalog, however many customers it has read.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tillsight.kernels.batches import best_columns, pack, split_by_key, unpack, with_keys
+from tillsight.kernels.batches import best_columns, pack, runs_by_key, unpack, with_keys
 
 BAND_ROWS = 32
 BAND_COLUMNS = "first_row long, cells binary"
@@ -61,9 +59,9 @@ def accumulate(
 
     The `cells` of a band are its rows, followed by the diagonal of the whole matrix.
     """
-    for key, pieces in groupby(split_by_key(batches, keys), itemgetter(0)):
+    for key, pieces in runs_by_key(batches, keys):
         half = np.zeros((size, size), np.float64 if weighted else np.uint32)
-        for _, baskets in pieces:
+        for baskets in pieces:
             _add_baskets(half, baskets, weighted)
         diagonal = half.diagonal().copy()
         for first in range(0, size, BAND_ROWS):

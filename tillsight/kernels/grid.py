@@ -13,19 +13,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tillsight.kernels.batches import as_matrix, pack, split_by_key, unpack
+from tillsight.kernels.batches import as_matrix, pack, runs_by_key, unpack
 from tillsight.kernels.centres import squared_distances
 
 FINEST_CELLS_PER_UNIT = 2.0**52
 COARSEST_LEVEL = 63
-MAX_OPEN_GRIDS = 256
 # Spread lengthens a mean distance only on the two axes in three that run across it.
 VARIANCE_SHARE = 2 / 3
 GRID_COLUMNS = "level long, cells binary, totals binary"
 
 
 class Grid(NamedTuple):
-    """Occupied `cells` and, for each, `totals`: count, summed squared length, summed point."""
+    """Occupied `cells` and, for each, `totals`: count, summed squared length, summed point.
+
+    Each `level` has cells twice as wide as the one below.
+    """
 
     level: int
     cells: np.ndarray
@@ -33,22 +35,27 @@ class Grid(NamedTuple):
 
     @classmethod
     def of_points(cls, points: np.ndarray) -> Grid:
+        """One cell of the finest level for each point."""
         cells = np.floor(np.arcsinh(points) * FINEST_CELLS_PER_UNIT).astype(np.int64)
         return cls(0, cells, np.column_stack([np.ones(len(points)), (points**2).sum(1), points]))
 
     @classmethod
     def from_row(cls, row: dict) -> Grid:
+        """The inverse of `to_row`."""
         return cls(row["level"], unpack(row["cells"]), unpack(row["totals"]))
 
     def to_row(self) -> dict:
+        """The values of the `GRID_COLUMNS`."""
         return {"level": self.level, "cells": pack(self.cells), "totals": pack(self.totals)}
 
     @property
     def weights(self) -> np.ndarray:
+        """Each cell's number of points."""
         return self.totals[:, 0]
 
     @property
     def means(self) -> np.ndarray:
+        """Each cell's mean point."""
         return self.totals[:, 2:] / self.totals[:, :1]
 
     @property
@@ -59,7 +66,7 @@ class Grid(NamedTuple):
 
 
 def merge_grids(grids: Sequence[Grid], max_cells: int) -> Grid:
-    """One summary of all the grids' points, at the finest level that fits."""
+    """One summary of all the grids' points, at the finest level that fits, found by bisection."""
     base = max(grid.level for grid in grids)
     cells = np.concatenate([grid.cells >> (base - grid.level) for grid in grids])
     merged = _coarsened(Grid(base, cells, np.concatenate([grid.totals for grid in grids])), base)
@@ -84,21 +91,12 @@ def _coarsened(grid: Grid, level: int) -> Grid:
 def summarize_points(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], max_cells: int
 ) -> Iterator[pa.RecordBatch]:
-    """One task's summary of the column `point`, for each value of the text or bigint `keys`."""
-    grids: dict[tuple, list[Grid]] = {}
-
-    def flush() -> pa.RecordBatch:
-        rows = [dict(zip(keys, key, strict=True)) | grid.to_row() for key, (grid,) in grids.items()]
-        grids.clear()
-        return pa.RecordBatch.from_pylist(rows)
-
-    for key, batch in split_by_key(batches, keys):
-        fresh = Grid.of_points(as_matrix(batch["point"]))
-        grids[key] = [merge_grids([*grids.get(key, []), fresh], max_cells)]
-        if len(grids) >= MAX_OPEN_GRIDS:
-            yield flush()
-    if grids:
-        yield flush()
+    """One task's summary of the column `point`, for each run of the text or bigint `keys`."""
+    for key, pieces in runs_by_key(batches, keys):
+        so_far: list[Grid] = []
+        for piece in pieces:
+            so_far = [merge_grids([*so_far, Grid.of_points(as_matrix(piece["point"]))], max_cells)]
+        yield pa.RecordBatch.from_pylist([dict(zip(keys, key, strict=True)) | so_far[0].to_row()])
 
 
 def grid_of(partials: pa.Table, max_cells: int) -> Grid:

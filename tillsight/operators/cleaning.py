@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import line_amount
-from tillsight.sources.schemas import SOURCE_COLUMNS
+from tillsight.schemas import SOURCE_COLUMNS
 
 CUSTOMER_NUMBER = r"\A[0-9]++\.?[0-9]*+\z"
 CANCELLATION_PREFIX = "C"

@@ -21,17 +21,18 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.errors import TooFewPointsError
+from tillsight.functions.geometry import nearest_centre
 from tillsight.kernels.batches import with_keys
 from tillsight.kernels.centres import assign_to_each, settled_starts, total_by_model
 from tillsight.kernels.grid import GRID_COLUMNS, grid_of, merge_rows, summarize_points
 from tillsight.operators.scaling import Z_COLUMNS
-from tillsight.plans.merging import keyed_schema, merge_in_tree, spread_groups
+from tillsight.plans.merging import grouped_in_tasks, keyed_schema, merge_in_tree, spread_groups
 from tillsight.plans.scratch import materialize
-from tillsight.sources.tables import small_frame
+from tillsight.schemas import small_frame
 
 GROUPS_PER_WAVE = 2000
 
@@ -88,6 +89,10 @@ class Clustering:
         """The centres, numbered from 0."""
         return dict(enumerate(self.centres.tolist()))
 
+    def cluster_id(self) -> Column:
+        """The number of the centre that is nearest to a row's z-scores."""
+        return nearest_centre(Z_COLUMNS, self.centres_by_id())["cluster_id"]
+
     def descending_by(self, values: Sequence[float]) -> Clustering:
         """The same clusters, renumbered from the greatest of their `values` to the least."""
         order = np.argsort(-np.asarray(values), kind="stable")
@@ -115,12 +120,12 @@ def fit_many(
 
     `points` comes from `as_points` and is read once per pass, so it should be cheap to scan.
     """
-    measured = measure(points, _starts(points, list(ks), settings, keys), keys)
+    measured = _measure(points, _starts(points, list(ks), settings, keys), keys)
     best: dict[tuple, Clustering] = {}
     for start in sorted(measured, key=lambda start: start.inertia):
         if start.sizes.all():
             best.setdefault((start.key, start.k), start)
-    return iterate(points, [best[model] for model in sorted(best)], settings, keys)
+    return _iterate(points, [best[model] for model in sorted(best)], settings, keys)
 
 
 def with_k(clusterings: Iterable[Clustering], k: int) -> Clustering:
@@ -131,6 +136,18 @@ def with_k(clusterings: Iterable[Clustering], k: int) -> Clustering:
     raise TooFewPointsError(f"{k} clusters need at least {k} customers with different features")
 
 
+def refine(
+    points: DataFrame, centres: np.ndarray, settings: KMeansSettings = DEFAULT_SETTINGS
+) -> Clustering:
+    """Lloyd iterations from given centres, up to and including the first move within tolerance.
+
+    A centre without points stays where it is.
+    """
+    [last] = _iterate(points, _measure(points, [((), centres)]), settings, allow_empty=True)
+    [final] = _measure(points, [((), last.means)])
+    return replace(final, iterations=last.iterations)
+
+
 def centre_columns(k: int) -> dict[int, list[str]]:
     """The columns in which `fit_per_group` returns each cluster's centre."""
     return {cluster: [f"centre_{cluster}_{axis}" for axis in Z_COLUMNS] for cluster in range(k)}
@@ -160,7 +177,41 @@ def fit_per_group(
     return reduce(DataFrame.unionByName, fitted)
 
 
-def measure(
+def assign_all(standardized: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:
+    """Repeat the z-scores for each clustering, with its `k` and the nearest `cluster_id`."""
+    assign = partial(assign_to_each, models=[clustering.centres for clustering in clusterings])
+    schema = keyed_schema(standardized, Z_COLUMNS, "k long, cluster_id long")
+    return standardized.select(*Z_COLUMNS).mapInArrow(assign, schema)
+
+
+def partial_grids(points: DataFrame, keys: Sequence[str], max_cells: int) -> DataFrame:
+    """A bounded number of mergeable summaries per key, which together cover all its points."""
+    summarize = partial(summarize_points, keys=keys, max_cells=max_cells)
+    schema = keyed_schema(points, keys, GRID_COLUMNS)
+    partials = grouped_in_tasks(points, keys).mapInArrow(summarize, schema)
+    return merge_in_tree(partials, keys, lambda rows: merge_rows(rows, keys, max_cells))
+
+
+def _starts(
+    points: DataFrame, ks: list[int], settings: KMeansSettings, keys: Sequence[str]
+) -> list[KeyedCentres]:
+    """The distinct outcomes of all starts on the grid, in the same order in every run."""
+    seeds = [(settings.seed, start) for start in range(settings.starts)]
+    max_cells, max_iterations = settings.grid_cells, settings.max_iterations
+
+    def settle(partials: pa.Table) -> pa.Table:
+        grid, k = grid_of(partials, max_cells), partials["k"][0].as_py()
+        found = settled_starts(grid.means, grid.weights, k, seeds, max_iterations)
+        return with_keys({"centres": found}, partials, keys)
+
+    every_k = F.explode(F.lit(ks).cast("array<int>"))
+    grids = partial_grids(points, keys, max_cells).withColumn("k", every_k)
+    schema = keyed_schema(points, keys, "centres array<array<double>>")
+    rows = spread_groups(grids, [*keys, "k"]).applyInArrow(settle, schema).collect()
+    return [(tuple(key), np.array(centres)) for *key, centres in sorted(rows)]
+
+
+def _measure(
     points: DataFrame, models: Sequence[KeyedCentres], keys: Sequence[str] = ()
 ) -> list[Clustering]:
     """Assign all points under each of the models, in a single pass."""
@@ -182,7 +233,7 @@ def measure(
     return [Clustering.from_totals(*model, totals[number]) for number, model in enumerate(models)]
 
 
-def iterate(
+def _iterate(
     points: DataFrame,
     clusterings: Sequence[Clustering],
     settings: KMeansSettings = DEFAULT_SETTINGS,
@@ -203,41 +254,8 @@ def iterate(
     while moving := [place for place in unsettled if is_moving(current[place])]:
         targets = [(current[place].key, current[place].means) for place in moving]
         unsettled = []
-        for place, moved in zip(moving, measure(points, targets, keys), strict=True):
+        for place, moved in zip(moving, _measure(points, targets, keys), strict=True):
             if allow_empty or moved.sizes.all():
                 current[place] = replace(moved, iterations=current[place].iterations + 1)
                 unsettled.append(place)
     return current
-
-
-def assign_all(standardized: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:
-    """Repeat the z-scores for each clustering, with its `k` and the nearest `cluster_id`."""
-    assign = partial(assign_to_each, models=[clustering.centres for clustering in clusterings])
-    schema = keyed_schema(standardized, Z_COLUMNS, "k long, cluster_id long")
-    return standardized.select(*Z_COLUMNS).mapInArrow(assign, schema)
-
-
-def partial_grids(points: DataFrame, keys: Sequence[str], max_cells: int) -> DataFrame:
-    """A bounded number of mergeable summaries per key, which together cover all its points."""
-    summarize = partial(summarize_points, keys=keys, max_cells=max_cells)
-    partials = points.mapInArrow(summarize, keyed_schema(points, keys, GRID_COLUMNS))
-    return merge_in_tree(partials, keys, lambda rows: merge_rows(rows, keys, max_cells))
-
-
-def _starts(
-    points: DataFrame, ks: list[int], settings: KMeansSettings, keys: Sequence[str]
-) -> list[KeyedCentres]:
-    """The distinct outcomes of all starts on the grid, in the same order in every run."""
-    seeds = [(settings.seed, start) for start in range(settings.starts)]
-    max_cells, max_iterations = settings.grid_cells, settings.max_iterations
-
-    def settle(partials: pa.Table) -> pa.Table:
-        grid, k = grid_of(partials, max_cells), partials["k"][0].as_py()
-        found = settled_starts(grid.means, grid.weights, k, seeds, max_iterations)
-        return with_keys({"centres": found}, partials, keys)
-
-    every_k = F.explode(F.lit(ks).cast("array<int>"))
-    grids = partial_grids(points, keys, max_cells).withColumn("k", every_k)
-    schema = keyed_schema(points, keys, "centres array<array<double>>")
-    rows = spread_groups(grids, [*keys, "k"]).applyInArrow(settle, schema).collect()
-    return [(tuple(key), np.array(centres)) for *key, centres in sorted(rows)]

@@ -13,7 +13,7 @@ from tillsight.functions.csv_text import HEADER, split_fields
 from tillsight.functions.dates import parse_export_time
 from tillsight.operators.cleaning import as_purchases, has_unreadable_customer, is_purchase
 from tillsight.plans.evaluation import evaluated_once
-from tillsight.sources.schemas import SOURCE_COLUMNS
+from tillsight.schemas import SOURCE_COLUMNS
 
 FIELDS = tuple(HEADER.values())
 NUMBERS = ("quantity", "unit_price")

@@ -22,7 +22,7 @@ from tillsight.plans.components import connected_components
 from tillsight.plans.joins import lookup_join
 from tillsight.plans.ranking import order_statistics
 from tillsight.plans.scratch import materialize
-from tillsight.sources.schemas import SOURCE_COLUMNS
+from tillsight.schemas import SOURCE_COLUMNS
 
 
 def column_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

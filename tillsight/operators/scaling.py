@@ -14,6 +14,7 @@ from tillsight.plans.joins import lookup_join
 from tillsight.plans.scratch import materialize
 
 Z_COLUMNS = tuple(f"z_{feature}" for feature in FEATURES)
+SPEND_AXIS = FEATURES.index("monetary")
 LOG_SOURCES = ("recency", "log_frequency", "log_monetary")
 
 

@@ -1,48 +1,50 @@
-"""Fitting customer segments with k-means, and choosing how many there should be.
+"""Fitting named customer segments with k-means.
 
 All functions take dated customers with the three features.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.geometry import nearest_centre
 from tillsight.operators import kmeans
 from tillsight.operators.cleaning import having
-from tillsight.operators.kmeans import DEFAULT_SETTINGS, Clustering, KMeansSettings
+from tillsight.operators.kmeans import DEFAULT_SETTINGS, Clustering, KMeansSettings, as_points
 from tillsight.operators.profiles import SEGMENT_NAMES, cluster_means, with_spend_ranks
-from tillsight.operators.scaling import Z_COLUMNS, Scaler, standardize_logs, standardize_within
+from tillsight.operators.scaling import (
+    SPEND_AXIS,
+    Z_COLUMNS,
+    Scaler,
+    standardize_logs,
+    standardize_within,
+)
 from tillsight.operators.scoring import SegmentModel, text_for
-from tillsight.operators.silhouette import silhouette_scores
 from tillsight.plans.joins import lookup_join
 from tillsight.plans.scratch import materialize
-from tillsight.sources.tables import small_frame
+from tillsight.schemas import small_frame
 
-MAX_K = 10
-CENTRE_COLUMNS = dict.fromkeys(Z_COLUMNS, "double")
+REFINEMENT_COLUMNS = {
+    "cluster_id": "bigint",
+    **dict.fromkeys(Z_COLUMNS, "double"),
+    "n_customers": "bigint",
+    "inertia": "double",
+    "moved": "double",
+    "n_rounds": "bigint",
+}
 
 
 @dataclass(frozen=True)
-class Comparison:
-    """A `report` on candidate models, and the `model` to keep, if there is one."""
+class Outcome:
+    """The `model` that a search arrived at, if any, and a `report` on the search."""
 
-    report: DataFrame
     model: SegmentModel | None
-
-
-def _points(standardized: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return materialize(kmeans.as_points(standardized, keys))
-
-
-def _cluster_id(clustering: Clustering) -> Column:
-    return nearest_centre(Z_COLUMNS, clustering.centres_by_id())["cluster_id"]
+    report: DataFrame
 
 
 def train_model(
@@ -50,34 +52,18 @@ def train_model(
     names: Sequence[str] = SEGMENT_NAMES,
     settings: KMeansSettings = DEFAULT_SETTINGS,
 ) -> SegmentModel:
-    """Fit one cluster per name, and number and name the clusters by descending mean spend."""
+    """Fit a scaler and one cluster per name."""
     scaler = Scaler.fit(customers)
-    found = kmeans.fit(_points(scaler.standardize(customers)), len(names), settings)
-    return _named_by_spend(scaler, found, names)
+    found = kmeans.fit(as_points(scaler.standardize(customers)), len(names), settings)
+    return named_by_spend(scaler, found, names)
 
 
-def train_with_elbow_curve(
-    customers: DataFrame,
-    names: Sequence[str] = SEGMENT_NAMES,
-    settings: KMeansSettings = DEFAULT_SETTINGS,
-) -> Comparison:
-    """`train_model` and `elbow_curve` from the same passes over the customers."""
-    scaler = Scaler.fit(customers)
-    fits = kmeans.fit_many(_points(scaler.standardize(customers)), range(1, MAX_K + 1), settings)
-    model = _named_by_spend(scaler, kmeans.with_k(fits, len(names)), names)
-    return Comparison(_inertia_table(customers.sparkSession, fits), model)
-
-
-def _named_by_spend(scaler: Scaler, found: Clustering, names: Sequence[str]) -> SegmentModel:
-    by_spend = found.descending_by(found.means[:, -1])
+def named_by_spend(scaler: Scaler, found: Clustering, names: Sequence[str]) -> SegmentModel:
+    """A model whose clusters are numbered and named by descending mean spend."""
+    by_spend = found.descending_by(found.means[:, SPEND_AXIS])
     return SegmentModel(scaler, by_spend.centres_by_id(), dict(enumerate(names)))
 
 
-def _inertia_table(spark: SparkSession, fits: Iterable[Clustering]) -> DataFrame:
-    rows = [(found.k, found.inertia, int(found.sizes.sum())) for found in fits]
-    return small_frame(spark, rows, {"k": "bigint", "inertia": "double", "n_customers": "bigint"})
-
-
 def segment_on_logs(
     customers: DataFrame,
     names: Sequence[str] = SEGMENT_NAMES,
@@ -85,11 +71,11 @@ def segment_on_logs(
 ) -> DataFrame:
     """Add `cluster_id` and `segment` from log-scaled features, where no account stands alone."""
     standardized = standardize_logs(customers)
-    found = kmeans.fit(_points(standardized), len(names), settings)
-    means = cluster_means(standardized.withColumn("cluster_id", _cluster_id(found)))
+    found = kmeans.fit(as_points(standardized), len(names), settings)
+    means = cluster_means(standardized.withColumn("cluster_id", found.cluster_id()))
     by_spend = found.descending_by([row.avg_monetary for row in sorted(means.collect())])
-    clustered = standardized.select(*customers.columns, _cluster_id(by_spend).alias("cluster_id"))
-    return clustered.withColumn("segment", text_for("cluster_id", dict(enumerate(names))))
+    clustered = standardized.select(*customers.columns, by_spend.cluster_id().alias("cluster_id"))
+    return _with_segment(clustered, names)
 
 
 def segment_within(
@@ -102,122 +88,45 @@ def segment_within(
 
     Both are null in a group with too few distinct customers.
     """
-    standardized = materialize(standardize_within(customers, key))
-    models = kmeans.fit_per_group(kmeans.as_points(standardized, [key]), key, len(names), settings)
-    is_fitted = F.isnotnull(models.columns[-1])
+    standardized = materialize(standardize_within(customers, key).sortWithinPartitions(key))
+    models = kmeans.fit_per_group(as_points(standardized, [key]), key, len(names), settings)
+    has_model = F.isnotnull(models.columns[-1])
     nearest = nearest_centre(Z_COLUMNS, kmeans.centre_columns(len(names)))["cluster_id"]
     clustered = lookup_join(standardized, models, key, "left").select(
-        *customers.columns, F.when(is_fitted, nearest).alias("cluster_id")
+        *customers.columns, F.when(has_model, nearest).alias("cluster_id")
     )
-    by_spend = _renumbered_by_spend(clustered, key, len(names))
-    return by_spend.withColumn("segment", text_for("cluster_id", dict(enumerate(names))))
-
-
-def _renumbered_by_spend(clustered: DataFrame, key: str, k: int) -> DataFrame:
-    ranked = with_spend_ranks(cluster_means(having(clustered, "cluster_id"), [key]), [key])
-    new_ids = [f"new_id_{cluster}" for cluster in range(k)]
-    by_old_id = ranked.groupBy(key).pivot("cluster_id", list(range(k)))
-    per_group = materialize(by_old_id.agg(F.max("spend_order") - 1).toDF(key, *new_ids))
-    joined = lookup_join(clustered, per_group, key, "left")
-    new_id = F.get(F.array(*new_ids), F.col("cluster_id").cast("int"))
-    return joined.withColumn("cluster_id", new_id).drop(*new_ids)
-
-
-def nested_segments(
-    customers: DataFrame,
-    levels: Sequence[int] = (2, 4, 8),
-    settings: KMeansSettings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """`customer_id` and a column `group_<n>` per level, numbered by descending mean log spend.
-
-    k-means on log-scaled features gives the finest level. Coarser ones come from Ward's method:
-    repeatedly merging the two groups whose union adds the least inertia.
-    """
-    standardized = standardize_logs(customers)
-    finest = kmeans.fit(_points(standardized), max(levels), settings)
-    leaves = standardized.select("customer_id", _cluster_id(finest).cast("int").alias("leaf"))
-    groups = {f"group_{n}": F.get(F.lit(ward_groups(finest, n)), "leaf") for n in levels}
-    return leaves.select("customer_id", *(groups[name].cast("long").alias(name) for name in groups))
-
-
-def ward_groups(clustering: Clustering, n_groups: int) -> list[int]:
-    """For each cluster, the number of the merged group that it ends up in."""
-
-    def size(group: list[int]) -> float:
-        return float(clustering.sizes[group].sum())
-
-    def mean(group: list[int]) -> np.ndarray:
-        return clustering.sizes[group] @ clustering.means[group] / size(group)
-
-    def added_inertia(pair: tuple[list[int], list[int]]) -> float:
-        a, b = pair
-        return size(a) * size(b) / size(a + b) * ((mean(a) - mean(b)) ** 2).sum()
-
-    groups = [[cluster] for cluster in range(clustering.k)]
-    while len(groups) > n_groups:
-        closest = min(combinations(groups, 2), key=added_inertia)
-        groups = [group for group in groups if group not in closest] + [closest[0] + closest[1]]
-    groups.sort(key=lambda group: -mean(group)[-1])
-    numbers = {cluster: number for number, group in enumerate(groups) for cluster in group}
-    return [numbers[cluster] for cluster in range(clustering.k)]
-
-
-def elbow_curve(
-    customers: DataFrame,
-    ks: Iterable[int] = range(1, MAX_K + 1),
-    settings: KMeansSettings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """The inertia of the best fit for each number of clusters."""
-    points = _points(Scaler.fit(customers).standardize(customers))
-    return _inertia_table(customers.sparkSession, kmeans.fit_many(points, ks, settings))
-
-
-def choose_k(
-    customers: DataFrame, max_k: int = MAX_K, settings: KMeansSettings = DEFAULT_SETTINGS
-) -> Comparison:
-    """Fit 2 to `max_k` clusters, and keep the fit with the best silhouette; ties go to fewer."""
-    scaler = Scaler.fit(customers)
-    standardized = materialize(scaler.standardize(customers).select(*Z_COLUMNS))
-    n_distinct = standardized.distinct().limit(max_k + 1).count()
-    fits = kmeans.fit_many(kmeans.as_points(standardized), range(2, n_distinct), settings)
-    fits = {found.k: found.descending_by(found.centres[:, -1]) for found in fits}
-    scores = _overall_silhouettes(standardized, fits.values()) if fits else {}
-    best_k = max(sorted(scores), key=scores.get, default=None)
-
-    rows = [
-        (k, cluster, *centre, int(found.sizes[cluster]), found.inertia, scores[k], k == best_k)
-        for k, found in fits.items()
-        for cluster, centre in found.centres_by_id().items()
-    ]
-    columns = {"k": "bigint", "cluster_id": "bigint", **CENTRE_COLUMNS, "n_customers": "bigint"}
-    columns |= {"inertia": "double", "silhouette": "double", "is_best": "boolean"}
-    model = SegmentModel(scaler, fits[best_k].centres_by_id()) if fits else None
-    return Comparison(small_frame(customers.sparkSession, rows, columns), model)
-
-
-def _overall_silhouettes(standardized: DataFrame, fits: Iterable[Clustering]) -> dict[int, float]:
-    clustered = kmeans.assign_all(standardized, list(fits))
-    return dict(silhouette_scores(clustered, ["k"]).select("k", "overall_silhouette").collect())
+    return _with_segment(_renumbered_by_spend(clustered, key, len(names)), names)
 
 
 def refine_centres(
     customers: DataFrame, model: SegmentModel, settings: KMeansSettings = DEFAULT_SETTINGS
-) -> Comparison:
+) -> Outcome:
     """Move a model's centres to the current customers. Its scaler, ids and labels stay."""
-    points = _points(model.scaler.standardize(customers))
+    points = materialize(as_points(model.scaler.standardize(customers)))
     cluster_ids = sorted(model.centres)
     start = np.array([model.centres[cluster_id] for cluster_id in cluster_ids], float)
-    first = kmeans.measure(points, [((), start)])
-    [last] = kmeans.iterate(points, first, settings, allow_empty=True)
-    [final] = kmeans.measure(points, [((), last.means)])
+    final = kmeans.refine(points, start, settings)
 
     centres = dict(zip(cluster_ids, final.centres.tolist(), strict=True))
     moves = np.linalg.norm(final.centres - start, axis=1)
     rows = [
-        (cluster_id, *centre, int(final.sizes[i]), final.inertias[i], moves[i], last.iterations)
+        (cluster_id, *centre, final.sizes[i], final.inertias[i], moves[i], final.iterations)
         for i, (cluster_id, centre) in enumerate(centres.items())
     ]
-    columns = {"cluster_id": "bigint", **CENTRE_COLUMNS, "n_customers": "bigint"}
-    columns |= {"inertia": "double", "moved": "double", "n_rounds": "bigint"}
-    refined = replace(model, centres=centres)
-    return Comparison(small_frame(customers.sparkSession, rows, columns), refined)
+    report = small_frame(customers.sparkSession, rows, REFINEMENT_COLUMNS)
+    return Outcome(replace(model, centres=centres), report)
+
+
+def _with_segment(clustered: DataFrame, names: Sequence[str]) -> DataFrame:
+    return clustered.withColumn("segment", text_for("cluster_id", dict(enumerate(names))))
+
+
+def _renumbered_by_spend(clustered: DataFrame, key: str, k: int) -> DataFrame:
+    """Number each group's clusters by descending mean spend."""
+    ranked = with_spend_ranks(cluster_means(having(clustered, "cluster_id"), [key]), [key])
+    new_ids = [f"new_id_{cluster}" for cluster in range(k)]
+    by_old_id = ranked.groupBy(key).pivot("cluster_id", list(range(k)))
+    per_group = materialize(by_old_id.agg(F.max("spend_order") - 1).toDF(key, *new_ids))
+    joined = lookup_join(clustered, per_group, key, "left")
+    new_id = F.get(F.array(*new_ids), F.col("cluster_id").cast("int"))
+    return joined.withColumn("cluster_id", new_id).drop(*new_ids)

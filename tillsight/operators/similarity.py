@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.similarity import cosine, most_similar_first
 from tillsight.kernels import gram
 from tillsight.operators.catalog import CATALOG_SIZE, Catalog, purchase_matrix
-from tillsight.plans.merging import keyed_schema, merge_in_tree, spread_groups
+from tillsight.plans.merging import grouped_in_tasks, keyed_schema, merge_in_tree, spread_groups
 from tillsight.plans.ranking import top_ranked
 from tillsight.plans.scratch import materialize
 
@@ -71,7 +71,7 @@ def nearest_neighbors(
 
 def _bands(baskets: DataFrame, size: int, keys: Sequence[str]) -> GroupedData:
     needed = [c for c in (*keys, "items", "weights", "settled") if c in baskets.columns]
-    ordered = baskets.select(needed).sortWithinPartitions(*keys) if keys else baskets.select(needed)
+    ordered = grouped_in_tasks(baskets.select(needed), keys)
     accumulate = partial(gram.accumulate, keys=keys, size=size, weighted="weights" in needed)
     partials = ordered.mapInArrow(accumulate, keyed_schema(baskets, keys, gram.BAND_COLUMNS))
     band = [*keys, "first_row"]

@@ -25,6 +25,11 @@ def keyed_schema(frame: DataFrame, keys: Sequence[str], columns: str) -> StructT
     return StructType([*(frame.schema[key] for key in keys), *StructType.fromDDL(columns)])
 
 
+def grouped_in_tasks(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each task's rows of a key together, so that it works on one key at a time."""
+    return frame.sortWithinPartitions(*keys) if keys else frame
+
+
 def spread_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows that are few but costly, on all cores. Spark would size tasks by bytes alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.money import as_doubles
 from tillsight.jobs import serving, training
-from tillsight.operators import segmentation
+from tillsight.operators import hierarchy, segmentation, selection
 from tillsight.operators.cleaning import having
 from tillsight.operators.density import density_clusters
 from tillsight.operators.rfm import FEATURES, customer_features, dated_customers
@@ -57,7 +57,7 @@ def segment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inertia left by one to ten clusters. Where it stops falling, more clusters add little."""
-    return segmentation.elbow_curve(read_customers(spark, data_dir))
+    return selection.elbow_curve(read_customers(spark, data_dir))
 
 
 def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def segment_customers_by_country(spark: SparkSession, data_dir: str) -> DataFram
 
 def hierarchical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's group among two, four and eight, where finer groups split coarser ones."""
-    return segmentation.nested_segments(read_customers(spark, data_dir))
+    return hierarchy.nested_segments(read_customers(spark, data_dir))
 
 
 def density_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillsight.jobs.ingest import clean_with_quarantine
 from tillsight.operators import quality
 from tillsight.plans.scratch import scratch_folder
 from tillsight.queries.inputs import read_lines
-from tillsight.sources.schemas import SOURCE_COLUMNS
+from tillsight.schemas import SOURCE_COLUMNS
 from tillsight.sources.tables import read_table
 
 

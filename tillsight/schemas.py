@@ -1,8 +1,13 @@
-"""The columns of every input table, as Spark SQL type names."""
+"""The columns of the input and model tables, as Spark SQL type names."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Columns = Mapping[str, str]
 
@@ -65,3 +70,10 @@ INPUTS: Mapping[str, Columns] = {
 def ddl(columns: Columns) -> str:
     """The columns as a schema string."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
+    """A model-sized table. Built from Arrow, it is read without starting a Python worker."""
+    schema = StructType.fromDDL(ddl(columns))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -16,8 +16,8 @@ from tillsight.functions import csv_text
 from tillsight.functions.dates import utc_clock
 from tillsight.plans.evaluation import evaluated_once
 from tillsight.plans.joins import broadcast_if_small
+from tillsight.schemas import RECORD_COLUMNS
 from tillsight.sources.large_exports import records_of_large_files
-from tillsight.sources.schemas import RECORD_COLUMNS
 from tillsight.sources.tables import file_stream
 
 # A file in a folder is read in one piece up to this size, and by many tasks beyond it.

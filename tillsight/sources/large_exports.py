@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillsight.functions import csv_text
 from tillsight.plans.joins import lookup_join
 from tillsight.plans.scratch import materialize
-from tillsight.sources.schemas import DELIVERY_COLUMNS, RECORD_COLUMNS
+from tillsight.schemas import DELIVERY_COLUMNS, RECORD_COLUMNS
 
 BLOCK = ["file_id", "block"]
 GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight import schemas
 from tillsight.errors import TableError
 from tillsight.operators.catalog import MAX_CATALOG_SIZE
 from tillsight.operators.rfm import FEATURES
@@ -21,9 +22,9 @@ from tillsight.operators.scaling import Scaler
 from tillsight.operators.scoring import SegmentModel
 from tillsight.operators.similarity import Recommender
 from tillsight.plans.concurrency import side_by_side
-from tillsight.sources import schemas
+from tillsight.schemas import small_frame
 from tillsight.sources.published import PublishedTables
-from tillsight.sources.tables import read_checked, read_model_rows, small_frame, table_path
+from tillsight.sources.tables import read_checked, read_model_rows, table_path
 
 MODEL_PARTS = {"scaler": schemas.SCALER, "centres": schemas.CENTRES, "labels": schemas.LABELS}
 ADVICE_TABLE = "segment_advice"

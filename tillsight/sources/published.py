@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import ConcurrentWriteError, TableError
 from tillsight.plans.concurrency import side_by_side
+from tillsight.schemas import ddl, small_frame
 from tillsight.sources.folders import Folder
-from tillsight.sources.schemas import ddl
-from tillsight.sources.tables import small_frame
 
 
 class PublishedTables:

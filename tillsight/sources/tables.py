@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from tillsight.errors import TableError
-from tillsight.sources.schemas import INPUTS, Columns, ddl
+from tillsight.schemas import INPUTS, Columns, ddl
 
 MAX_MODEL_ROWS = 1000
+BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,9 +59,13 @@ def stream_input(
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files. By default Spark would skip any that are dated a week back."""
+    """A reader of arriving files, which works off a backlog in batches that suit the cluster."""
+    # By default, Spark would skip a file that is dated more than a week before the newest.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,10 +84,3 @@ def read_model_rows(spark: SparkSession, path: str, name: str, expected: Columns
     if len({row[0] for row in rows}) < len(rows):
         raise TableError(name, f"repeats a value of {next(iter(expected))}")
     return rows
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
-    """A model-sized table. Built from Arrow, it is read without starting a Python worker."""
-    schema = StructType.fromDDL(ddl(columns))
-    records = [dict(zip(columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

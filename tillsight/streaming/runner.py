@@ -6,19 +6,30 @@ watermark, because a line that is months late must still count.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsight.sources.published import PublishedTables
 
 BatchStep = Callable[[DataFrame, PublishedTables], None]
 
+# Without a watermark, state grows with the data. It must not live on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def append_to_table(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to the Parquet table at `output`, through Spark's exactly-once file sink."""
-    return _start(rows.writeStream.format("parquet").option("path", output), output, every)
+    writer = rows.writeStream.format("parquet").option("path", output)
+    return _start(rows.sparkSession, writer, output, every)
 
 
 def publish_batches(
@@ -40,11 +51,28 @@ def publish_batches(
         tables.notes["batch_id"] = batch_id
         tables.commit()
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(publish_batch), output, every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(publish_batch)
+    return _start(rows.sparkSession, writer, output, every)
 
 
-def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None
+) -> StreamingQuery:
     """Run at an interval such as `1 minute` or, without one, until the input is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{output.rstrip('/')}/_checkpoint"
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _unless_set(spark, STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for a stream to copy as it starts."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
