@@ -1,10 +1,13 @@
 """Counts over all products are exact, however the work is divided into head, tail and hubs."""
 
+import itertools
+
 import pytest
 
 from tests.support import samples
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.samples import line
+from tests.support.together import run_cases
 from tillsight.operators import assortment
 from tillsight.operators.overlaps import OverlapSettings
 from tillsight.queries import products, products_sql
@@ -35,12 +38,20 @@ def wholesale_data(tmp_path_factory):
     return samples.write_folder(tmp_path_factory.mktemp("wholesale"), tables)
 
 
-@pytest.mark.parametrize("division", DIVISIONS)
-@pytest.mark.parametrize("result", RESULTS)
-def test_every_division_gives_the_same_result(spark, wholesale_data, result, division):
-    operator, sql = RESULTS[result]
-    found = operator(read_lines(spark, wholesale_data), settings=DIVISIONS[division])
-    assert_same_rows(found, run_sql(sql, wholesale_data))
+@pytest.fixture(scope="module")
+def found(request, spark, wholesale_data):
+    def run(case):
+        result, division = case
+        operator, _ = RESULTS[result]
+        return operator(read_lines(spark, wholesale_data), settings=DIVISIONS[division]).toArrow()
+
+    return run_cases(request, run)
+
+
+@pytest.mark.parametrize("case", list(itertools.product(RESULTS, DIVISIONS)), ids="-".join)
+def test_every_division_gives_the_same_result(found, wholesale_data, case):
+    _, sql = RESULTS[case[0]]
+    assert_same_rows(found[case].result(), run_sql(sql, wholesale_data))
 
 
 def test_approx_similar_pairs_misses_nothing(spark, small_data):

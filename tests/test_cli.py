@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import samples
+from tests.support.together import run_cases
 from tillsight.cli.main import build_parser, main
 from tillsight.jobs import training
 from tillsight.schemas import INPUTS
@@ -56,15 +57,33 @@ def run(gift_shop, tmp_path_factory):
     return lambda command: main([word.format(**locations) for word in command.split()])
 
 
-@pytest.mark.parametrize("command", PUBLISHING, ids=lambda command: command.split()[0])
-def test_a_command_publishes_its_table(spark, run, output, command):
-    assert run(f"{command} --output={output}") == 0
-    assert not PublishedTables(spark, output).read(PUBLISHING[command]).isEmpty()
+@pytest.fixture(scope="module")
+def finished(request, run, tmp_path_factory):
+    """The exit status and the output location of each command line."""
+    root = tmp_path_factory.mktemp("outputs")
+
+    def run_into_own_folder(command):
+        output = f"{root}/{name_of(command)}"
+        return run(f"{command} --output={output}"), output
+
+    return run_cases(request, run_into_own_folder)
+
+
+def name_of(command):
+    return command.split()[0]
+
+
+@pytest.mark.parametrize("case", PUBLISHING, ids=name_of)
+def test_a_command_publishes_its_table(spark, finished, case):
+    status, output = finished[case].result()
+    assert status == 0
+    assert not PublishedTables(spark, output).read(PUBLISHING[case]).isEmpty()
 
 
-@pytest.mark.parametrize("command", APPENDING, ids=lambda command: command.split()[0])
-def test_a_command_appends_its_answers(spark, run, output, command):
-    assert run(f"{command} --output={output}") == 0
+@pytest.mark.parametrize("case", APPENDING, ids=name_of)
+def test_a_command_appends_its_answers(spark, finished, case):
+    status, output = finished[case].result()
+    assert status == 0
     assert not spark.read.parquet(output).isEmpty()
 
 

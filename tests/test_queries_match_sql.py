@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from tests.support.comparison import assert_same_rows, run_sql
+from tests.support.together import run_cases
 from tillsight.queries.index import QUERIES
 
 
@@ -14,18 +15,9 @@ def sql_of(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-def assert_matches_sql(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir))
-
-
-@pytest.mark.parametrize("name", list(filter(sql_of, QUERIES)))
-def test_on_odd_rows(spark, odd_data, name):
-    assert_matches_sql(spark, name, odd_data)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+QUERIES_BY_DATA = {
+    "odd": list(filter(sql_of, QUERIES)),
+    "medium": [
         "clean_csv_exports",
         "rfm",
         "assign_segments",
@@ -36,14 +28,7 @@ def test_on_odd_rows(spark, odd_data, name):
         "win_back_list",
         "recommendation_backtest",
     ],
-)
-def test_on_a_shop_larger_than_its_catalog(spark, medium_data, name):
-    assert_matches_sql(spark, name, medium_data)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+    "empty": [
         "upsert_csv_exports",
         "quality_report",
         "monthly_revenue",
@@ -55,13 +40,36 @@ def test_on_a_shop_larger_than_its_catalog(spark, medium_data, name):
         "recommendation_backtest",
         "stream_top_products",
     ],
-)
-def test_without_any_sales(spark, empty_data, name):
-    assert_matches_sql(spark, name, empty_data)
+}
+CASES = [(data, name) for data, names in QUERIES_BY_DATA.items() for name in names]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, odd_data, medium_data, empty_data):
+    folders = {"odd": odd_data, "medium": medium_data, "empty": empty_data}
+
+    def query_and_sql(case):
+        data, name = case
+        return QUERIES[name](spark, folders[data]).toArrow(), run_sql(sql_of(name), folders[data])
+
+    return run_cases(request, query_and_sql)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_query_matches_its_sql(results, case):
+    found, expected = results[case].result()
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_csv_exports", "unusual_lines", "product_name_groups", "segment_top_products"]
+    "name",
+    [
+        "clean_csv_exports",
+        "upsert_csv_exports",
+        "unusual_lines",
+        "product_name_groups",
+        "segment_top_products",
+    ],
 )
 def test_with_tables_too_large_to_broadcast(spark, odd_data, no_broadcasts, name):
-    assert_matches_sql(spark, name, odd_data)
+    assert_same_rows(QUERIES[name](spark, odd_data), run_sql(sql_of(name), odd_data))

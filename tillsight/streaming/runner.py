@@ -6,7 +6,8 @@ watermark, because a line that is months late must still count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,13 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def append_to_table(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to the Parquet table at `output`, through Spark's exactly-once file sink."""
-    writer = rows.writeStream.format("parquet").option("path", output)
-    return _start(rows.sparkSession, writer, output, every)
+    with _state_on_disk(rows.sparkSession):
+        return _start(rows.writeStream.format("parquet").option("path", output), output, every)
 
 
 def publish_batches(
@@ -51,28 +54,27 @@ def publish_batches(
         tables.notes["batch_id"] = batch_id
         tables.commit()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(publish_batch)
-    return _start(rows.sparkSession, writer, output, every)
+    with _state_on_disk(rows.sparkSession):
+        writer = rows.writeStream.outputMode("update").foreachBatch(publish_batch)
+        return _start(writer, output, every)
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None
-) -> StreamingQuery:
+def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Run at an interval such as `1 minute` or, without one, until the input is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{output.rstrip('/')}/_checkpoint"
-    with _unless_set(spark, STATE_ON_DISK):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a stream to copy as it starts."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply `STATE_ON_DISK` where the session leaves it open, for a starting stream to copy."""
+    with _starting:
+        added = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
         for key in added:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)
