@@ -124,3 +124,12 @@ def test_a_file_cut_into_blocks_reads_like_a_whole_one(spark, tmp_path, configur
     in_blocks = export_records(read_export_folder(spark, str(tmp_path), whole_file_bytes=10))
     assert len(whole) > 500
     assert_same_rows(in_blocks, whole)
+
+
+def test_a_large_file_with_a_stray_quote_is_quarantined(spark, tmp_path, output):
+    export = tmp_path / "frames.csv"
+    export.write_text(export_text([record()] * 3).replace("MUG", '7" FRAME', 1))
+    deliveries = read_export_folder(spark, str(export), whole_file_bytes=10)
+    tables = ingest.land_exports(deliveries, output)
+    assert tables.read("raw_lines").isEmpty()
+    assert rows_of(tables.read("quarantine"), "record_no", "reason") == [(0, "stray_quote")]

@@ -74,11 +74,16 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
+def is_header(record: Column) -> Column:
+    """Whether a record is the expected header. Its fields may be quoted."""
+    return record.rlike(HEADER_RECORD)
+
+
 def file_status(first_record: Column) -> Column:
     """`empty`, `bad_header` or `ok`."""
     return (
         F.when(first_record.isNull(), "empty")
-        .when(first_record.rlike(HEADER_RECORD), "ok")
+        .when(is_header(first_record), "ok")
         .otherwise("bad_header")
     )
 

@@ -6,7 +6,7 @@ to hold, they import nothing from outside this folder.
 
 from pyspark import cloudpickle
 
-from tillsight.kernels import batches, centres, gram, graph, grid
+from tillsight.kernels import batches, centres, gram, graph, grid, quotes
 
-for _module in (batches, centres, gram, graph, grid):
+for _module in (batches, centres, gram, graph, grid, quotes):
     cloudpickle.register_pickle_by_value(_module)

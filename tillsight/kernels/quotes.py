@@ -1,0 +1,40 @@
+"""Running counts over the lines of a CSV file, in the order in which a task reads them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tillsight.kernels.batches import runs_by_key
+
+COUNTED_COLUMNS = (
+    "quotes int, is_filled boolean, quotes_before long,"
+    " starts_if_outside long, starts_if_inside long"
+)
+
+
+def count_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the `COUNTED_COLUMNS` to each binary `line`, starting anew with every `block`.
+
+    The last two count the records that start in the block up to this line, if the block begins
+    outside a quoted field and if it begins inside one.
+    """
+    for _, pieces in runs_by_key(batches, ["block"]):
+        seen = outside = inside = np.zeros(1, np.int64)
+        for lines in pieces:
+            quotes = pc.count_substring(lines["line"], '"').to_numpy().astype(np.int32)
+            is_filled = ~np.asarray(pc.is_in(lines["line"], pa.array([b"", b"\r"])))
+            seen = seen[-1] + np.cumsum(quotes)
+            flipped = (seen - quotes) % 2 == 1
+            outside = outside[-1] + np.cumsum(is_filled & ~flipped)
+            inside = inside[-1] + np.cumsum(is_filled & flipped)
+            yield (
+                lines.append_column("quotes", quotes)
+                .append_column("is_filled", is_filled)
+                .append_column("quotes_before", seen - quotes)
+                .append_column("starts_if_outside", outside)
+                .append_column("starts_if_inside", inside)
+            )

@@ -30,7 +30,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     numbers = {name: F.expr(f"try_cast({name} AS {SOURCE_COLUMNS[name]})") for name in NUMBERS}
     reason = F.expr(f"""
         CASE WHEN status = 'empty' THEN 'empty_file'
-             WHEN status = 'bad_header' THEN 'bad_header'
+             WHEN status != 'ok' THEN status
              WHEN record_no = 0 THEN NULL
              WHEN size(_fields) > {len(FIELDS)} THEN 'extra_fields'
              WHEN quantity NOT RLIKE r'{QUANTITY}' THEN 'bad_quantity'

@@ -4,6 +4,8 @@ A line starts a record if an even number of quotes comes before it. Each block o
 records twice: as if it began outside quotes, and as if it began inside. Running totals over the
 blocks then show which count is right, and how many records lie in earlier blocks. This relies on
 fields with a quote being quoted themselves, as the export format requires.
+
+Only the lines of records that hold a line break are shuffled.
 """
 
 from __future__ import annotations
@@ -12,64 +14,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import csv_text
+from tillsight.kernels.quotes import COUNTED_COLUMNS, count_within_blocks
 from tillsight.plans.joins import lookup_join
+from tillsight.plans.merging import keyed_schema
 from tillsight.plans.scratch import materialize
 from tillsight.schemas import DELIVERY_COLUMNS, RECORD_COLUMNS
 
-BLOCK = ["file_id", "block"]
 GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
-TRAILING_LINE_ENDS = r"\r?(?:\n\r?)*+\z"
 
 
 def records_of_large_files(files: DataFrame) -> DataFrame:
     """The `RECORD_COLUMNS` of deliveries that have a `path` and `uri` in place of a payload."""
-    lines = materialize(_counted_within_blocks(_read_lines(files)))
-    record_no = F.col("records_before") + _starts_so_far() - 1
-    text = csv_text.decoded(F.col("line"), F.col("encoding")).alias("text")
-    parts = F.sort_array(F.collect_list(F.struct("block", "place", text)))
-    whole = F.regexp_replace(F.array_join(parts["text"], "\n"), TRAILING_LINE_ENDS, "")
-    records = materialize(
-        lines.join(_block_offsets(lines), BLOCK)
-        .groupBy("file_id", "encoding", record_no.alias("record_no"))
-        .agg(whole.alias("record"))
-    )
-    status = csv_text.file_status(F.col("record")).alias("status")
-    headers = records.where("record_no = 0").join(files, "file_id")
-    statuses = materialize(headers.select(*DELIVERY_COLUMNS, status))
-    return (
-        lookup_join(records, statuses, "file_id")
-        .where("record_no = 0 OR (record_no > 0 AND status = 'ok')")
-        .selectExpr(*RECORD_COLUMNS)
+    lines = materialize(_counted_lines(files))
+    blocks = materialize(_block_offsets(lines).join(files.select(*DELIVERY_COLUMNS), "file_id"))
+    placed = lookup_join(lines.drop("file_id"), blocks, "block").withColumns(
+        {
+            "record_no": F.col("records_before") + _starts_so_far() - 1,
+            "record": csv_text.decoded(F.col("line"), F.col("encoding")),
+            "in_quotes": F.expr("(quotes_before % 2 = 1) != opens_in_quotes"),
+        }
     )
+    in_body = F.expr("record_no > 0 AND status = 'ok'")
+    is_part = in_body & F.expr("in_quotes OR quotes % 2 = 1")
+    # The row that stands for a file holds only its first line, whatever follows.
+    is_wanted = in_body | F.expr("record_no = 0 AND NOT in_quotes")
+    single = placed.where(is_wanted & ~is_part & F.col("is_filled")).select(*RECORD_COLUMNS)
+    records = single.unionByName(_joined_lines(placed.where(is_part)))
+    return records.withColumn("record", _without_return(F.col("record")))
 
 
-def _read_lines(files: DataFrame) -> DataFrame:
-    """The undecoded bytes of each `line`, with its `block` and a `place` that orders a block.
+def _counted_lines(files: DataFrame) -> DataFrame:
+    """The undecoded bytes of each `line`, with where it lies and the running counts of its block.
 
     The list of files is collected and broadcast; Spark holds it anyway once it lists a folder.
     """
     paths = [row.path.translate(GLOB_ESCAPES) for row in files.select("path").collect()]
-    lines = files.sparkSession.read.text(paths, lineSep="\n").select(
+    text = files.sparkSession.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("first_byte"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").cast("binary").alias("line"),
     )
-    return lines.join(F.broadcast(files.select("uri", "file_id")), "uri").drop("uri")
-
-
-def _counted_within_blocks(lines: DataFrame) -> DataFrame:
-    """Add the `quotes` in each line, and the records started so far under both assumptions."""
-    so_far = Window.partitionBy(*BLOCK).orderBy("place")
-    text = F.decode("line", csv_text.LATIN_1)
-    is_filled = ~text.isin("", "\r")
-    flipped = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1
-    return lines.withColumn("quotes", F.regexp_count(text, F.lit('"'))).withColumns(
-        {
-            "starts_if_outside": F.count_if(is_filled & ~flipped).over(so_far),
-            "starts_if_inside": F.count_if(is_filled & flipped).over(so_far),
-        }
-    )
+    named = text.join(F.broadcast(files.select("uri", "file_id")), "uri").drop("uri")
+    lines = named.withColumn("block", F.concat_ws(" ", "file_id", "first_byte"))
+    schema = keyed_schema(lines, lines.columns, COUNTED_COLUMNS)
+    return lines.mapInArrow(count_within_blocks, schema)
 
 
 def _starts_so_far() -> Column:
@@ -77,19 +66,38 @@ def _starts_so_far() -> Column:
 
 
 def _block_offsets(lines: DataFrame) -> DataFrame:
-    """Per block: its file's `encoding`, whether it `opens_in_quotes`, and the `records_before`."""
-    blocks = lines.groupBy(*BLOCK).agg(
+    """Per block: whether it `opens_in_quotes`, the `records_before` it, and facts of its file."""
+    is_first = F.expr("is_filled AND starts_if_outside + starts_if_inside = 1")
+    is_header = csv_text.is_header(_without_return(F.decode("line", csv_text.LATIN_1)))
+    blocks = lines.groupBy("block", "file_id", "first_byte").agg(
         F.sum("quotes").alias("quotes"),
         F.max("starts_if_outside").alias("starts_if_outside"),
         F.max("starts_if_inside").alias("starts_if_inside"),
         F.bool_and(csv_text.is_utf8(F.col("line"))).alias("is_utf8"),
+        F.bool_or(F.when(is_first, is_header)).alias("starts_with_header"),
     )
-    whole_file = Window.partitionBy("file_id")
-    so_far = whole_file.orderBy("block")
+    so_far = Window.partitionBy("file_id").orderBy("first_byte")
+    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_header = F.first("starts_with_header", ignorenulls=True).over(whole_file)
+    # After a stray quote, the whole rest of the file would be taken for one record.
+    has_stray_quote = F.sum("quotes").over(whole_file) % 2 == 1
+    status = F.when(~has_header, "bad_header").when(has_stray_quote, "stray_quote").otherwise("ok")
     opens_in_quotes = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1
     return blocks.withColumn("opens_in_quotes", opens_in_quotes).select(
-        *BLOCK,
+        "block",
+        "file_id",
         "opens_in_quotes",
-        csv_text.encoding_name(F.bool_and("is_utf8").over(whole_file)).alias("encoding"),
         (F.sum(_starts_so_far()).over(so_far) - _starts_so_far()).alias("records_before"),
+        csv_text.encoding_name(F.bool_and("is_utf8").over(whole_file)).alias("encoding"),
+        status.alias("status"),
     )
+
+
+def _joined_lines(parts: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("first_byte", "place", "record")))
+    records = parts.groupBy(*(column for column in RECORD_COLUMNS if column != "record"))
+    return records.agg(F.array_join(in_order["record"], "\n").alias("record"))
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
