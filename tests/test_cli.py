@@ -99,9 +99,17 @@ def test_similar_products_are_shown(run, capsys):
     assert "LAMP" in capsys.readouterr().out
 
 
-def test_a_faulty_input_gives_a_message_and_a_failing_status(run, output, caplog):
-    assert run(f"train --purchases={{segment_requests}} --output={output}") == 1
-    assert "invoice_no is missing" in caplog.text
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("train --purchases={segment_requests}", "invoice_no is missing"),
+        ("analyze --exports={data}/nowhere", "'export_files' is missing"),
+        ("stream-lookups --requests={product_requests} --lists={data}", "'recommendations'"),
+    ],
+)
+def test_a_faulty_input_gives_a_message_and_a_failing_status(run, output, caplog, command, message):
+    assert run(f"{command} --output={output}") == 1
+    assert message in caplog.text
 
 
 def test_a_location_without_a_default_is_required():

@@ -11,7 +11,7 @@ from tillsight.errors import TooFewPointsError
 from tillsight.operators import kmeans, segmentation, selection
 from tillsight.operators.profiles import SEGMENT_NAMES
 from tillsight.operators.rfm import customer_features
-from tillsight.plans import merging
+from tillsight.plans import tasks
 from tillsight.queries import clustering, customers_sql, segments_sql
 from tillsight.queries.inputs_sql import LINES, recency
 
@@ -62,7 +62,7 @@ def test_a_fit_on_a_coarse_grid_does_not_depend_on_partitioning(spark, monkeypat
     points = kmeans.as_points(spark.createDataFrame(pd.DataFrame(values, columns=Z_COLUMNS)))
     settings = kmeans.KMeansSettings(grid_cells=300)
     in_one_task = kmeans.fit(points.coalesce(1), 5, settings)
-    monkeypatch.setattr(merging, "FAN_IN", 2)
+    monkeypatch.setattr(tasks, "FAN_IN", 2)
     in_a_tree = kmeans.fit(points.repartition(7), 5, settings)
     np.testing.assert_allclose(in_a_tree.centres, in_one_task.centres)
     assert in_a_tree.inertia <= brute_force.best_inertia(values, 5) * 1.05

@@ -46,3 +46,4 @@ def test_lists_are_cut_before_ranking_and_need_no_cross_join(spark, odd_data, pl
     plan = plan_of(query(spark, odd_data))
     assert "WindowGroupLimit" in plan
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert "REPARTITION_BY_COL" not in plan, "Spark may put rows that multiply into a single task"

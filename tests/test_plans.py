@@ -10,7 +10,7 @@ from tests.support import brute_force
 from tests.support.comparison import assert_same_rows, rows_of
 from tillsight.operators.catalog import Catalog
 from tillsight.operators.similarity import item_similarity
-from tillsight.plans import components, joins, merging, ranking
+from tillsight.plans import components, joins, ranking, tasks
 
 
 @pytest.fixture
@@ -82,5 +82,5 @@ def test_matrices_merged_in_a_tree_add_up_the_same(gift_shop, monkeypatch, confi
     catalog = Catalog.most_popular(gift_shop)
     at_once = item_similarity(gift_shop, catalog).toArrow()
     configure("spark.sql.adaptive.enabled", "false")
-    monkeypatch.setattr(merging, "FAN_IN", 2)
+    monkeypatch.setattr(tasks, "FAN_IN", 2)
     assert_same_rows(item_similarity(gift_shop, catalog), at_once)

@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force, samples
 from tests.support.brute_force import Z_COLUMNS
@@ -112,6 +113,16 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, out
     assert spark.conf.getAll == settings
 
 
+def test_a_stream_that_has_lost_its_checkpoint_does_not_skip_batches(spark, tmp_path, output):
+    tables = PublishedTables(spark, output)
+    tables.notes["batch_id"] = 5
+    tables.commit()
+    feed = Feed(spark, tmp_path, "invoice_lines")
+    feed.deliver(samples.arrow_table("invoice_lines", [line()]))
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        sales.track_top_products(feed.stream, output).awaitTermination()
+
+
 def test_top_products(publish_with_crashes, odd_data):
     tables = publish_with_crashes("invoice_lines", sales.track_top_products)
     rankings = tables.read("rankings").drop("month_end")

@@ -22,6 +22,7 @@ from tillsight.operators.similarity import LIST_LENGTH, matrix_entries, nearest_
 from tillsight.plans.joins import lookup_join, tiled_join
 from tillsight.plans.ranking import top_per_group
 from tillsight.plans.scratch import materialize
+from tillsight.plans.tasks import spread_by
 
 PAIR = ["item", "neighbor", "item_size", "neighbor_size"]
 MIRRORED = ["neighbor", "item", "neighbor_size", "item_size"]
@@ -43,12 +44,8 @@ def all_product_lists(
     candidates = _first_names(buyers.products, n)
     for source in sources:
         candidates = candidates.union(source.select(*PAIR, F.col("shared").cast("long")))
-    distinct = (
-        candidates.where("item != neighbor")
-        .repartition("item")
-        .groupBy(PAIR)
-        .agg(F.max("shared").alias("shared"))
-    )
+    others = spread_by(candidates.where("item != neighbor"), "item")
+    distinct = others.groupBy(PAIR).agg(F.max("shared").alias("shared"))
     return top_per_group(distinct, ["item"], most_similar_first(), n).select(
         "item", "rank", "neighbor", F.col("shared").alias("co_buyers"), cosine()
     )

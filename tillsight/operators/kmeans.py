@@ -30,8 +30,8 @@ from tillsight.kernels.batches import with_keys
 from tillsight.kernels.centres import assign_to_each, settled_starts, total_by_model
 from tillsight.kernels.grid import GRID_COLUMNS, grid_of, merge_rows, summarize_points
 from tillsight.operators.scaling import Z_COLUMNS
-from tillsight.plans.merging import grouped_in_tasks, keyed_schema, merge_in_tree, spread_groups
 from tillsight.plans.scratch import materialize
+from tillsight.plans.tasks import grouped_in_tasks, keyed_schema, merge_in_tree, spread_groups
 from tillsight.schemas import small_frame
 
 GROUPS_PER_WAVE = 2000

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.catalog import MAX_CATALOG_SIZE, Catalog
 from tillsight.plans.joins import lookup_join, salted_join, tiled_join
 from tillsight.plans.scratch import materialize
+from tillsight.plans.tasks import spread_by
 
 MAX_HUBS = 63
 ITEM = ["item", "item_size", "item_hubs"]
@@ -99,8 +100,7 @@ class Ownership:
         """Baskets travel to their tail products whole, so these pairs are never shuffled."""
         head_products = self.products.where(F.isnotnull("head_number"))
         return (
-            salted_join(tail, self.baskets(), "owner")
-            .repartition("item")
+            spread_by(salted_join(tail, self.baskets(), "owner"), "item")
             .withColumn("head_number", F.explode("items"))
             .groupBy(*ITEM, "head_number")
             .agg(F.count_if("counted").alias("direct"))

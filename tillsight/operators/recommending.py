@@ -13,6 +13,7 @@ from tillsight.operators.similarity import LIST_LENGTH, Recommender, numbered_li
 from tillsight.plans.components import connected_components
 from tillsight.plans.ranking import top_per_group, with_position
 from tillsight.plans.scratch import materialize
+from tillsight.plans.tasks import spread_by
 
 HOLDOUT_DAYS = 90
 
@@ -115,7 +116,7 @@ def customer_recommendations(lines: DataFrame, catalog: Catalog, n: int = LIST_L
     votes = lists.select("item", "neighbor", F.col("similarity").cast("decimal(7,6)").alias("vote"))
     # Baskets are shuffled rather than their candidates, of which there are five per item.
     candidates = (
-        baskets.repartition("customer_id")
+        spread_by(baskets, "customer_id")
         .withColumn("item", F.explode("items"))
         .join(F.broadcast(votes), "item")
         .where(~F.array_contains("items", F.col("neighbor").cast("int")))

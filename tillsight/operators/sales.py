@@ -11,6 +11,7 @@ from tillsight.operators.histogram import BINS, histograms
 from tillsight.plans.ranking import top_per_group, top_ranked
 from tillsight.plans.scratch import materialize
 from tillsight.plans.series import fill_months
+from tillsight.plans.tasks import spread_by
 
 TOP_N = 10
 WINDOW_DAYS = 7
@@ -137,7 +138,7 @@ def in_windows(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     The days are shuffled before they are repeated. A product has no more of them than the calendar.
     """
     last_days = F.array(*(F.date_add("sale_date", ahead) for ahead in range(days)))
-    return daily.repartition("description").withColumn("last_day", F.explode(last_days))
+    return spread_by(daily, "description").withColumn("last_day", F.explode(last_days))
 
 
 def window_rankings(windowed_units: DataFrame, n: int = TOP_N) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.kernels.batches import with_keys
 from tillsight.kernels.grid import Grid, mean_silhouette, merge_rows
 from tillsight.operators.kmeans import as_points, partial_grids
-from tillsight.plans.merging import keyed_schema, spread_groups
+from tillsight.plans.tasks import keyed_schema, spread_groups
 
 CELLS_PER_CLUSTER = 1024
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.similarity import cosine, most_similar_first
 from tillsight.kernels import gram
 from tillsight.operators.catalog import CATALOG_SIZE, Catalog, purchase_matrix
-from tillsight.plans.merging import grouped_in_tasks, keyed_schema, merge_in_tree, spread_groups
 from tillsight.plans.ranking import top_ranked
 from tillsight.plans.scratch import materialize
+from tillsight.plans.tasks import grouped_in_tasks, keyed_schema, merge_in_tree, spread_groups
 
 LIST_LENGTH = 5
 GRID_SIZE = 20

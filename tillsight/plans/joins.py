@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.plans.merging import shuffle_width
 from tillsight.plans.scratch import materialize
+from tillsight.plans.tasks import shuffle_width, spread_by
 
 BROADCAST_BYTES = 64 * 2**20
 FIELD_BYTES = 24
@@ -79,9 +79,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, rows: int = TILE_ROW
         left = _in_tiles(left, large_keys, key, own="_down", other="_across")
         right = _in_tiles(right, large_keys, key, own="_across", other="_down")
         tile += ["_down", "_across"]
-    # Tiles are small in bytes but costly, so the number of tasks is not left to Spark.
-    tasks = shuffle_width(left.sparkSession)
-    left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
+    left, right = spread_by(left, *tile), spread_by(right, *tile)
     return left.join(right.hint("merge"), tile).drop("_down", "_across")
 
 

@@ -1,4 +1,4 @@
-"""Merging per-task partial results without sending all of them to one task."""
+"""Spreading work over tasks, and merging their partial results without overloading one of them."""
 
 from __future__ import annotations
 
@@ -30,6 +30,11 @@ def grouped_in_tasks(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.sortWithinPartitions(*keys) if keys else frame
 
 
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply. Going by bytes, Spark would use too few tasks."""
+    return frame.repartition(shuffle_width(frame.sparkSession), *keys)
+
+
 def spread_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows that are few but costly, on all cores. Spark would size tasks by bytes alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -9,6 +9,7 @@ file whose `status` is `ok` also yields a row for each `record` after the header
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,10 @@ def read_export_folder(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """The non-empty CSV files under a folder as deliveries, named by their paths."""
-    files = spark.read.load(folder, "binaryFile", **FOLDER_OPTIONS)
+    try:
+        files = spark.read.load(folder, "binaryFile", **FOLDER_OPTIONS)
+    except AnalysisException as error:
+        raise TableError("export_files", f"is missing or unreadable at {folder}") from error
     return _as_deliveries(files, whole_file_bytes)
 
 

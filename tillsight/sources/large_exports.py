@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillsight.functions import csv_text
 from tillsight.kernels.quotes import COUNTED_COLUMNS, count_within_blocks
 from tillsight.plans.joins import lookup_join
-from tillsight.plans.merging import keyed_schema
 from tillsight.plans.scratch import materialize
+from tillsight.plans.tasks import keyed_schema
 from tillsight.schemas import DELIVERY_COLUMNS, RECORD_COLUMNS
 
 GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})

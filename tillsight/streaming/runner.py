@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillsight.errors import TillsightError
 from tillsight.sources.published import PublishedTables
 
 BatchStep = Callable[[DataFrame, PublishedTables], None]
@@ -46,7 +47,10 @@ def publish_batches(
     tables = PublishedTables(rows.sparkSession, output)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= tables.notes.get("batch_id", -1):
+        last_published = tables.notes.get("batch_id", -1)
+        if batch_id < last_published:
+            raise TillsightError(f"the checkpoint in {output} is older than the tables there")
+        if batch_id == last_published:
             # The rows must still be computed, or Spark would not save the state behind them.
             batch.write.format("noop").mode("append").save()
             return
