@@ -51,6 +51,20 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_folder(tmp_path_factory.mktemp("odd"), samples.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def patterned_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd shop, plus made-up customers with tastes and habits for a model to learn."""
+    tables = samples.odd_tables()
+    tables["invoice_lines"] += samples.patterned_lines()
+    return samples.write_folder(tmp_path_factory.mktemp("patterned"), tables)
+
+
+@pytest.fixture(params=["patterned_data", "medium_data"])
+def shop(request: pytest.FixtureRequest) -> str:
+    """Each of the two shops that have enough customers to test a model or an estimate on."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A shop that has a deployed model, but no sales or requests yet."""

@@ -138,6 +138,29 @@ def gift_shop_lines() -> list[dict]:
     return [line(**dict(zip(schemas.SOURCE_COLUMNS, row, strict=True))) for row in rows]
 
 
+def patterned_lines() -> list[dict]:
+    """Two years of customers who each favour one product range, keep a pace, and leave one day."""
+    draw = random.Random(9)
+    lines = []
+    for customer in range(1000, 1800):
+        favoured, pace = draw.randrange(30), draw.choice([25, 60, 250])
+        day = draw.uniform(0, 720)
+        leaves = min(day + draw.expovariate(1 / 500), 720)
+        while day < leaves:
+            lines += [
+                line(
+                    invoice_no=f"P{len(lines)}",
+                    description=f"RANGE {favoured} PIECE {piece}",
+                    quantity=draw.randint(1, 12),
+                    invoice_ts=datetime(2022, 1, 1) + timedelta(days=day),
+                    customer_id=str(customer),
+                )
+                for piece in draw.sample(range(25), 3)
+            ]
+            day += draw.expovariate(1 / pace)
+    return lines
+
+
 def odd_tables() -> dict[str, list]:
     """All input tables of an awkward shop, the same on every call."""
     draw = random.Random(5)

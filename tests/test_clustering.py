@@ -68,23 +68,23 @@ def test_a_fit_on_a_coarse_grid_does_not_depend_on_partitioning(spark, monkeypat
     assert in_a_tree.inertia <= brute_force.best_inertia(values, 5) * 1.05
 
 
-def test_segment_customers(spark, medium_data):
-    customers = clustering.segment_customers(spark, medium_data).toPandas()
-    assert len(customers) == len(run_sql(customers_sql.RFM, medium_data))
+def test_segment_customers(spark, shop):
+    customers = clustering.segment_customers(spark, shop).toPandas()
+    assert len(customers) == len(run_sql(customers_sql.RFM, shop))
     assert customers.segment.isna().equals(customers.recency.isna())
     dated = customers.dropna()
     assert_good_segments(dated, brute_force.z_scores(dated[FEATURES]), slack=1.1)
 
 
-def test_segment_customers_log(spark, medium_data):
-    customers = clustering.segment_customers_log(spark, medium_data).toPandas()
-    points = points_of(customers_sql.LOG_RFM_FEATURES, medium_data)
+def test_segment_customers_log(spark, shop):
+    customers = clustering.segment_customers_log(spark, shop).toPandas()
+    points = points_of(customers_sql.LOG_RFM_FEATURES, shop)
     assert len(customers) == len(points)
     assert_good_segments(customers, points.loc[customers.customer_id].to_numpy(), slack=1.1)
 
 
-def test_segment_customers_by_country(spark, medium_data):
-    customers = clustering.segment_customers_by_country(spark, medium_data).toPandas()
+def test_segment_customers_by_country(spark, shop):
+    customers = clustering.segment_customers_by_country(spark, shop).toPandas()
     latest_sale = "max(max(invoice_ts)) OVER (PARTITION BY country)"
     features = f"""
         WITH {LINES}
@@ -92,7 +92,7 @@ def test_segment_customers_by_country(spark, medium_data):
                count(DISTINCT invoice_no) AS frequency, sum(line_total)::DOUBLE AS monetary
         FROM lines WHERE country IS NOT NULL GROUP BY country, customer_id
         HAVING count(invoice_ts) > 0 ORDER BY ALL"""
-    expected = run_sql(features, medium_data).to_pandas()
+    expected = run_sql(features, shop).to_pandas()
     ordered = customers.sort_values(["country", "customer_id"], ignore_index=True)
     pd.testing.assert_frame_equal(ordered[expected.columns], expected)
 
@@ -109,9 +109,9 @@ def test_fitting_countries_in_waves_changes_nothing(spark, odd_data, monkeypatch
     assert_same_rows(clustering.segment_customers_by_country(spark, odd_data), at_once)
 
 
-def test_train_segment_model(spark, medium_data):
-    model = clustering.train_segment_model(spark, medium_data).toPandas().sort_values("cluster_id")
-    points = points_of(customers_sql.STANDARDIZE_RFM, medium_data)
+def test_train_segment_model(spark, shop):
+    model = clustering.train_segment_model(spark, shop).toPandas().sort_values("cluster_id")
+    points = points_of(customers_sql.STANDARDIZE_RFM, shop)
     gaps = brute_force.distances(points.to_numpy(), model[Z_COLUMNS].to_numpy())
     nearest = gaps.argmin(1)
     assert list(model.segment) == list(SEGMENT_NAMES)
@@ -122,28 +122,29 @@ def test_train_segment_model(spark, medium_data):
     assert model.inertia.sum() <= brute_force.best_inertia(points.to_numpy(), 4) * 1.1
 
 
-def test_segment_agreement(spark, small_data):
-    deployed = run_sql(segments_sql.ASSIGN_SEGMENTS, small_data).to_pandas()
-    fitted = clustering.segment_customers(spark, small_data).toPandas()
+def test_segment_agreement(spark, odd_data):
+    deployed = run_sql(segments_sql.ASSIGN_SEGMENTS, odd_data).to_pandas()
+    deployed = deployed.fillna({"segment": "Unlabelled"})
+    fitted = clustering.segment_customers(spark, odd_data).toPandas()
     moves = deployed.merge(fitted, on="customer_id").groupby(["segment_x", "segment_y"]).monetary_x
     sizes = deployed.segment.value_counts()
-    assert rows_of(clustering.segment_agreement(spark, small_data)) == [
+    assert rows_of(clustering.segment_agreement(spark, odd_data)) == [
         (old, new, len(spend), pytest.approx(spend.sum()), len(spend) / sizes[old])
         for (old, new), spend in moves
     ]
 
 
-def test_elbow_curve(spark, medium_data):
-    points = points_of(customers_sql.STANDARDIZE_RFM, medium_data).to_numpy()
-    curve = dict(rows_of(clustering.elbow_curve(spark, medium_data), "k", "inertia"))
+def test_elbow_curve(spark, shop):
+    points = points_of(customers_sql.STANDARDIZE_RFM, shop).to_numpy()
+    curve = dict(rows_of(clustering.elbow_curve(spark, shop), "k", "inertia"))
     assert curve[1] == pytest.approx(3 * len(points))
     independent = {k: brute_force.best_inertia(points, k) for k in range(1, 11)}
     assert curve == pytest.approx(independent, rel=0.1)
 
 
-def test_choose_k(spark, medium_data):
-    points = points_of(customers_sql.STANDARDIZE_RFM, medium_data).to_numpy()
-    report = clustering.choose_k(spark, medium_data).toPandas().sort_values(["k", "cluster_id"])
+def test_choose_k(spark, shop):
+    points = points_of(customers_sql.STANDARDIZE_RFM, shop).to_numpy()
+    report = clustering.choose_k(spark, shop).toPandas().sort_values(["k", "cluster_id"])
     assert set(report.k) == set(range(2, 11))
     assert set(report.k[report.is_best]) == {report.k[report.silhouette.idxmax()]}
     for k, fit in report.groupby("k"):
@@ -155,9 +156,9 @@ def test_choose_k(spark, medium_data):
         np.testing.assert_allclose(fit.silhouette, exact, atol=0.005)
 
 
-def test_hierarchical_segments(spark, medium_data):
-    groups = clustering.hierarchical_segments(spark, medium_data).toPandas()
-    points = points_of(customers_sql.LOG_RFM_FEATURES, medium_data).loc[groups.customer_id]
+def test_hierarchical_segments(spark, shop):
+    groups = clustering.hierarchical_segments(spark, shop).toPandas()
+    points = points_of(customers_sql.LOG_RFM_FEATURES, shop).loc[groups.customer_id]
     assert groups.groupby("group_8").group_4.nunique().max() == 1
     assert groups.groupby("group_4").group_2.nunique().max() == 1
     for k in (2, 4, 8):
@@ -168,16 +169,16 @@ def test_hierarchical_segments(spark, medium_data):
         assert inertia <= brute_force.best_inertia(points.to_numpy(), k) * 1.3
 
 
-def test_refine_deployed_centres(spark, medium_data):
-    points = points_of(segments_sql.ASSIGN_SEGMENTS, medium_data).to_numpy()
-    deployed = run_sql("FROM deployed_centres ORDER BY cluster_id", medium_data)
+def test_refine_deployed_centres(spark, shop):
+    points = points_of(segments_sql.ASSIGN_SEGMENTS, shop).to_numpy()
+    deployed = run_sql("FROM deployed_centres ORDER BY cluster_id", shop)
     start = np.array(deployed["centre"].to_pylist())
     centres, iterations = brute_force.lloyd(points, start)
     gaps = brute_force.distances(points, centres)
 
-    report = clustering.refine_deployed_centres(spark, medium_data).orderBy("cluster_id").toPandas()
+    report = clustering.refine_deployed_centres(spark, shop).orderBy("cluster_id").toPandas()
     assert set(report.n_rounds) == {iterations}
-    assert list(report.n_customers) == list(np.bincount(gaps.argmin(1)))
+    assert list(report.n_customers) == list(np.bincount(gaps.argmin(1), minlength=len(start)))
     np.testing.assert_allclose(report[Z_COLUMNS], centres)
     np.testing.assert_allclose(report.moved, np.linalg.norm(centres - start, axis=1))
     np.testing.assert_allclose(report.inertia.sum(), (gaps.min(1) ** 2).sum())

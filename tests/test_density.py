@@ -19,10 +19,10 @@ def cluster_and_compare(spark, points):
     return found
 
 
-def test_density_segments(spark, medium_data):
-    customers = run_sql(customers_sql.STANDARDIZE_RFM, medium_data).to_pandas()
+def test_density_segments(spark, shop):
+    customers = run_sql(customers_sql.STANDARDIZE_RFM, shop).to_pandas()
     ids, points = list(customers.customer_id), customers[Z_COLUMNS].to_numpy()
-    found = rows_of(clustering.density_segments(spark, medium_data))
+    found = rows_of(clustering.density_segments(spark, shop))
     assert found == brute_force.dbscan(ids, points, 0.5, 5)
 
 

@@ -17,18 +17,18 @@ def on_a_line(spark, clusters):
     return spark.createDataFrame(rows, ["cluster_id", *Z_COLUMNS])
 
 
-def test_approx_active_customers(spark, medium_data):
+def test_approx_active_customers(spark, shop):
     key = ["country", "period"]
-    exact = run_sql(sales_sql.EXACT_ACTIVE_CUSTOMERS, medium_data).to_pandas().set_index(key)
-    estimated = sales.approx_active_customers(spark, medium_data).toPandas().set_index(key)
+    exact = run_sql(sales_sql.EXACT_ACTIVE_CUSTOMERS, shop).to_pandas().set_index(key)
+    estimated = sales.approx_active_customers(spark, shop).toPandas().set_index(key)
     errors = (estimated - exact).abs()
     assert (errors.n_lines == 0).all()
     assert errors.le((0.05 * exact).clip(lower=2)).all(axis=None)
 
 
-def test_approx_value_quantiles(spark, medium_data):
-    values = run_sql(customers_sql.MEASURED_VALUES, medium_data).to_pandas()
-    estimates = rows_of(customers.approx_value_quantiles(spark, medium_data))
+def test_approx_value_quantiles(spark, shop):
+    values = run_sql(customers_sql.MEASURED_VALUES, shop).to_pandas()
+    estimates = rows_of(customers.approx_value_quantiles(spark, shop))
     assert len(estimates) == 5 * 6
     for measure, percentile, estimate, n_values in estimates:
         measured = values.value[values.measure == measure]
@@ -37,10 +37,10 @@ def test_approx_value_quantiles(spark, medium_data):
         assert (measured <= estimate).sum() >= (percentile / 100 - 0.001) * n_values - 1
 
 
-def test_silhouette_score(spark, medium_data):
-    scored = run_sql(segments_sql.ASSIGN_SEGMENTS, medium_data).to_pandas()
+def test_silhouette_score(spark, shop):
+    scored = run_sql(segments_sql.ASSIGN_SEGMENTS, shop).to_pandas()
     scored["exact"] = brute_force.silhouettes(scored[Z_COLUMNS].to_numpy(), scored.cluster_id)
-    report = segments.silhouette_score(spark, medium_data).orderBy("cluster_id").toPandas()
+    report = segments.silhouette_score(spark, shop).orderBy("cluster_id").toPandas()
     by_cluster = scored.groupby("cluster_id").exact
     assert list(report.n_customers) == list(by_cluster.size())
     np.testing.assert_allclose(report.silhouette, by_cluster.mean(), atol=0.005)
@@ -76,9 +76,9 @@ def test_the_silhouette_of_degenerate_clusterings(spark, clusters, expected):
     assert scores == list(enumerate(expected))
 
 
-def test_segment_points(spark, medium_data):
-    everyone = run_sql(segments_sql.ASSIGN_SEGMENTS, medium_data).to_pandas()
-    drawn = segments.segment_points(spark, medium_data).toPandas()
+def test_segment_points(spark, shop):
+    everyone = run_sql(segments_sql.ASSIGN_SEGMENTS, shop).to_pandas()
+    drawn = segments.segment_points(spark, shop).toPandas()
     assert drawn.customer_id.is_unique and len(drawn.merge(everyone)) == len(drawn)
     for cluster_id, cluster in everyone.groupby("cluster_id")[["recency", "frequency", "monetary"]]:
         sample = drawn[drawn.cluster_id == cluster_id][cluster.columns]

@@ -20,10 +20,10 @@ def past_and_later(data_dir):
     return lines[lines.invoice_ts <= cutoff], lines[lines.invoice_ts > cutoff]
 
 
-def test_lapse_risk_scores(spark, medium_data):
-    past, later = past_and_later(medium_data)
+def test_lapse_risk_scores(spark, shop):
+    past, later = past_and_later(shop)
     history = past.groupby("customer_id")
-    scores = customers.lapse_risk_scores(spark, medium_data).orderBy("customer_id").toPandas()
+    scores = customers.lapse_risk_scores(spark, shop).orderBy("customer_id").toPandas()
     assert list(scores.customer_id) == list(history.groups)
     idle = past.invoice_ts.max() - history.invoice_ts.max()
     assert list(scores.recency) == list(idle.dt.days + 1)
@@ -37,14 +37,14 @@ def test_lapse_risk_scores(spark, medium_data):
     assert area_under_roc(scores.risk, scores.lapsed) > recency_alone
 
 
-def test_latent_factor_recommendations(spark, medium_data):
-    past, later = past_and_later(medium_data)
+def test_latent_factor_recommendations(spark, shop):
+    past, later = past_and_later(shop)
     lines_per_product = past.groupby("description").size()
     catalog = list(lines_per_product.sort_values(ascending=False, kind="stable").index[:2000])
     owned = past[past.description.isin(catalog)].groupby("customer_id").description.agg(set)
     bought = set(zip(later.customer_id, later.description, strict=True))
 
-    lists = products.latent_factor_recommendations(spark, medium_data).orderBy("rank").toPandas()
+    lists = products.latent_factor_recommendations(spark, shop).orderBy("rank").toPandas()
     assert set(lists.customer_id) == set(owned.index)
     hits_of_best_sellers = 0
     for customer, entries in lists.groupby("customer_id"):

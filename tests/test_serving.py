@@ -81,10 +81,10 @@ def test_tied_clusters_share_a_rank_but_not_a_name(spark):
     assert [cluster.rank_label for cluster in clusters] == [*profiles.SEGMENT_NAMES, None]
 
 
-def test_a_loaded_model_answers_like_the_one_that_was_saved(spark, small_data):
-    model = segmentation.train_model(read_customers(spark, small_data))
-    direct = model.answer(read_table(spark, small_data, "segment_requests"))
-    served = clustering.train_save_and_score(spark, small_data)
+def test_a_loaded_model_answers_like_the_one_that_was_saved(spark, odd_data):
+    model = segmentation.train_model(read_customers(spark, odd_data))
+    direct = model.answer(read_table(spark, odd_data, "segment_requests"))
+    served = clustering.train_save_and_score(spark, odd_data)
     assert_same_rows(served.drop("advice"), direct.select("request_id", *ANSWER_COLUMNS[:-1]))
 
 
