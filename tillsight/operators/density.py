@@ -38,22 +38,25 @@ def density_clusters(
     """
     cell = _box(radius, depth=0).alias("cell")
     placed = materialize(standardized.select("customer_id", *Z_COLUMNS, cell))
-    sparse_cells = placed.groupBy("cell").count().where(F.col("count") < min_neighbours)
-    sparse = lookup_join(placed, materialize(sparse_cells), "cell", "left_semi")
-    counts = _contacts(sparse, placed, radius).groupBy(*placed.columns).count()
-    fringe = materialize(counts.where(F.col("count") < min_neighbours).drop("count"))
+    fringe = materialize(_with_few_neighbours(placed, radius, min_neighbours))
     core = materialize(placed.join(fringe, "customer_id", "left_anti"))
 
     closest = F.min_by("other_cell", F.struct("squared_distance", "other_customer_id"))
-    border = _contacts(fringe, core, radius).groupBy("customer_id").agg(closest.alias("cell"))
-    attached = core.select("customer_id", "cell", F.lit("core").alias("role")).unionByName(
-        border.withColumn("role", F.lit("border"))
-    )
-    clustered = lookup_join(attached, _cluster_of_cells(core, radius), "cell")
-    noise = fringe.join(border, "customer_id", "left_anti")
-    return clustered.select("customer_id", "role", "cluster_name").union(
-        noise.select("customer_id", F.lit("noise"), F.lit(None))
+    anchors = _contacts(fringe, core, radius).groupBy("customer_id").agg(closest.alias("cell"))
+    outer = fringe.select("customer_id").join(anchors, "customer_id", "left")
+    roles = core.selectExpr("customer_id", "cell", "'core' AS role").union(
+        outer.selectExpr("customer_id", "cell", "if(cell IS NULL, 'noise', 'border')")
     )
+    return lookup_join(roles, _cluster_of_cells(core, radius), "cell", "left").drop("cell")
+
+
+def _with_few_neighbours(placed: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
+    """The customers who are not core. Only those in sparse cells need their neighbours counted."""
+    too_few = F.col("count") < min_neighbours
+    sparse_cells = materialize(placed.groupBy("cell").count().where(too_few))
+    sparse = lookup_join(placed, sparse_cells, "cell", "left_semi")
+    counts = _contacts(sparse, placed, radius).groupBy(*placed.columns).count()
+    return counts.where(too_few).drop("count")
 
 
 def _indices(radius: float, depth: int) -> list[str]:

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsight.functions.dates import month_end
 from tillsight.operators import sales
 from tillsight.operators.cleaning import clean_lines
-from tillsight.plans.concurrency import side_by_side
 from tillsight.plans.scratch import materialize
 from tillsight.sources.published import PublishedTables, partitions_in
 from tillsight.streaming.runner import publish_batches
@@ -31,35 +30,36 @@ def track_top_products(raw: DataFrame, output: str, every: str | None = None) ->
     therefore kept in a table, one row per day where a windowed state would hold seven.
     """
     lines = clean_lines(raw).select("invoice_ts", "description", "quantity")
-    return publish_batches(lines, _rerank_windows, output, every)
+    return publish_batches(lines, _update_rankings, output, every)
 
 
 def _upsert_days(totals: DataFrame, tables: PublishedTables) -> None:
-    updates = materialize(totals.withColumn("month_end", month_end("sale_date")))
+    updates = materialize(_with_month(totals, "sale_date"))
     days = changed_months(tables, "daily_sales", updates, ["sale_date", "country"])
     replace_months(tables, "daily_sales", days)
 
 
-def _rerank_windows(lines: DataFrame, tables: PublishedTables) -> None:
-    added = sales.daily_product_units(lines).withColumn("month_end", month_end("sale_date"))
-    added = materialize(added)
+def _update_rankings(lines: DataFrame, tables: PublishedTables) -> None:
+    added = materialize(_with_month(sales.daily_product_units(lines), "sale_date"))
     days = set(partitions_in(added, "sale_date"))
-    last_days = _shifted(days, 1)
+    stored = tables.read_or_empty("daily_units", added, _month_ends(days))
+    product_days = added.unionByName(stored).groupBy("sale_date", "description", "month_end")
+    replace_months(tables, "daily_units", product_days.agg(F.sum("quantity").alias("quantity")))
+    _rerank(tables, last_days=_shifted(days, 1))
 
-    def units_in(months: set[date]) -> DataFrame:
-        return added.unionByName(tables.read_or_empty("daily_units", added, months))
 
-    daily_units = units_in(_month_ends(days)).groupBy("sale_date", "description", "month_end")
-    daily_units = daily_units.agg(F.sum("quantity").alias("quantity"))
+def _rerank(tables: PublishedTables, last_days: set[date]) -> None:
+    """Rank the windows that end on the given days again, reading only the months they cover."""
     is_changed = _is_among("last_day", last_days)
-    windows = sales.in_windows(units_in(_month_ends(_shifted(last_days, -1)))).where(is_changed)
-    reranked = sales.window_rankings(windows).withColumn("month_end", month_end("last_day"))
+    units = tables.read("daily_units", _month_ends(_shifted(last_days, -1)))
+    windows = sales.in_windows(units).where(is_changed)
+    reranked = _with_month(sales.window_rankings(windows), "last_day")
     kept = tables.read_or_empty("rankings", reranked, _month_ends(last_days)).where(~is_changed)
-    writes = [
-        lambda: replace_months(tables, "daily_units", daily_units),
-        lambda: replace_months(tables, "rankings", reranked.unionByName(kept)),
-    ]
-    side_by_side(tables.spark, writes)
+    replace_months(tables, "rankings", reranked.unionByName(kept))
+
+
+def _with_month(frame: DataFrame, day: str) -> DataFrame:
+    return frame.withColumn("month_end", month_end(day))
 
 
 def _shifted(days: set[date], direction: int) -> set[date]:
