@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def evaluated_once(value: Column) -> Column:
     that uses it. It does not do so with the output of a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once even if a loop over an array refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tillsight.plans.names import quoted, unused_name
 from tillsight.plans.scratch import materialize
 from tillsight.plans.tasks import shuffle_width, spread_by
 
@@ -18,9 +21,8 @@ Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The in-memory size of a table of text and fixed-width columns, from its actual rows."""
-    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string")
-    row_bytes = " + ".join([f"bigint({FIELD_BYTES * len(table.columns)})", *texts])
+    """The in-memory size of a table without map columns, from its actual rows."""
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
     return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
@@ -57,10 +59,12 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner"
     unlike a random number, sends a row the same way when a lost task is run again.
     """
     fanout = _fanout(facts, key)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), fanout)
+    hashable = [quoted(name) for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), fanout)
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), fanout - 1))
-    copies = table.withColumn("_salt", every_salt).hint("merge")
-    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    salt = unused_name(facts, "_salt")
+    copies = table.withColumn(salt, every_salt).hint("merge")
+    return facts.withColumn(salt, own_salt).join(copies, [key, salt], how).drop(salt)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, rows: int = TILE_ROWS) -> DataFrame:
@@ -83,6 +87,18 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, rows: int = TILE_ROW
     return left.join(right.hint("merge"), tile).drop("_down", "_across")
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the size of a value of the given type."""
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)
+    content = "0"
+    if isinstance(kind, (StringType, BinaryType)):
+        content = f"octet_length({value})"
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (n, item) -> n + {_bytes_of('item', kind.elementType)})"
+    return f"{FIELD_BYTES}L + nvl({content}, 0)"
+
+
 def _broadcast_join(facts: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     return facts.join(F.broadcast(table), key, how)
 

@@ -46,6 +46,24 @@ def with_position(frame: DataFrame, order: Order, name: str = "position") -> Dat
     return numbered.select(*frame.columns, (F.col(name) + F.col("_offset")).alias(name))
 
 
+def with_running_totals(frame: DataFrame, order: Order, **values: Column) -> DataFrame:
+    """Add the sum of each of the `values` over all rows up to and including a row, in `order`.
+
+    Each range of the order is summed by its own task. The offsets have one row per range.
+    """
+    ranged = materialize(
+        frame.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), **values})
+    )
+    sums = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in values))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values]
+    offset_per_range = sums.select("_range", F.struct(*offsets).alias("_offset"))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(name).over(so_far) + F.col("_offset")[name] for name in values}
+    summed = ranged.join(F.broadcast(offset_per_range), "_range").withColumns(totals)
+    return summed.drop("_range", "_offset")
+
+
 def order_statistics(
     frame: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]
 ) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.errors import TillsightError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
 
@@ -41,6 +44,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """As `materialize`, but as Parquet: compressed, and readable one column at a time."""
+    folder = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each enclosed write as soon as that write is done."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize_by(frame: DataFrame, column: str) -> DataFrame:
     """As `materialize`, but partitioned, so that a filter on `column` reads only its own rows."""
     folder = scratch_folder(frame.sparkSession, f"by-{column}")
