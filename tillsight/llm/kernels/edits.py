@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from tillsight.llm.kernels.arrays import HashIndex, as_lists, bounded, offsets_of, ranges
-from tillsight.llm.kernels.words import WordHasher, window_hashes
+from tillsight.llm.kernels.hashing import window_hashes, word_hashes
 
 # A longer piece is looked up by its first words, which finds all its occurrences and a few more.
 LOOKUP_WORDS = 8
@@ -46,7 +46,7 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, error_rate: float):
         self._ids = items["item_id"].combine_chunks()
-        self._words, self._offsets = WordHasher()(items["text"])
+        self._words, self._offsets = word_hashes(items["text"])
         sizes = np.diff(self._offsets)
         self._budgets = np.floor(sizes * error_rate + 1e-9).astype(int)
         n_pieces = np.where(sizes > 0, self._budgets + 1, 0)
@@ -64,9 +64,8 @@ class ItemIndex:
 
     def search(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         """For each text, the `item_id` and `distance` of every item that it holds."""
-        hash_words = WordHasher()
         for texts in bounded(batches):
-            words, offsets = hash_words(texts)
+            words, offsets = word_hashes(texts)
             hits = self._hits(words)
             first_hit = np.searchsorted(hits[:, 0], offsets)
             found = [

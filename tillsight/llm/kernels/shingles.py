@@ -19,7 +19,7 @@ from tillsight.llm.kernels.arrays import (
     run_offsets,
     unpack,
 )
-from tillsight.llm.kernels.words import WordHasher, window_hashes
+from tillsight.llm.kernels.hashing import window_hashes, word_hashes
 
 POSTING = {"key": np.int64, "shingle": np.int64, "tf": np.int32}
 
@@ -36,9 +36,8 @@ class Shingled(NamedTuple):
 
 def shingled(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Shingled]:
     """Hash the runs of `width` words. A shorter text is one shingle, unless it has no word."""
-    hash_words = WordHasher()
     for rows in bounded(batches):
-        words, offsets = hash_words(rows["text"])
+        words, offsets = word_hashes(rows["text"])
         n_words = np.diff(offsets)
         padding = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)
         windows = window_hashes(np.insert(words, np.repeat(offsets[1:], padding), 0), width)

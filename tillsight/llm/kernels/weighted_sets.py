@@ -20,16 +20,12 @@ from tillsight.llm.kernels.arrays import (
     ranges,
     unpack,
 )
+from tillsight.llm.kernels.hashing import MIX_STEP, mixed, window_hashes
 from tillsight.llm.kernels.shingles import POSTING
-from tillsight.llm.kernels.words import window_hashes
 
 ROUNDING = 1e-9
 SAMPLING_ROWS = 256
 
-# The increment, shifts and multipliers of the SplitMix64 generator.
-MIX_STEP = 0x9E3779B97F4A7C15
-MIX_STAGES = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
-
 
 @dataclass(frozen=True)
 class Weighting:
@@ -94,7 +90,7 @@ def weighted_samples(elements: np.ndarray, weights: np.ndarray, n_samples: int)
     samples = np.zeros(n_samples, np.uint64)
     for start in range(0, len(elements), SAMPLING_ROWS):
         rows = slice(start, start + SAMPLING_ROWS)
-        bits = _mixed(elements[rows, None].view(np.uint64) + streams)
+        bits = mixed(elements[rows, None].view(np.uint64) + streams)
         r, c = (-np.log(_uniform(bits, n) * _uniform(bits, n + 1)) for n in (0, 2))
         beta = _uniform(bits * np.uint64(MIX_STEP), 3)
         t = np.floor(np.log(weights[rows, None]).astype(np.float32) / r + beta)
@@ -156,12 +152,5 @@ def _shared_shingles(
     return [values[order[df[order] > 1]] for values in (text, shingle, tf, df)]
 
 
-def _mixed(bits: np.ndarray) -> np.ndarray:
-    for shift, multiplier in MIX_STAGES:
-        bits ^= bits >> np.uint64(shift)
-        bits *= np.uint64(multiplier)
-    return bits ^ (bits >> np.uint64(31))
-
-
 def _uniform(bits: np.ndarray, quarter: int) -> np.ndarray:
     return (bits.view("<u2")[:, quarter::4].astype(np.float32) + 0.5) * 2.0**-16

@@ -6,26 +6,18 @@ results, so Python sees only the chunks that are new to the task.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import regex
-import xxhash
 
 from tillsight.llm.kernels.arrays import as_binary, from_binary
 
 MEMO_BYTES = 32 * 2**20
-HASH_BASE = 0x2545F4914F6CDD1D
 
 # Bytes that can start white space in UTF-8, or a special token such as <|endoftext|>.
 UNSAFE_STARTS = [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]
 
-# A run of letters and digits; in scripts that are written without spaces, a single character.
-UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
-PLAIN_WORD = rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--[{UNSPACED}]]+|[{UNSPACED}]"
-
 Chunks = tuple[pa.BinaryArray, np.ndarray]
 
 
@@ -83,31 +75,3 @@ class ChunkMemo:
 def as_strings(chunks: pa.BinaryArray) -> list[str]:
     """Chunks that were cut between characters, as Python strings."""
     return chunks.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-
-
-class WordHasher:
-    """Turns texts into 64-bit hashes of their words, ignoring case, punctuation and spacing."""
-
-    def __init__(self) -> None:
-        self._find_words = regex.compile(PLAIN_WORD).findall
-        self._memo = ChunkMemo(self._hash_chunks)
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes, offsets = self._memo.joined(*cut_before_blanks(texts))
-        return hashes.view(np.int64), offsets
-
-    def _hash_chunks(self, chunks: pa.BinaryArray) -> pa.ListArray:
-        folded = (unicodedata.normalize("NFKC", chunk).casefold() for chunk in as_strings(chunks))
-        digest = xxhash.xxh3_64_intdigest
-        hashes = [[digest(word.encode()) for word in self._find_words(chunk)] for chunk in folded]
-        return pa.array(hashes, pa.list_(pa.uint64()))
-
-
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash for each run of `width` consecutive word hashes, by the place where it starts."""
-    n_windows = max(len(hashes) - width + 1, 0)
-    windows = hashes[:n_windows].copy()
-    for step in range(1, width):
-        windows *= HASH_BASE
-        windows += hashes[step : step + n_windows]
-    return windows
