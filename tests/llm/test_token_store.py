@@ -30,7 +30,8 @@ def test_the_files_hold_the_tokenizers_ids_in_order(spark, output, configure, fi
     expected = [[*library.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
     assert [row.ids for row in rows] == expected
     assert [row.start for row in rows] == [0, *accumulate(map(len, expected))][:-1]
-    assert [row.crc for row in rows] == [zlib.crc32(struct.pack(f"<{len(e)}I", *e)) for e in expected]
+    packed = (struct.pack(f"<{len(ids)}I", *ids) for ids in expected)
+    assert [row.crc for row in rows] == list(map(zlib.crc32, packed))
 
 
 def test_ranges_of_tokens_cross_documents_and_shards(spark, output, configure):

@@ -2,35 +2,78 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillsight.llm.kernels.arrays import as_lists, bounded, offsets_of
-from tillsight.llm.kernels.words import ChunkMemo, Chunks, as_strings, cut_before_blanks
+from tillsight.llm.kernels.words import ChunkMemo, PerWorker, as_strings, cut_into_words
+
+WORDS_PER_CALL = 64
+
+# Latin, Greek or Cyrillic letters after at most one space, which the tokenizer does not split.
+SINGLE_PIECE = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+
+# The zero byte and its name in a byte-level vocabulary.
+SEPARATOR, SEPARATOR_TOKEN = "\0", "Ā"
+
+
+class Encoder:
+    """Gives the ids of texts, and the offsets of each text's ids."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        self._unsplit = Tokenizer(tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._memo = ChunkMemo(self._encode_words) if _works_word_by_word(tokenizer) else None
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._memo:
+            return self._memo.joined(*cut_into_words(texts))
+        ids = self._encode_each(texts)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+    def _encode_words(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        words = chunks.view(pa.string())
+        is_single = np.asarray(pc.match_substring_regex(words, SINGLE_PIECE))
+        others = self._encode_each(words.filter(~is_single))
+        ids = pa.concat_arrays([others, self._encode_pieces(chunks.filter(is_single))])
+        places = np.where(is_single, len(others) + is_single.cumsum(), (~is_single).cumsum())
+        return ids.take(places - 1)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        return pa.array([encode(text).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    def _encode_pieces(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        """Many pieces to a call, each followed by a byte that is never merged with another."""
+        pieces, ids = as_strings(chunks), []
+        for first in range(0, len(pieces), WORDS_PER_CALL):
+            joined = SEPARATOR.join([*pieces[first : first + WORDS_PER_CALL], ""])
+            ids += self._unsplit.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.int32)
+        ends = np.flatnonzero(ids == self._unsplit.token_to_id(SEPARATOR_TOKEN))
+        return as_lists(np.delete(ids, ends), np.insert(ends - np.arange(len(ends)), 0, 0))
 
 
 def encode_rows(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], encoder: PerWorker, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Replace each row's `text` by its `offset` within the task, `n_tokens` and `ids`."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def encode(chunks: pa.BinaryArray) -> pa.ListArray:
-        encoded = (tokenizer.encode(text, add_special_tokens=False) for text in as_strings(chunks))
-        return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
-
-    cut = cut_before_blanks if _works_word_by_word(tokenizer) else _uncut
-    memo, written = ChunkMemo(encode), 0
+    encode, written = encoder.get(), 0
     for batch in bounded(batches):
-        ids, offsets = memo.joined(*cut(batch["text"]))
+        ids, offsets = encode(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield (
             batch.drop_columns("text")
@@ -56,14 +99,12 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(tokenizer.model, BPE)
+        and not (tokenizer.model.end_of_word_suffix or tokenizer.model.continuing_subword_prefix)
+        and not tokenizer.model.ignore_merges
+        and [t for t in tokenizer.get_vocab() if SEPARATOR_TOKEN in t] == [SEPARATOR_TOKEN]
         and all(
-            added.content.startswith("<")
-            and added.content.split() == [added.content]
-            and not (added.lstrip or added.rstrip)
+            re.fullmatch(r"<[A-Za-z0-9_|/]+>", added.content) and not (added.lstrip or added.rstrip)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
-
-
-def _uncut(texts: pa.Array) -> Chunks:
-    return texts.cast(pa.binary()), np.arange(len(texts) + 1)

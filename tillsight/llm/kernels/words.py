@@ -1,19 +1,23 @@
 """Doing the work for a word once, however often it occurs.
 
 Texts are cut into chunks of about one word. Arrow finds the distinct chunks and repeats their
-results, so Python sees only the chunks that are new to the task.
+results, so Python sees only the chunks that are new to its worker.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkContext
 
 from tillsight.llm.kernels.arrays import as_binary, from_binary
 
-MEMO_BYTES = 32 * 2**20
+MEMO_BYTES = 64 * 2**20
 
 # Bytes that can start white space in UTF-8, or a special token such as <|endoftext|>.
 UNSAFE_STARTS = [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -21,21 +25,21 @@ UNSAFE_STARTS = [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]
 Chunks = tuple[pa.BinaryArray, np.ndarray]
 
 
-def cut_before_blanks(texts: pa.Array) -> Chunks:
+def cut_into_words(texts: pa.Array) -> Chunks:
     """The chunks of all texts, and the offsets of each text's chunks.
 
-    A cut falls where white space follows visible ASCII, and before a space that leads a word.
-    Byte-level and word-end BPE tokenizers never join or look across such a place.
+    A cut falls where white space follows visible ASCII, where a full stop or a comma follows an
+    ASCII letter, and before a space that leads a word. Byte-level and word-end BPE tokenizers never
+    join or look across such a place.
     """
     data, offsets = from_binary(texts, np.uint8)
-    blanks = np.flatnonzero((data[1:-1] == ord(" ")) | (data[1:-1] == ord("\n"))) + 1
-    safe_start = np.ones(256, bool)
-    safe_start[UNSAFE_STARTS] = False
-    before = data[blanks - 1]
-    ends_word = (before > 0x20) & (before < 0x7F)
-    leads_word = (data[blanks] == ord(" ")) & safe_start[data[blanks + 1]]
-    leads_word[np.isin(blanks + 1, offsets, kind="table")] = False
-    return cut_at(data, offsets, blanks[ends_word | leads_word])
+    places = np.flatnonzero(data[1:-1] <= ord(".")) + 1
+    before, here, after = (data[places + step] for step in (-1, 0, 1))
+    leads_word = (here == ord(" ")) & ~_among(after, UNSAFE_STARTS)
+    leads_word[np.isin(places + 1, offsets, kind="table")] = False
+    ends_word = _among(here, b" \n") & _among(before, range(0x21, 0x7F))
+    ends_word |= _among(here, b".,") & _among(before, string.ascii_letters.encode())
+    return cut_at(data, offsets, places[ends_word | leads_word])
 
 
 def cut_at(data: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> Chunks:
@@ -56,11 +60,16 @@ class ChunkMemo:
     def __call__(self, chunks: pa.BinaryArray) -> pa.Array:
         if self._chunks.nbytes + self._results.nbytes > MEMO_BYTES:
             self._forget()
-        n_known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = numbered.dictionary
-        self._results = pa.concat_arrays([self._results, self._compute(self._chunks[n_known:])])
-        return self._results.take(numbered.indices[n_known:])
+        numbered = chunks.dictionary_encode()
+        # Known chunks are looked up among those of the batch, since that table is the smaller one.
+        found = pc.index_in(self._chunks, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1, np.int32)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        return self._results.take(places).take(numbered.indices)
 
     def joined(self, chunks: pa.BinaryArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For results that are lists: all their values in order, and the offsets of each text."""
@@ -72,6 +81,26 @@ class ChunkMemo:
         self._results = self._compute(self._chunks)
 
 
+class PerWorker:
+    """A value that each Python worker makes once, and keeps for as long as its tasks use it.
+
+    Workers hold on to a broadcast variable between tasks, so an empty one serves as the place.
+    """
+
+    def __init__(self, context: SparkContext, make: Callable[..., Any], *arguments: object):
+        self._place, self._make, self._arguments = context.broadcast([]), make, arguments
+
+    def get(self) -> Any:
+        """This worker's value."""
+        if not self._place.value:
+            self._place.value.append(self._make(*self._arguments))
+        return self._place.value[0]
+
+
 def as_strings(chunks: pa.BinaryArray) -> list[str]:
     """Chunks that were cut between characters, as Python strings."""
     return chunks.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _among(data: np.ndarray, values: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(values))[data]

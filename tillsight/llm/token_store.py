@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import TillsightError
 from tillsight.llm.documents import in_batches, whole_text
-from tillsight.llm.kernels.encoding import checksums, encode_rows
+from tillsight.llm.kernels.encoding import Encoder, checksums, encode_rows
+from tillsight.llm.kernels.words import PerWorker
 from tillsight.llm.vocabularies import read_vocabulary
 from tillsight.plans.tasks import keyed_schema
 
@@ -110,7 +111,8 @@ def write_tokens(
     kept = list(dict.fromkeys(["doc_id", order_by, *metadata]))
     if clashes := OWN_COLUMNS.intersection(name.lower() for name in kept):
         raise TillsightError(f"rename {sorted(clashes)}: a token store has such columns itself")
-    spark, definition = documents.sparkSession, read_vocabulary(tokenizer)
+    spark = documents.sparkSession
+    encoder = PerWorker(spark.sparkContext, Encoder, read_vocabulary(tokenizer))
 
     # The input partition comes last in the order, so that even copies of one row can be split.
     shard = F.spark_partition_id().alias("shard")
@@ -118,7 +120,7 @@ def write_tokens(
     rows = documents.select(shard, *kept, whole_text().alias("text"))
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(shard, *kept, "text")
     schema = keyed_schema(rows, ["shard", *kept], "offset long, n_tokens long, ids array<int>")
-    tokens = rows.mapInArrow(lambda batches: encode_rows(batches, definition, end_id), schema)
+    tokens = rows.mapInArrow(lambda batches: encode_rows(batches, encoder, end_id), schema)
     tokens.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
 
     sizes = spark.read.parquet(f"{folder}/tokens").groupBy("shard").agg(
