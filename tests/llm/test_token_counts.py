@@ -1,5 +1,7 @@
 """The table of prefix counts equals encoding every prefix afresh."""
 
+from itertools import accumulate
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,7 +33,7 @@ def every_prefix(text):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=12))
 def test_the_recurrence_agrees_with_the_tokenizer(text):
-    assert COUNTER(text) == every_prefix(text)
+    assert list(accumulate(COUNTER(text))) == every_prefix(text)
 
 
 def test_budget_questions_are_answered_from_the_table(spark):

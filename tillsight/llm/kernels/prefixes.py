@@ -8,10 +8,13 @@ the prefix before it, and the count there is that prefix's count plus one.
 from __future__ import annotations
 
 import json
+import marshal
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import lru_cache, reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +22,24 @@ import regex
 from tokenizers import Tokenizer
 
 from tillsight.llm.kernels.arrays import as_lists, bounded, offsets_of
-from tillsight.llm.kernels.words import ChunkMemo, as_strings, cut_before_blanks
+from tillsight.llm.kernels.words import ChunkMemo, PerWorker, as_strings, cut_into_words
 
 CACHE_ENTRIES = 2**16
+MAX_STEPS = 2**20
+NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
+FIRST_ACCENT = "\u0300"
 
 # The split pattern knows what kind of piece it is in after three characters, as in "'ll".
 DECIDING_CHARS = 3
 
 # A cell of the table is the count if the piece ends there, and the tokens that are under way, each
 # as its symbols so far, the token before it, and the count up to that token.
-Cell = tuple[int, list[tuple[str, str | None, int]]]
-EMPTY_PIECE: Cell = (0, [("", None, 0)])
+Cell = tuple[int, tuple[tuple[str, str | None, int], ...]]
+EMPTY_PIECE: Cell = (0, (("", None, 0),))
+
+# All that later counts depend on: the count so far, how the open piece began, and its cell.
+State = tuple[int, str, Cell]
+START: State = (0, "", EMPTY_PIECE)
 
 
 class PieceTable:
@@ -57,8 +67,7 @@ class PieceTable:
                 inner = ("", symbols, count + 1)
             if not total and (final := symbols + self._word_end) in self._tokens:
                 total = count + 1 if self._can_follow(before, final) else 0
-        under_way.append(inner)
-        return total, under_way
+        return total, (*under_way, inner)
 
     def _stay_apart(self, left: str | None, right: str) -> bool:
         """Undo the merges of both tokens, latest first, and look for one across the gap."""
@@ -75,79 +84,111 @@ class PieceTable:
         return True
 
 
-@dataclass(eq=False, slots=True)
-class Prefix:
-    """A prefix's `total` of tokens, of which `settled` lie before the piece that may still grow."""
-
-    total: int
-    settled: int
-    opening: str
-    cell: Cell
-
-
 class PrefixCounter:
-    """Counts for whole words, which the tokenizer itself normalises and splits into pieces."""
+    """Counts for whole words, which the tokenizer itself normalises and splits into pieces.
+
+    Counts in a state are relative, so many prefixes share it, and a step is seldom computed twice.
+    """
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self._table = PieceTable(json.loads(definition)["model"])
-        self._normalize = lru_cache(CACHE_ENTRIES)(tokenizer.normalizer.normalize_str)
+        settings = json.loads(definition)
+        self._table = PieceTable(settings["model"])
+        tokenizer = Tokenizer.from_str(json.dumps(settings | {"model": NO_MODEL}))
+        self._normalize = lru_cache(2**12)(tokenizer.normalizer.normalize_str)
         self._split = lru_cache(CACHE_ENTRIES)(tokenizer.pre_tokenizer.pre_tokenize_str)
-        self._extend = lru_cache(CACHE_ENTRIES)(self._with_character)
-        added = [regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-        self._special = regex.compile(f"({'|'.join(added) or '(?!)'})")
-        self._start = Prefix(0, 0, "", EMPTY_PIECE)
+        added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self._around_specials = re.compile(f"({'|'.join(added) or '(?!)'})").split
+        self._graphemes = regex.compile(r"\X").findall
+        self._forget()
 
     def __call__(self, word: str) -> list[int]:
-        """The counts for the first 1, 2, ... characters. A special token counts once complete."""
-        counts, parts = [0], self._special.split(word)
-        for plain, special in zip(parts[::2], [*parts[1::2], ""]):
-            settled = counts[-1]
-            counts += [settled + prefix.total for prefix in self._prefixes(plain + special)]
-            if special:
-                counts[-1] = counts[-1 - len(special)] + 1
-        return counts[1:]
-
-    def _prefixes(self, text: str) -> Iterator[Prefix]:
+        """What each character adds to the count. A special token counts as one once complete."""
+        parts = self._around_specials(word)
+        if len(parts) == 1:
+            return self._changes(word)
+        changes = []
+        for plain, special in zip(parts[::2], parts[1::2]):
+            changes += self._changes(plain + special)
+            changes[-1] += 1 - sum(changes[-len(special) :])
+        return changes + self._changes(parts[-1])
+
+    def _changes(self, text: str) -> list[int]:
+        state, steps, changes = self._start, self._steps, []
+        for grapheme in text if max(text, default="") < FIRST_ACCENT else self._graphemes(text):
+            state, added = steps[grapheme].get(state) or self._learn(state, grapheme)
+            changes += added
+        if self._n_steps > MAX_STEPS:
+            self._forget()
+        return changes
+
+    def _learn(self, state: bytes, grapheme: str) -> tuple[bytes, tuple[int, ...]]:
+        """Compute a step and remember it. States are kept as bytes, at a fraction of their size."""
+        after, added = self._with_grapheme(marshal.loads(state), grapheme)
+        step = _packed(after), self._shared.setdefault(added, added)
+        step = self._steps[grapheme][state] = self._shared.setdefault(step, step)
+        self._n_steps += 1
+        return step
+
+    def _forget(self) -> None:
+        self._start, self._n_steps = _packed(START), 0
+        self._steps, self._shared = defaultdict(dict), {}
+
+    def _with_grapheme(self, before: State, grapheme: str) -> tuple[State, tuple[int, ...]]:
         """An accent can change the character before it, but nothing beyond their grapheme."""
-        prefix = self._start
-        for grapheme in text if text.isascii() else regex.findall(r"\X", text):
-            before, done = prefix, ""
-            for length in range(1, len(grapheme) + 1):
-                normal = self._normalize(grapheme[:length])
-                if not normal.startswith(done):
-                    prefix, done = before, ""
-                prefix, done = reduce(self._extend, normal[len(done) :], prefix), normal
-                yield prefix
-
-    def _with_character(self, prefix: Prefix, character: str) -> Prefix:
-        alone = self._split(character)
+        state, done, settled, totals = before, "", 0, [before[0]]
+        for length in range(1, len(grapheme) + 1):
+            normal = self._normalize(grapheme[:length])
+            if not normal.startswith(done):
+                state, done, settled = before, "", 0
+            for character in normal[len(done) :]:
+                passed, state = self._with_character(state, character)
+                settled += passed
+            done = normal
+            totals.append(settled + state[0])
+        return state, tuple(now - then for then, now in pairwise(totals))
+
+    def _with_character(self, state: State, character: str) -> tuple[int, State]:
+        """The next state, and by how many tokens its counts were lowered to keep them relative."""
+        (total, opening, cell), alone = state, self._split(character)
         if not alone:
-            return Prefix(prefix.total, prefix.total, "", EMPTY_PIECE)
-        settled, opening = prefix.settled, prefix.opening + character
+            return total, START
+        passed, opening = 0, opening + character
         if len(opening) > DECIDING_CHARS:
             if len(self._split(opening)) == 1:
-                cell = reduce(self._table.extend, alone[0][0], prefix.cell)
-                return Prefix(settled + cell[0], settled, prefix.opening, cell)
-            settled, opening = prefix.total, character
+                total, under_way = reduce(self._table.extend, alone[0][0], cell)
+                cell = 0, tuple((symbols, before, n - total) for symbols, before, n in under_way)
+                return total, (0, character * DECIDING_CHARS, cell)
+            passed, opening = total, character
         pieces = self._split(opening)
         cells = [reduce(self._table.extend, symbols, EMPTY_PIECE) for symbols, _ in pieces]
-        total = settled + sum(count for count, _ in cells)
         if len(opening) == DECIDING_CHARS and len(pieces) > 1:
             _, (_, first_end) = pieces[0]
-            settled, opening = settled + cells[0][0], opening[first_end:]
-        return Prefix(total, settled, opening, cells[-1])
+            passed, opening = cells.pop(0)[0], opening[first_end:]
+        return passed, (sum(count for count, _ in cells), opening, cells[-1])
 
 
-def count_prefixes(batches: Iterable[pa.Array], definition: str) -> Iterator[pa.ListArray]:
-    """For each text, the counts of its prefixes: those within a word, plus the words before."""
+def word_tables(definition: str) -> ChunkMemo:
+    """The `PrefixCounter` of a tokenizer, for Arrow arrays of words."""
     counter = PrefixCounter(definition)
-    memo = ChunkMemo(lambda new: pa.array(map(counter, as_strings(new)), pa.list_(pa.int32())))
+
+    def tables(words: pa.BinaryArray) -> pa.ListArray:
+        texts = as_strings(words)
+        changes = np.fromiter(chain.from_iterable(map(counter, texts)), np.int16)
+        return as_lists(changes, offsets_of(list(map(len, texts))))
+
+    return ChunkMemo(tables)
+
+
+def count_prefixes(batches: Iterable[pa.Array], tables: PerWorker) -> Iterator[pa.ListArray]:
+    """For each text, the counts of its prefixes."""
     for texts in bounded(batches):
-        chunks, first_chunk = cut_before_blanks(texts)
-        tables = memo(chunks)
-        within, offsets = tables.values.to_numpy(), tables.offsets.to_numpy()
-        earlier = offsets_of(within[offsets[1:] - 1])
-        earlier = earlier[:-1] - np.repeat(earlier[first_chunk[:-1]], np.diff(first_chunk))
-        counts = within + np.repeat(earlier.astype(np.int32), np.diff(offsets))
-        yield as_lists(counts, offsets[first_chunk])
+        changes, offsets = tables.get().joined(*cut_into_words(texts))
+        counts = np.empty(len(changes), np.int32)
+        for start, stop in pairwise(offsets):
+            np.cumsum(changes[start:stop], out=counts[start:stop])
+        yield as_lists(counts, offsets)
+
+
+def _packed(state: State) -> bytes:
+    """Version 2 of the format has no back references, so equal states give equal bytes."""
+    return marshal.dumps(state, 2)

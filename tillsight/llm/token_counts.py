@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import TillsightError
 from tillsight.llm.documents import in_batches, whole_text
-from tillsight.llm.kernels.prefixes import count_prefixes
+from tillsight.llm.kernels.prefixes import count_prefixes, word_tables
+from tillsight.llm.kernels.words import PerWorker
 from tillsight.llm.vocabularies import read_vocabulary
 
 TOKENIZER = "word_bpe_49k.json"
@@ -31,7 +32,8 @@ def with_prefix_counts(documents: DataFrame, tokenizer: str = TOKENIZER) -> Data
     definition = read_vocabulary(tokenizer)
     if not json.loads(definition)["model"].get("end_of_word_suffix"):
         raise TillsightError(f"prefix counts need a BPE with word ends, which {tokenizer} is not")
-    counts = in_batches(count_prefixes, "array<int>", whole_text(), definition)
+    tables = PerWorker(documents.sparkSession.sparkContext, word_tables, definition)
+    counts = in_batches(count_prefixes, "array<int>", whole_text(), tables)
     return documents.withColumn(TABLE, counts)
 
 
