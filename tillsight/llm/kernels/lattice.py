@@ -15,18 +15,20 @@ from tillsight.llm.kernels.words import ChunkMemo, Chunks, cut_at
 # A longer run without white space is read as several words.
 WORD_BYTES = 256
 
-# How many scores, each for a position and a language, are held at a time.
-CELLS = 2**20
+# How many scores, each in one language, are held at a time for positions and for words.
+CELLS = 2**18
+WORD_SCORES = 2**22
 
 
 def spaced_words(texts: pa.Array) -> Chunks:
-    """The texts in lower case, cut into words that each start with a space."""
+    """The texts in lower case, cut before each space, full stop and comma."""
     data, offsets = from_binary(pc.utf8_lower(texts), np.uint8)
     data = np.insert(np.maximum(data, ord(" ")), offsets[:-1], ord(" "))
-    starts = np.flatnonzero(data == ord(" "))
-    n_parts = -(-np.diff(starts, append=len(data)) // WORD_BYTES)
-    cuts = np.repeat(starts, n_parts) + WORD_BYTES * ranges(np.zeros_like(starts), n_parts)
-    return cut_at(data, offsets + np.arange(len(offsets)), cuts)
+    starts = np.flatnonzero((data == ord(" ")) | (data == ord(".")) | (data == ord(",")))
+    lengths = np.diff(starts, append=len(data))
+    long_runs = zip(starts[lengths > WORD_BYTES], lengths[lengths > WORD_BYTES])
+    cuts = [starts, *(start + np.arange(0, length, WORD_BYTES) for start, length in long_runs)]
+    return cut_at(data, offsets + np.arange(len(offsets)), np.concatenate(cuts))
 
 
 class PieceTrie:
@@ -124,20 +126,26 @@ def expected_counts(
     yield pa.record_batch({"cell": used, "count": totals[used]})
 
 
-def best_languages(
-    batches: Iterable[pa.Array], trie: PieceTrie, log_probs: np.ndarray, log_priors: np.ndarray
-) -> Iterator[pa.StructArray]:
-    """For each text, the number of its likeliest `language`, and its posterior as the `score`."""
-    n_languages = len(log_priors)
+def word_scores(trie: PieceTrie, log_probs: np.ndarray) -> ChunkMemo:
+    """The log likelihood of words in each language."""
+    n_languages = log_probs.shape[1]
 
-    def score_words(words: pa.BinaryArray) -> pa.FixedSizeListArray:
-        scores = np.empty((len(words), n_languages))
+    def score(words: pa.BinaryArray) -> pa.FixedSizeListArray:
+        scores = np.empty((len(words), n_languages), np.float32)
         for part in _parts(words, CELLS // max(n_languages, 4)):
             lattice = Lattice(words[part], trie)
             scores[part] = lattice.log_likelihoods(log_probs[lattice.piece])
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), n_languages)
 
-    memo, step = ChunkMemo(score_words), 4 * CELLS // n_languages
+    return ChunkMemo(score)
+
+
+def best_languages(
+    batches: Iterable[pa.Array], scorer: PerWorker, log_priors: np.ndarray
+) -> Iterator[pa.StructArray]:
+    """For each text, the number of its likeliest `language`, and its posterior as the `score`."""
+    n_languages = len(log_priors)
+    memo, step = scorer.get(), WORD_SCORES // n_languages
     for texts in bounded(batches):
         words, offsets = spaced_words(texts)
         text_of = np.repeat(np.arange(len(texts)), np.diff(offsets))
@@ -145,7 +153,7 @@ def best_languages(
         for start in range(0, len(words), step):
             scores = memo(words[start : start + step]).values.to_numpy().reshape(-1, n_languages)
             firsts = run_offsets(text_of[start : start + step])[:-1]
-            totals[text_of[start + firsts]] += np.add.reduceat(scores, firsts)
+            totals[text_of[start + firsts]] += np.add.reduceat(scores, firsts, dtype=float)
         posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         yield pa.StructArray.from_arrays([totals.argmax(axis=1), posterior], ["language", "score"])
 

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import TillsightError
 from tillsight.llm.documents import in_batches, whole_text
-from tillsight.llm.kernels.lattice import PieceTrie, best_languages, count_words, expected_counts
+from tillsight.llm.kernels.lattice import (
+    PieceTrie,
+    best_languages,
+    count_words,
+    expected_counts,
+    word_scores,
+)
+from tillsight.llm.kernels.words import PerWorker
 from tillsight.llm.vocabularies import read_vocabulary
 from tillsight.plans.names import unused_name
 from tillsight.plans.scratch import materialize
@@ -49,7 +56,8 @@ class LanguageModel:
         """
         if not self.languages:
             return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-        model = self.trie, self.log_probs, self.log_priors
+        context = documents.sparkSession.sparkContext
+        model = PerWorker(context, word_scores, self.trie, self.log_probs), self.log_priors
         scores = in_batches(best_languages, "language long, score double", whole_text(), *model)
         best = unused_name(documents, "_best")
         has_letter = whole_text().rlike(r"\p{L}")
