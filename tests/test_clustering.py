@@ -68,6 +68,17 @@ def test_a_fit_on_a_coarse_grid_does_not_depend_on_partitioning(spark, monkeypat
     assert in_a_tree.inertia <= brute_force.best_inertia(values, 5) * 1.05
 
 
+def test_every_start_is_iterated_over_all_points_before_the_best_is_chosen(spark):
+    values = np.random.default_rng(3).lognormal(size=(20_000, 3))
+    points = kmeans.as_points(spark.createDataFrame(pd.DataFrame(values, columns=Z_COLUMNS)))
+    starts = kmeans.fit_starts(points, [6])
+    assert len(starts) == 10
+    for start in starts:
+        _, iterations_left = brute_force.lloyd(values, start.centres)
+        assert (start.sizes.sum(), iterations_left) == (len(values), 1)
+    assert kmeans.fit(points, 6).inertia == pytest.approx(min(start.inertia for start in starts))
+
+
 def test_segment_customers(spark, shop):
     customers = clustering.segment_customers(spark, shop).toPandas()
     assert len(customers) == len(run_sql(customers_sql.RFM, shop))

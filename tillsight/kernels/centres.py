@@ -52,17 +52,15 @@ def assign_to_each(
             yield sized.append_column("cluster_id", squared_distances(points, centres).argmin(0))
 
 
-def settled_starts(
+def starting_centres(
     points: np.ndarray, weights: np.ndarray, k: int, seeds: Sequence, max_iterations: int
 ) -> pa.Array:
-    """The distinct sets of `k` centres that the seeds lead to on a small weighted summary."""
+    """For each random seed, `k` centres that suit a small weighted summary."""
     points = np.asfortranarray(points)
     found = []
     for seed in seeds if k <= len(points) else ():
         seeded = _seeded(points, weights, k, np.random.default_rng(seed))
-        centres = sorted(_settled(points, weights, seeded, max_iterations).tolist())
-        if centres not in found:
-            found.append(centres)
+        found.append(sorted(_settled(points, weights, seeded, max_iterations).tolist()))
     return pa.array(found, pa.list_(pa.list_(pa.float64())))
 
 

@@ -3,10 +3,9 @@
 MLlib fits one start of one `k` at a time, and its result depends on the partitioning. Here every
 start of every `k` shares the same passes:
 
-1. All points are condensed into a weighted grid of bounded size.
-2. Each start is seeded and settled on that grid, one task per `k`.
-3. One pass measures the exact inertia of every start, and the best of each `k` is kept.
-4. Lloyd iterations over all points move those centres until they rest.
+1. Each start draws its seeds from a weighted summary of all points, much as k-means|| does.
+2. Lloyd iterations over all points move the centres of every start until they rest.
+3. Of each `k`, the start that ends with the least inertia is kept.
 
 Only centres and per-cluster totals are ever collected.
 """
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from tillsight.errors import TooFewPointsError
 from tillsight.functions.geometry import nearest_centre
 from tillsight.kernels.batches import with_keys
-from tillsight.kernels.centres import assign_to_each, settled_starts, total_by_model
+from tillsight.kernels.centres import assign_to_each, starting_centres, total_by_model
 from tillsight.kernels.grid import GRID_COLUMNS, grid_of, merge_rows, summarize_points
 from tillsight.operators.scaling import Z_COLUMNS
 from tillsight.plans.scratch import materialize
@@ -42,7 +41,10 @@ KeyedCentres = tuple[tuple, np.ndarray]
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """`tolerance` bounds the summed squared moves of the centres in the last iteration."""
+    """`tolerance` bounds the summed squared moves of the centres in the last iteration.
+
+    `grid_cells` is the size of the summary that the seeds are drawn from.
+    """
 
     starts: int = 10
     seed: int = 42
@@ -120,12 +122,22 @@ def fit_many(
 
     `points` comes from `as_points` and is read once per pass, so it should be cheap to scan.
     """
-    measured = _measure(points, _starts(points, list(ks), settings, keys), keys)
     best: dict[tuple, Clustering] = {}
-    for start in sorted(measured, key=lambda start: start.inertia):
+    for start in sorted(fit_starts(points, ks, settings, keys), key=lambda start: start.inertia):
         if start.sizes.all():
             best.setdefault((start.key, start.k), start)
-    return _iterate(points, [best[model] for model in sorted(best)], settings, keys)
+    return [best[model] for model in sorted(best)]
+
+
+def fit_starts(
+    points: DataFrame,
+    ks: Iterable[int],
+    settings: KMeansSettings = DEFAULT_SETTINGS,
+    keys: Sequence[str] = (),
+) -> list[Clustering]:
+    """Where each start of each key and `k` comes to rest among all the points."""
+    seeded = _measure(points, _seeds(points, list(ks), settings, keys), keys)
+    return _iterate(points, seeded, settings, keys)
 
 
 def with_k(clusterings: Iterable[Clustering], k: int) -> Clustering:
@@ -192,33 +204,35 @@ def partial_grids(points: DataFrame, keys: Sequence[str], max_cells: int) -> Dat
     return merge_in_tree(partials, keys, lambda rows: merge_rows(rows, keys, max_cells))
 
 
-def _starts(
+def _seeds(
     points: DataFrame, ks: list[int], settings: KMeansSettings, keys: Sequence[str]
 ) -> list[KeyedCentres]:
-    """The distinct outcomes of all starts on the grid, in the same order in every run."""
+    """The first centres of every start, in the same order in every run."""
     seeds = [(settings.seed, start) for start in range(settings.starts)]
     max_cells, max_iterations = settings.grid_cells, settings.max_iterations
 
-    def settle(partials: pa.Table) -> pa.Table:
+    def draw(partials: pa.Table) -> pa.Table:
         grid, k = grid_of(partials, max_cells), partials["k"][0].as_py()
-        found = settled_starts(grid.means, grid.weights, k, seeds, max_iterations)
+        found = starting_centres(grid.means, grid.weights, k, seeds, max_iterations)
         return with_keys({"centres": found}, partials, keys)
 
     every_k = F.explode(F.lit(ks).cast("array<int>"))
     grids = partial_grids(points, keys, max_cells).withColumn("k", every_k)
     schema = keyed_schema(points, keys, "centres array<array<double>>")
-    rows = spread_groups(grids, [*keys, "k"]).applyInArrow(settle, schema).collect()
+    rows = spread_groups(grids, [*keys, "k"]).applyInArrow(draw, schema).collect()
     return [(tuple(key), np.array(centres)) for *key, centres in sorted(rows)]
 
 
 def _measure(
     points: DataFrame, models: Sequence[KeyedCentres], keys: Sequence[str] = ()
 ) -> list[Clustering]:
-    """Assign all points under each of the models, in a single pass."""
+    """Assign all points under each of the models, in a single pass. Equal ones share the work."""
     if not models:
         return []
     by_key: dict[tuple, dict[int, np.ndarray]] = defaultdict(dict)
-    for number, (key, centres) in enumerate(models):
+    first: dict[tuple, int] = {}
+    numbers = [first.setdefault((key, at.tobytes()), n) for n, (key, at) in enumerate(models)]
+    for number, (key, centres) in zip(numbers, models, strict=True):
         by_key[key][number] = centres
     add_up = partial(total_by_model, keys=keys, models=by_key)
     sums = (
@@ -230,7 +244,7 @@ def _measure(
     totals = [np.zeros((len(centres), centres.shape[1] + 2)) for _, centres in models]
     for number, place, amount in sums.collect():
         totals[number].flat[place] = amount
-    return [Clustering.from_totals(*model, totals[number]) for number, model in enumerate(models)]
+    return [Clustering.from_totals(*models[number], totals[number]) for number in numbers]
 
 
 def _iterate(
