@@ -47,13 +47,24 @@ def test_silhouette_score(spark, shop):
     np.testing.assert_allclose(report.overall_silhouette, scored.exact.mean(), atol=0.005)
 
 
+def test_the_silhouette_of_large_overlapping_clusters_with_heavy_tails(spark):
+    draw = np.random.default_rng(4)
+    points = draw.pareto(1.2, size=(9000, 3))
+    labels = (points[:, 0] * draw.lognormal(size=len(points)) > 1).astype(int)
+    frame = spark.createDataFrame(pd.DataFrame(points, columns=Z_COLUMNS).assign(cluster_id=labels))
+    exact = pd.Series(brute_force.silhouettes(points, labels)).groupby(labels).mean()
+    for settings, error in [({}, 0.02), ({"first_cells": 8, "max_error": 0.001}, 0.001)]:
+        estimated = rows_of(silhouette_scores(frame, **settings), "cluster_id", "silhouette")
+        assert dict(estimated) == pytest.approx(dict(exact), abs=error)
+
+
 def test_the_silhouette_of_clusters_far_larger_than_their_grids(spark):
     points = np.random.default_rng(2).lognormal(size=(6000, 3))
     points[0] = 1e4
     labels = (points[:, 0] > 1).astype(int) + (points[:, 1] > 2)
     frame = spark.createDataFrame(pd.DataFrame(points, columns=Z_COLUMNS).assign(cluster_id=labels))
     exact = pd.Series(brute_force.silhouettes(points, labels)).groupby(labels).mean()
-    estimated = rows_of(silhouette_scores(frame, max_cells=300), "cluster_id", "silhouette")
+    estimated = rows_of(silhouette_scores(frame, first_cells=300), "cluster_id", "silhouette")
     assert dict(estimated) == pytest.approx(dict(exact), abs=0.01)
 
 

@@ -4,9 +4,10 @@ They travel to the executors with the task, so the package need not be installed
 to hold, they import nothing from outside this folder.
 """
 
-from pyspark import cloudpickle
+import importlib
+import pkgutil
 
-from tillsight.kernels import batches, centres, gram, graph, grid, quotes
+from pyspark import cloudpickle
 
-for _module in (batches, centres, gram, graph, grid, quotes):
-    cloudpickle.register_pickle_by_value(_module)
+for _module in pkgutil.iter_modules(__path__, f"{__name__}."):
+    cloudpickle.register_pickle_by_value(importlib.import_module(_module.name))

@@ -14,12 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 from tillsight.kernels.batches import as_matrix, pack, runs_by_key, unpack
-from tillsight.kernels.centres import squared_distances
 
 FINEST_CELLS_PER_UNIT = 2.0**52
 COARSEST_LEVEL = 63
-# Spread lengthens a mean distance only on the two axes in three that run across it.
-VARIANCE_SHARE = 2 / 3
 GRID_COLUMNS = "level long, cells binary, totals binary"
 
 
@@ -108,26 +105,3 @@ def merge_rows(partials: pa.Table, keys: Sequence[str], max_cells: int) -> pa.Ta
     """As `grid_of`, but as a row that can be merged again."""
     key = {name: partials[name][0].as_py() for name in keys}
     return pa.Table.from_pylist([key | grid_of(partials, max_cells).to_row()])
-
-
-def summed_distances(own: Grid, other: Grid) -> np.ndarray:
-    """For a typical point in each cell of `own`, its total distance to the points of `other`.
-
-    The mean distance between two cells' points lies between `d` and `sqrt(d² + variances)`, where
-    `d` is the distance between their means. The estimate is exact for cells of equal points.
-    """
-    squared = squared_distances(other.means, own.means)
-    squared += VARIANCE_SHARE * (own.variances[:, None] + other.variances)
-    return np.sqrt(squared) @ other.weights
-
-
-def mean_silhouette(own: Grid, others: Sequence[Grid]) -> float:
-    """The mean silhouette of one cluster's points, from the summaries of all clusters."""
-    peers = own.weights.sum() - 1
-    if not peers or not others:
-        return 0.0
-    inside = summed_distances(own, own) / peers
-    outside = np.min([summed_distances(own, grid) / grid.weights.sum() for grid in others], 0)
-    larger = np.maximum(inside, outside)
-    scores = np.divide(outside - inside, larger, out=np.zeros_like(larger), where=larger > 0)
-    return np.average(scores, weights=own.weights)

@@ -1,29 +1,36 @@
-"""The silhouette (Rousseeuw, 1987) with plain Euclidean distance, in one pass over the customers.
+"""The silhouette (Rousseeuw, 1987) with plain Euclidean distance, to within a proven error.
 
 MLlib's evaluator uses squared distance, which gives a different number. The exact score compares
-every two customers. Here all customers are totalled into a fixed-size grid per cluster, and cells
-are compared instead. Unlike a sample, a grid cannot miss the huge accounts that dominate a mean
-distance. The score is exact while no cluster has more distinct points than the grid has cells.
+every two customers. Here every customer is compared with a grid summary of each cluster, which
+gives a lower and an upper bound on their score. The grids are made finer until those bounds show
+that every cluster's mean is close enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.kernels.batches import with_keys
-from tillsight.kernels.grid import Grid, mean_silhouette, merge_rows
+from tillsight.kernels.grid import Grid, merge_rows
+from tillsight.kernels.separation import SCORES, sum_silhouettes
 from tillsight.operators.kmeans import as_points, partial_grids
-from tillsight.plans.tasks import keyed_schema, spread_groups
+from tillsight.plans.tasks import grouped_in_tasks, keyed_schema
+from tillsight.schemas import ddl, small_frame
 
-CELLS_PER_CLUSTER = 1024
+MAX_ERROR = 0.02
+FIRST_CELLS = 512
+REFINEMENT = 8
+RESULT_COLUMNS = {"n_customers": "bigint", "silhouette": "double"}
 
 
 def silhouette_scores(
-    clustered: DataFrame, by: Sequence[str] = (), max_cells: int = CELLS_PER_CLUSTER
+    clustered: DataFrame,
+    by: Sequence[str] = (),
+    max_error: float = MAX_ERROR,
+    first_cells: int = FIRST_CELLS,
 ) -> DataFrame:
     """Per cluster: `n_customers`, their mean `silhouette` and the `overall_silhouette`.
 
@@ -31,28 +38,15 @@ def silhouette_scores(
     clusterings apart. Scores are null where a clustering has one cluster or only lone customers.
     """
     keys = [*by, "cluster_id"]
-    clustering = Window.partitionBy(*by)
-
-    def score(summaries: pa.Table) -> pa.Table:
-        grids = {row["cluster_id"]: Grid.from_row(row) for row in summaries.to_pylist()}
-        cluster_id = summaries["scored_id"][0].as_py()
-        own = grids.pop(cluster_id)
-        columns = {
-            "cluster_id": [cluster_id],
-            "n_customers": [round(own.weights.sum())],
-            "silhouette": [mean_silhouette(own, list(grids.values()))],
-        }
-        return with_keys(columns, summaries, by)
-
-    partials = partial_grids(as_points(clustered, keys), keys, max_cells)
-    summaries = partials.groupBy(*keys).applyInArrow(
-        lambda rows: merge_rows(rows, keys, max_cells), partials.schema
-    )
-    cluster_ids = summaries.withColumn("scored_id", F.collect_list("cluster_id").over(clustering))
-    per_scored = cluster_ids.withColumn("scored_id", F.explode("scored_id"))
-    schema = keyed_schema(partials, keys, "n_customers long, silhouette double")
-    clusters = spread_groups(per_scored, [*by, "scored_id"]).applyInArrow(score, schema)
+    points, cells = as_points(clustered, keys), first_cells
+    rows, error = _cluster_means(points, keys, cells)
+    while error > max_error:
+        cells *= REFINEMENT
+        rows, error = _cluster_means(points, keys, cells)
+    columns = dict(points.select(keys).dtypes) | RESULT_COLUMNS
+    clusters = small_frame(points.sparkSession, rows, columns).coalesce(1)
 
+    clustering = Window.partitionBy(*by)
     n_clusters, n_customers = F.count("*").over(clustering), F.sum("n_customers").over(clustering)
     is_defined = (n_clusters > 1) & (n_clusters < n_customers)
     overall = F.expr("sum(silhouette * n_customers)").over(clustering) / n_customers
@@ -62,3 +56,22 @@ def silhouette_scores(
         F.when(is_defined, F.col("silhouette")).alias("silhouette"),
         F.when(is_defined, overall).alias("overall_silhouette"),
     )
+
+
+def _cluster_means(points: DataFrame, keys: list[str], cells: int) -> tuple[list[tuple], float]:
+    """Each cluster's key, size and mean score, and the most that any of the means can be off."""
+    partials = partial_grids(points, keys, cells)
+    summaries = partials.groupBy(*keys).applyInArrow(
+        lambda rows: merge_rows(rows, keys, cells), partials.schema
+    )
+    grids = {row[: len(keys)]: Grid.from_row(row) for row in summaries.collect()}
+    schema = keyed_schema(points, keys, ddl(dict.fromkeys(SCORES, "double")))
+    score = partial(sum_silhouettes, keys=keys, grids=grids)
+    sums = grouped_in_tasks(points, keys).mapInArrow(score, schema).groupBy(*keys).sum(*SCORES)
+
+    rows, error = [], 0.0
+    for *key, lowest, likely, highest in sums.collect():
+        size = round(grids[tuple(key)].weights.sum())
+        rows.append((*key, size, likely / size))
+        error = max(error, (likely - lowest) / size, (highest - likely) / size)
+    return rows, error
