@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 Point = Sequence[str | float]
 
-# Beyond this distance from the origin, squared distances no longer tell the centres apart.
-FAR_AWAY = 1e12
+# Up to this many centres, every two are compared in generated code. More are compared in a loop.
+MAX_UNROLLED = 12
 
 
 def as_sql(value: str | float) -> str:
@@ -29,20 +29,43 @@ def squared_distance(point: Point, other: Point) -> str:
     )
 
 
-def nearest_centre(axes: Sequence[str], centres: Mapping[int, Point]) -> Column:
-    """A struct of the nearest centre's `cluster_id` and `squared_distance`; ties to the lowest id.
+def is_no_farther(point: Point, centre: Point, other: Point) -> str:
+    """Whether a point is at least as near to `centre` as to `other`.
 
-    For an extremely distant point, the nearest centre is the one lying furthest in its direction.
+    The squared distances are subtracted axis by axis. Summing them first would let one huge value
+    drown the other axes, even if both centres agree on it.
     """
-    is_far = " + ".join(f"abs({axis})" for axis in axes) + f" > {as_sql(FAR_AWAY)}"
-    away = [f"{axis} / {as_sql(-FAR_AWAY)}" for axis in axes]
-
-    def candidate(cluster_id: int, centre: Point) -> str:
-        distance = squared_distance(axes, centre)
-        lag = " + ".join(f"{a} * {as_sql(b)}" for a, b in zip(away, centre, strict=True))
-        return (
-            f"struct(if({is_far}, {lag}, {distance}) AS remoteness,"
-            f" bigint({cluster_id}) AS cluster_id, {distance} AS squared_distance)"
-        )
-
-    return F.expr(f"array_min(array({', '.join(candidate(*each) for each in centres.items())}))")
+    axes = zip(*(map(as_sql, place) for place in (point, centre, other)), strict=True)
+    return " + ".join(f"({b} - {a}) * ({x} - ({a} + {b}) / 2)" for x, a, b in axes) + " <= 0"
+
+
+def nearest_centre(axes: Sequence[str], centres: Mapping[int, Point]) -> Column:
+    """A struct of the nearest centre's `cluster_id` and `squared_distance`; ties to the lowest."""
+    choose = _unrolled_choice if len(centres) <= MAX_UNROLLED else _looped_choice
+    return F.expr(choose(axes, sorted(centres.items())))
+
+
+def _unrolled_choice(axes: Sequence[str], centres: list[tuple[int, Point]]) -> str:
+    cases = []
+    for place, (cluster_id, centre) in enumerate(centres):
+        wins = " AND ".join(is_no_farther(axes, centre, later) for _, later in centres[place + 1 :])
+        cases.append(f"WHEN {wins or 'true'} THEN {_answer(axes, cluster_id, centre)}")
+    return f"CASE {' '.join(cases)} END"
+
+
+def _looped_choice(axes: Sequence[str], centres: list[tuple[int, Point]]) -> str:
+    rows = [
+        f"struct(bigint({cluster_id}) AS id, array({', '.join(map(as_sql, centre))}) AS at)"
+        for cluster_id, centre in centres
+    ]
+    best, other = ([f"{row}.at[{axis}]" for axis in range(len(axes))] for row in ("best", "other"))
+    return (
+        f"aggregate(array({', '.join(rows)}), {rows[0]},"
+        f" (best, other) -> if({is_no_farther(axes, best, other)}, best, other),"
+        f" best -> {_answer(axes, 'best.id', best)})"
+    )
+
+
+def _answer(axes: Sequence[str], cluster_id: int | str, centre: Point) -> str:
+    distance = squared_distance(axes, centre)
+    return f"struct(bigint({cluster_id}) AS cluster_id, {distance} AS squared_distance)"
