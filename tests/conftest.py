@@ -33,16 +33,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _given_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """A shop with 150 customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """A shop with 1,500 customers, and more products than a catalog holds."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    """A shop with 15,000 customers."""
+    return _given_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -106,6 +106,25 @@ def merge_band(parts: pa.Table, keys: Sequence[str]) -> pa.Table:
     return with_keys({"cells": [pack(_summed(parts))]}, parts, [*keys, "first_row"])
 
 
+def renumber(
+    batches: Iterator[pa.RecordBatch], old_numbers: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Stored bands as parts of those of a new catalog. An item that is new has old number -1."""
+    kept = np.flatnonzero(old_numbers >= 0)
+    for band in (band for batch in batches for band in batch.to_pylist()):
+        old_cells, old_first = unpack(band["cells"])[:, old_numbers[kept]], band["first_row"]
+        for first in range(0, len(old_numbers), BAND_ROWS):
+            old_rows = old_numbers[first : first + BAND_ROWS] - old_first
+            rows = np.flatnonzero((old_rows >= 0) & (old_rows < BAND_ROWS))
+            if not len(rows) and old_first:
+                continue
+            cells = np.zeros((len(old_rows) + 1, len(old_numbers)))
+            cells[np.ix_(rows, kept)] = old_cells[old_rows[rows]]
+            # Every stored band holds the whole diagonal, so only the first one passes it on.
+            cells[-1, kept] = 0 if old_first else old_cells[-1]
+            yield pa.RecordBatch.from_pylist([{"first_row": first, "cells": pack(cells)}])
+
+
 def kept_entries(parts: pa.Table, keep: Callable[[Band], np.ndarray]) -> pa.Table:
     """The cells of one band that `keep` marks."""
     band = Band.of(parts)
@@ -133,20 +152,46 @@ def best_unowned(
     batches: Iterator[pa.RecordBatch], encoder: np.ndarray, decoder: np.ndarray, n: int
 ) -> Iterator[pa.RecordBatch]:
     """Replace `items` by the `n` other items that score best in `basket @ encoder @ decoder`."""
+    for baskets in _customer_blocks(batches):
+        owned = _flags(baskets["items"], len(encoder))
+        scores = np.where(owned, -np.inf, owned @ encoder @ decoder)
+        rows, items, places = best_columns(scores, n)
+        yield (
+            baskets.drop_columns("items")
+            .take(rows)
+            .append_column("rank", places + 1)
+            .append_column("item", items.astype(np.int32))
+            .append_column("score", scores[rows, items].astype(np.float64))
+        )
+
+
+def count_hits(
+    batches: Iterator[pa.RecordBatch],
+    encoder: np.ndarray,
+    decoder: np.ndarray,
+    choices: Sequence[int],
+    n: int,
+) -> Iterator[pa.RecordBatch]:
+    """For each number of leading `factors`, the customers whose best `n` hold a later item."""
+    for baskets in _customer_blocks(batches):
+        owned, later = (_flags(baskets[name], len(encoder)) for name in ("items", "later_items"))
+        owned, later = owned[later.any(1)], later[later.any(1)]
+        tastes, hits = owned @ encoder, []
+        for factors in choices:
+            scores = np.where(owned, -np.inf, tastes[:, :factors] @ decoder[:factors])
+            rows, items, _ = best_columns(scores, n)
+            hits.append(len(np.unique(rows[later[rows, items]])))
+        yield pa.record_batch({"factors": choices, "hits": hits})
+
+
+def _customer_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), CUSTOMERS_PER_BLOCK):
-            baskets = batch.slice(start, CUSTOMERS_PER_BLOCK)
-            owned = np.zeros((len(baskets), len(encoder)), encoder.dtype)
-            owners = np.repeat(np.arange(len(baskets)), baskets["items"].value_lengths())
-            cells = owners, baskets["items"].flatten().to_numpy()
-            owned[cells] = 1
-            scores = owned @ encoder @ decoder
-            scores[cells] = -np.inf
-            rows, items, places = best_columns(scores, n)
-            yield (
-                baskets.drop_columns("items")
-                .take(rows)
-                .append_column("rank", places + 1)
-                .append_column("item", items.astype(np.int32))
-                .append_column("score", scores[rows, items].astype(np.float64))
-            )
+            yield batch.slice(start, CUSTOMERS_PER_BLOCK)
+
+
+def _flags(baskets: pa.ListArray, size: int) -> np.ndarray:
+    flags = np.zeros((len(baskets), size), bool)
+    owners = np.repeat(np.arange(len(baskets)), baskets.value_lengths())
+    flags[owners, baskets.flatten().to_numpy()] = True
+    return flags

@@ -4,6 +4,9 @@ The product factors are the leading eigenvectors of the catalog's item-by-item m
 sums over all customers in one pass. A customer's factors are the sum of their products' factors.
 Training and scoring therefore take one pass each, where alternating least squares would shuffle
 every customer in every iteration.
+
+Too many factors only reproduce what a customer already owns. Their number is therefore chosen by
+how well a model of the earlier history predicts the end of that history.
 """
 
 from __future__ import annotations
@@ -11,17 +14,19 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.kernels.gram import best_unowned
+from tillsight.functions.dates import days_before
+from tillsight.kernels.gram import best_unowned, count_hits
 from tillsight.operators.catalog import CATALOG_SIZE, Catalog
 from tillsight.operators.recommending import HOLDOUT_DAYS
-from tillsight.operators.rfm import holdout_cutoff
+from tillsight.operators.rfm import history_days, holdout_cutoff
 from tillsight.operators.similarity import LIST_LENGTH, matrix_entries
 from tillsight.plans.scratch import materialize
 
-FACTORS = 64
+FACTOR_CHOICES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
+MIN_PRODUCTS_PER_FACTOR = 3
 # Products are weighted down by this power of their number of buyers, so that best sellers do not
 # take all the factors.
 POPULARITY_DAMPING = 0.25
@@ -32,21 +37,21 @@ def latent_recommendations(
     lines: DataFrame,
     holdout_days: int = HOLDOUT_DAYS,
     catalog_size: int = CATALOG_SIZE,
-    factors: int = FACTORS,
+    factors: int | None = None,
     n: int = LIST_LENGTH,
 ) -> DataFrame:
     """Each customer's `n` best unbought products, learned from before the holdout period.
 
     `bought_later` tells whether they did buy the product within that period.
     """
-    is_past = F.col("invoice_ts") <= holdout_cutoff(lines, holdout_days)
-    catalog = Catalog.most_popular(lines.where(is_past), catalog_size)
-    baskets = catalog.select(lines).groupBy("customer_id").agg(
-        F.collect_set(F.when(is_past, F.col("item"))).alias("items"),
-        F.collect_set(F.when(~is_past, F.col("item"))).alias("later_items"),
-    )
-    baskets = materialize(baskets.where(F.size("items") > 0))
+    cutoff = holdout_cutoff(lines, holdout_days)
+    history = lines.where(F.col("invoice_ts") <= cutoff)
+    catalog = Catalog.most_popular(history, catalog_size)
+    if factors is None:
+        earlier = days_before(cutoff, min(holdout_days, history_days(lines, cutoff) // 3))
+        factors = _choose_factors(_split_baskets(catalog.select(history), earlier), catalog.size, n)
 
+    baskets = _split_baskets(catalog.select(lines), cutoff)
     encoder, decoder = _fit_factors(baskets, catalog.size, factors)
     best = baskets.mapInArrow(
         partial(best_unowned, encoder=encoder, decoder=decoder, n=n),
@@ -58,6 +63,26 @@ def latent_recommendations(
     return catalog.describe(checked, "description")
 
 
+def _split_baskets(purchases: DataFrame, cutoff: Column) -> DataFrame:
+    """The `items` of each customer who had bought any by the cutoff, and their `later_items`."""
+    is_past = F.col("invoice_ts") <= cutoff
+    baskets = purchases.groupBy("customer_id").agg(
+        F.collect_set(F.when(is_past, F.col("item"))).alias("items"),
+        F.collect_set(F.when(~is_past, F.col("item"))).alias("later_items"),
+    )
+    return materialize(baskets.where(F.size("items") > 0))
+
+
+def _choose_factors(baskets: DataFrame, size: int, n: int) -> int:
+    """The number of factors with which most customers get a hit; a middling one on a tie."""
+    choices = [f for f in FACTOR_CHOICES if f == 1 or f * MIN_PRODUCTS_PER_FACTOR <= size]
+    encoder, decoder = _fit_factors(baskets, size, max(choices))
+    count = partial(count_hits, encoder=encoder, decoder=decoder, choices=choices, n=n)
+    counted = baskets.mapInArrow(count, "factors long, hits long")
+    hits = dict(counted.groupBy("factors").sum("hits").collect())
+    return max(choices, key=lambda factors: (hits.get(factors, 0), -abs(factors - size**0.5)))
+
+
 def _fit_factors(baskets: DataFrame, size: int, factors: int) -> tuple[np.ndarray, np.ndarray]:
     """The maps from a basket to its factors and back. Only catalog-sized data is collected."""
     # Every customer has the same total weight, so wide accounts do not blur the factors.
@@ -67,7 +92,9 @@ def _fit_factors(baskets: DataFrame, size: int, factors: int) -> tuple[np.ndarra
     narrow = entries.selectExpr("smallint(item)", "smallint(neighbor)", "float(shared)")
     rows, columns, values = map(np.asarray, narrow.toArrow().columns)
     buyers = baskets.select(F.explode("items").alias("item")).groupBy("item").count().collect()
-    damping = np.array([count for _, count in sorted(buyers)]) ** -POPULARITY_DAMPING
+    damping = np.ones(size)
+    for item, count in buyers:
+        damping[item] = count**-POPULARITY_DAMPING
 
     matrix = np.zeros((size, size), np.float32)
     matrix[rows, columns] = matrix[columns, rows] = values * damping[rows] * damping[columns]
@@ -80,4 +107,4 @@ def _leading_eigenvectors(matrix: np.ndarray, count: int) -> np.ndarray:
     basis = np.random.default_rng(0).standard_normal((len(matrix), 2 * count), matrix.dtype)
     for _ in range(POWER_ITERATIONS):
         basis = np.linalg.qr(matrix @ basis).Q
-    return basis @ np.linalg.eigh(basis.T @ matrix @ basis).eigenvectors[:, -count:]
+    return basis @ np.linalg.eigh(basis.T @ matrix @ basis).eigenvectors[:, ::-1][:, :count]

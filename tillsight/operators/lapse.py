@@ -15,6 +15,7 @@ from tillsight.operators.rfm import (
     FEATURES,
     collapse_invoices,
     customer_aggregates,
+    history_days,
     holdout_cutoff,
     with_recency,
 )
@@ -22,37 +23,41 @@ from tillsight.plans.scratch import materialize
 
 HORIZON_DAYS = 90
 DAYS_PER_YEAR = 365
+# With fewer customers of either outcome, the weights are assumed instead of learned.
+MIN_EXAMPLES = 40
+ASSUMED_RECENCY_WEIGHT = 0.3
 
 
 def lapse_risk(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Customers as of `horizon_days` before the latest sale: their `risk`, and if they `lapsed`.
 
     The model sees nothing after that cutoff. It learns from two earlier periods of the same length:
-    the one just before it, for the current level, and the one a year before, for the season.
+    the one just before it, for the current level, and the one a year before, for the season. A
+    history that is too short for that is halved, and the risk is extended to the full horizon.
     """
     cutoff = holdout_cutoff(lines, horizon_days)
-    years_back = math.ceil(horizon_days / DAYS_PER_YEAR)
-    offsets = sorted({0, horizon_days, years_back * DAYS_PER_YEAR})
-    periods = _labelled_periods(lines, cutoff, offsets, horizon_days)
-    risk = _learn_risk(periods.where("days_back > 0"))
+    learned_days = max(min(horizon_days, history_days(lines, cutoff) // 2), 1)
+    year_back = math.ceil(horizon_days / DAYS_PER_YEAR) * DAYS_PER_YEAR
+    lengths = {0: horizon_days, year_back: learned_days, learned_days: learned_days}
+    periods = _labelled_periods(lines, cutoff, lengths)
+    risk = F.pow(_learn_risk(periods.where("days_back > 0")), horizon_days / learned_days)
     tested = periods.where("days_back = 0")
     return tested.select("customer_id", *FEATURES, risk.alias("risk"), "lapsed")
 
 
-def _labelled_periods(
-    lines: DataFrame, cutoff: Column, offsets: list[int], horizon_days: int
-) -> DataFrame:
-    """Features as of each number of `days_back` from the cutoff, and what came after."""
+def _labelled_periods(lines: DataFrame, cutoff: Column, lengths: dict[int, int]) -> DataFrame:
+    """Features as of each number of `days_back` from the cutoff, and the period that follows."""
     # The lines of an invoice that no period's start or end separates can stand in as one line.
-    boundaries = {days_back - span for days_back in offsets for span in (0, horizon_days)}
+    boundaries = {days_back - span for days_back, length in lengths.items() for span in (0, length)}
     sides = [F.col("invoice_ts") <= days_before(cutoff, days) for days in sorted(boundaries)]
+    periods = F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))
     as_of = days_before(cutoff, F.col("days_back"))
     known = F.col("invoice_ts") <= as_of
     hidden = {c: F.when(known, F.col(c)) for c in ("invoice_ts", "invoice_no", "line_total")}
     totals = (
         collapse_invoices(lines, *sides)
-        .withColumn("days_back", F.explode(F.lit(offsets)))
-        .where(days_before(F.col("invoice_ts"), horizon_days) <= as_of)
+        .select("*", F.explode(periods).alias("days_back", "length"))
+        .where(days_before(F.col("invoice_ts"), F.col("length")) <= as_of)
         .withColumns({"known": known, **hidden})
         .groupBy("days_back", "customer_id")
         .agg(*customer_aggregates(), F.bool_and("known").alias("lapsed"))
@@ -61,10 +66,12 @@ def _labelled_periods(
 
 
 def _learn_risk(training: DataFrame) -> Column:
-    """A logistic model as an expression. Without both outcomes, it is the smoothed base rate."""
-    n, n_lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()
-    if n_lapsed in (0, n):
-        return F.lit((n_lapsed + 1) / (n + 2))
+    """A logistic model as an expression. Lacking examples, it just rises with recency."""
+    idle = F.log1p("recency")
+    n, n_lapsed, usual = training.agg(F.count("*"), F.count_if("lapsed"), F.avg(idle)).first()
+    if min(n_lapsed, n - n_lapsed) < MIN_EXAMPLES:
+        base_odds = (n_lapsed + 1) / (n - n_lapsed + 1)
+        return 1 / (1 + F.exp(ASSUMED_RECENCY_WEIGHT * ((usual or 0) - idle)) / base_odds)
     terms = [*map(F.log1p, FEATURES), F.col("recency") / DAYS_PER_YEAR]
     examples = training.select(
         array_to_vector(F.array(*terms)).alias("features"),

@@ -114,6 +114,11 @@ def holdout_cutoff(lines: DataFrame, days: int) -> Column:
     return days_before(_latest(lines, "invoice_ts"), days)
 
 
+def history_days(lines: DataFrame, cutoff: Column) -> int:
+    """The whole days from the first sale to the cutoff, or 0 if no sale lies before it."""
+    return max(lines.agg(whole_days(F.min("invoice_ts"), cutoff)).first()[0] or 0, 0)
+
+
 def _latest(frame: DataFrame, column: str) -> Column:
     """The greatest time in a column as a constant, so that later jobs need not look it up again."""
     return moment(frame.selectExpr(f"string(max({column}))").first()[0])
