@@ -7,6 +7,7 @@ import pytest
 from tests.support.comparison import rows_of
 from tillsight.cli.main import main
 from tillsight.errors import ConcurrentWriteError, TableError
+from tillsight.sources import published
 from tillsight.sources.published import PublishedTables, publish
 
 JANUARY, FEBRUARY = date(2023, 1, 31), date(2023, 2, 28)
@@ -59,6 +60,16 @@ def test_compacting_keeps_the_rows_and_the_partitions(spark, output, partition_b
     assert rows_of(compacted.read("a")) == rows_of(tables.read("a"))
 
 
+def test_small_appends_are_merged_and_folded_by_themselves(spark, output, monkeypatch):
+    monkeypatch.setattr(published, "MERGE_EVERY", 3)
+    tables, n_folders = PublishedTables(spark, output), []
+    for _ in range(10):
+        tables.append("a", spark.range(1, 2), fold=lambda rows: rows.selectExpr("sum(id) AS id"))
+        n_folders.append(len(tables.folders("a")))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(tables.read("a")) == [(1,), (9,)]
+
+
 def test_routed_rows_can_be_appended_to_a_compacted_table(spark, output):
     routed = spark.range(3).selectExpr("id", "-id AS minus", "if(id < 2, 'a', 'b') AS table")
     tables = PublishedTables(spark, output)

@@ -9,18 +9,22 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.errors import ConcurrentWriteError, TableError
 from tillsight.plans.concurrency import side_by_side
-from tillsight.schemas import ddl, small_frame
+from tillsight.schemas import Columns, ddl, small_frame
 from tillsight.sources.folders import Folder
 
+MERGE_EVERY = 16
+
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class PublishedTables:
     """The newest version at a location, plus the changes staged through this object.
@@ -48,13 +52,7 @@ class PublishedTables:
 
     def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
         """The Parquet folders that make up a table, or the given partitions of it."""
-        if name not in self:
-            raise TableError(name, f"is missing from {self.location}")
-        folders = self._tables[name]["folders"]
-        if partitions is not None:
-            wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return [f"{self.location}/{folder}" for folder in folders]
+        return [f"{self.location}/{folder}" for folder in self._chosen(name, partitions)]
 
     def written_in(self, name: str) -> int:
         """The version that last wrote any of a table's rows."""
@@ -62,14 +60,7 @@ class PublishedTables:
 
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """A table, or the given partitions of it. Later changes do not affect the frame."""
-        folders = self.folders(name, partitions)
-        columns = self._tables[name]["columns"]
-        if not folders:
-            return small_frame(self.spark, [], columns)
-        reader = self.spark.read.schema(ddl(columns))
-        if self._partition_column(name):
-            reader = reader.option("basePath", f"{self.location}/{name}")
-        return reader.parquet(*folders).selectExpr(*columns)
+        return self._read_folders(name, self._chosen(name, partitions))
 
     def read_or_empty(
         self, name: str, like: DataFrame, partitions: Iterable | None = None
@@ -87,23 +78,33 @@ class PublishedTables:
         """Stage several whole tables, with their jobs running side by side."""
         side_by_side(self.spark, [partial(self.write, *table) for table in frames.items()])
 
-    def append(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
-        """Stage more rows for a table."""
+    def append(
+        self, name: str, frame: DataFrame, partition_by: str | None = None, fold: Fold | None = None
+    ) -> DataFrame:
+        """Stage more rows for a table, and return them as written.
+
+        Small writes are merged from time to time. `fold` may then condense their rows, in any way
+        that leaves unchanged what readers make of them.
+        """
         written = self._write_folders(name, frame, partition_by)
-        self._stage(name, frame, self._staged(name) + written)
+        self._extend(name, frame, written, fold)
+        return self._read_folders(name, written)
 
     def write_routed(
         self, frame: DataFrame, columns: Mapping[str, Sequence[str]], append: bool = False
-    ) -> None:
+    ) -> DataFrame:
         """Stage several tables from one pass over `frame`, whose column `table` routes each row.
 
-        `columns` names the tables, and the columns that each of them shows.
+        `columns` names the tables, and the columns that each of them shows. Rows that are routed
+        elsewhere are returned.
         """
         stored = frame.selectExpr("table", *dict.fromkeys(chain(*columns.values())))
         written = self._write_folders("-and-".join(columns), stored, "table")
+        stage = self._extend if append else self._stage
         for name, shown in columns.items():
-            own = [folder for folder in written if _partition_of(folder) == name]
-            self._stage(name, frame.selectExpr(*shown), self._staged(name) + own if append else own)
+            stage(name, frame.selectExpr(*shown), [f for f in written if _partition_of(f) == name])
+        others = [f"{self.location}/{f}" for f in written if _partition_of(f) not in columns]
+        return self._parquet(others, dict(stored.drop("table").dtypes))
 
     def replace_partitions(self, name: str, frame: DataFrame, partition_by: str) -> None:
         """Stage new contents for the partitions that `frame` has rows for. They are dates."""
@@ -120,8 +121,7 @@ class PublishedTables:
 
     def compact(self, name: str) -> None:
         """Stage a table that has grown by many small appends as a single write, in larger files."""
-        frame, partition_by = self.read(name), self._partition_column(name)
-        self.write(name, frame.hint("rebalance", *filter(None, [partition_by])), partition_by)
+        self._merge(name, self._chosen(name))
 
     def commit(self) -> PublishedTables:
         """Put everything staged into service at once."""
@@ -150,6 +150,42 @@ class PublishedTables:
             if (name, write) not in used and _version_of(write) <= self.version
         ]
 
+    def _chosen(self, name: str, partitions: Iterable | None = None) -> list[str]:
+        if name not in self:
+            raise TableError(name, f"is missing from {self.location}")
+        wanted = None if partitions is None else set(map(str, partitions))
+        return [f for f in self._staged(name) if wanted is None or _partition_of(f) in wanted]
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        paths = [f"{self.location}/{folder}" for folder in folders]
+        base = {"basePath": f"{self.location}/{name}"} if self._partition_column(name) else {}
+        return self._parquet(paths, self._tables[name]["columns"], **base)
+
+    def _parquet(self, paths: list[str], columns: Columns, **options: str) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], columns)
+        reader = self.spark.read.schema(ddl(columns)).options(**options)
+        return reader.parquet(*paths).selectExpr(*columns)
+
+    def _extend(
+        self, name: str, frame: DataFrame, written: list[str], fold: Fold | None = None
+    ) -> None:
+        """Merge writes as a counter carries digits: few remain, and a row is seldom recopied."""
+        n_appends = self._tables.get(name, {}).get("n_appends", 0) + bool(written)
+        self._stage(name, frame, self._staged(name) + written)
+        carries = next(n for n in count() if not written or n_appends % MERGE_EVERY ** (n + 1))
+        if carries:
+            writes = list(dict.fromkeys(map(_write_of, self._staged(name))))
+            recent = writes[-1 - carries * (MERGE_EVERY - 1) :]
+            self._merge(name, [f for f in self._staged(name) if _write_of(f) in recent], fold)
+        self._tables[name]["n_appends"] = n_appends
+
+    def _merge(self, name: str, folders: list[str], fold: Fold | None = None) -> None:
+        frame, partition_by = self._read_folders(name, folders), self._partition_column(name)
+        merged = (fold(frame) if fold else frame).hint("rebalance", *filter(None, [partition_by]))
+        others = [folder for folder in self._staged(name) if folder not in folders]
+        self._stage(name, frame, others + self._write_folders(name, merged, partition_by))
+
     def _write_folders(self, name: str, frame: DataFrame, partition_by: str | None) -> list[str]:
         folder = f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         frame.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
@@ -182,7 +218,7 @@ def publish(location: str, frames: Mapping[str, DataFrame]) -> PublishedTables:
 
 
 def partitions_in(frame: DataFrame, column: str) -> list:
-    """The sorted values of a column of calendar periods, such as days or months."""
+    """The sorted values of a column that has few of them, such as months or buckets."""
     return frame.agg(F.sort_array(F.collect_set(column))).first()[0]
 
 
@@ -190,6 +226,10 @@ def _manifest_name(version: int) -> str:
     return f"_versions/{version:010d}"
 
 
+def _write_of(folder: str) -> str:
+    return folder.split("/")[1]
+
+
 def _version_of(folder: str) -> int:
     return int(folder.rpartition("write=v")[2].partition("-")[0])
 
