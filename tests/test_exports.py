@@ -1,5 +1,7 @@
 """Reading CSV exports. The damaged records and files here are made up for the tests."""
 
+import os
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -12,8 +14,9 @@ from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.samples import HEADER_LINE, delivery, export_text
 from tillsight.errors import UnreadableDateError
 from tillsight.functions.csv_text import MISSING_TOKENS
-from tillsight.jobs import ingest
+from tillsight.jobs import export_upsert, ingest
 from tillsight.operators import parsing
+from tillsight.sources import exports, large_exports
 from tillsight.sources.exports import export_records, read_export_folder
 from tillsight.sources.published import PublishedTables
 
@@ -126,10 +129,48 @@ def test_a_file_cut_into_blocks_reads_like_a_whole_one(spark, tmp_path, configur
     assert_same_rows(in_blocks, whole)
 
 
-def test_a_large_file_with_a_stray_quote_is_quarantined(spark, tmp_path, output):
-    export = tmp_path / "frames.csv"
-    export.write_text(export_text([record()] * 3).replace("MUG", '7" FRAME', 1))
-    deliveries = read_export_folder(spark, str(export), whole_file_bytes=10)
-    tables = ingest.land_exports(deliveries, output)
-    assert tables.read("raw_lines").isEmpty()
-    assert rows_of(tables.read("quarantine"), "record_no", "reason") == [(0, "stray_quote")]
+@pytest.mark.parametrize("whole_file_bytes", [10, exports.ONE_TASK_BYTES])
+def test_stray_quotes_cost_no_record_at_any_size(spark, tmp_path, output, whole_file_bytes):
+    for strays in ([10], [10, 90]):
+        text = export_text(record("STRAY" if n in strays else "MUG") for n in range(100))
+        (tmp_path / f"{len(strays)}.csv").write_text(text.replace("STRAY", '7" FRAME'))
+    tables = ingest.land_exports(read_export_folder(spark, str(tmp_path), whole_file_bytes), output)
+    names = rows_of(tables.read("raw_lines").groupBy("description").count())
+    assert names == [('7" FRAME', 3), ("MUG", 197)]
+    assert tables.read("quarantine").isEmpty()
+
+
+def test_any_mess_of_quotes_is_cut_alike_by_one_task_and_by_many(spark, monkeypatch):
+    draw = random.Random(0)
+    messes = ["".join(draw.choices('""",,aaaaé\n\n\n\n\r', k=n % 90)) for n in range(400)]
+    payloads = [f"{HEADER_LINE}\n{mess}".encode("utf-8-sig") for mess in messes]
+    deliveries = deliveries_of(spark, *payloads, *(mess.encode("latin-1") for mess in messes[:90]))
+    whole = export_records(deliveries).toArrow()
+    monkeypatch.setattr(exports, "ONE_TASK_BYTES", 3)
+    monkeypatch.setattr(large_exports, "BLOCK_BYTES", 4)
+    assert_same_rows(export_records(deliveries), whole)
+
+
+def test_payloads_in_many_files_are_scanned_once_and_not_shuffled(spark, tmp_path, capsys):
+    location = str(tmp_path / "deliveries")
+    payloads = [export_text([record()]).encode()] * 2 * spark.sparkContext.defaultParallelism
+    deliveries_of(spark, *payloads).write.option("maxRecordsPerFile", 1).parquet(location)
+    deliveries = spark.read.parquet(location)
+    records = exports.records_of_small(deliveries)
+    records.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
+    assert exports.records_set_aside(deliveries, records.where("status != 'ok'")) is None
+
+
+def test_an_empty_file_in_a_folder_is_quarantined_and_withdraws_its_lines(spark, tmp_path, output):
+    export = tmp_path / "inbox" / "shop [1] 5%.csv"
+    export.parent.mkdir()
+    for sent, n_records in enumerate([5, 3, None]):
+        export.write_text(export_text([record()] * n_records) if n_records else "")
+        os.utime(export, (0, 10**9 + sent))
+        deliveries = read_export_folder(spark, str(export.parent))
+        tables = export_upsert.upsert_exports(deliveries, output)
+        assert export_upsert.current_lines(tables).count() == (n_records or 0)
+    assert rows_of(tables.read("quarantine"), "reason") == [("empty_file",)]
+    assert rows_of(export_upsert.stored_files(tables), "n_deliveries", "n_lines") == [(3, 0)]

@@ -45,6 +45,9 @@ UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 # All repetition is possessive, so matching never backtracks or recurses, however long a field is.
 QUOTED = r'"(?:[^"]++|"")*+"'
 RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED}|"|\r(?!\n))++'
+# As RECORD, but a quoted field may still be open where the text ends.
+UNFINISHED_RECORD = RECORD.replace(QUOTED, r'"(?:[^"]++|"")*+(?:"|\z)')
+CLOSING_QUOTE = r'(?<!")(?:"")*+"'
 FIELD_AND_COMMA = rf"({QUOTED}|[^,]*+),"
 HEADER_RECORD = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in HEADER) + r"\z"
 
@@ -69,9 +72,13 @@ def decoded(data: Column, encoding: Column) -> Column:
     return F.when(encoding == UTF_8, data.cast("string")).otherwise(F.decode(data, LATIN_1))
 
 
-def split_records(text: Column) -> Column:
-    """The non-empty records of a text. A line break inside a quoted field does not end one."""
-    return F.regexp_extract_all(text, F.lit(RECORD), 0)
+def split_records(text: Column, unfinished: bool = False) -> Column:
+    """The non-empty records of a text. A line break inside a quoted field does not end one.
+
+    A quote opens such a field only at a field's start, and only if the field is closed again; in
+    an `unfinished` text, that is assumed. Any other quote is an ordinary character.
+    """
+    return F.regexp_extract_all(text, F.lit(UNFINISHED_RECORD if unfinished else RECORD), 0)
 
 
 def is_header(record: Column) -> Column:

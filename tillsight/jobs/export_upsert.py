@@ -2,29 +2,32 @@
 
 Three tables are published together, so a stopped run loses nothing and doubles nothing:
 
-* `ledger`: every delivery that has been loaded.
-* `clean_lines`: the purchases of each file's current delivery, partitioned by the `quarter` in
-  which it was received. A file that is sent again rewrites only the quarter it came from.
+* `ledger`: every delivery that has been loaded. It decides which one of a file is current.
+* `delivered_lines`: the purchases of the loaded deliveries. Read them through `current_lines`.
 * `quarantine`: the unreadable files and records of all loaded deliveries.
+
+A batch only appends, so a file that is sent again costs no more than a new one. Replaced lines
+leave the storage when small writes are merged.
 """
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import quarter_start
-from tillsight.jobs.ingest import STORED_CLEAN_COLUMNS
+from tillsight.jobs.ingest import STORED_CLEAN_COLUMNS, not_in_ledger
 from tillsight.operators import parsing
 from tillsight.plans.concurrency import side_by_side
-from tillsight.plans.joins import Join, broadcast_if_small, join_suited_to
-from tillsight.plans.scratch import materialize_by
+from tillsight.plans.joins import lookup_join
+from tillsight.plans.scratch import materialize, materialize_by
 from tillsight.schemas import DELIVERY_COLUMNS
 from tillsight.sources.exports import export_records, latest_deliveries
-from tillsight.sources.published import PublishedTables
+from tillsight.sources.published import PublishedTables, partitions_in
+
+LINES = "delivered_lines"
 
 
 def upsert_exports(
@@ -34,72 +37,58 @@ def upsert_exports(
 
     Deliveries may be offered again or out of order: an older one never replaces a newer one.
     """
+
+    def parse(records: DataFrame) -> DataFrame:
+        return parsing.text_of_faults_only(parsing.parse_purchases(records, time_format))
+
     tables = PublishedTables(deliveries.sparkSession, output)
-    if "ledger" in tables:
-        loaded = broadcast_if_small(tables.read("ledger").select("file_id"))
-        deliveries = deliveries.join(loaded, "file_id", "left_anti")
+    new = not_in_ledger(deliveries, tables)
     # All payloads are parsed in one pass, however the source table is laid out.
-    parsed = parsing.parse_purchases(export_records(deliveries), time_format)
-    sources = (parsing.text_of_faults_only(parsed), deliveries.select(*DELIVERY_COLUMNS))
-    records, arrivals = side_by_side(tables.spark, [partial(_by_quarter, s) for s in sources])
-
-    ledger = tables.read_or_empty("ledger", arrivals)
-    merge = partial(_merge_batch, tables, join_suited_to(ledger.union(arrivals).select("file_id")))
-    for quarter, rewritten in _batches(ledger, arrivals):
+    records = export_records(new, parse, _by_quarter)
+    arrivals = materialize(_with_quarter(new.select(*DELIVERY_COLUMNS)))
+    for quarter in partitions_in(arrivals, "quarter"):
         in_batch = F.col("quarter") == quarter
-        merge(records.where(in_batch), arrivals.where(in_batch), rewritten)
+        _merge_batch(tables, records.where(in_batch), arrivals.where(in_batch))
     if "ledger" not in tables:
         # Nothing has ever arrived. Readers still get their tables, empty.
-        merge(records, arrivals, rewritten=[])
+        _merge_batch(tables, records, arrivals)
     return tables
 
 
+def current_lines(tables: PublishedTables) -> DataFrame:
+    """The purchases in the current delivery of each file."""
+    return _without_replaced(tables.read(LINES), tables.read("ledger"))
+
+
 def stored_files(tables: PublishedTables) -> DataFrame:
     """Each file name with its current delivery, and the number and value of its stored lines."""
     revenue = F.sum("line_total").cast("double").alias("revenue")
-    lines = tables.read("clean_lines")
-    totals = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"), revenue)
+    totals = tables.read(LINES).groupBy("file_id").agg(F.count("*").alias("n_lines"), revenue)
     files = latest_deliveries(tables.read("ledger")).join(totals, "file_id", "left")
     return files.select("file_name", "file_id", "n_deliveries", "n_lines", "revenue").fillna(0)
 
 
+def _with_quarter(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("quarter", quarter_start("received_at"))
+
+
 def _by_quarter(frame: DataFrame) -> DataFrame:
-    return materialize_by(frame.withColumn("quarter", quarter_start("received_at")), "quarter")
+    return materialize_by(_with_quarter(frame), "quarter")
 
 
-def _batches(ledger: DataFrame, arrivals: DataFrame) -> list[tuple[date, list[date]]]:
-    """Each quarter with arrivals, and the quarters whose stored lines they may replace.
+def _without_replaced(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    replaced = ledger.select("file_id").subtract(latest_deliveries(ledger).select("file_id"))
+    return lookup_join(lines, materialize(replaced), "file_id", "left_anti")
 
-    For each file name, that is the quarter itself if the name was loaded in it before, and
-    otherwise the last earlier quarter with that name.
-    """
-    names = (
-        ledger.selectExpr("file_name", "quarter", "false AS is_new")
-        .union(arrivals.selectExpr("file_name", "quarter", "true"))
-        .groupBy("file_name", "quarter")
-        .agg(F.bool_or("is_new").alias("any_new"), F.bool_and("is_new").alias("all_new"))
-    )
-    previous = F.lag("quarter").over(Window.partitionBy("file_name").orderBy("quarter"))
-    replaces = F.when(F.col("all_new"), previous).otherwise(F.col("quarter"))
-    batches = names.withColumn("replaces", replaces).where("any_new").groupBy("quarter")
-    return sorted(batches.agg(F.collect_set("replaces")).collect())
-
-
-def _merge_batch(
-    tables: PublishedTables,
-    join: Join,
-    records: DataFrame,
-    arrivals: DataFrame,
-    rewritten: list[date],
-) -> None:
-    lines = records.where(parsing.is_line()).selectExpr(*STORED_CLEAN_COLUMNS, "quarter")
-    lines = lines.union(tables.read_or_empty("clean_lines", lines, rewritten))
-    current = latest_deliveries(arrivals.union(tables.read_or_empty("ledger", arrivals)))
-    tables.clear_partitions("clean_lines", rewritten)
+
+def _merge_batch(tables: PublishedTables, records: DataFrame, arrivals: DataFrame) -> None:
+    arrivals = arrivals.drop("quarter")
+    lines = records.where(parsing.is_line()).selectExpr(*STORED_CLEAN_COLUMNS)
+    ledger = arrivals.union(tables.read_or_empty("ledger", arrivals))
     appends = [
-        ("clean_lines", join(lines, current.select("file_id"), "file_id", "left_semi"), "quarter"),
-        ("ledger", arrivals.hint("rebalance")),
-        ("quarantine", parsing.quarantined(records).hint("rebalance")),
+        partial(tables.append, LINES, lines, fold=partial(_without_replaced, ledger=ledger)),
+        partial(tables.append, "ledger", arrivals.hint("rebalance")),
+        partial(tables.append, "quarantine", parsing.quarantined(records).hint("rebalance")),
     ]
-    side_by_side(tables.spark, [partial(tables.append, *table) for table in appends])
+    side_by_side(tables.spark, appends)
     tables.commit()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from tillsight.errors import UnreadableDateError
 from tillsight.operators import parsing
 from tillsight.operators.cleaning import CLEAN_COLUMNS, clean_lines, has_unreadable_customer, having
-from tillsight.schemas import SOURCE_COLUMNS
-from tillsight.sources.exports import export_records, only_latest
+from tillsight.plans.joins import broadcast_if_small
+from tillsight.schemas import DELIVERY_COLUMNS, SOURCE_COLUMNS
+from tillsight.sources import exports
 from tillsight.sources.published import PublishedTables, publish
 from tillsight.sources.tables import check_columns
 
@@ -37,6 +39,28 @@ def land_exports(deliveries: DataFrame, output: str) -> PublishedTables:
     return tables.commit()
 
 
+def land_new_exports(deliveries: DataFrame, output: str) -> PublishedTables:
+    """Append the deliveries that the `ledger` lacks to `raw_lines`, and enter them in it."""
+    tables = PublishedTables(deliveries.sparkSession, output)
+    new = not_in_ledger(deliveries, tables)
+    if new.select("file_id").isEmpty():
+        return tables
+    stage_raw_exports(new, tables, append=True)
+    tables.append("ledger", new.select(*DELIVERY_COLUMNS).hint("rebalance"))
+    return tables.commit()
+
+
+def not_in_ledger(deliveries: DataFrame, tables: PublishedTables) -> DataFrame:
+    """The deliveries that have not been loaded. Payloads older than all of them are not read."""
+    if "ledger" not in tables:
+        return deliveries
+    loaded = broadcast_if_small(tables.read("ledger").select("file_id"))
+    new = deliveries.join(loaded, "file_id", "left_anti")
+    # Spark can skip files by the time they were modified, and row groups by their ids.
+    order = "modified" if "modified" in deliveries.columns else "file_id"
+    return new.where(F.col(order) >= new.agg(F.min(order)).toArrow()[0][0].as_py())
+
+
 def clean_exports(
     deliveries: DataFrame, output: str, strict: bool = False, time_format: str | None = None
 ) -> PublishedTables:
@@ -51,26 +75,43 @@ def clean_exports(
 
 def stage_raw_exports(deliveries: DataFrame, tables: PublishedTables, append: bool = False) -> None:
     """The work of `land_exports`, for a job that commits by itself."""
-    parsed = parsing.parse_records(export_records(deliveries))
-    _stage_with_quarantine(parsed, tables, "raw_lines", RAW_COLUMNS, append)
+    _stage_parsed(deliveries, parsing.parse_records, tables, "raw_lines", RAW_COLUMNS, append)
 
 
 def stage_clean_exports(
     deliveries: DataFrame, tables: PublishedTables, strict: bool, time_format: str | None
 ) -> None:
     """The work of `clean_exports`, for a job that commits by itself."""
-    parsed = parsing.parse_purchases(export_records(only_latest(deliveries)), time_format)
-    _stage_with_quarantine(parsed, tables, "clean_lines", STORED_CLEAN_COLUMNS, append=False)
+    current = exports.only_latest(deliveries)
+    parse = partial(parsing.parse_purchases, time_format=time_format)
+    _stage_parsed(current, parse, tables, "clean_lines", STORED_CLEAN_COLUMNS, append=False)
     if strict:
         _refuse_bad_dates(tables.read("quarantine"))
 
 
-def _stage_with_quarantine(
-    parsed: DataFrame, tables: PublishedTables, name: str, columns: Sequence[str], append: bool
+def _stage_parsed(
+    deliveries: DataFrame,
+    parse: exports.Step,
+    tables: PublishedTables,
+    name: str,
+    columns: Sequence[str],
+    append: bool,
 ) -> None:
-    table = F.when(parsing.is_faulty(), "quarantine").when(parsing.is_line(), name)
-    routed = having(parsing.text_of_faults_only(parsed).withColumn("table", table), "table")
-    tables.write_routed(routed, {name: columns, "quarantine": parsing.QUARANTINE_COLUMNS}, append)
+    """Write lines and faults straight to their tables, first of small deliveries, then of large."""
+    table = (
+        F.when(F.col("status") == exports.SET_ASIDE, exports.SET_ASIDE)
+        .when(parsing.is_faulty(), "quarantine")
+        .when(parsing.is_line(), name)
+    )
+    shown = {name: columns, "quarantine": parsing.QUARANTINE_COLUMNS}
+
+    def routed(records: DataFrame) -> DataFrame:
+        parsed = parsing.text_of_faults_only(parse(records))
+        return having(parsed.withColumn("table", table), "table")
+
+    aside = tables.write_routed(routed(exports.records_of_small(deliveries)), shown, append)
+    if (rest := exports.records_set_aside(deliveries, aside)) is not None:
+        tables.write_routed(routed(rest), shown, append=True)
 
 
 def _refuse_bad_dates(quarantine: DataFrame) -> None:

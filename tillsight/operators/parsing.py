@@ -79,6 +79,11 @@ def is_line() -> Column:
     return (F.col("record_no") > 0) & ~is_faulty()
 
 
+def cleaning_faults(records: DataFrame) -> DataFrame:
+    """The files and records that `parse_purchases` finds a fault in."""
+    return parse_purchases(records).where(is_faulty())
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     """The faulty records, and the faulty files at `record_no` 0, each with its `reason`."""
     return parsed.where(is_faulty()).selectExpr(*QUARANTINE_COLUMNS)
@@ -89,7 +94,7 @@ def text_of_faults_only(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("record", F.when(is_faulty(), F.col("record")))
 
 
-def file_report(parsed: DataFrame) -> DataFrame:
+def file_report(records: DataFrame) -> DataFrame:
     """Each delivery's encoding and status, and what became of its records."""
     counts = {
         "n_records": F.col("record_no") > 0,
@@ -97,5 +102,5 @@ def file_report(parsed: DataFrame) -> DataFrame:
         "n_bad_numbers": F.col("reason").isin("bad_quantity", "bad_price"),
         "n_accepted": is_line(),
     }
-    files = parsed.groupBy("file_id", "file_name", "encoding", "status")
+    files = parse_records(records).groupBy("file_id", "file_name", "encoding", "status")
     return files.agg(*(F.count_if(test).alias(name) for name, test in counts.items()))

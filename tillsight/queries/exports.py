@@ -28,14 +28,12 @@ def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and records that cleaning the exports set aside, for their senders to correct."""
     deliveries = read_table(spark, data_dir, "export_files")
-    parsed = parsing.parse_purchases(export_records(only_latest(deliveries)))
-    return parsing.quarantined(parsed)
+    return parsing.quarantined(export_records(only_latest(deliveries), parsing.cleaning_faults))
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: its encoding, whether its header is right, and the fate of its records."""
-    records = export_records(read_table(spark, data_dir, "export_files"))
-    return parsing.file_report(parsing.parse_records(records))
+    return export_records(read_table(spark, data_dir, "export_files"), parsing.file_report)
 
 
 def upsert_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ file whose `status` is `ok` also yields a row for each `record` after the header
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,53 +20,58 @@ from tillsight.functions import csv_text
 from tillsight.functions.dates import utc_clock
 from tillsight.plans.evaluation import evaluated_once
 from tillsight.plans.joins import broadcast_if_small
-from tillsight.schemas import RECORD_COLUMNS
-from tillsight.sources.large_exports import records_of_large_files
-from tillsight.sources.tables import file_stream
-
-# A file in a folder is read in one piece up to this size, and by many tasks beyond it.
-WHOLE_FILE_BYTES = 64 * 2**20
-# The records of a payload are parsed by one task up to this size, and in runs by many beyond it.
-ONE_TASK_BYTES = 8 * 2**20
-RECORDS_PER_RUN = 1024
-FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+from tillsight.plans.scratch import materialize
+from tillsight.schemas import RECORD_COLUMNS, small_frame
+from tillsight.sources.folders import describe_file
+from tillsight.sources.large_exports import records_of_large
+
+# A delivery is cut into records by one task up to this size, and by many beyond it.
+ONE_TASK_BYTES = 16 * 2**20
+SET_ASIDE = "set_aside"
 FOLDER_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def read_export_folder(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, whole_file_bytes: int = ONE_TASK_BYTES
 ) -> DataFrame:
-    """The non-empty CSV files under a folder as deliveries, named by their paths."""
+    """The CSV files under a folder as deliveries, each identified by its path and its time.
+
+    Small files get a `payload`. Large ones get a `path` instead, and are not read yet.
+    """
     try:
         files = spark.read.load(folder, "binaryFile", **FOLDER_OPTIONS)
     except AnalysisException as error:
         raise TableError("export_files", f"is missing or unreadable at {folder}") from error
-    return _as_deliveries(files, whole_file_bytes)
-
-
-def stream_export_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow a folder as CSV files are moved into it."""
-    reader = file_stream(spark, files_per_batch)
-    files = reader.load(folder, "binaryFile", FILE_SCHEMA, **FOLDER_OPTIONS)
-    return _as_deliveries(files, WHOLE_FILE_BYTES)
-
-
-def _as_deliveries(files: DataFrame, whole_file_bytes: int) -> DataFrame:
-    """Small files get a `payload`. Large ones get a `path` instead, and are not read yet."""
     delivery = [
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.xxhash64("path", "modified", "length").alias("file_id"),
         F.col("path").alias("file_name"),
-        utc_clock(F.col("modificationTime")).alias("received_at"),
+        utc_clock(F.col("modified")).alias("received_at"),
+        "modified",
     ]
+    is_small = F.col("length") <= min(whole_file_bytes, ONE_TASK_BYTES)
+    dated = files.withColumn("modified", F.col("_metadata.file_modification_time"))
+    small = dated.where(is_small).drop("modificationTime").unionByName(_empty_files(files))
+    small = small.select(*delivery, F.col("content").alias("payload"))
     uri = F.col("_metadata.file_path").alias("uri")
-    is_small = F.col("length") <= whole_file_bytes
-    small = files.where(is_small).select(*delivery, F.col("content").alias("payload"))
-    large = files.where(~is_small).select(*delivery, "path", uri)
+    large = dated.where(~is_small).select(*delivery, "path", uri)
     return small.unionByName(large, allowMissingColumns=True)
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files that Spark has listed but gives no row for, because they have no bytes."""
+    spark = files.sparkSession
+    listed = small_frame(spark, zip(files.inputFiles()), {"uri": "string"})
+    listed = listed.select(F.replace("uri", F.lit(":///"), F.lit(":/")))
+    unread = listed.subtract(files.select("_metadata.file_path")).toLocalIterator()
+    columns = {"path": "string", "modified": "bigint", "length": "bigint"}
+    described = small_frame(spark, (describe_file(spark, uri) for (uri,) in unread), columns)
+    return described.where("length = 0").selectExpr(
+        "path", "timestamp_millis(modified) AS modified", "length", "X'' AS content"
+    )
+
+
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per `file_name`: its current `file_id` and `received_at`, and its `n_deliveries`."""
     latest = F.max(F.struct("received_at", "file_id"))
@@ -81,42 +88,51 @@ def only_latest(deliveries: DataFrame) -> DataFrame:
     return deliveries.join(current, "file_id", "left_semi")
 
 
-def export_records(deliveries: DataFrame) -> DataFrame:
-    """The `RECORD_COLUMNS` of all deliveries, as described at the top of this module."""
-    if "path" not in deliveries.columns:
-        return _records_of_payloads(deliveries)
-    small = _records_of_payloads(deliveries.where(F.isnull("path")))
-    large = deliveries.where(F.isnotnull("path")).drop("payload")
-    return small if large.isEmpty() else small.unionByName(records_of_large_files(large))
+def export_records(
+    deliveries: DataFrame, derive: Step = lambda records: records, store: Step = materialize
+) -> DataFrame:
+    """What `derive` makes of the `RECORD_COLUMNS` of all deliveries, kept by `store`.
+
+    The payloads are scanned once; a second stage runs only if a large one was set aside. `derive`
+    must keep the `file_id` and `status` of every file that is not `ok`.
+    """
+    first = store(derive(records_of_small(deliveries)))
+    is_aside = F.col("status") == SET_ASIDE
+    rest = records_set_aside(deliveries, first.where(is_aside))
+    return first if rest is None else first.where(~is_aside).unionByName(store(derive(rest)))
 
 
-def _records_of_payloads(deliveries: DataFrame) -> DataFrame:
-    """Records stay in the task that read them, unless that would leave the parsing to a few tasks.
+def records_of_small(deliveries: DataFrame) -> DataFrame:
+    """The first stage. A large delivery yields only its file's row, with status `SET_ASIDE`.
 
-    That is so for a huge payload, and for all payloads if they lie in fewer files than cores.
+    Records stay in the task that read them. Payloads are dealt out if they lie in few files.
     """
+    payload = F.when(F.octet_length("payload") <= ONE_TASK_BYTES, F.col("payload"))
+    small = deliveries.withColumn("payload", payload)
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
-
-    def dealt_out(some: DataFrame) -> DataFrame:
-        run = F.expr(f"record_no div {RECORDS_PER_RUN}")
-        return _split(some).repartition(cores, "file_id", run)
-
     if len(deliveries.inputFiles()) < cores:
-        return dealt_out(deliveries)
-    is_huge = F.octet_length("payload") > ONE_TASK_BYTES
-    return _split(deliveries.where(~is_huge)).union(dealt_out(deliveries.where(is_huge)))
-
+        small = small.repartition(cores, "file_id")
 
-def _split(deliveries: DataFrame) -> DataFrame:
     encoding = csv_text.encoding_name(csv_text.is_utf8(F.col("payload")))
     text = csv_text.decoded(csv_text.without_byte_order_mark("payload"), F.col("encoding"))
     header = F.get("records", 0)
+    status = F.when(F.isnull("payload"), SET_ASIDE).otherwise(csv_text.file_status(header))
     wanted = F.when(F.col("status") == "ok", F.col("records")).otherwise(F.array(header))
     return (
-        deliveries.withColumn("encoding", evaluated_once(encoding))
+        small.withColumn("encoding", evaluated_once(encoding))
         .withColumn("records", evaluated_once(csv_text.split_records(text)))
-        .withColumn("status", evaluated_once(csv_text.file_status(header)))
+        .withColumn("status", evaluated_once(status))
         .select("*", F.posexplode(wanted).alias("record_no", "record"))
         .withColumn("record_no", F.col("record_no").cast("long"))
         .selectExpr(*RECORD_COLUMNS)
     )
+
+
+def records_set_aside(deliveries: DataFrame, aside: DataFrame) -> DataFrame | None:
+    """The second stage, for the `file_id`s in the stored table `aside`, if it has any."""
+    lowest, highest = aside.agg(F.min("file_id"), F.max("file_id")).first()
+    if lowest is None:
+        return None
+    in_range = deliveries.where(F.col("file_id").between(lowest, highest))
+    wanted = broadcast_if_small(aside.select("file_id"))
+    return records_of_large(in_range.join(wanted, "file_id", "left_semi"))

@@ -41,5 +41,18 @@ class Folder:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)
 
+    def put_in_place(self, staged: str, name: str, archive: str) -> bool:
+        """Rename `staged` to `name`. What was there before is kept under the name `archive`."""
+        target = self._path(name)
+        is_free = not self._files.exists(target) or self._files.rename(target, self._path(archive))
+        return is_free and self._files.rename(self._path(staged), target)
+
     def _path(self, relative: str) -> JavaObject:
         return self._as_path(f"{self.location}/{relative}")
+
+
+def describe_file(spark: SparkSession, uri: str) -> tuple[str, int, int]:
+    """The path of a file, when it was modified in milliseconds since 1970, and its length."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return status.getPath().toString(), status.getModificationTime(), status.getLen()

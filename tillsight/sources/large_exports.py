@@ -1,103 +1,139 @@
-"""Cutting CSV files of any size into records, with many tasks per file.
+"""Cutting large deliveries into records with many tasks, by the same rule as small ones.
 
-A line starts a record if an even number of quotes comes before it. Each block of a file counts its
-records twice: as if it began outside quotes, and as if it began inside. Running totals over the
-blocks then show which count is right, and how many records lie in earlier blocks. This relies on
-fields with a quote being quoted themselves, as the export format requires.
-
-Only the lines of records that hold a line break are shuffled.
+A delivery is cut into blocks of whole lines. Each block works out whether it would end inside a
+quoted field, both if it began outside of one and if it began inside. Those few flags show how every
+block really begins, and then each block is split like a small file. Only the records that cross
+from one block into the next are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillsight.functions import csv_text
-from tillsight.kernels.quotes import COUNTED_COLUMNS, count_within_blocks
+from tillsight.kernels.blocks import BLOCK_COLUMNS, cut_payloads, join_lines
+from tillsight.plans.evaluation import evaluated_once
 from tillsight.plans.joins import lookup_join
 from tillsight.plans.scratch import materialize
-from tillsight.plans.tasks import keyed_schema
+from tillsight.plans.tasks import spread_by
 from tillsight.schemas import DELIVERY_COLUMNS, RECORD_COLUMNS
 
+BLOCK_BYTES = 2**20
 GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
-def records_of_large_files(files: DataFrame) -> DataFrame:
-    """The `RECORD_COLUMNS` of deliveries that have a `path` and `uri` in place of a payload."""
-    lines = materialize(_counted_lines(files))
-    blocks = materialize(_block_offsets(lines).join(files.select(*DELIVERY_COLUMNS), "file_id"))
-    placed = lookup_join(lines.drop("file_id"), blocks, "block").withColumns(
-        {
-            "record_no": F.col("records_before") + _starts_so_far() - 1,
-            "record": csv_text.decoded(F.col("line"), F.col("encoding")),
-            "in_quotes": F.expr("(quotes_before % 2 = 1) != opens_in_quotes"),
-        }
+def records_of_large(deliveries: DataFrame) -> DataFrame:
+    """The `RECORD_COLUMNS` of deliveries that have a `payload`, or a `path` and `uri` instead."""
+    place = F.struct("file_id", "split", "offset").alias("block")
+    blocks = materialize(_blocks(deliveries).select(place, "bytes"))
+    split = lookup_join(blocks, materialize(_quote_states(blocks)), "block")
+    text = _resumed(csv_text.decoded(F.col("bytes"), F.col("encoding")), F.col("opens_inside"))
+    records = F.when(F.col("ends_inside"), csv_text.split_records(text, unfinished=True))
+    records = records.otherwise(csv_text.split_records(text))
+    split = split.withColumn("records", evaluated_once(records)).drop("bytes")
+
+    numbered = materialize(_numbered(split).join(deliveries.select(*DELIVERY_COLUMNS), "file_id"))
+    empty = numbered.where("status = 'empty'").withColumns(
+        {"record_no": F.col("records_before"), "record": F.lit(None)}
     )
-    in_body = F.expr("record_no > 0 AND status = 'ok'")
-    is_part = in_body & F.expr("in_quotes OR quotes % 2 = 1")
-    # The row that stands for a file holds only its first line, whatever follows.
-    is_wanted = in_body | F.expr("record_no = 0 AND NOT in_quotes")
-    single = placed.where(is_wanted & ~is_part & F.col("is_filled")).select(*RECORD_COLUMNS)
-    records = single.unionByName(_joined_lines(placed.where(is_part)))
-    return records.withColumn("record", _without_return(F.col("record")))
+    whole = _whole_records(lookup_join(split.drop("encoding"), numbered, "block"))
+    return whole.union(empty.select(*RECORD_COLUMNS).distinct())
 
 
-def _counted_lines(files: DataFrame) -> DataFrame:
-    """The undecoded bytes of each `line`, with where it lies and the running counts of its block.
+def _blocks(deliveries: DataFrame) -> DataFrame:
+    payload = csv_text.without_byte_order_mark("payload").alias("payload")
+    payloads = deliveries.where(F.isnotnull("payload")).select("file_id", payload)
+    cut = partial(cut_payloads, block_bytes=BLOCK_BYTES)
+    blocks = payloads.mapInArrow(cut, f"file_id long, {BLOCK_COLUMNS}")
+    blocks = spread_by(blocks, "file_id", "offset")
+    if "path" not in deliveries.columns:
+        return blocks
 
-    The list of files is collected and broadcast; Spark holds it anyway once it lists a folder.
-    """
+    # Spark's reader takes a list of paths. Its own listing of the folder holds them all already.
+    files = materialize(deliveries.where(F.isnotnull("path")).select("path", "uri", "file_id"))
     paths = [row.path.translate(GLOB_ESCAPES) for row in files.select("path").collect()]
-    text = files.sparkSession.read.text(paths, lineSep="\n").select(
+    lines = deliveries.sparkSession.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("first_byte"),
-        F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("line"),
     )
-    named = text.join(F.broadcast(files.select("uri", "file_id")), "uri").drop("uri")
-    lines = named.withColumn("block", F.concat_ws(" ", "file_id", "first_byte"))
-    schema = keyed_schema(lines, lines.columns, COUNTED_COLUMNS)
-    return lines.mapInArrow(count_within_blocks, schema)
-
-
-def _starts_so_far() -> Column:
-    return F.expr("if(opens_in_quotes, starts_if_inside, starts_if_outside)")
-
-
-def _block_offsets(lines: DataFrame) -> DataFrame:
-    """Per block: whether it `opens_in_quotes`, the `records_before` it, and facts of its file."""
-    is_first = F.expr("is_filled AND starts_if_outside + starts_if_inside = 1")
-    is_header = csv_text.is_header(_without_return(F.decode("line", csv_text.LATIN_1)))
-    blocks = lines.groupBy("block", "file_id", "first_byte").agg(
-        F.sum("quotes").alias("quotes"),
-        F.max("starts_if_outside").alias("starts_if_outside"),
-        F.max("starts_if_inside").alias("starts_if_inside"),
-        F.bool_and(csv_text.is_utf8(F.col("line"))).alias("is_utf8"),
-        F.bool_or(F.when(is_first, is_header)).alias("starts_with_header"),
+    join = partial(join_lines, block_bytes=BLOCK_BYTES)
+    read = lookup_join(lines.mapInArrow(join, f"uri string, {BLOCK_COLUMNS}"), files, "uri")
+    return blocks.union(read.select(*blocks.columns))
+
+
+def _quote_states(blocks: DataFrame) -> DataFrame:
+    """Whether each block `opens_inside` and `ends_inside` a field, and its file's `encoding`."""
+    text = F.decode("bytes", csv_text.LATIN_1)
+
+    def ends_inside(opens_inside: bool) -> Column:
+        records = csv_text.split_records(_resumed(text, F.lit(opens_inside)), unfinished=True)
+        return F.try_element_at(records, F.lit(-1)).endswith("\n").eqNullSafe(True)
+
+    flags = blocks.select(
+        "block",
+        ends_inside(False).alias("if_outside"),
+        ends_inside(True).alias("if_inside"),
+        text.rlike(csv_text.CLOSING_QUOTE).alias("can_close"),
+        csv_text.is_utf8(F.col("bytes")).alias("is_utf8"),
+    )
+    # A block sets the state, keeps it or flips it. So only the flips since the last setter count.
+    flipped = F.count_if(F.expr("if_outside AND NOT if_inside")).over(_in_order()) % 2 == 1
+    flags = flags.withColumn("flipped", flipped)
+    setting = F.expr("if(if_outside = if_inside, if_outside != flipped, NULL)")
+    is_open = F.last(setting, True).over(_in_order()).eqNullSafe(True) != F.col("flipped")
+    last_closer = F.max(F.when(F.col("can_close"), F.col("block"))).over(_whole_file())
+    return flags.select(
+        "block",
+        (is_open & (F.col("block") < last_closer)).eqNullSafe(True).alias("ends_inside"),
+        csv_text.encoding_name(F.bool_and("is_utf8").over(_whole_file())).alias("encoding"),
+    ).withColumn("opens_inside", F.lag("ends_inside", 1, False).over(_in_order()))
+
+
+def _numbered(split: DataFrame) -> DataFrame:
+    """For each block, how many records start before it, and its file's `status`."""
+    counts = split.select(
+        "block",
+        "encoding",
+        F.expr("size(records) - int(opens_inside)").alias("n_started"),
+        F.nullif(csv_text.file_status(F.get("records", 0)), F.lit("empty")).alias("status"),
     )
-    so_far = Window.partitionBy("file_id").orderBy("first_byte")
-    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    has_header = F.first("starts_with_header", ignorenulls=True).over(whole_file)
-    # After a stray quote, the whole rest of the file would be taken for one record.
-    has_stray_quote = F.sum("quotes").over(whole_file) % 2 == 1
-    status = F.when(~has_header, "bad_header").when(has_stray_quote, "stray_quote").otherwise("ok")
-    opens_in_quotes = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1
-    return blocks.withColumn("opens_in_quotes", opens_in_quotes).select(
+    return counts.select(
         "block",
-        "file_id",
-        "opens_in_quotes",
-        (F.sum(_starts_so_far()).over(so_far) - _starts_so_far()).alias("records_before"),
-        csv_text.encoding_name(F.bool_and("is_utf8").over(whole_file)).alias("encoding"),
-        status.alias("status"),
+        "block.file_id",
+        "encoding",
+        (F.sum("n_started").over(_in_order()) - F.col("n_started")).alias("records_before"),
+        F.coalesce(F.first("status", True).over(_whole_file()), F.lit("empty")).alias("status"),
     )
 
 
-def _joined_lines(parts: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("first_byte", "place", "record")))
-    records = parts.groupBy(*(column for column in RECORD_COLUMNS if column != "record"))
-    return records.agg(F.array_join(in_order["record"], "\n").alias("record"))
+def _whole_records(split: DataFrame) -> DataFrame:
+    parts = split.withColumn("n_parts", F.size("records"))
+    parts = parts.select("*", F.posexplode("records").alias("place", "record")).withColumns(
+        {
+            "record_no": F.expr("records_before + place - int(opens_inside)"),
+            "record": F.expr("if(opens_inside AND place = 0, substring(record, 2), record)"),
+            "crosses": F.expr("opens_inside AND place = 0 OR ends_inside AND place = n_parts - 1"),
+        }
+    )
+    parts = parts.where("status = 'ok' OR record_no = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "record")))["record"]
+    crossing = parts.where("(opens_inside OR ends_inside) AND crosses")
+    joined = crossing.groupBy(*(column for column in RECORD_COLUMNS if column != "record"))
+    joined = joined.agg(F.array_join(in_order, "").alias("record"))
+    return parts.where("NOT crosses").select(*RECORD_COLUMNS).unionByName(joined)
+
+
+def _resumed(text: Column, opens_inside: Column) -> Column:
+    return F.when(opens_inside, F.concat(F.lit('"'), text)).otherwise(text)
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("block.file_id").orderBy("block")
 
 
-def _without_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _whole_file() -> WindowSpec:
+    return _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.jobs.ingest import stage_raw_exports
-from tillsight.streaming.runner import publish_batches
+from tillsight.jobs.ingest import land_new_exports, stage_raw_exports
+from tillsight.sources.exports import read_export_folder
+from tillsight.streaming.runner import poll, publish_batches
 
 
 def land_exports(deliveries: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append each delivery once: its readable records to `raw_lines`, the rest to `quarantine`."""
     return publish_batches(deliveries, partial(stage_raw_exports, append=True), output, every)
+
+
+def land_folder(
+    spark: SparkSession, folder: str, output: str, every: str | None = None
+) -> StreamingQuery:
+    """As `land_exports`, for CSV files that are moved into a folder, or over an earlier file.
+
+    The folder is listed anew for each batch, because Spark's file source never reads a path twice.
+    """
+    return poll(spark, lambda: land_new_exports(read_export_folder(spark, folder), output), every)

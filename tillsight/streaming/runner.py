@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsight.errors import TillsightError
+from tillsight.plans.scratch import scratch_folder
 from tillsight.sources.published import PublishedTables
 
 BatchStep = Callable[[DataFrame, PublishedTables], None]
@@ -63,6 +64,13 @@ def publish_batches(
         return _start(writer, output, every)
 
 
+def poll(spark: SparkSession, job: Callable[[], object], every: str | None) -> StreamingQuery:
+    """Run a job that keeps track of its own progress at an interval or, without one, once."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(lambda tick, batch_id: job())
+    return _start(writer, scratch_folder(spark, "ticks"), every)
+
+
 def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Run at an interval such as `1 minute` or, without one, until the input is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
