@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tillsight.sources.published import PublishedTables
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of DuckDB's SQL over the tables of a data folder."""
@@ -26,6 +28,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_added(before: PublishedTables, after: PublishedTables, name: str) -> int:
+    """How many rows a table has gained, provided that none of its files was rewritten."""
+    assert set(before.folders(name)) <= set(after.folders(name))
+    return after.read(name).count() - before.read(name).count()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns, types and rows. Doubles may differ by rounding."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -2,12 +2,15 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparison import assert_same_rows, rows_of, run_sql
+from tests.support import samples
+from tests.support.comparison import assert_same_rows, rows_added, rows_of, run_sql
 from tests.support.faults import stopped_at_commit
 from tillsight.functions.money import as_doubles
-from tillsight.jobs import export_upsert, history, restatement, rfm_increments, training
+from tillsight.jobs import export_upsert, history, list_refresh, restatement, rfm_increments
+from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.rfm import monthly_snapshots
 from tillsight.operators.similarity import build_recommender
 from tillsight.queries import customers_sql, exports_sql, sales_sql, segments_sql
@@ -18,7 +21,7 @@ from tillsight.sources.tables import read_table
 
 
 def assert_holds_current_exports(tables, data_dir):
-    lines = tables.read("clean_lines").drop("quarter")
+    lines = export_upsert.current_lines(tables)
     assert_same_rows(lines, run_sql(exports_sql.CLEAN_CSV_EXPORTS, data_dir))
     files = export_upsert.stored_files(tables)
     assert_same_rows(files, run_sql(exports_sql.UPSERT_CSV_EXPORTS, data_dir))
@@ -55,18 +58,67 @@ def test_features_take_up_a_month_where_the_last_run_left_it(spark, odd_data, ou
 
 
 def test_a_load_restates_only_its_own_months_and_only_once(spark, odd_data, output):
-    loads = restatement.revenue_by_load(read_lines(spark, odd_data))
-    is_june = F.col("load_month_end") == date(2023, 6, 30)
-    before = restatement.apply_loads(loads.where(~is_june), output)
-    after = restatement.apply_loads(loads.where(is_june), output)
+    lines = read_lines(spark, odd_data)
+    is_june = F.expr("loaded_at >= '2023-06-01' AND loaded_at < '2023-07-01'")
+    before = restatement.restate_revenue(lines.where(~is_june), output)
+    after = restatement.restate_revenue(lines.where(is_june), output)
 
     rewritten = set(after.folders("monthly_totals")) - set(before.folders("monthly_totals"))
-    assert len(rewritten) == loads.where(is_june).count()
     corrections = as_doubles(after.read("corrections"), "revenue_added", "revenue_to_date")
+    assert len(rewritten) == corrections.where("load_month_end = '2023-06-30'").count()
     assert_same_rows(corrections, run_sql(sales_sql.RESTATE_MONTHLY_REVENUE, odd_data))
     with_sales = run_sql(f"FROM ({sales_sql.MONTHLY_REVENUE}) WHERE revenue > 0", odd_data)
     assert_same_rows(as_doubles(after.read("monthly_totals"), "revenue"), with_sales)
-    assert restatement.apply_loads(loads, output).version == after.version
+    assert restatement.restate_revenue(lines, output).version == after.version
+
+
+@pytest.mark.parametrize("second_part", ["just the rest", "everything"])
+def test_loads_that_come_in_parts_and_out_of_order_lose_nothing(
+    spark, odd_data, tmp_path, second_part
+):
+    rows = samples.odd_tables()["invoice_lines"]
+    if second_part == "everything":
+        parts = rows[::2], rows
+    else:
+        is_first = [row["quantity"] == 2 or row["loaded_at"].year > 2023 for row in rows]
+        parts = [[row for row, first in zip(rows, is_first) if first == turn] for turn in (1, 0)]
+    for part in parts:
+        lines = clean_lines(samples.frame(spark, "invoice_lines", part))
+        merged = rfm_increments.merge_new_loads(lines, f"{tmp_path}/features", FIRST_NEW_LOAD)
+        restated = restatement.restate_revenue(lines, f"{tmp_path}/revenue")
+
+    features = as_doubles(rfm_increments.stored_features(merged, FIRST_NEW_LOAD), "monetary")
+    assert_same_rows(features, run_sql(customers_sql.MERGE_RFM_INCREMENTS, odd_data))
+    corrections = as_doubles(restated.read("corrections"), "revenue_added", "revenue_to_date")
+    assert_same_rows(corrections, run_sql(sales_sql.RESTATE_MONTHLY_REVENUE, odd_data))
+
+
+def test_one_new_line_writes_one_row_and_rewrites_nothing(spark, gift_shop, tmp_path):
+    new = clean_lines(samples.frame(spark, "invoice_lines", [samples.line(customer_id="104")]))
+    before, after = (
+        rfm_increments.merge_new_loads(lines, f"{tmp_path}/features", FIRST_NEW_LOAD)
+        for lines in (gift_shop, new)
+    )
+    assert [rows_added(before, after, name) for name in ("customers", "invoices")] == [1, 1]
+
+    versions = []
+    for lines in (gift_shop, new):
+        list_refresh.refresh_recommendations(lines, f"{tmp_path}/lists")
+        versions.append(PublishedTables(spark, f"{tmp_path}/lists"))
+    assert [rows_added(*versions, name) for name in ("line_counts", "first_purchases")] == [1, 1]
+    rebuilt = build_recommender(gift_shop.union(new))
+    assert_same_rows(versions[-1].read("recommendations"), rebuilt.lists)
+
+
+def test_a_file_that_is_sent_again_rewrites_no_other(spark, output):
+    payload = samples.export_text([["1", "S1", "MUG", 2, "", "2.5", "7", "UK"]]).encode()
+    rows = [samples.delivery(n, payload, f"{n % 3}.csv") for n in range(4)]
+    before, after = (
+        export_upsert.upsert_exports(samples.frame(spark, "export_files", rows[:n]), output)
+        for n in (3, 4)
+    )
+    assert rows_added(before, after, export_upsert.LINES) == 1
+    assert rows_of(export_upsert.current_lines(after), "file_id") == [(1,), (2,), (3,)]
 
 
 def test_one_month_of_snapshots_can_be_replaced(gift_shop, output):
@@ -87,14 +139,17 @@ def test_segment_history_grows_month_by_month_and_merges_each_once(spark, odd_da
     assert history.update_segment_history(scored, output).version == tables.version
 
 
-def test_refreshed_lists_equal_a_rebuild(spark, gift_shop, output):
-    training.build_recommendations(gift_shop.where("description != 'FRAME'"), output)
-    lines = gift_shop.where("description != 'CAFÉ SIGN' AND customer_id != '105'")
-    changes = training.refresh_recommendations(lines, output)
+def test_refreshed_lists_equal_a_rebuild_while_products_enter_and_leave(spark, odd_data, output):
+    lines = read_lines(spark, odd_data)
+    is_new = F.col("loaded_at") >= "2023-04-01"
+    list_refresh.refresh_recommendations(lines.where(~is_new), output, catalog_size=45)
+    with stopped_at_commit(2):
+        list_refresh.refresh_recommendations(lines.where(is_new), output, catalog_size=45)
+    changes = list_refresh.refresh_recommendations(lines.where(is_new), output, catalog_size=45)
     assert set(rows_of(changes, "change")) == {("insert",), ("update",), ("delete",)}
 
-    saved, rebuilt = PublishedTables(spark, output), build_recommender(lines)
+    saved, rebuilt = PublishedTables(spark, output), build_recommender(lines, 45)
     assert_same_rows(saved.read("recommendations"), rebuilt.lists)
     assert_same_rows(saved.read("catalog"), rebuilt.catalog)
-    assert training.refresh_recommendations(lines, output).isEmpty()
+    assert list_refresh.refresh_recommendations(lines, output, catalog_size=45).isEmpty()
     assert PublishedTables(spark, output).version == saved.version

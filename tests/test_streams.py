@@ -1,6 +1,7 @@
 """Streams end up like their batch queries, whatever the order of arrival, and across restarts."""
 
 import os
+import time
 from datetime import date
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force, samples
 from tests.support.brute_force import Z_COLUMNS
-from tests.support.comparison import assert_same_rows, rows_of, run_sql
+from tests.support.comparison import assert_same_rows, rows_added, rows_of, run_sql
 from tests.support.faults import stopped_at_commit
 from tests.support.samples import line
 from tillsight.functions.money import as_doubles
@@ -19,7 +20,7 @@ from tillsight.operators.catalog import Catalog
 from tillsight.operators.similarity import build_recommender
 from tillsight.queries import segments_sql, streams_sql
 from tillsight.queries.inputs import read_advising_model, read_lines
-from tillsight.sources.exports import read_export_folder, stream_export_folder
+from tillsight.sources.exports import read_export_folder
 from tillsight.sources.models import published_model
 from tillsight.sources.published import PublishedTables
 from tillsight.sources.tables import stream_input, table_path
@@ -147,11 +148,29 @@ def test_a_late_line_reranks_the_windows_around_it_across_a_month_end(spark, tmp
 def test_customer_segments(publish_with_crashes, odd_data, model):
     tables = publish_with_crashes("invoice_lines", customers.track_segments, model)
     expected = run_sql(streams_sql.STREAM_CUSTOMER_SEGMENTS, odd_data)
-    stored = as_doubles(tables.read("customers"), "monetary")
-    assert_same_rows(stored.select(expected.schema.names), expected)
+    assert_same_rows(as_doubles(customers.stored_segments(tables), "monetary"), expected)
+
+
+@pytest.mark.parametrize("stream", ["segments", "centres", "shared buyers"])
+def test_a_batch_of_one_line_writes_one_row(spark, gift_shop, model, tmp_path, output, stream):
+    start, static, table = {
+        "segments": (customers.track_segments, model, "customers"),
+        "centres": (customers.track_centres, model, "customers"),
+        "shared buyers": (
+            cooccurrence.track_shared_buyers,
+            Catalog.most_popular(gift_shop),
+            "pair_counts",
+        ),
+    }[stream]
+    feed, versions = Feed(spark, tmp_path, "invoice_lines"), []
+    for lines in (samples.gift_shop_lines(), [line(customer_id="900")]):
+        feed.deliver(samples.arrow_table("invoice_lines", lines))
+        start(feed.stream, static, output).awaitTermination()
+        versions.append(PublishedTables(spark, output))
+    assert rows_added(*versions, table) == 1
 
 
-def test_each_batch_gives_a_model_version_that_fits_everyone(publish_with_crashes, odd_data, model):
+def test_each_batch_gives_a_model_that_is_one_step_further(publish_with_crashes, odd_data, model):
     tables = publish_with_crashes("invoice_lines", customers.track_centres, model)
     versions = rows_of(tables.read("centre_history"), "version", "cluster_id")
     assert versions == [(version, cluster) for version in (1, 2, 3) for cluster in model.centres]
@@ -159,8 +178,10 @@ def test_each_batch_gives_a_model_version_that_fits_everyone(publish_with_crashe
     latest = published_model(tables)
     assert (latest.scaler, latest.labels) == (model.scaler, model.labels)
     points = run_sql(segments_sql.ASSIGN_SEGMENTS, odd_data).to_pandas()[Z_COLUMNS].to_numpy()
-    _, iterations = brute_force.lloyd(points, np.array(list(latest.centres.values())))
-    assert iterations == 1
+    previous = rows_of(tables.read("centre_history").where("version = 2"), "cluster_id", *Z_COLUMNS)
+    nearest = brute_force.distances(points, np.array(previous)[:, 1:]).argmin(1)
+    for place in set(nearest):
+        assert latest.centres[previous[place][0]] == pytest.approx(points[nearest == place].mean(0))
 
 
 def test_shared_buyers(spark, publish_with_crashes, odd_data):
@@ -178,16 +199,29 @@ def test_deliveries_land_once(publish_with_crashes, odd_data):
 def test_a_running_stream_picks_up_csv_files_however_old(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    query = exports.land_exports(stream_export_folder(spark, str(inbox)), output, "1 second")
+    query = exports.land_folder(spark, str(inbox), output, "1 second")
     try:
         for years_old, row in enumerate(samples.odd_tables()["export_files"][:3]):
             arriving = tmp_path / f"{years_old}.csv"
             arriving.write_bytes(row["payload"])
             os.utime(arriving, (0, arriving.stat().st_mtime - years_old * 365 * 86400))
             (inbox / arriving.name).hardlink_to(arriving)
-            query.processAllAvailable()
+            deadline = time.monotonic() + 120
+            while PublishedTables(spark, output).version <= years_old:
+                assert not query.awaitTermination(1) and time.monotonic() < deadline
     finally:
         query.stop()
     at_once = land_exports(read_export_folder(spark, str(inbox)), str(tmp_path / "at-once"))
     for name in ("raw_lines", "quarantine"):
         assert_same_rows(PublishedTables(spark, output).read(name), at_once.read(name))
+
+
+def test_a_file_that_is_sent_again_lands_beside_the_first(spark, tmp_path, output):
+    export = tmp_path / "inbox" / "a.csv"
+    export.parent.mkdir()
+    for n_records in (3, 5):
+        export.write_text(samples.export_text([["1", "S1", "MUG"]] * n_records))
+        exports.land_folder(spark, str(export.parent), output).awaitTermination()
+    exports.land_folder(spark, str(export.parent), output).awaitTermination()
+    tables = PublishedTables(spark, output)
+    assert (tables.read("raw_lines").count(), tables.version) == (8, 2)

@@ -12,40 +12,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_end
+from tillsight.jobs.increments import line_marks, record_applied, unapplied_lines
 from tillsight.operators.cleaning import having
 from tillsight.plans.concurrency import side_by_side
-from tillsight.plans.joins import upsert
 from tillsight.plans.scratch import materialize
 from tillsight.sources.published import PublishedTables, partitions_in
 
 
-def revenue_by_load(lines: DataFrame) -> DataFrame:
-    """The exact `revenue_added` to each sales month by each month of loading, from one scan."""
-    loads = having(lines, "invoice_ts").groupBy(
-        month_end("invoice_ts").alias("month_end"), month_end("loaded_at").alias("load_month_end")
+def restate_revenue(lines: DataFrame, output: str) -> PublishedTables:
+    """Add the clean lines that were not applied before. A load may come in parts, in any order."""
+    tables = PublishedTables(lines.sparkSession, output)
+    new = unapplied_lines(having(lines, "invoice_ts"), tables)
+    arrived = materialize(
+        new.groupBy(
+            month_end("invoice_ts").alias("month_end"),
+            month_end("loaded_at").alias("load_month_end"),
+        ).agg(F.sum("line_total").alias("revenue_added"))
     )
-    return materialize(loads.agg(F.sum("line_total").alias("revenue_added")))
-
-
-def apply_loads(loads: DataFrame, output: str) -> PublishedTables:
-    """Merge whole loads from `revenue_by_load`, in any order.
-
-    A load that is already stored changes nothing, and one that has grown replaces its old figures.
-    """
-    tables = PublishedTables(loads.sparkSession, output)
-    months = partitions_in(loads.subtract(tables.read_or_empty("corrections", loads)), "month_end")
+    months = partitions_in(arrived, "month_end")
     if tables.version and not months:
         return tables
 
-    stored = tables.read_or_empty("corrections", loads, months)
-    arrived = loads.where(F.col("month_end").isin(months))
-    added = upsert(stored, arrived, ["month_end", "load_month_end"])
+    parts = arrived.union(tables.read_or_empty("corrections", arrived, months))
+    by_load = parts.groupBy("month_end", "load_month_end")
+    added = by_load.agg(F.sum("revenue_added").alias("revenue_added"))
     restated = {
         "corrections": _with_running_total(added),
         "monthly_totals": added.groupBy("month_end").agg(F.sum("revenue_added").alias("revenue")),
     }
     writes = [partial(tables.replace_partitions, *table, "month_end") for table in restated.items()]
-    side_by_side(tables.spark, writes)
+    side_by_side(tables.spark, [*writes, partial(record_applied, line_marks(new), tables)])
     return tables.commit()
 
 

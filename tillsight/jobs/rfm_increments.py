@@ -1,49 +1,49 @@
 """Keeping the customer features current from newly loaded lines alone.
 
-Two tables are published together with the list of applied increments:
+An increment only appends, to two tables that are published with the record of applied lines:
 
-* `customers`: each customer's running totals. Recency is derived from them on reading, so that
-  everyone ages with the newest sale.
+* `customers`: what each increment added to a customer's totals. They are summed on reading, and
+  recency is derived then too, so that everyone ages with the newest sale.
 * `invoices`: the invoices already counted, because one invoice can land in several loads.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import moment, month_end
+from tillsight.jobs.increments import add_to_set, line_marks, record_applied, unapplied_lines
 from tillsight.operators.cleaning import having
 from tillsight.operators.rfm import FEATURES, INVOICE, with_recency
 from tillsight.plans.concurrency import side_by_side
-from tillsight.plans.joins import broadcast_if_small
 from tillsight.plans.scratch import materialize, materialize_by
-from tillsight.sources.published import PublishedTables
+from tillsight.sources.published import PublishedTables, partitions_in
 
 
 def merge_new_loads(lines: DataFrame, output: str, base_before: date) -> PublishedTables:
-    """Merge the clean lines that landed since the last run, one commit per increment.
+    """Merge the clean lines that have not been applied yet, one commit per increment.
 
     Everything loaded before `base_before` is the first increment, and each later month is one
-    more. An increment is recorded by its last `loaded_at`, so a month can be merged before it is
-    over, and a rerun or a restart takes up exactly what is left.
+    more. A load may arrive in parts and out of order, and a restart takes up exactly what is left.
     """
     tables = PublishedTables(lines.sparkSession, output)
-    applied = tables.notes.setdefault("increments", [])
-    if applied:
-        lines = lines.where(F.col("loaded_at") > moment(applied[-1]["loaded_through"]))
-    invoices = materialize_by(_invoices_by_load(lines, base_before), "load")
-    loads = invoices.groupBy("load").agg(F.max("last_loaded_at").cast("string"))
-    for load, loaded_through in sorted(loads.collect()):
-        _merge(invoices.where(F.col("load") == load), tables)
-        applied.append({"load": str(load), "loaded_through": loaded_through})
-        tables.commit()
+    new = unapplied_lines(lines, tables)
+    in_base = F.col("loaded_at") < moment(base_before)
+    load = F.when(in_base, base_before - timedelta(days=1)).otherwise(month_end("loaded_at"))
+    by_load = _invoices(new.withColumn("load", load)), line_marks(new).withColumn("load", load)
+    invoices, marks = side_by_side(
+        tables.spark, [partial(materialize_by, frame, "load") for frame in by_load]
+    )
+    for increment in partitions_in(invoices, "load"):
+        is_due = F.col("load") == increment
+        _merge(invoices.where(is_due), marks.where(is_due), tables)
     if "customers" not in tables:
         # Nothing has ever been loaded. Readers still get their tables, empty.
-        _merge(invoices, tables)
-        tables.commit()
+        _merge(invoices, marks, tables)
     return tables
 
 
@@ -55,14 +55,12 @@ def stored_features(tables: PublishedTables, changed_since: date) -> DataFrame:
         .when(F.col("last_loaded_at") >= since, "updated")
         .otherwise("untouched")
     )
-    features = with_recency(tables.read("customers"))
+    features = with_recency(materialize(_totals(tables.read("customers"))))
     return features.select("customer_id", *FEATURES, change.alias("change"))
 
 
-def _invoices_by_load(lines: DataFrame, base_before: date) -> DataFrame:
-    in_base = F.col("loaded_at") < moment(base_before)
-    load = F.when(in_base, base_before - timedelta(days=1)).otherwise(month_end("loaded_at"))
-    return lines.groupBy(load.alias("load"), *INVOICE).agg(
+def _invoices(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("load", *INVOICE).agg(
         F.max("invoice_ts").alias("last_purchase"),
         F.sum("line_total").alias("monetary"),
         F.min("loaded_at").alias("first_loaded_at"),
@@ -70,28 +68,22 @@ def _invoices_by_load(lines: DataFrame, base_before: date) -> DataFrame:
     )
 
 
-def _merge(invoices: DataFrame, tables: PublishedTables) -> None:
-    unseen = having(invoices, "invoice_no").select(*INVOICE)
-    parts = invoices.drop("load", "invoice_no")
-    if "customers" in tables:
-        # This way round, the stored invoices need no shuffle when the increment is small.
-        seen = tables.read("invoices").join(broadcast_if_small(unseen), INVOICE, "left_semi")
-        unseen = materialize(unseen.join(seen, INVOICE, "left_anti"))
-        parts = parts.unionByName(tables.read("customers"), allowMissingColumns=True)
-    counted = unseen.select("customer_id", F.lit(1).alias("frequency"))
-    parts = parts.unionByName(counted, allowMissingColumns=True)
-    customers = parts.groupBy("customer_id").agg(*_running_totals())
-    side_by_side(
-        tables.spark,
-        [lambda: tables.write("customers", customers), lambda: tables.append("invoices", unseen)],
-    )
+def _merge(invoices: DataFrame, marks: DataFrame, tables: PublishedTables) -> None:
+    def add_totals() -> None:
+        numbered = having(invoices, "invoice_no").select(*INVOICE)
+        unseen = add_to_set(tables, "invoices", numbered, INVOICE).withColumn("frequency", F.lit(1))
+        parts = invoices.unionByName(unseen, allowMissingColumns=True)
+        tables.append("customers", _totals(parts), fold=_totals)
 
+    side_by_side(tables.spark, [add_totals, partial(record_applied, marks.drop("load"), tables)])
+    tables.commit()
 
-def _running_totals() -> list[Column]:
-    return [
+
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("customer_id").agg(
         F.max("last_purchase").alias("last_purchase"),
         F.coalesce(F.sum("frequency"), F.lit(0)).alias("frequency"),
         F.sum("monetary").alias("monetary"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"),
-    ]
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.sales import line_counts
@@ -43,8 +43,12 @@ class Catalog:
     @classmethod
     def most_popular(cls, lines: DataFrame, size: int = CATALOG_SIZE) -> Catalog:
         """The products on the most lines; ties go by name."""
-        order = [F.desc("n_lines"), "description"]
-        top = top_ranked(line_counts(lines, "description"), order, size, "popularity_rank")
+        return cls.from_counts(line_counts(lines, "description"), size)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, size: int = CATALOG_SIZE) -> Catalog:
+        """As `most_popular`, from each `description` with its `n_lines`."""
+        top = top_ranked(counts, most_lines_first(), size, "popularity_rank")
         name_rank = F.row_number().over(Window.orderBy("description")).cast("long")
         products = materialize(
             top.select("description", "popularity_rank", name_rank.alias("name_rank"), "n_lines")
@@ -80,6 +84,11 @@ class Catalog:
         return self.numbered().selectExpr("description", "item")
 
 
+def most_lines_first() -> list[Column]:
+    """The order in which products enter a catalog."""
+    return [F.desc("n_lines"), F.col("description")]
+
+
 def product_catalog(lines: DataFrame, size: int = CATALOG_SIZE) -> DataFrame:
     """The catalog with each product's number of distinct buyers."""
     catalog = Catalog.most_popular(lines, size)

@@ -46,7 +46,7 @@ def matrix_entries(
 
     `keep` picks the wanted cells of the matrix, before any of them becomes a row.
     """
-    bands = _bands(baskets, size, [])
+    bands = _bands(band_parts(baskets, size))
     return bands.applyInArrow(lambda parts: gram.kept_entries(parts, keep), ENTRY_COLUMNS)
 
 
@@ -63,20 +63,38 @@ def nearest_neighbors(
     The item itself has `rank` 0, and ties go by name. With `with_zeros`, products that share no
     buyer fill a short list.
     """
-    schema = keyed_schema(baskets, keys, f"metric string, rank long, {ENTRY_COLUMNS}")
-    return _bands(baskets, size, keys).applyInArrow(
-        lambda parts: gram.best_entries(parts, keys, metrics, n, with_zeros), schema
-    )
+    return _best_neighbors(band_parts(baskets, size, keys), n, metrics, keys, with_zeros)
 
 
-def _bands(baskets: DataFrame, size: int, keys: Sequence[str]) -> GroupedData:
+def band_parts(baskets: DataFrame, size: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Each task's share of the matrix, in bands of rows."""
     needed = [c for c in (*keys, "items", "weights", "settled") if c in baskets.columns]
     ordered = grouped_in_tasks(baskets.select(needed), keys)
     accumulate = partial(gram.accumulate, keys=keys, size=size, weighted="weights" in needed)
-    partials = ordered.mapInArrow(accumulate, keyed_schema(baskets, keys, gram.BAND_COLUMNS))
+    return ordered.mapInArrow(accumulate, keyed_schema(baskets, keys, gram.BAND_COLUMNS))
+
+
+def summed_bands(parts: DataFrame) -> DataFrame:
+    """The whole matrix from its `band_parts`, in the same form, ready to be stored."""
+    return _bands(parts).applyInArrow(lambda band: gram.merge_band(band, []), parts.schema)
+
+
+def _best_neighbors(
+    parts: DataFrame,
+    n: int,
+    metrics: Sequence[str] = ("cosine",),
+    keys: Sequence[str] = (),
+    with_zeros: bool = True,
+) -> DataFrame:
+    schema = keyed_schema(parts, keys, f"metric string, rank long, {ENTRY_COLUMNS}")
+    return _bands(parts, keys).applyInArrow(
+        lambda band: gram.best_entries(band, keys, metrics, n, with_zeros), schema
+    )
+
+
+def _bands(parts: DataFrame, keys: Sequence[str] = ()) -> GroupedData:
     band = [*keys, "first_row"]
-    merged = merge_in_tree(partials, band, lambda parts: gram.merge_band(parts, keys))
-    return spread_groups(merged, band)
+    return spread_groups(merge_in_tree(parts, band, lambda some: gram.merge_band(some, keys)), band)
 
 
 def _as_lists(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -95,7 +113,12 @@ def build_recommender(
 ) -> Recommender:
     """The catalog and its cosine lists, from two scans of the lines."""
     catalog = Catalog.most_popular(lines, catalog_size)
-    entries = materialize(nearest_neighbors(catalog.baskets(lines), catalog.size, n)).coalesce(1)
+    return recommender_from(band_parts(catalog.baskets(lines), catalog.size), catalog, n)
+
+
+def recommender_from(parts: DataFrame, catalog: Catalog, n: int = LIST_LENGTH) -> Recommender:
+    """The cosine lists of a catalog, from the `band_parts` of its matrix."""
+    entries = materialize(_best_neighbors(parts, n)).coalesce(1)
     buyers = entries.where("rank = 0").selectExpr("item", "bigint(shared) AS n_buyers")
     lists = catalog.describe(_as_lists(entries), "item", "neighbor")
     return Recommender(lists, catalog.with_buyers(buyers))

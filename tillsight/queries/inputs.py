@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillsight.functions.dates import moment
 from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.rfm import customer_features, dated_customers
 from tillsight.operators.scoring import SegmentModel
@@ -24,6 +26,11 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(read_table(spark, data_dir, "invoice_lines"))
 
 
+def is_new_load() -> Column:
+    """Whether a line landed on or after `FIRST_NEW_LOAD`."""
+    return F.col("loaded_at") >= moment(FIRST_NEW_LOAD)
+
+
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary of every customer."""
     return customer_features(read_lines(spark, data_dir))

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsight.functions.money import as_doubles
 from tillsight.jobs.training import build_recommendations
 from tillsight.operators.catalog import Catalog
-from tillsight.operators.rfm import FEATURES
 from tillsight.plans.scratch import scratch_folder
 from tillsight.queries.inputs import read_advising_model, read_lines
 from tillsight.sources.models import deployed_model, published_recommender
@@ -64,8 +63,7 @@ def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's features and deployed segment, kept up from arriving invoice lines."""
     arriving = stream_table(spark, data_dir, "invoice_lines")
     output = _drain(customers.track_segments, arriving, deployed_model(spark, data_dir))
-    stored = PublishedTables(spark, output).read("customers")
-    return as_doubles(stored.select("customer_id", *FEATURES, "cluster_id", "segment"), "monetary")
+    return as_doubles(customers.stored_segments(PublishedTables(spark, output)), "monetary")
 
 
 def stream_centre_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Shared buyers of catalog products that follow a stream of raw invoice lines.
 
-Only a customer's first purchase of a product changes anything. Two tables are published together:
-
-* `first_purchases`: per batch and customer, the `items` that were new to them. It only grows.
-* `pair_counts`: the `co_buyers` of each two items. The diagonal holds each item's own buyers.
+Only a customer's first purchase of a product changes anything. What each customer owns is kept in
+the state store, so a batch looks up its own buyers and reads nothing else. It appends the
+`co_buyers` that it adds to `pair_counts`, whose diagonal holds each item's own buyers.
 """
 
 from __future__ import annotations
@@ -18,10 +17,8 @@ from tillsight.functions.similarity import cosine
 from tillsight.operators.catalog import Catalog
 from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.similarity import matrix_entries
-from tillsight.plans.concurrency import side_by_side
-from tillsight.plans.joins import broadcast_if_small
-from tillsight.plans.scratch import materialize
 from tillsight.sources.published import PublishedTables
+from tillsight.streaming.firsts import first_arrivals
 from tillsight.streaming.runner import publish_batches
 
 
@@ -34,13 +31,13 @@ def track_shared_buyers(
         tables.write("catalog", catalog.products)
         tables.commit()
     saved = Catalog.of(tables.read("catalog"))
-    purchases = saved.select(clean_lines(raw)).select("customer_id", "item")
-    return publish_batches(purchases, partial(_count_batch, size=saved.size), output, every)
+    changes = _basket_changes(saved.select(clean_lines(raw)).select("customer_id", "item"))
+    return publish_batches(changes, partial(_count_batch, size=saved.size), output, every)
 
 
 def stored_similarity(tables: PublishedTables) -> DataFrame:
     """Each pair of different products with a shared buyer, its counts and its cosine."""
-    counts = tables.read("pair_counts")
+    counts = _summed(tables.read("pair_counts"))
     pairs = counts.where("item < neighbor").withColumnRenamed("co_buyers", "shared")
     buyers = F.broadcast(counts.where("item = neighbor").select("item", "co_buyers"))
     for side in ("item", "neighbor"):
@@ -50,37 +47,23 @@ def stored_similarity(tables: PublishedTables) -> DataFrame:
     return named.toDF("item_a", "item_b", "co_buyers", "buyers_a", "buyers_b", "similarity")
 
 
-def _count_batch(purchases: DataFrame, tables: PublishedTables, size: int) -> None:
-    grown = materialize(_grown_baskets(purchases, tables))
-    baskets = grown.selectExpr("concat(items, owned) AS items", "size(owned) AS settled")
-    added = matrix_entries(baskets, size, lambda b: (b.shared > 0) & (b.item <= b.neighbor))
-    counts = added.selectExpr("item", "neighbor", "bigint(shared) AS co_buyers")
-    if "pair_counts" in tables:
-        pairs = counts.unionByName(tables.read("pair_counts")).groupBy("item", "neighbor")
-        counts = pairs.agg(F.sum("co_buyers").alias("co_buyers"))
-    writes = [
-        lambda: tables.write("pair_counts", counts),
-        lambda: tables.append("first_purchases", grown.select("customer_id", "items")),
-    ]
-    side_by_side(tables.spark, writes)
+def _basket_changes(purchases: DataFrame) -> DataFrame:
+    """A stream of each first purchase as an `item`, and of all that each buyer has `owned`."""
+    owned = purchases.groupBy("customer_id").agg(F.collect_set("item").alias("owned"))
+    return first_arrivals(purchases, purchases.columns).unionByName(owned, allowMissingColumns=True)
 
 
-def _grown_baskets(purchases: DataFrame, tables: PublishedTables) -> DataFrame:
-    """The customers with new `items`, and what they `owned` before. Both fit in a catalog."""
-    baskets = purchases.groupBy("customer_id").agg(F.collect_set("item").alias("items"))
-    nothing = F.array().cast("array<int>")
-    if "first_purchases" not in tables:
-        return baskets.withColumn("owned", nothing)
-    baskets = materialize(baskets)
-    earlier = (
-        tables.read("first_purchases")
-        .join(broadcast_if_small(baskets.select("customer_id")), "customer_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.flatten(F.collect_list("items")).alias("owned"))
+def _count_batch(changes: DataFrame, tables: PublishedTables, size: int) -> None:
+    grown = changes.groupBy("customer_id").agg(
+        F.collect_list("item").alias("new"), F.max("owned").alias("owned")
     )
-    return (
-        baskets.join(earlier, "customer_id", "left")
-        .withColumn("owned", F.coalesce("owned", nothing))
-        .withColumn("items", F.array_except("items", "owned"))
-        .where(F.size("items") > 0)
+    baskets = grown.where(F.size("new") > 0).selectExpr(
+        "array_union(new, owned) AS items", "size(owned) - size(new) AS settled"
     )
+    added = matrix_entries(baskets, size, lambda b: (b.shared > 0) & (b.item <= b.neighbor))
+    counts = added.selectExpr("item", "neighbor", "bigint(shared) AS co_buyers")
+    tables.append("pair_counts", counts, fold=_summed)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("item", "neighbor").agg(F.sum("co_buyers").alias("co_buyers"))

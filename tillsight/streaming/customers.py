@@ -9,30 +9,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.cleaning import clean_lines, having
-from tillsight.operators.rfm import INVOICE, dated_customers, with_recency
+from tillsight.operators.kmeans import KMeansSettings
+from tillsight.operators.rfm import FEATURES, INVOICE, dated_customers, with_recency
 from tillsight.operators.scoring import SegmentModel, text_for
 from tillsight.operators.segmentation import refine_centres
-from tillsight.plans.joins import upsert
 from tillsight.plans.scratch import materialize
 from tillsight.sources.models import model_tables, published_model
 from tillsight.sources.published import PublishedTables
 from tillsight.streaming.firsts import first_arrivals
 from tillsight.streaming.runner import publish_batches
 
+TOTALS = ("last_purchase", "frequency", "monetary")
+ONE_STEP = KMeansSettings(max_iterations=1)
+
 
 def track_segments(
     raw: DataFrame, model: SegmentModel, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain `customers` with features and segment. Those who buy nothing age with each batch."""
-    return publish_batches(running_totals(raw), partial(_rescore, model=model), output, every)
+    """Maintain the totals in `customers`, beside the model. A batch writes only its own buyers."""
+    step = partial(_upsert_customers, model=model)
+    return publish_batches(running_totals(raw), step, output, every)
+
+
+def stored_segments(tables: PublishedTables) -> DataFrame:
+    """Each customer's current features and segment. Those who buy nothing age with every batch."""
+    features = _current_features(tables).select("customer_id", *FEATURES)
+    return published_model(tables).segments(features)
 
 
 def track_centres(
     raw: DataFrame, model: SegmentModel, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish a new version of `model` after each batch, with centres that fit all customers.
+    """Publish a new version of `model` after each batch, with centres that follow the customers.
 
-    Each version starts from the centres of the last, and keeps the scaler, cluster ids and labels.
+    Each version is one Lloyd step from the last, and keeps the scaler, cluster ids and labels.
     All customers take part, since those in a batch have just bought and would pull every centre
     towards low recency. `centre_history` lists each version's centres and how far they moved.
     """
@@ -59,26 +69,31 @@ def running_totals(raw: DataFrame) -> DataFrame:
     )
 
 
-def _all_customers(updated: DataFrame, tables: PublishedTables) -> DataFrame:
-    totals = materialize(updated)
-    if "customers" in tables:
-        totals = upsert(tables.read("customers").select(totals.columns), totals, ["customer_id"])
-    return with_recency(totals)
+def _latest(totals: DataFrame) -> DataFrame:
+    """All three totals only ever grow, so a customer's greatest values are the current ones."""
+    return totals.groupBy("customer_id").agg(*(F.max(name).alias(name) for name in TOTALS))
+
+
+def _current_features(tables: PublishedTables) -> DataFrame:
+    return with_recency(materialize(_latest(tables.read("customers"))))
 
 
-def _rescore(updated: DataFrame, tables: PublishedTables, model: SegmentModel) -> None:
-    tables.write("customers", model.segments(_all_customers(updated, tables)))
+def _upsert_customers(updated: DataFrame, tables: PublishedTables, model: SegmentModel) -> None:
+    tables.append("customers", updated, fold=_latest)
+    if tables.notes.get("model") != repr(model):
+        tables.write_all(model_tables(tables.spark, model))
+        tables.notes["model"] = repr(model)
 
 
 def _move_centres(updated: DataFrame, tables: PublishedTables, model: SegmentModel) -> None:
-    customers = _all_customers(updated, tables)
+    tables.append("customers", updated, fold=_latest)
     latest = published_model(tables) if "centres" in tables else model
-    refined = refine_centres(dated_customers(customers), latest)
+    refined = refine_centres(dated_customers(_current_features(tables)), latest, ONE_STEP)
     history = refined.report.select(
         F.lit(tables.version + 1).cast("long").alias("version"),
         "cluster_id",
         text_for("cluster_id", latest.labels).alias("segment"),
         *refined.report.drop("cluster_id").columns,
     )
-    tables.write_all({"customers": customers, **model_tables(tables.spark, refined.model)})
+    tables.write_all(model_tables(tables.spark, refined.model))
     tables.append("centre_history", history.coalesce(1))
