@@ -10,12 +10,13 @@ from tests.support.samples import line
 from tests.support.together import run_cases
 from tillsight.operators import assortment
 from tillsight.operators.overlaps import OverlapSettings
+from tillsight.operators.similarity import build_recommender
 from tillsight.queries import products, products_sql
 from tillsight.queries.inputs import read_lines
 
 DIVISIONS = {
     "no hubs": OverlapSettings(head_size=10, hub_pairs=10**9),
-    "some hubs": OverlapSettings(head_size=30, hub_pairs=200),
+    "some hubs": OverlapSettings(head_size=30, hub_pairs=20),
     "as many hubs as possible": OverlapSettings(head_size=3, hub_pairs=0),
 }
 RESULTS = {
@@ -66,3 +67,28 @@ def test_an_account_that_buys_everything_is_not_expanded_into_pairs(spark):
     lists = assortment.all_product_lists(lines, settings=OverlapSettings(head_size=100))
     times_listed = dict(rows_of(lists.where("similarity = 1").groupBy("neighbor").count()))
     assert times_listed == {f"00000{n}": n_products - 1 for n in range(5)} | {"000005": 5}
+
+
+def test_two_accounts_that_buy_everything_make_no_pair_similar(spark):
+    buyers = "explode(concat(array(-1L, -2L), sequence(5 * id, 5 * id + 4))) AS buyer"
+    lines = spark.range(60_000).selectExpr("string(id) AS description", buyers)
+    lines = lines.selectExpr("description", "string(buyer) AS customer_id")
+    assert assortment.similar_pairs(lines, settings=OverlapSettings(head_size=100)).isEmpty()
+
+
+def test_any_number_of_wide_accounts_is_not_expanded_into_pairs(spark):
+    lines = spark.range(200 * 1000).selectExpr(
+        "string(id % 200) AS customer_id", "'1' AS invoice_no", "string(id) AS description"
+    )
+    settings = OverlapSettings(head_size=100)
+    lists = assortment.all_product_lists(lines, settings=settings)
+    assert lists.where("similarity = 1 AND item % 200 = neighbor % 200").count() == 5 * 200 * 1000
+    assert assortment.bought_together(lines, settings=settings).isEmpty()
+
+
+def test_a_catalog_too_large_for_one_matrix_gets_the_same_lists(spark, odd_data, monkeypatch):
+    lines = read_lines(spark, odd_data)
+    monkeypatch.setattr(assortment, "MAX_CATALOG_SIZE", 10)
+    large, small = assortment.sized_recommender(lines, 40, 7), build_recommender(lines, 40, 7)
+    assert_same_rows(large.lists, small.lists)
+    assert_same_rows(large.catalog, small.catalog)

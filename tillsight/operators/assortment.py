@@ -3,32 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.errors import TillsightError
 from tillsight.functions.similarity import cosine, most_similar_first
 from tillsight.kernels.gram import Band
+from tillsight.kernels.tail import best_either_way
+from tillsight.operators.catalog import MAX_CATALOG_SIZE, most_lines_first
 from tillsight.operators.cleaning import having
 from tillsight.operators.overlaps import (
     DEFAULT_SETTINGS,
-    ITEM,
     OverlapSettings,
     Ownership,
     as_neighbors,
+    sharing_hubs,
 )
-from tillsight.operators.similarity import LIST_LENGTH, matrix_entries, nearest_neighbors
-from tillsight.plans.joins import lookup_join, tiled_join
-from tillsight.plans.ranking import top_per_group
+from tillsight.operators.similarity import (
+    LIST_LENGTH,
+    Recommender,
+    build_recommender,
+    matrix_entries,
+    nearest_neighbors,
+)
+from tillsight.plans.joins import lookup_join, salted_join, tiled_join
+from tillsight.plans.ranking import top_per_group, with_position
 from tillsight.plans.scratch import materialize
 from tillsight.plans.tasks import spread_by
+from tillsight.schemas import CATALOG
 
 PAIR = ["item", "neighbor", "item_size", "neighbor_size"]
 MIRRORED = ["neighbor", "item", "neighbor_size", "item_size"]
 # Keeps a pair that lies exactly on a threshold from being lost to rounding.
 ROUNDING_SLACK = 1e-12
 
+Sizes = Column | np.ndarray | float
+
 
 def all_product_lists(
     lines: DataFrame, n: int = LIST_LENGTH, settings: OverlapSettings = DEFAULT_SETTINGS
@@ -36,9 +49,10 @@ def all_product_lists(
     """The exact cosine list of every product, filled up with products that share no buyer."""
     buyers = Ownership.of(having(lines, "description"), F.col("customer_id"), settings)
     in_head = nearest_neighbors(buyers.baskets(), buyers.head.size, n, with_zeros=False)
-    with_tail = top_per_group(_both_ways(buyers.tail_overlaps()), ["item"], most_similar_first(), n)
+    overlaps = _both_ways(buyers.tail_overlaps(partial(best_either_way, n=n)))
+    with_tail = top_per_group(overlaps, ["item"], most_similar_first(), n)
     sources = [buyers.head.describe(in_head, "item", "neighbor"), with_tail]
-    if buyers.n_hubs:
+    if buyers.has_hubs:
         sources.append(_best_via_hubs(buyers, n))
 
     candidates = _first_names(buyers.products, n)
@@ -51,22 +65,35 @@ def all_product_lists(
     )
 
 
+def sized_recommender(lines: DataFrame, catalog_size: int | None, n: int) -> Recommender:
+    """The lists of length `n` for a catalog of any size, or for every product if there is none."""
+    if n < 1 or (catalog_size is not None and catalog_size < 1):
+        raise TillsightError("the list length and the catalog size must be at least 1")
+    if catalog_size is not None and catalog_size <= MAX_CATALOG_SIZE:
+        return build_recommender(lines, catalog_size, n)
+    totals = F.count("*").alias("n_lines"), F.count_distinct("customer_id").alias("n_buyers")
+    counts = materialize(having(lines, "description").groupBy("description").agg(*totals))
+    products = with_position(counts, most_lines_first(), "popularity_rank")
+    if catalog_size is not None:
+        products = materialize(products.where(F.col("popularity_rank") < catalog_size))
+        lines = lookup_join(lines, products.select("description"), "description", "left_semi")
+    ranks = {rank: F.col(rank) + 1 for rank in ("popularity_rank", "name_rank")}
+    catalog = with_position(products, ["description"], "name_rank").withColumns(ranks)
+    return Recommender(all_product_lists(lines, n).drop("co_buyers"), catalog.select(*CATALOG))
+
+
 def bought_together(
     lines: DataFrame, min_baskets: int = 3, settings: OverlapSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Product pairs that share at least `min_baskets` baskets, with confidence and lift.
 
-    A basket is one customer's invoice. A product can reach the minimum through hubs alone only if
-    it is in that many hubs.
+    A basket is one customer's invoice.
     """
     # A customer number has only digits, so the first space tells it from the invoice number.
     basket = F.concat_ws(" ", "customer_id", "invoice_no")
     baskets = Ownership.of(having(lines, "invoice_no", "description"), basket, settings)
-    with_tail = baskets.tail_overlaps(min_baskets, F.bit_count("item_hubs") >= min_baskets)
+    pairs = _pairs_sharing(baskets, min_baskets, lambda size, other_size: min_baskets)
     shared = F.col("shared")
-    pairs = _ordered_pairs(
-        baskets, lambda band: band.shared >= min_baskets, with_tail.where(shared >= min_baskets)
-    )
     confidence = shared / F.col("item_size")
     n_all = baskets.holdings.agg(F.count_distinct("owner")).scalar()
     return pairs.select(
@@ -85,23 +112,13 @@ def similar_pairs(
     min_buyers: int = 5,
     settings: OverlapSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """All pairs whose cosine reaches `threshold`, among products with enough buyers.
-
-    Only products with a buyer in common are compared. Hubs count as such a buyer only for a product
-    that could reach the threshold through them alone.
-    """
+    """All pairs whose cosine reaches `threshold`, among products with enough buyers."""
     buyers = Ownership.of(having(lines, "description"), F.col("customer_id"), settings)
-    least = threshold - ROUNDING_SLACK
 
-    def is_similar(band: Band) -> np.ndarray:
-        has_buyers = (band.item_size >= min_buyers) & (band.neighbor_size >= min_buyers)
-        return has_buyers & (band.shared**2 >= least**2 * band.item_size * band.neighbor_size)
+    def needed(size: Sizes, other_size: Sizes) -> Sizes:
+        return (threshold - ROUNDING_SLACK) * size**0.5 * other_size**0.5
 
-    n_hubs = F.bit_count("item_hubs")
-    at_best = n_hubs / F.sqrt(F.col("item_size") * F.greatest(n_hubs, F.lit(min_buyers)))
-    with_tail = buyers.tail_overlaps(min_buyers, via_hubs=at_best >= least)
-    with_tail = with_tail.where((F.col("neighbor_size") >= min_buyers) & (cosine() >= least))
-    return _ordered_pairs(buyers, is_similar, with_tail).select(
+    return _pairs_sharing(buyers, min_buyers, needed).select(
         F.col("item").alias("item_a"),
         F.col("neighbor").alias("item_b"),
         F.col("item_size").cast("long").alias("buyers_a"),
@@ -110,15 +127,48 @@ def similar_pairs(
     )
 
 
-def _ordered_pairs(
-    owners: Ownership, keep: Callable[[Band], np.ndarray], with_tail: DataFrame
+def _pairs_sharing(
+    owners: Ownership, min_owners: int, needed: Callable[[Sizes, Sizes], Sizes]
 ) -> DataFrame:
-    """The kept pairs within the head and the given pairs with the tail, smaller name first."""
+    """The pairs that share as many owners as `needed` for their sizes, smaller name first.
+
+    `needed` must be symmetric, and must not fall as a size grows.
+    """
+
+    def qualifies(pair: Band | DataFrame) -> np.ndarray | Column:
+        has_owners = (pair.item_size >= min_owners) & (pair.neighbor_size >= min_owners)
+        return has_owners & (pair.shared >= needed(pair.item_size, pair.neighbor_size))
+
     in_head = matrix_entries(
-        owners.baskets(), owners.head.size, lambda band: (band.item < band.neighbor) & keep(band)
+        owners.baskets(), owners.head.size, lambda b: (b.item < b.neighbor) & qualifies(b)
     )
-    named = owners.head.describe(in_head, "item", "neighbor")
-    return named.unionByName(_both_ways(with_tail).where("item < neighbor"))
+    with_tail = owners.tail_overlaps(qualifies, min_owners)
+    if owners.has_hubs:
+        via_hubs = _sharing_through_hubs(owners.tail_products(min_owners), min_owners, needed)
+        with_tail = with_tail.union(via_hubs.select(with_tail.columns))
+    ordered = _both_ways(with_tail.where(qualifies(with_tail))).where("item < neighbor")
+    distinct = ordered.groupBy(PAIR).agg(F.max("shared").alias("shared"))
+    return owners.head.describe(in_head, "item", "neighbor").unionByName(distinct)
+
+
+def _sharing_through_hubs(
+    products: DataFrame, min_owners: int, needed: Callable[[Sizes, Sizes], Sizes]
+) -> DataFrame:
+    """The pairs for which hubs alone are enough. Only kinds that match are listed by product."""
+    size, other_size = F.col("item_size"), F.col("neighbor_size")
+    kinds = materialize(products.select("item_size", "item_hubs").distinct())
+    larger = kinds.withColumn("needs", F.ceil(F.lit(needed(size, min_owners))))
+    smaller = kinds.withColumn("needs", F.ceil(F.lit(needed(size, size))))
+    matches = sharing_hubs(larger, as_neighbors(smaller))
+    matches = matches.where((size >= other_size) & (F.col("shared") >= needed(size, other_size)))
+
+    def kind_of(side: str) -> Column:
+        return F.expr(f"struct({side}_size AS size, {side}_hubs AS hubs)")
+
+    for side, members in (("item", products), ("neighbor", as_neighbors(products))):
+        matches = materialize(matches.withColumn("kind", kind_of(side)).drop(f"{side}_hubs"))
+        matches = tiled_join(matches, members.select(side, kind_of(side).alias("kind")), "kind")
+    return matches
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -137,21 +187,21 @@ def _best_via_hubs(buyers: Ownership, n: int) -> DataFrame:
     """Each product's best neighbours if only hubs counted as shared buyers.
 
     Among products with the same hubs, those with the fewest buyers are the most similar to anyone,
-    so `n + 1` of them stand for all. And products with the same hubs have the same best neighbours.
+    so `n + 1` of them stand for all. Likewise, of the neighbours that share just one hub with a
+    product, only that hub's `n + 1` rarest can matter. The join is left with those that share two.
     """
-
-    def per_hub(frame: DataFrame) -> DataFrame:
-        repeated = frame.withColumn("hub", F.explode(F.lit(list(range(buyers.n_hubs)))))
-        return repeated.where(F.getbit("item_hubs", "hub") == 1)
-
-    products = buyers.products.where("item_hubs != 0").select(ITEM)
-    rarest = top_per_group(products, ["item_hubs"], ["item_size", "item"], n + 1)
-    rarest = materialize(per_hub(rarest))
-    kinds = rarest.where("rank = 1").select("hub", "item_hubs")
-    overlaps = (
-        tiled_join(kinds, as_neighbors(rarest), "hub")
-        .groupBy("item_hubs", "neighbor", "neighbor_size")
-        .agg(F.count("*").alias("shared"))
+    products = buyers.tail_products().where(F.size("item_hubs") > 0)
+    rarest = materialize(top_per_group(products, ["item_hubs"], ["item_size", "item"], n + 1))
+    kinds = rarest.where("rank = 1").select("item_hubs")
+    hub, two = F.explode("item_hubs").alias("hub"), F.lit(2).alias("needs")
+
+    of_hub = top_per_group(rarest.select("*", hub), ["hub"], ["item_size", "item"], n + 1)
+    via_one = salted_join(kinds.select("*", hub), as_neighbors(of_hub), "hub")
+    via_one = via_one.where("size(array_intersect(item_hubs, neighbor_hubs)) = 1")
+    via_more = sharing_hubs(kinds.select("*", two), as_neighbors(rarest).select("*", two))
+    overlaps = via_more.where("shared > 1").unionByName(
+        via_one.withColumn("shared", F.lit(1)).drop("hub")
     )
+    overlaps = overlaps.drop("neighbor_hubs")
     best = top_per_group(overlaps, ["item_hubs"], most_similar_first(), n + 1)
     return lookup_join(products, materialize(best), "item_hubs")

@@ -2,33 +2,39 @@
 
 An owner is a customer or a basket. Its cost is the square of its number of products, so one
 marketplace account that buys everything would outweigh all others together. The counts stay exact,
-and the work balanced, by treating three kinds of pairs differently:
-
-* The most popular products are the *head*. They account for nearly all pairs, and those are added
-  up in matrices inside the tasks, as for any catalog.
-* A pair with a product from the *tail* is found by a join on the owner, in tiles of bounded size.
-* The owners that would swamp that join are *hubs*, and stay out of it. Each product carries one
-  bit per hub, so what two products share through hubs is a bitwise and.
-
-A tail pair that shares nothing but hubs is not found by itself. Each caller has an exact rule for
-the few such pairs that can matter to it.
+and the work balanced, by treating the kinds of pairs differently:
+
+* The most popular products are the *head*. Their pairs with each other, and with each product of
+  the *tail*, are added up in matrices inside the tasks.
+* Two tail products are found by a join on the owner, if that owner has few of them.
+* Every owner with more is a *hub*, and stays out of that join. Products with the same hubs are
+  alike to it, so only such *kinds* are compared, and only if a prefix filter lets them through
+  (Chaudhuri, Ganti and Kaushik, ICDE 2006): two sets that share `n` hubs must share one that is not
+  among the `n - 1` widest of either.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.kernels.gram import Band
+from tillsight.kernels.tail import overlaps_with_head
 from tillsight.operators.catalog import MAX_CATALOG_SIZE, Catalog
 from tillsight.plans.joins import lookup_join, salted_join, tiled_join
+from tillsight.plans.ranking import with_position
 from tillsight.plans.scratch import materialize
 from tillsight.plans.tasks import spread_by
 
-MAX_HUBS = 63
-ITEM = ["item", "item_size", "item_hubs"]
-NEIGHBOR = ["neighbor", "neighbor_size", "neighbor_hubs"]
+PRODUCTS_PER_BLOCK = 256
+ITEM = ["item", "item_size"]
+OVERLAP = ["item", "neighbor", "shared", "item_size", "neighbor_size"]
 
 
 @dataclass(frozen=True)
@@ -39,7 +45,7 @@ class OverlapSettings:
     """
 
     head_size: int = MAX_CATALOG_SIZE
-    hub_pairs: int = 250_000
+    hub_pairs: int = 20_000
 
 
 DEFAULT_SETTINGS = OverlapSettings()
@@ -49,88 +55,115 @@ DEFAULT_SETTINGS = OverlapSettings()
 class Ownership:
     """Who has which product.
 
-    `holdings` has one row with the head `items` of each `owner`, and one for each tail
-    `description` that it has. `hub_bit` is the owner's bit, or 0. `products` has each name as
-    `item`, with its number of owners (`item_size`), its `item_hubs` and its `head_number`, if any.
+    `holdings` has one row with the head `items` of each `owner`, and one for each tail `item` that
+    it has. `hub` numbers the hubs from the narrowest up, and is null for others. `products` has
+    each `item` with its number of owners (`item_size`), and its `head_number` or its `item_hubs`.
     """
 
     head: Catalog
     holdings: DataFrame
     products: DataFrame
-    n_hubs: int
+    has_hubs: bool
 
     @classmethod
     def of(cls, lines: DataFrame, owner: Column, settings: OverlapSettings) -> Ownership:
         """From lines with a description, and an expression that names their owner."""
         head = Catalog.most_popular(lines, settings.head_size)
-        tail_name = F.when(F.isnull("item"), F.col("description")).alias("description")
+        tail_name = F.when(F.isnull("item"), F.col("description")).alias("name")
         holdings = materialize(
             head.select(lines, "left")
             .groupBy(owner.alias("owner"), tail_name)
             .agg(F.collect_set("item").alias("items"))
+            .withColumnRenamed("name", "item")
         )
-        hubs = _costliest_owners(holdings, settings.hub_pairs)
-        bits = (F.when(F.col("owner") == hub, 2**place) for place, hub in enumerate(hubs))
-        holdings = holdings.withColumn("hub_bit", F.coalesce(*bits, F.lit(0)).cast("long"))
-        return cls(head, holdings, materialize(_product_totals(holdings, head)), len(hubs))
+        widths = holdings.where(F.isnotnull("item")).groupBy("owner").count()
+        wide = materialize(widths.where(F.expr("count * (count - 1.0) / 2") > settings.hub_pairs))
+        if has_hubs := not wide.isEmpty():
+            hubs = materialize(with_position(wide, ["count", "owner"], "hub").drop("count"))
+            holdings = lookup_join(holdings, hubs, "owner", "left")
+        else:
+            holdings = holdings.withColumn("hub", F.lit(None).cast("long"))
+        return cls(head, holdings, materialize(_product_totals(holdings, head)), has_hubs)
 
     def baskets(self) -> DataFrame:
         """The head `items` of each `owner`."""
-        return self.holdings.where(F.isnull("description")).select("owner", "items")
+        return self.holdings.where(F.isnull("item")).select("owner", "items")
 
-    def tail_overlaps(self, min_owners: int = 1, via_hubs: Column | None = None) -> DataFrame:
-        """Each pair with a tail `item` once, with its `neighbor`, `shared` owners and both sizes.
+    def tail_products(self, min_owners: int = 1) -> DataFrame:
+        """The tail products that have enough owners."""
+        enough = F.isnull("head_number") & (F.col("item_size") >= min_owners)
+        return self.products.where(enough).drop("head_number")
 
-        Tail products with fewer than `min_owners` are left out. A pair that shares only hubs
-        appears if its tail products satisfy `via_hubs`, a condition on the columns of `products`.
+    def tail_overlaps(self, keep: Callable[[Band], np.ndarray], min_owners: int = 1) -> DataFrame:
+        """The `OVERLAP` of pairs with a tail `item` that has enough owners, each pair once.
+
+        These are the pairs with the head that `keep` marks, and the pairs within the tail that
+        share an owner who is no hub.
         """
-        cells = self.holdings.where(F.isnotnull("description"))
-        products = self.products.where(F.isnull("head_number") & (F.col("item_size") >= min_owners))
-        tail = lookup_join(
-            cells.selectExpr("owner", "hub_bit = 0 AS counted", "description AS item"),
-            products.select(ITEM),
-            "item",
-        )
-        tail = materialize(tail.where("counted" if via_hubs is None else tail.counted | via_hubs))
-        shared = F.expr("direct + bit_count(item_hubs & neighbor_hubs)").alias("shared")
-        pairs = self._pairs_with_head(tail).unionByName(_pairs_within_tail(tail))
-        return pairs.select("item", "neighbor", shared, "item_size", "neighbor_size")
-
-    def _pairs_with_head(self, tail: DataFrame) -> DataFrame:
-        """Baskets travel to their tail products whole, so these pairs are never shuffled."""
-        head_products = self.products.where(F.isnotnull("head_number"))
-        return (
-            spread_by(salted_join(tail, self.baskets(), "owner"), "item")
-            .withColumn("head_number", F.explode("items"))
-            .groupBy(*ITEM, "head_number")
-            .agg(F.count_if("counted").alias("direct"))
-            .join(F.broadcast(as_neighbors(head_products)), "head_number")
-            .drop("head_number")
+        products = self.tail_products(min_owners)
+        cells = self.holdings.where(F.isnotnull("item")).drop("items")
+        cells = materialize(lookup_join(cells, products.select(ITEM), "item"))
+        with_head = self._pairs_with_head(cells, products.count(), keep)
+        return with_head.union(self._pairs_within_tail(cells, products))
+
+    def _pairs_with_head(self, cells: DataFrame, n_products: int, keep: Callable) -> DataFrame:
+        """A basket travels once to each block of tail products; these pairs are never shuffled."""
+        head = self.products.where(F.isnotnull("head_number")).select("head_number", "item_size")
+        sizes = np.array([size for _, size in sorted(head.collect())], float)
+        block = F.pmod(F.xxhash64("item"), F.lit(math.ceil(n_products / PRODUCTS_PER_BLOCK) or 1))
+        own = cells.groupBy("owner", block.alias("block"))
+        own = materialize(own.agg(F.collect_list(F.struct(*ITEM)).alias("products")))
+        blocks = spread_by(salted_join(own, self.baskets(), "owner").drop("owner"), "block")
+        entries = blocks.sortWithinPartitions("block").mapInArrow(
+            partial(overlaps_with_head, head_sizes=sizes, keep=keep),
+            "item string, neighbor long, shared double, item_size double, neighbor_size double",
         )
+        return self.head.describe(entries, "neighbor")
+
+    def _pairs_within_tail(self, cells: DataFrame, products: DataFrame) -> DataFrame:
+        narrow = cells.where(F.isnull("hub")).drop("hub")
+        pairs = tiled_join(narrow, as_neighbors(narrow), "owner").where("item < neighbor")
+        pairs = pairs.groupBy(pairs.drop("owner").columns).agg(F.count("*").alias("shared"))
+        if self.has_hubs:
+            hubs = products.select("item", "item_hubs")
+            pairs = lookup_join(materialize(pairs), hubs, "item")
+            pairs = lookup_join(pairs, as_neighbors(hubs), "neighbor")
+            pairs = pairs.withColumn("shared", F.col("shared") + F.size(_common_hubs()))
+        return pairs.select(OVERLAP)
 
 
 def as_neighbors(products: DataFrame) -> DataFrame:
-    """Rename the `ITEM` columns for the other side of a pair."""
-    return products.withColumnsRenamed(dict(zip(ITEM, NEIGHBOR, strict=True)))
+    """Rename the columns of an `item` for the other side of a pair."""
+    names = {f"item{part}": f"neighbor{part}" for part in ("", "_size", "_hubs")}
+    return products.withColumnsRenamed(names)
+
 
+def sharing_hubs(items: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Pair rows of `item_hubs` with rows of `neighbor_hubs`, and count the hubs `shared`.
 
-def _costliest_owners(holdings: DataFrame, min_pairs: int) -> list[str]:
-    n_tail = F.count("description")
-    pairs = n_tail.cast("double") * (n_tail + F.sum(F.size("items")))
-    costs = holdings.groupBy("owner").agg(pairs.alias("pairs")).where(F.col("pairs") > min_pairs)
-    return [row.owner for row in costs.orderBy(F.desc("pairs"), "owner").take(MAX_HUBS)]
+    Each row says how many it `needs` to share. Every pair that satisfies both appears once. A pair
+    is completed in the task that finds it, so pairs that a caller rejects are never shuffled.
+    """
+
+    def by_prefix(rows: DataFrame, hubs: str) -> DataFrame:
+        prefix = F.expr(f"explode(slice({hubs}, 1, int(greatest(size({hubs}) - needs + 1, 0))))")
+        return materialize(rows.withColumn("hub", prefix).drop("needs"))
+
+    pairs = tiled_join(by_prefix(items, "item_hubs"), by_prefix(neighbors, "neighbor_hubs"), "hub")
+    pairs = pairs.where(F.col("hub") == F.get(_common_hubs(), 0))
+    return pairs.withColumn("shared", F.size(_common_hubs())).drop("hub")
+
+
+def _common_hubs() -> Column:
+    return F.array_intersect("item_hubs", "neighbor_hubs")
 
 
 def _product_totals(holdings: DataFrame, head: Catalog) -> DataFrame:
+    hubs = F.sort_array(F.collect_list(F.when(F.isnotnull("item"), F.col("hub"))))
     totals = (
         holdings.withColumn("head_number", F.explode_outer("items"))
-        .groupBy("description", "head_number")
-        .agg(F.count("*").alias("item_size"), F.bit_or("hub_bit").alias("item_hubs"))
+        .groupBy("item", "head_number")
+        .agg(F.count("*").alias("item_size"), hubs.alias("item_hubs"))
     )
-    named = head.describe(totals.withColumn("item", F.col("head_number")), "item")
-    return named.withColumn("item", F.coalesce("item", "description")).select(*ITEM, "head_number")
-
-
-def _pairs_within_tail(tail: DataFrame) -> DataFrame:
-    pairs = tiled_join(tail, as_neighbors(tail.drop("counted")), "owner").where("item < neighbor")
-    return pairs.groupBy(*ITEM, *NEIGHBOR).agg(F.count_if("counted").alias("direct"))
+    named = head.describe(totals.withColumn("name", F.col("head_number")), "name")
+    return named.withColumn("item", F.coalesce("item", "name")).drop("name")
