@@ -6,11 +6,12 @@ from tests.support import samples
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.faults import stopped_at_commit
 from tillsight.cli.main import main
-from tillsight.jobs.analysis import control_totals
+from tillsight.jobs.analysis import CONTROL_COLUMNS, control_totals, run_analysis
 from tillsight.queries import customers_sql, exports, exports_sql, products_sql, sales_sql
+from tillsight.queries.index import QUERIES
 from tillsight.schemas import SOURCE_COLUMNS
 from tillsight.sources.published import PublishedTables
-from tillsight.sources.tables import table_path
+from tillsight.sources.tables import read_table, table_path
 
 EXPECTED_OUTPUTS = {
     "top_countries": (sales_sql.TOP_COUNTRIES, "n_lines"),
@@ -36,6 +37,13 @@ def test_control_totals_equal_those_of_the_separate_queries(spark, odd_data, tmp
     assert rows_of(exports.analysis_run(spark, odd_data)) == sorted(expected)
 
 
+def test_each_stored_table_has_the_columns_of_its_own_query(spark, odd_data, output):
+    tables = run_analysis(read_table(spark, odd_data, "export_files"), output)
+    assert len(CONTROL_COLUMNS) == 11
+    for query, (table, _) in CONTROL_COLUMNS.items():
+        assert tables.read(table).dtypes == QUERIES[query](spark, odd_data).dtypes, query
+
+
 def test_from_a_csv_file_to_answers_on_the_command_line(spark, odd_data, tmp_path, output):
     records = [[row[name] for name in SOURCE_COLUMNS] for row in samples.gift_shop_lines()]
     export = tmp_path / "sales.csv"

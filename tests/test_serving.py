@@ -10,14 +10,15 @@ import pytest
 
 from tests.support import samples
 from tests.support.comparison import assert_same_rows, rows_of
-from tillsight.errors import TableError
+from tillsight.errors import TableError, TooFewPointsError
 from tillsight.jobs import serving, training
 from tillsight.operators import profiles, segmentation
 from tillsight.operators.scaling import Scaler
 from tillsight.operators.scoring import ANSWER_COLUMNS, SegmentModel
 from tillsight.queries import clustering, segments
 from tillsight.queries.inputs import read_customers
-from tillsight.sources.published import PublishedTables, publish
+from tillsight.sources.models import ADVICE_TABLE
+from tillsight.sources.published import publish
 from tillsight.sources.tables import read_table, table_path
 
 UNSCALED = Scaler.from_rows([])
@@ -56,6 +57,13 @@ def test_ties_go_to_the_lowest_cluster_and_huge_values_to_the_nearest(spark):
     assert answers(spark, model, requests, "cluster_id") == [3, 8, 8, 8]
 
 
+@pytest.mark.parametrize("n_centres", [2, 40])
+def test_a_huge_value_on_one_axis_does_not_hide_the_others(spark, n_centres):
+    model = SegmentModel(UNSCALED, {n: [5 * n, 1, 1] for n in range(n_centres)} | {99: [0, 1, 1]})
+    requests = [(1, 1, 2e12), (4, 1, 2e12), (4, 1, 1e300)]
+    assert answers(spark, model, requests, "cluster_id") == [0, 1, 1]
+
+
 def test_the_two_labelings_can_disagree(spark):
     rows = [
         (0, 10.0, 20.0, 5000.0),
@@ -141,6 +149,24 @@ def test_a_rerun_leaves_nobody_in_an_earlier_audience(spark, gift_shop, output):
     centres = {0: [0, 0, 0], 1: [0, 0, 200]}
     for labels in ({0: "Regular", 1: "High-Value"}, {0: "At-Risk", 1: "Regular"}):
         serving.write_audiences(gift_shop, SegmentModel(UNSCALED, centres, labels), output)
-    folders = PublishedTables(spark, output).folders("audiences")
-    sizes = {Path(folder).name: spark.read.parquet(folder).count() for folder in folders}
-    assert sizes == {"audience=At-Risk": 4, "audience=Regular": 1}
+    audiences = rows_of(spark.read.parquet(f"{output}/audiences"), "customer_id", "audience")
+    assert audiences == [(str(n), "Regular" if n == 103 else "At-Risk") for n in range(101, 106)]
+
+
+def test_the_best_model_gives_named_answers(spark, odd_data):
+    clusters = clustering.serve_best_model(spark, odd_data)
+    best = clustering.choose_k(spark, odd_data).where("is_best").drop("k", "inertia", "is_best")
+    assert_same_rows(clusters.select(best.columns), best)
+
+    named = profiles.with_rule_labels(profiles.with_spend_ranks(clusters)).collect()
+    label, advice = "rank_label" if len(named) == 4 else "rule_label", samples.MODEL[ADVICE_TABLE]
+    for cluster in named:
+        assert cluster.segment == cluster[label]
+        assert cluster.advice == dict(advice).get(cluster.segment, "")
+    valid = segments.predict_segment(spark, odd_data).where("reject_reason IS NULL")
+    assert sum(cluster.n_requests for cluster in named) == valid.count()
+
+
+def test_two_customers_are_too_few_for_a_best_model(gift_shop, output):
+    with pytest.raises(TooFewPointsError):
+        training.train_best_model(gift_shop.where("customer_id < '103'"), output)

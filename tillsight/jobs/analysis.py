@@ -10,12 +10,13 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from tillsight.functions.money import as_doubles
 from tillsight.jobs.ingest import stage_clean_exports
 from tillsight.jobs.training import fitted_tables, log_clusters
 from tillsight.operators import sales
 from tillsight.operators.customers import feature_histograms
-from tillsight.operators.rfm import customer_features, dated_customers
-from tillsight.operators.scaling import scaler_table
+from tillsight.operators.rfm import FEATURES, customer_features, dated_customers
+from tillsight.operators.scaling import Z_COLUMNS, scaler_table
 from tillsight.operators.segment_reports import sample_clusters
 from tillsight.operators.selection import train_with_elbow_curve
 from tillsight.operators.silhouette import silhouette_scores
@@ -33,11 +34,13 @@ CONTROL_COLUMNS = {
     "rfm_histograms": ("rfm_histograms", "n_customers"),
     "fit_scaler": ("feature_scales", "mean"),
     "elbow_curve": ("elbow_curve", "k"),
-    "train_segment_model": ("cluster_report", "n_customers"),
+    "train_segment_model": ("segment_model", "n_customers"),
     "segment_customers": ("customer_segments", "monetary"),
     "product_catalog": ("catalog", "n_buyers"),
     "build_recommendations": ("recommendations", "similarity"),
 }
+MEANS = [f"avg_{feature}" for feature in FEATURES]
+MODEL_COLUMNS = ["cluster_id", "segment", *Z_COLUMNS, "n_customers", *MEANS, "inertia"]
 
 
 def run_analysis(
@@ -91,11 +94,12 @@ def _stage_segments(lines: DataFrame, tables: PublishedTables) -> None:
         {
             **fitted,
             "cluster_report": fitted["cluster_report"].join(silhouettes, "cluster_id"),
-            "rfm": features,
+            "segment_model": fitted["cluster_report"].select(MODEL_COLUMNS),
+            "rfm": as_doubles(features, "monetary"),
             "rfm_histograms": feature_histograms(features),
             "feature_scales": scaler_table(customers),
             "elbow_curve": sweep.report,
-            "customer_segments": sweep.model.segments(features),
+            "customer_segments": as_doubles(sweep.model.segments(features), "monetary"),
             "segment_points": sample_clusters(sweep.model.segments(customers)),
         }
     )

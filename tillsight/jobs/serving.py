@@ -6,15 +6,22 @@ name of a table that is missing or malformed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.errors import ConcurrentWriteError
+from tillsight.functions.money import as_doubles
 from tillsight.operators.recommending import answer_requests
-from tillsight.operators.rfm import customer_features, dated_customers
-from tillsight.operators.scoring import ANSWER_COLUMNS, UNLABELLED, SegmentModel
+from tillsight.operators.rfm import FEATURES, customer_features, dated_customers
+from tillsight.operators.scaling import Z_COLUMNS
+from tillsight.operators.scoring import ANSWER_COLUMNS, UNLABELLED, SegmentModel, text_for
 from tillsight.operators.similarity import Recommender
+from tillsight.sources.folders import Folder
 from tillsight.sources.models import (
     load_model,
+    published_model,
     published_recommender,
     published_training,
     with_advice,
@@ -56,13 +63,38 @@ def serve(
     return publish(output, answers)
 
 
-def write_audiences(lines: DataFrame, model: SegmentModel, output: str) -> PublishedTables:
-    """Publish `audiences`, the scored customers in one folder per segment, in place of the last."""
-    scored = model.score(dated_customers(customer_features(lines)))
-    tables = PublishedTables(lines.sparkSession, output)
-    audience = F.coalesce("segment", F.lit(UNLABELLED))
-    tables.write("audiences", scored.withColumn("audience", audience), partition_by="audience")
-    return tables.commit()
+def clusters_in_service(
+    trained: PublishedTables, answers: PublishedTables, advice: str | None = None
+) -> DataFrame:
+    """The clusters of `train_best_model`, each with its advice and its number of answers."""
+    model = with_advice(trained.spark, published_model(trained), advice)
+    served = answers.read("segment_answers").groupBy("cluster_id").count()
+    clusters = trained.read("cluster_report").join(served, "cluster_id", "left")
+    return clusters.select(
+        "cluster_id",
+        "segment",
+        text_for("cluster_id", model.advice_by_cluster()).alias("advice"),
+        *Z_COLUMNS,
+        "n_customers",
+        *(f"avg_{feature}" for feature in FEATURES),
+        "silhouette",
+        F.coalesce("count", F.lit(0)).alias("n_requests"),
+    )
+
+
+def write_audiences(lines: DataFrame, model: SegmentModel, output: str) -> DataFrame:
+    """Write the scored customers to `<output>/audiences`, in one folder per segment.
+
+    That is a plain Parquet table of the latest finished run alone, so any campaign tool can read
+    it. A run is written beside it and then renamed; earlier ones are kept as `_superseded-<id>`.
+    """
+    scored = as_doubles(model.score(dated_customers(customer_features(lines))), "monetary")
+    scored = scored.withColumn("audience", F.coalesce("segment", F.lit(UNLABELLED)))
+    folder, run = Folder(lines.sparkSession, output), uuid.uuid4().hex
+    scored.write.parquet(f"{folder.location}/_staged-{run}", partitionBy="audience")
+    if not folder.put_in_place(f"_staged-{run}", "audiences", f"_superseded-{run}"):
+        raise ConcurrentWriteError(f"another job is writing the audiences in {output}")
+    return lines.sparkSession.read.schema(scored.schema).parquet(f"{folder.location}/audiences")
 
 
 def _segment_answers(spark: SparkSession, model: SegmentModel, requests: str) -> DataFrame:

@@ -8,17 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.errors import TooFewPointsError
+from tillsight.functions.money import as_doubles
 from tillsight.operators import segmentation, selection
+from tillsight.operators.assortment import sized_recommender
+from tillsight.operators.catalog import CATALOG_SIZE
 from tillsight.operators.profiles import cluster_means, with_rule_labels, with_spend_ranks
-from tillsight.operators.recommending import list_changes
 from tillsight.operators.rfm import customer_features, dated_customers
 from tillsight.operators.scaling import Z_COLUMNS
 from tillsight.operators.scoring import SegmentModel
-from tillsight.operators.similarity import build_recommender
+from tillsight.operators.similarity import LIST_LENGTH
 from tillsight.plans.concurrency import side_by_side
-from tillsight.plans.joins import upsert
-from tillsight.plans.scratch import materialize
-from tillsight.sources.models import model_tables, published_recommender, recommender_tables
+from tillsight.sources.models import model_tables, recommender_tables
 from tillsight.sources.published import PublishedTables, publish
 
 log = logging.getLogger(__name__)
@@ -35,60 +36,59 @@ def segment_customers(lines: DataFrame, output: str) -> PublishedTables:
     """As `train_segment_model`, and also publish every customer's segment from the same fit."""
     features = customer_features(lines)
     model = segmentation.train_model(dated_customers(features))
-    segments = {"customer_segments": model.segments(features)}
+    segments = {"customer_segments": as_doubles(model.segments(features), "monetary")}
     tables = publish(output, fitted_tables(features, model) | segments)
     log_clusters(tables)
     return tables
 
 
-def build_recommendations(lines: DataFrame, output: str) -> PublishedTables:
-    """Publish `recommendations` and the `catalog` that they cover."""
-    return publish(output, recommender_tables(build_recommender(lines)))
+def build_recommendations(
+    lines: DataFrame,
+    output: str,
+    list_length: int = LIST_LENGTH,
+    catalog_size: int | None = CATALOG_SIZE,
+) -> PublishedTables:
+    """Publish `recommendations` and their `catalog`, which without a size holds every product."""
+    return publish(output, recommender_tables(sized_recommender(lines, catalog_size, list_length)))
 
 
-def train(lines: DataFrame, output: str) -> PublishedTables:
+def train(
+    lines: DataFrame,
+    output: str,
+    list_length: int = LIST_LENGTH,
+    catalog_size: int | None = CATALOG_SIZE,
+) -> PublishedTables:
     """Publish everything that serving needs, the segment model and the lists, as one version."""
 
     def segment_tables() -> dict[str, DataFrame]:
         model = segmentation.train_model(dated_customers(customer_features(lines)))
         return model_tables(lines.sparkSession, model)
 
-    segments, recommender = side_by_side(
-        lines.sparkSession, [segment_tables, partial(build_recommender, lines)]
-    )
+    build_lists = partial(sized_recommender, lines, catalog_size, list_length)
+    segments, recommender = side_by_side(lines.sparkSession, [segment_tables, build_lists])
     return publish(output, segments | recommender_tables(recommender))
 
 
-def refresh_recommendations(lines: DataFrame, output: str) -> DataFrame:
-    """Merge the lists of all `lines` into the published ones, and return the changed entries.
-
-    New sales move products in and out of the catalog and shift nearly every similarity, so the
-    lists are recomputed. A new version is published only if something differs.
-    """
-    tables = PublishedTables(lines.sparkSession, output)
-    saved, fresh = side_by_side(
-        tables.spark, [partial(published_recommender, tables), partial(build_recommender, lines)]
-    )
-    changes = materialize(list_changes(saved.lists, fresh.lists))
-    if changes.isEmpty() and _same_rows(saved.catalog, fresh.catalog):
-        return changes
-    entries = changes.selectExpr(
-        "item", "rank", "new_neighbor AS neighbor", "new_similarity AS similarity"
-    )
-    merged = upsert(saved.lists, entries, ["item", "rank"]).where("neighbor IS NOT NULL")
-    tables.write_all({"recommendations": merged.coalesce(1), "catalog": fresh.catalog})
-    tables.commit()
-    return changes
-
-
 def choose_k(lines: DataFrame, output: str) -> DataFrame:
-    """Compare numbers of clusters, publish the best model unlabelled, and return the comparison."""
+    """Compare numbers of clusters, publish the best model if any, and return the comparison."""
     outcome = selection.choose_k(dated_customers(customer_features(lines)))
     if outcome.model:
         publish(output, model_tables(lines.sparkSession, outcome.model))
     return outcome.report
 
 
+def train_best_model(lines: DataFrame, output: str) -> PublishedTables:
+    """Publish the model of `choose_k` with a `cluster_report` that includes its `silhouette`."""
+    features = customer_features(lines)
+    outcome = selection.choose_k(dated_customers(features))
+    if outcome.model is None:
+        raise TooFewPointsError("choosing a model needs three customers with different features")
+    tables = fitted_tables(features, outcome.model)
+    scores = outcome.report.where("is_best").select("cluster_id", "silhouette")
+    tables["cluster_report"] = tables["cluster_report"].join(scores, "cluster_id")
+    return publish(output, tables)
+
+
 def refine_centres(lines: DataFrame, model: SegmentModel, output: str) -> DataFrame:
     """Publish a copy of `model` whose centres fit the current customers; return how they moved."""
     outcome = segmentation.refine_centres(dated_customers(customer_features(lines)), model)
@@ -117,7 +117,3 @@ def log_clusters(tables: PublishedTables) -> None:
     if log.isEnabledFor(logging.INFO):
         for cluster in tables.read("cluster_report").orderBy("cluster_id").collect():
             log.info("%s", cluster.asDict())
-
-
-def _same_rows(one: DataFrame, other: DataFrame) -> bool:
-    return one.exceptAll(other).union(other.exceptAll(one)).isEmpty()

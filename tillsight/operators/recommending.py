@@ -11,6 +11,7 @@ from tillsight.operators.cleaning import having
 from tillsight.operators.rfm import holdout_cutoff
 from tillsight.operators.similarity import LIST_LENGTH, Recommender, numbered_lists
 from tillsight.plans.components import connected_components
+from tillsight.plans.joins import lookup_join
 from tillsight.plans.ranking import top_per_group, with_position
 from tillsight.plans.scratch import materialize
 from tillsight.plans.tasks import spread_by
@@ -19,24 +20,23 @@ HOLDOUT_DAYS = 90
 
 
 def answer_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add `status`, `rank` and `neighbor` to a batch or stream of requests for an `item`.
+    """Add `status` and the entries of its list to a batch or stream of requests for an `item`.
 
-    A request without a list gets a single row with rank 0. `lists` covers a catalog, so it is
-    small enough to broadcast, and a product that everyone asks for causes no shuffle at all.
+    A request without a list gets a single row with rank 0. The lists are broadcast if they measure
+    small; otherwise the requests for a product that everyone wants are spread over many tasks.
     """
     status = (
         F.when(F.isnull("item") | (F.col("item") == ""), "empty_request")
         .when(F.isnull("rank"), "not_found")
         .otherwise("ok")
     )
-    entries = F.broadcast(lists.where(F.col("item") != "").select("item", "rank", "neighbor"))
-    answers = requests.join(entries, "item", "left")
+    answers = lookup_join(requests, lists.where(F.col("item") != ""), "item", "left")
     return answers.select(
         "request_id",
         F.coalesce("rank", F.lit(0)).alias("rank"),
         *(column for column in requests.columns if column != "request_id"),
         status.alias("status"),
-        "neighbor",
+        *lists.drop("item", "rank").columns,
     )
 
 

@@ -35,6 +35,10 @@ class SegmentModel:
     labels: Mapping[int, str] = field(default_factory=dict)
     advice: Mapping[str, str] = field(default_factory=dict)
 
+    def advice_by_cluster(self) -> dict[int, str]:
+        """The advice for each cluster's segment, empty where there is none."""
+        return {cluster: self.advice.get(self.labels.get(cluster), "") for cluster in self.centres}
+
     def score(self, features: DataFrame) -> DataFrame:
         """Add the z-scores and everything that `classify` adds."""
         return self.classify(self.scaler.standardize(features))
@@ -52,8 +56,7 @@ class SegmentModel:
             "_nearest.cluster_id",
             "sqrt(_nearest.squared_distance) AS distance",
         )
-        advice = {c: self.advice.get(self.labels.get(c), "") for c in self.centres}
-        texts = {"segment": self.labels, "advice": advice}
+        texts = {"segment": self.labels, "advice": self.advice_by_cluster()}
         return clustered.withColumns({name: text_for("cluster_id", texts[name]) for name in texts})
 
     def answer(self, requests: DataFrame) -> DataFrame:

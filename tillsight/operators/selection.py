@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import kmeans
 from tillsight.operators.kmeans import DEFAULT_SETTINGS, Clustering, KMeansSettings, as_points
-from tillsight.operators.profiles import SEGMENT_NAMES
+from tillsight.operators.profiles import (
+    SEGMENT_NAMES,
+    cluster_means,
+    with_rule_labels,
+    with_spend_ranks,
+)
 from tillsight.operators.scaling import SPEND_AXIS, Z_COLUMNS, Scaler, standardize
 from tillsight.operators.scoring import SegmentModel
 from tillsight.operators.segmentation import Outcome, named_by_spend
@@ -52,7 +58,7 @@ def train_with_elbow_curve(
 def choose_k(
     customers: DataFrame, max_k: int = MAX_K, settings: KMeansSettings = DEFAULT_SETTINGS
 ) -> Outcome:
-    """Fit 2 to `max_k` clusters, and keep the fit with the best silhouette; ties go to fewer.
+    """Fit 2 to `max_k` clusters, and name the fit with the best silhouette; ties go to fewer.
 
     A silhouette needs more distinct customers than clusters, so with under three there is no model.
     """
@@ -70,10 +76,17 @@ def choose_k(
         for fit in fits
         for cluster_id, centre in fit.centres_by_id().items()
     ]
-    model = SegmentModel(scaler, best.centres_by_id()) if best else None
+    model = _named(SegmentModel(scaler, best.centres_by_id()), customers) if best else None
     return Outcome(model, small_frame(customers.sparkSession, rows, CHOICE_COLUMNS))
 
 
+def _named(model: SegmentModel, customers: DataFrame) -> SegmentModel:
+    """Name clusters by spend if there is one for each name. Otherwise rules name them."""
+    label = "rank_label" if len(model.centres) == len(SEGMENT_NAMES) else "rule_label"
+    clusters = with_rule_labels(with_spend_ranks(cluster_means(model.score(customers))))
+    return replace(model, labels=dict(sorted(clusters.select("cluster_id", label).collect())))
+
+
 def _inertias(spark: SparkSession, fits: Iterable[Clustering]) -> DataFrame:
     rows = [(fit.k, fit.inertia, fit.sizes.sum()) for fit in fits]
     return small_frame(spark, rows, ELBOW_COLUMNS)

@@ -16,6 +16,8 @@ from tillsight.plans.tasks import shuffle_width, spread_by
 BROADCAST_BYTES = 64 * 2**20
 FIELD_BYTES = 24
 TILE_ROWS = 1024
+# The keys of a stream cannot be counted beforehand, so each is spread over this many tasks.
+STREAM_FANOUT = 8
 
 Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
@@ -105,6 +107,8 @@ def _broadcast_join(facts: DataFrame, table: DataFrame, key: str, how: str) -> D
 
 def _fanout(facts: DataFrame, key: str) -> Column:
     """The number of tasks for each key. Fewer keys than tasks can exceed one task's fair share."""
+    if facts.isStreaming:
+        return F.lit(STREAM_FANOUT)
     key_hash = F.xxhash64(key)
     counts = facts.groupBy(key_hash.alias("key_hash")).count()
     fair_share = counts.agg(F.sum("count") / shuffle_width(facts.sparkSession)).scalar()

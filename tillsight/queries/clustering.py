@@ -65,6 +65,15 @@ def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.choose_k(read_lines(spark, data_dir), scratch_folder(spark, "best-k"))
 
 
+def serve_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named clusters of the best-separated model, and how many requests each one answered."""
+    trained = training.train_best_model(read_lines(spark, data_dir), scratch_folder(spark, "best"))
+    requests, advice = (table_path(data_dir, name) for name in ("segment_requests", ADVICE_TABLE))
+    output = scratch_folder(spark, "segment-answers")
+    answers = serving.predict_segments(spark, trained.location, requests, output, advice)
+    return serving.clusters_in_service(trained, answers, advice)
+
+
 def segment_customers_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments fitted on log-scaled features, which gives them more even sizes."""
     return as_doubles(segmentation.segment_on_logs(read_customers(spark, data_dir)), "monetary")

@@ -35,8 +35,7 @@ def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated customer with their segment and advice, as stored in campaign audiences."""
     model = read_advising_model(spark, data_dir)
     output = scratch_folder(spark, "audiences")
-    tables = serving.write_audiences(read_lines(spark, data_dir), model, output)
-    return as_doubles(tables.read("audiences").drop("audience"), "monetary")
+    return serving.write_audiences(read_lines(spark, data_dir), model, output).drop("audience")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

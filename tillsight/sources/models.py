@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillsight import schemas
 from tillsight.errors import TableError
-from tillsight.operators.catalog import MAX_CATALOG_SIZE
 from tillsight.operators.rfm import FEATURES
 from tillsight.operators.scaling import Scaler
 from tillsight.operators.scoring import SegmentModel
@@ -28,7 +27,6 @@ from tillsight.sources.tables import read_checked, read_model_rows, table_path
 
 MODEL_PARTS = {"scaler": schemas.SCALER, "centres": schemas.CENTRES, "labels": schemas.LABELS}
 ADVICE_TABLE = "segment_advice"
-MAX_LIST_LENGTH = 100
 
 
 def model_tables(spark: SparkSession, model: SegmentModel) -> dict[str, DataFrame]:
@@ -80,11 +78,10 @@ def with_advice(spark: SparkSession, model: SegmentModel, path: str | None) -> S
 
 
 def published_recommender(tables: PublishedTables) -> Recommender:
-    """The published lists and catalog, checked to be whole and small enough to broadcast."""
-    max_entries = MAX_CATALOG_SIZE * MAX_LIST_LENGTH
+    """The published lists and catalog, of any size, checked to be whole."""
     checks = [
-        ("recommendations", schemas.RECOMMENDATIONS, ["item", "rank"], max_entries),
-        ("catalog", schemas.CATALOG, ["description"], MAX_CATALOG_SIZE),
+        ("recommendations", schemas.RECOMMENDATIONS, ["item", "rank"]),
+        ("catalog", schemas.CATALOG, ["description"]),
     ]
     reads = [partial(_read_keyed, tables, *check) for check in checks]
     return Recommender(*side_by_side(tables.spark, reads))
@@ -100,14 +97,12 @@ def published_training(tables: PublishedTables) -> tuple[SegmentModel, Recommend
 
 
 def _read_keyed(
-    tables: PublishedTables, name: str, columns: schemas.Columns, key: list[str], max_rows: int
+    tables: PublishedTables, name: str, columns: schemas.Columns, key: list[str]
 ) -> DataFrame:
     frame = read_checked(tables.spark, tables.folders(name)[0], name, columns)
     has_null = F.greatest(*map(F.isnull, columns))
     counts = frame.agg(F.count("*"), F.count_if(has_null), F.count_distinct(*key))
     n_rows, n_incomplete, n_keys = counts.first()
-    if n_rows > max_rows:
-        raise TableError(name, f"has more than {max_rows} rows")
     if n_incomplete:
         raise TableError(name, "has null values")
     if n_keys < n_rows:

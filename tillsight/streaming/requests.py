@@ -33,7 +33,8 @@ def recommend_products(
     A redelivery can come at any time, so the state store keeps every id that was answered.
     """
     first_deliveries = first_arrivals(requests, ["request_id"])
-    return append_to_table(answer_requests(first_deliveries, recommender.lists), output, every)
+    answers = answer_requests(first_deliveries, recommender.lists.drop("similarity"))
+    return append_to_table(answers, output, every)
 
 
 def monitor_scoring(
