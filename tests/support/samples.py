@@ -56,6 +56,7 @@ MODEL = {
 ODD_NAMES = ["", " ", "MUG", "mug", "MUG ", "CAFÉ", "CAFE\u0301", '7" FRAME, OAK', "A\nB", "Ａ", "🎁"]
 ODD_PRICES = ["2.5", "1.25", "0.0001", "0", "-1", "90"]
 ODD_CUSTOMERS = [None, "", "NA", "-5", " 5", "5 ", "5\n", "1e3", ".5", "٥", "00", "5.", "9" * 25]
+ODD_VISITORS = [None, "guest", "7", "7.0", "007", "101.7", "120", "404"]
 
 
 def line(**values: object) -> dict:
@@ -169,6 +170,7 @@ def odd_tables() -> dict[str, list]:
         "export_files": _odd_exports(draw),
         "segment_requests": _odd_segment_requests(draw),
         "product_requests": _odd_product_requests(draw),
+        "request_customers": [(n, draw.choice(ODD_VISITORS)) for n in range(10, 130)],
     }
 
 

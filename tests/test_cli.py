@@ -20,12 +20,12 @@ PUBLISHING = {
     "segment-customers --purchases={invoice_lines}": "customer_segments",
     "choose-k --purchases={invoice_lines}": "centres",
     "refine-centres --purchases={invoice_lines} --model={data}": "centres",
-    "build-lists --purchases={invoice_lines}": "catalog",
+    "build-lists --purchases={invoice_lines} --list-length=2 --catalog-size=all": "catalog",
     "predict-segments --model={trained} --requests={segment_requests}": "segment_answers",
     "look-up-products --lists={trained} --requests={product_requests}": "product_answers",
-    "audiences --purchases={invoice_lines} --model={trained}": "audiences",
+    "analyze-returns --lines={invoice_lines}": "return_rates",
     "merge-features --lines={invoice_lines} --base-before=2023-02-01": "customers",
-    "restate-revenue --lines={invoice_lines}": "corrections",
+    "restate-revenue --lines={invoice_lines} --by-file": "corrections",
     "snapshots --purchases={invoice_lines} --months 2023-01-31 2023-02-28": "snapshots",
     "segment-history --purchases={invoice_lines} --model={data}": "open_periods",
     "stream-exports --exports={export_files}": "quarantine",
@@ -90,10 +90,23 @@ def test_a_command_appends_its_answers(spark, finished, case):
 def test_cleaned_exports_feed_training_and_a_refresh(spark, run, tmp_path, output):
     assert run(f"clean-exports --exports={{export_files}} --output={tmp_path}/clean") == 0
     assert run(f"train --purchases={tmp_path}/clean --output={output}") == 0
-    assert run(f"refresh-lists --purchases={{invoice_lines}} --lists={output}") == 0
+    assert run(f"refresh-lists --lines={{invoice_lines}} --lists={output}") == 0
     assert PublishedTables(spark, output).read("catalog").count() == 4
 
 
+def test_audiences_are_written_and_counted(spark, run, output, capsys):
+    command = "audiences --purchases={invoice_lines} --model={trained}"
+    assert run(f"{command} --output={output}") == 0
+    assert "High-Value" in capsys.readouterr().out
+    assert spark.read.parquet(f"{output}/audiences").count() == 5
+
+
+def test_list_length_and_catalog_size_can_be_set(spark, run, output):
+    sizes = "--list-length=1 --catalog-size=3"
+    assert run(f"train --purchases={{invoice_lines}} {sizes} --output={output}") == 0
+    assert PublishedTables(spark, output).read("recommendations").count() == 3
+
+
 def test_similar_products_are_shown(run, capsys):
     assert run("similar-to --purchases={invoice_lines} --product=MUG") == 0
     assert "LAMP" in capsys.readouterr().out

@@ -1,15 +1,21 @@
 """Learned models beat their baselines on a period that they have not seen."""
 
+import random
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import samples
 from tests.support.brute_force import area_under_roc
-from tests.support.comparison import assert_same_rows, run_sql
+from tests.support.comparison import assert_same_rows, rows_of, run_sql
+from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.factors import latent_recommendations
 from tillsight.operators.lapse import lapse_risk
 from tillsight.operators.rfm import holdout_cutoff
+from tillsight.operators.stock import stock_plan
 from tillsight.queries import customers, products, quality_sql
 from tillsight.queries.inputs import read_lines
 
@@ -37,6 +43,40 @@ def test_lapse_risk_scores(spark, shop):
     assert area_under_roc(scores.risk, scores.lapsed) > recency_alone
 
 
+@pytest.mark.parametrize("first_day", ["2023-04-01", "2023-07-01", "2023-08-01"])
+def test_lapse_risk_from_a_short_history(spark, large_data, first_day):
+    lines = read_lines(spark, large_data).where(f"invoice_ts >= '{first_day}'")
+    scores = lapse_risk(lines).toPandas()
+    assert len(scores) > 1000
+    assert scores.risk.mean() == pytest.approx(scores.lapsed.mean(), abs=0.1)
+    recency_alone = area_under_roc(scores.recency, scores.lapsed)
+    assert area_under_roc(scores.risk, scores.lapsed) > recency_alone - 0.02
+
+
+def test_without_examples_the_risk_still_rises_with_recency(gift_shop):
+    risks = [risk for _, risk in rows_of(lapse_risk(gift_shop, 5), "recency", "risk")]
+    assert len(risks) == 4 and risks == sorted(set(risks))
+
+
+@pytest.mark.parametrize("n_products", [30, 60, 100])
+def test_factors_beat_best_sellers_in_a_small_catalog(spark, n_products):
+    draw, rows = random.Random(n_products), []
+    for customer in range(800):
+        liking = [(6 if n % 5 == customer % 5 else 1) / (5 + n) for n in range(n_products)]
+        for month in draw.choices(range(1, 13), k=12):
+            name, sold = f"P{draw.choices(range(n_products), liking)[0]}", f"2023-{month:02}-15"
+            rows.append(samples.line(customer_id=str(customer), description=name, invoice_ts=sold))
+    lines = clean_lines(samples.frame(spark, "invoice_lines", rows))
+    hits = latent_recommendations(lines).where("bought_later").select("customer_id").distinct()
+
+    sales = pd.DataFrame(rows).assign(is_past=lambda s: s.invoice_ts <= "2023-09-16")
+    best_sellers, baseline = sales[sales.is_past].description.value_counts().index, 0
+    for _, own in sales.groupby("customer_id"):
+        offered = best_sellers.difference(own.description[own.is_past], sort=False)[:5]
+        baseline += own.description[~own.is_past].isin(offered).any()
+    assert hits.count() > baseline
+
+
 def test_latent_factor_recommendations(spark, shop):
     past, later = past_and_later(shop)
     lines_per_product = past.groupby("description").size()
@@ -58,7 +98,37 @@ def test_latent_factor_recommendations(spark, shop):
 
 
 @pytest.mark.parametrize(
-    ("predict", "outcome"), [(lapse_risk, "lapsed"), (latent_recommendations, "bought_later")]
+    ("data", "period"),
+    [
+        ("medium_data", "true"),
+        ("medium_data", "invoice_ts < '2023-03-01'"),
+        ("large_data", "true"),
+        ("large_data", "invoice_ts > '2023-04-01'"),
+        ("large_data", "invoice_ts < '2022-10-15'"),
+    ],
+)
+def test_the_stock_plan_beats_repeating_the_last_period(spark, request, data, period):
+    plan = stock_plan(read_lines(spark, request.getfixturevalue(data)).where(period)).toPandas()
+    assert plan.description.is_unique and (plan[["forecast", "stock_level"]] >= 0).all(axis=None)
+
+    def error(forecast, power):
+        return ((forecast - plan.actual_units).abs() ** power).sum()
+
+    def cost(stock):
+        return np.maximum(9 * (plan.actual_units - stock), stock - plan.actual_units).sum()
+
+    for power in (1, 2):
+        assert error(plan.forecast, power) < error(plan.recent_units, power)
+    assert cost(plan.stock_level) < min(cost(plan.recent_units), cost(2 * plan.recent_units))
+
+
+@pytest.mark.parametrize(
+    ("predict", "outcome"),
+    [
+        (lapse_risk, "lapsed"),
+        (latent_recommendations, "bought_later"),
+        (partial(stock_plan, period_days=90), "actual_units"),
+    ],
 )
 def test_the_test_period_does_not_influence_a_prediction(spark, small_data, predict, outcome):
     lines = read_lines(spark, small_data)

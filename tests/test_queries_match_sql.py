@@ -26,6 +26,9 @@ QUERIES_BY_DATA = {
         "refresh_recommendations",
         "unanswered_requests",
         "win_back_list",
+        "matched_cancellations",
+        "price_elasticity",
+        "recommendation_conversion",
         "recommendation_backtest",
     ],
     "empty": [
@@ -39,6 +42,10 @@ QUERIES_BY_DATA = {
         "lookup_recommendations",
         "recommendation_backtest",
         "stream_top_products",
+        "matched_cancellations",
+        "recommendation_conversion",
+        "refresh_recommendations",
+        "serve_full_assortment",
     ],
 }
 CASES = [(data, name) for data, names in QUERIES_BY_DATA.items() for name in names]
@@ -69,6 +76,8 @@ def test_a_query_matches_its_sql(results, case):
         "unusual_lines",
         "product_name_groups",
         "segment_top_products",
+        "lookup_recommendations",
+        "stream_recommendations",
     ],
 )
 def test_with_tables_too_large_to_broadcast(spark, odd_data, no_broadcasts, name):

@@ -8,22 +8,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.errors import TillsightError
 from tillsight.jobs import (
     analysis,
     export_upsert,
     history,
     ingest,
+    list_refresh,
     restatement,
+    returns,
     rfm_increments,
     serving,
     training,
 )
-from tillsight.operators.catalog import Catalog
+from tillsight.operators.catalog import CATALOG_SIZE, MAX_CATALOG_SIZE, Catalog
 from tillsight.operators.cleaning import clean_lines
 from tillsight.operators.rfm import monthly_snapshots
-from tillsight.operators.similarity import similar_items
+from tillsight.operators.similarity import LIST_LENGTH, similar_items
 from tillsight.queries.index import QUERIES
-from tillsight.sources.exports import read_export_folder, stream_export_folder
+from tillsight.sources.exports import read_export_folder
 from tillsight.sources.models import load_model, published_recommender, with_advice
 from tillsight.sources.published import PublishedTables, publish
 from tillsight.sources.tables import read_input, stream_input
@@ -68,9 +71,15 @@ def upsert_exports(
     return export_upsert.upsert_exports(_deliveries(spark, exports), output, time_format)
 
 
-def train(spark: SparkSession, purchases: str, output: str) -> PublishedTables:
+def train(
+    spark: SparkSession,
+    purchases: str,
+    output: str,
+    list_length: int = LIST_LENGTH,
+    catalog_size: int | None = CATALOG_SIZE,
+) -> PublishedTables:
     """Train the segment model and the recommendation lists for serving."""
-    return training.train(_purchases(spark, purchases), output)
+    return training.train(_purchases(spark, purchases), output, list_length, catalog_size)
 
 
 def segment_customers(spark: SparkSession, purchases: str, output: str) -> PublishedTables:
@@ -79,7 +88,7 @@ def segment_customers(spark: SparkSession, purchases: str, output: str) -> Publi
 
 
 def choose_k(spark: SparkSession, purchases: str, output: str) -> None:
-    """Compare two to ten clusters, and save the model with the best silhouette."""
+    """Compare two to ten clusters, and save the named model with the best silhouette."""
     _show(training.choose_k(_purchases(spark, purchases), output))
 
 
@@ -88,14 +97,31 @@ def refine_centres(spark: SparkSession, purchases: str, model: str, output: str)
     _show(training.refine_centres(_purchases(spark, purchases), load_model(spark, model), output))
 
 
-def build_lists(spark: SparkSession, purchases: str, output: str) -> PublishedTables:
+def build_lists(
+    spark: SparkSession,
+    purchases: str,
+    output: str,
+    list_length: int = LIST_LENGTH,
+    catalog_size: int | None = CATALOG_SIZE,
+) -> PublishedTables:
     """Compute and save the recommendation lists and their catalog."""
-    return training.build_recommendations(_purchases(spark, purchases), output)
+    lines = _purchases(spark, purchases)
+    return training.build_recommendations(lines, output, list_length, catalog_size)
 
 
-def refresh_lists(spark: SparkSession, purchases: str, lists: str) -> None:
-    """Bring saved recommendation lists up to date, and count the entries that changed."""
-    changes = training.refresh_recommendations(_purchases(spark, purchases), lists)
+def refresh_lists(
+    spark: SparkSession,
+    lines: str,
+    lists: str,
+    list_length: int = LIST_LENGTH,
+    catalog_size: int | None = CATALOG_SIZE,
+    by_file: bool = False,
+) -> None:
+    """Merge newly loaded lines into saved lists, and count the entries that changed."""
+    if catalog_size is None or catalog_size > MAX_CATALOG_SIZE:
+        raise TillsightError(f"use build-lists for more than {MAX_CATALOG_SIZE} products")
+    loaded = _cleaned(spark, lines, by_file)
+    changes = list_refresh.refresh_recommendations(loaded, lists, list_length, catalog_size)
     _show(changes.groupBy("change").count())
 
 
@@ -107,22 +133,30 @@ def similar_to(spark: SparkSession, purchases: str, product: str) -> None:
 
 def audiences(
     spark: SparkSession, purchases: str, model: str, output: str, advice: str | None = None
-) -> PublishedTables:
+) -> None:
     """Write a campaign audience for each segment of a saved model."""
     loaded = with_advice(spark, load_model(spark, model), advice)
-    return serving.write_audiences(_purchases(spark, purchases), loaded, output)
+    written = serving.write_audiences(_purchases(spark, purchases), loaded, output)
+    _show(written.groupBy("audience").count())
+
+
+def analyze_returns(spark: SparkSession, lines: str, output: str) -> PublishedTables:
+    """Match cancellations to purchases, and derive return rates and features net of returns."""
+    return returns.analyze_returns(read_input(spark, lines, "invoice_lines"), output)
 
 
 def merge_features(
-    spark: SparkSession, lines: str, output: str, base_before: date
+    spark: SparkSession, lines: str, output: str, base_before: date, by_file: bool = False
 ) -> PublishedTables:
     """Merge newly loaded lines into the stored customer features."""
-    return rfm_increments.merge_new_loads(_cleaned(spark, lines), output, base_before)
+    return rfm_increments.merge_new_loads(_cleaned(spark, lines, by_file), output, base_before)
 
 
-def restate_revenue(spark: SparkSession, lines: str, output: str) -> PublishedTables:
+def restate_revenue(
+    spark: SparkSession, lines: str, output: str, by_file: bool = False
+) -> PublishedTables:
     """Merge monthly loads into the stored revenue, and record each correction."""
-    return restatement.apply_loads(restatement.revenue_by_load(_cleaned(spark, lines)), output)
+    return restatement.restate_revenue(_cleaned(spark, lines, by_file), output)
 
 
 def snapshots(
@@ -144,11 +178,9 @@ def stream_exports(
     spark: SparkSession, exports: str, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Land arriving CSV exports in the raw table."""
-    if _is_table(exports):
-        deliveries = stream_input(spark, exports, "export_files")
-    else:
-        deliveries = stream_export_folder(spark, exports)
-    return export_streams.land_exports(deliveries, output, every)
+    if not _is_table(exports):
+        return export_streams.land_folder(spark, exports, output, every)
+    return export_streams.land_exports(stream_input(spark, exports, "export_files"), output, every)
 
 
 def stream_predictions(
@@ -204,6 +236,12 @@ def stream_segments(
     return customers.track_segments(_arriving(spark, lines), loaded, output, every)
 
 
+def current_segments(spark: SparkSession, tracked: str, output: str) -> PublishedTables:
+    """Write every customer's features and segment as stream-segments has them now."""
+    segments = customers.stored_segments(PublishedTables(spark, tracked))
+    return publish(output, {"customer_segments": segments})
+
+
 def stream_centres(
     spark: SparkSession, lines: str, model: str, output: str, every: str | None = None
 ) -> StreamingQuery:
@@ -259,6 +297,7 @@ COMMANDS: dict[str, Callable] = {
         serving.predict_segments,
         serving.look_up_products,
         audiences,
+        analyze_returns,
         merge_features,
         restate_revenue,
         snapshots,
@@ -270,6 +309,7 @@ COMMANDS: dict[str, Callable] = {
         stream_daily_sales,
         stream_top_products,
         stream_segments,
+        current_segments,
         stream_centres,
         stream_shared_buyers,
         query,
@@ -289,12 +329,15 @@ def _deliveries(spark: SparkSession, location: str) -> DataFrame:
     return read_export_folder(spark, location)
 
 
-def _cleaned(spark: SparkSession, location: str) -> DataFrame:
-    return clean_lines(read_input(spark, location, "invoice_lines"))
+def _cleaned(spark: SparkSession, location: str, by_file: bool = False) -> DataFrame:
+    raw = read_input(spark, location, "invoice_lines")
+    return clean_lines(raw.select("*", "_metadata.file_path") if by_file else raw)
 
 
 def _purchases(spark: SparkSession, location: str) -> DataFrame:
     tables = PublishedTables(spark, location)
+    if export_upsert.LINES in tables:
+        return export_upsert.current_lines(tables)
     return tables.read("clean_lines") if tables.version else _cleaned(spark, location)
 
 

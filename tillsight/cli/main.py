@@ -18,6 +18,11 @@ from tillsight.sources.published import PublishedTables
 
 log = logging.getLogger("tillsight")
 
+
+def _size_or_all(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 # A command's options are its function's parameters. This says what each of them means.
 OPTIONS: dict[str, dict] = {
     "exports": {"help": "a CSV file or folder of them, or a *.parquet table of deliveries"},
@@ -26,6 +31,7 @@ OPTIONS: dict[str, dict] = {
     "model": {"help": "the output of a training job, or a folder with deployed_*.parquet tables"},
     "lists": {"help": "the output of a job that publishes recommendations"},
     "trained": {"help": "the output of train or analyze"},
+    "tracked": {"help": "the output of stream-segments"},
     "advice": {"help": "a Parquet table of marketing advice per segment"},
     "requests": {"help": "a Parquet table of requests"},
     "segment_requests": {"help": "a Parquet table of segment requests"},
@@ -35,6 +41,9 @@ OPTIONS: dict[str, dict] = {
     "table": {"help": "the name of a published table"},
     "name": {"help": "one of %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"},
     "product": {"help": "the exact description of a product"},
+    "list_length": {"help": "how many similar products to list for each", "type": int},
+    "catalog_size": {"help": "how many products get a list, or 'all'", "type": _size_or_all},
+    "by_file": {"help": "equal lines in different files all count", "action": "store_true"},
     "strict": {"help": "fail if a purchase has an unreadable date", "action": "store_true"},
     "time_format": {"help": "a Spark datetime pattern, if dates are in neither usual format"},
     "base_before": {"help": "the first day after the base load", "type": date.fromisoformat},

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.money import as_doubles
 from tillsight.jobs import rfm_increments
 from tillsight.jobs.history import write_snapshots
+from tillsight.jobs.returns import analyze_returns
 from tillsight.operators import customers, estimates, scaling
 from tillsight.operators.lapse import lapse_risk
 from tillsight.operators.rfm import FEATURES
@@ -40,6 +41,12 @@ def net_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.net_spend(read_table(spark, data_dir, "invoice_lines"))
 
 
+def matched_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancellation with the purchase it undoes. Return rates and net features are stored."""
+    raw = read_table(spark, data_dir, "invoice_lines")
+    return analyze_returns(raw, scratch_folder(spark, "returns")).read("matched_cancellations")
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's new customers who buy again, month by month after their first."""
     return customers.cohort_retention(read_lines(spark, data_dir))

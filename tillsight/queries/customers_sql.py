@@ -131,3 +131,35 @@ UNION ALL
 SELECT 'invoice_value', sum(line_total) FROM lines WHERE invoice_no IS NOT NULL GROUP BY invoice_no
 UNION ALL
 SELECT measure, value FROM features UNPIVOT (value FOR measure IN (recency, frequency, monetary))"""
+
+MATCHED_CANCELLATIONS = f"""
+WITH {LINES},
+cancellations AS (
+    SELECT invoice_no, {CUSTOMER_NUMBER} AS customer_id, description, invoice_ts,
+           abs(quantity) AS cancelled_quantity
+    FROM invoice_lines WHERE {HAS_CUSTOMER} AND {IS_CANCELLED} AND quantity != 0 AND unit_price > 0
+),
+purchases AS (
+    SELECT customer_id, description, invoice_ts AS purchase_ts,
+           sum(quantity)::BIGINT AS purchase_quantity, sum(line_total)::DOUBLE AS paid
+    FROM lines GROUP BY ALL
+),
+matched AS (
+    SELECT *, (
+        SELECT max(purchase_ts) FROM purchases p
+        WHERE p.customer_id = c.customer_id AND p.description = c.description
+          AND purchase_ts < invoice_ts
+    ) AS purchase_ts
+    FROM cancellations c
+),
+queued AS (
+    SELECT *, purchase_quantity + cancelled_quantity - sum(cancelled_quantity) OVER (
+        PARTITION BY customer_id, description, purchase_ts
+        ORDER BY invoice_ts, invoice_no, cancelled_quantity ROWS UNBOUNDED PRECEDING
+    ) AS units_left
+    FROM matched LEFT JOIN purchases USING (customer_id, description, purchase_ts)
+)
+SELECT * EXCLUDE (paid, units_left),
+       greatest(least(cancelled_quantity, coalesce(units_left, 0)), 0)::BIGINT AS returned_quantity,
+       coalesce(returned_quantity * paid / purchase_quantity, 0) AS returned_value
+FROM queued"""

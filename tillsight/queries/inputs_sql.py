@@ -59,7 +59,7 @@ def months_of(dated: str) -> str:
     FROM {dated}"""
 
 
-def recommender_of(lines: str, prefix: str = "", limit: str = "LIMIT 2000") -> str:
+def recommender_of(lines: str, prefix: str = "", limit: str = "LIMIT 2000", length: int = 5) -> str:
     """The tables `catalog`, `owned`, `pairs` and `lists`, with a prefix to their names."""
     return f"""
 {prefix}catalog AS (
@@ -88,7 +88,7 @@ def recommender_of(lines: str, prefix: str = "", limit: str = "LIMIT 2000") -> s
     SELECT *, row_number() OVER (
         PARTITION BY item_rank ORDER BY co_buyers * co_buyers / buyers_b DESC, neighbor
     ) AS rank
-    FROM {prefix}pairs WHERE item_rank != neighbor_rank QUALIFY rank <= 5
+    FROM {prefix}pairs WHERE item_rank != neighbor_rank QUALIFY rank <= {length}
 )"""
 
 

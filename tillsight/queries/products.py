@@ -10,17 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import moment
 from tillsight.functions.money import as_doubles
-from tillsight.jobs import serving, training
+from tillsight.jobs import list_refresh, serving, training
 from tillsight.operators import assortment, catalog, recommending, similarity
 from tillsight.operators.catalog import Catalog
+from tillsight.operators.conversion import conversion_rates
 from tillsight.operators.factors import latent_recommendations
 from tillsight.operators.profiles import AT_RISK
 from tillsight.operators.segment_reports import members
 from tillsight.plans.concurrency import side_by_side
 from tillsight.plans.scratch import scratch_folder
-from tillsight.queries.inputs import FIRST_NEW_LOAD, read_lines, read_scored_customers
+from tillsight.queries.inputs import is_new_load, read_lines, read_scored_customers
 from tillsight.sources.tables import read_table, table_path
 
 
@@ -62,18 +62,26 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list entries that get another neighbour when new loads are merged into saved lists."""
     lines = read_lines(spark, data_dir)
     output = scratch_folder(spark, "recommendations")
-    training.build_recommendations(lines.where(F.col("loaded_at") < moment(FIRST_NEW_LOAD)), output)
-    changes = training.refresh_recommendations(lines, output)
+    list_refresh.refresh_recommendations(lines.where(~is_new_load()), output)
+    changes = list_refresh.refresh_recommendations(lines.where(is_new_load()), output)
     return changes.where("NOT (old_neighbor <=> new_neighbor)")
 
 
 def lookup_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved list for each product request, or whether the request was empty or unknown."""
-    lists = scratch_folder(spark, "recommendations")
-    training.build_recommendations(read_lines(spark, data_dir), lists)
-    requests = table_path(data_dir, "product_requests")
-    output = scratch_folder(spark, "product-answers")
-    return serving.look_up_products(spark, lists, requests, output).read("product_answers")
+    return _served_answers(spark, data_dir).drop("similarity")
+
+
+def serve_full_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to each product request from saved lists of ten, for every product ever sold."""
+    return _served_answers(spark, data_dir, list_length=10, catalog_size=None)
+
+
+def recommendation_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each entry of the lists was shown, and bought by its viewer within a week."""
+    requests = read_table(spark, data_dir, "product_requests")
+    visitors = read_table(spark, data_dir, "request_customers")
+    return conversion_rates(requests, visitors, read_lines(spark, data_dir))
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +155,14 @@ def approx_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return assortment.similar_pairs(read_lines(spark, data_dir))
 
 
+def _served_answers(spark: SparkSession, data_dir: str, **sizes: int | None) -> DataFrame:
+    lists = scratch_folder(spark, "recommendations")
+    training.build_recommendations(read_lines(spark, data_dir), lists, **sizes)
+    requests = table_path(data_dir, "product_requests")
+    output = scratch_folder(spark, "product-answers")
+    return serving.look_up_products(spark, lists, requests, output).read("product_answers")
+
+
 def _lines_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:
     lines = read_lines(spark, data_dir)
     return lines, Catalog.most_popular(lines)

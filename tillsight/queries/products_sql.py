@@ -1,6 +1,8 @@
 """The results of the product queries in DuckDB's SQL."""
 
 from tillsight.queries.inputs_sql import (
+    CUSTOMER_NUMBER,
+    HAS_CUSTOMER,
     LINES,
     PRODUCT_ANSWERS,
     RECOMMENDER,
@@ -231,3 +233,32 @@ SELECT item AS item_a, neighbor AS item_b, buyers_a, buyers_b, similarity
 FROM pairs
 WHERE item < neighbor AND least(buyers_a, buyers_b) >= 5
   AND co_buyers * co_buyers >= 0.3 * 0.3 * buyers_a * buyers_b"""
+
+SERVE_FULL_ASSORTMENT = f"""
+WITH {LINES}, {recommender_of("lines", limit="", length=10)}
+SELECT request_id, coalesce(rank, 0) AS rank, r.item,
+       CASE WHEN coalesce(r.item, '') = '' THEN 'empty_request'
+            WHEN neighbor IS NULL THEN 'not_found' ELSE 'ok' END AS status,
+       neighbor, similarity
+FROM (SELECT DISTINCT * FROM product_requests) r
+LEFT JOIN lists ON nullif(r.item, '') = lists.item"""
+
+RECOMMENDATION_CONVERSION = f"""
+WITH {LINES},
+known AS (FROM lines WHERE loaded_at < (SELECT min(requested_at) FROM product_requests)),
+{recommender_of("known")},
+accounts AS (
+    SELECT request_id, {CUSTOMER_NUMBER} AS account FROM request_customers WHERE {HAS_CUSTOMER}
+),
+shown AS (
+    SELECT item, rank, neighbor, account, EXISTS (
+        FROM lines WHERE customer_id = account AND description = neighbor
+          AND invoice_ts > requested_at AND invoice_ts <= requested_at + INTERVAL 168 HOUR
+    ) AS converts
+    FROM (SELECT DISTINCT * FROM product_requests WHERE item != '')
+    JOIN lists USING (item) LEFT JOIN accounts USING (request_id)
+)
+SELECT item, rank, neighbor, count(*) AS n_shown, count(account) AS n_identified,
+       count(*) FILTER (converts) AS n_converted,
+       n_converted / nullif(n_identified, 0) AS conversion_rate
+FROM shown GROUP BY item, rank, neighbor"""

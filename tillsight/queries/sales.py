@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsight.functions.money import as_doubles
-from tillsight.jobs.restatement import apply_loads, revenue_by_load
-from tillsight.operators import estimates, sales
+from tillsight.jobs.restatement import restate_revenue
+from tillsight.operators import estimates, pricing, sales, stock
 from tillsight.plans.scratch import scratch_folder
-from tillsight.queries.inputs import FIRST_NEW_LOAD, read_lines
+from tillsight.queries.inputs import is_new_load, read_lines
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +46,16 @@ def product_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_monthly_demand(read_lines(spark, data_dir))
 
 
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each product's weekly share of all units moves with its weekly price."""
+    return pricing.price_elasticity(read_lines(spark, data_dir))
+
+
+def stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's forecast and stock for the last four weeks, beside what it really sold."""
+    return stock.stock_plan(read_lines(spark, data_dir))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched counts of customers and invoices per country, by month, by year and overall."""
     return estimates.active_customers(read_lines(spark, data_dir))
@@ -54,9 +63,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each load added to each month's revenue, after merging new loads into stored ones."""
-    loads = revenue_by_load(read_lines(spark, data_dir))
-    output = scratch_folder(spark, "restated-revenue")
-    is_new = F.col("load_month_end") >= FIRST_NEW_LOAD
-    apply_loads(loads.where(~is_new), output)
-    corrections = apply_loads(loads.where(is_new), output).read("corrections")
+    lines, output = read_lines(spark, data_dir), scratch_folder(spark, "restated-revenue")
+    restate_revenue(lines.where(~is_new_load()), output)
+    corrections = restate_revenue(lines.where(is_new_load()), output).read("corrections")
     return as_doubles(corrections, "revenue_added", "revenue_to_date")

@@ -79,3 +79,22 @@ periods AS (
 SELECT country, period, count(*) AS n_lines, count(DISTINCT customer_id) AS n_customers,
        count(DISTINCT invoice_no) AS n_invoices
 FROM periods GROUP BY ALL"""
+
+PRICE_ELASTICITY = f"""
+WITH {LINES},
+points AS (
+    SELECT description, date_trunc('week', invoice_ts) AS week,
+           median(unit_price::DECIMAL(20, 5))::DOUBLE AS price,
+           sum(quantity) / sum(sum(quantity)) OVER (PARTITION BY week) AS demand
+    FROM lines WHERE description IS NOT NULL AND invoice_ts IS NOT NULL GROUP BY description, week
+),
+fits AS (
+    SELECT description, count(*) AS n_weeks, min(price) AS min_price, max(price) AS max_price,
+           if(min(demand) < max(demand), regr_slope(ln(demand), ln(price)), 0) AS slope,
+           if(min(demand) < max(demand), corr(ln(demand), ln(price)) ** 2, 0) AS fit
+    FROM points GROUP BY description
+)
+SELECT * EXCLUDE (slope, fit),
+       if(n_weeks >= 3 AND min_price < max_price, slope, NULL) AS elasticity,
+       if(n_weeks >= 3 AND min_price < max_price, fit, NULL) AS r_squared
+FROM fits"""

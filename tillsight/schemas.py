@@ -64,6 +64,7 @@ INPUTS: Mapping[str, Columns] = {
         "monetary": "double",
     },
     "product_requests": {"request_id": "bigint", "requested_at": "timestamp_ntz", "item": "string"},
+    "request_customers": {"request_id": "bigint", "customer_id": "string"},
 }
 
 
