@@ -52,6 +52,11 @@ def test_a_junk_host_loses_its_good_pages_and_an_unlucky_small_one_does_not(spar
     assert [by_host[host] for host in ("fine0", "junk", "unlucky", None)] == [38, 0, 1, 2]
 
 
+def test_no_host_is_blamed_for_failures_that_all_hosts_have(spark):
+    rows = [(n, prose(n, 5 if n % 5 else 60), "en", f"host{n % 3}") for n in range(150)]
+    assert drop_low_quality(documents(spark, rows)).count() == 30
+
+
 def test_the_prior_is_recovered_from_simulated_hosts(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 80, 4000)

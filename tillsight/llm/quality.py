@@ -27,13 +27,16 @@ STRONGEST_PRIOR = 1000.0
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits that a document and its host must keep. Percentages are of words or of lines."""
+    """The limits that a document and its host must keep. Percentages are of words or of lines.
+
+    A host's share of passing documents must be at least `min_host_yield` times that of the corpus.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_symbol_percent: int = 50
+    max_symbol_percent: int = 20
     max_dup_line_percent: int = 50
-    max_host_failure_rate: float = 0.5
+    min_host_yield: float = 0.5
 
 
 def judge_documents(
@@ -50,7 +53,7 @@ def judge_documents(
     """
     host = F.col("source") if host is None else host
     measured = store(_with_failures(_measure(documents, host), rules), "quality")
-    verdicts = host_verdicts(measured, rules.max_host_failure_rate)
+    verdicts = host_verdicts(measured, rules.min_host_yield)
     judged = lookup_join(measured, verdicts.drop("n_documents", "n_failed"), "origin", "left")
     judged = judged.fillna({"host_rejected": False})
     kept = ~F.col("rules_failed") & ~F.col("host_rejected")
@@ -67,7 +70,7 @@ def drop_low_quality(
     return join_by_key(documents, document_key(host=host), keys, "left_anti")
 
 
-def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:
+def host_verdicts(measured: DataFrame, min_yield: float) -> DataFrame:
     """For each `origin`, the posterior mean of its failure rate and whether that is too high."""
     hosts = materialize(
         measured.where(F.col("origin.host").isNotNull())
@@ -76,7 +79,8 @@ def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:
     )
     mean, strength = beta_prior(hosts)
     rate = (F.col("n_failed") + mean * strength) / (F.col("n_documents") + strength)
-    return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rate > max_failure_rate})
+    rejected = 1 - rate < min_yield * (1 - mean)
+    return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rejected})
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
