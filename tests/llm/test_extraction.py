@@ -11,6 +11,7 @@ from tillsight.llm.extraction import extract_main_text
 from tillsight.llm.kernels.wrappers import extract_articles
 
 SCHEMA = "page_id long, url string, html string"
+SOUP = "<p> </p> <div> </div> <a> <li> <h1> <![ <article> x <svg> &#".split()
 NOTICE = prose("notice", 120)
 
 LAYOUTS = {
@@ -59,7 +60,10 @@ def extracted(*pages):
 
 def test_every_site_gives_its_articles_even_when_dealt_into_cohorts(spark):
     sites = [(host, layout, n) for host, layout in enumerate(LAYOUTS) for n in range(60)]
-    rows = [(k, f"https://site{h}.example/{n}", page(name, n)[0]) for k, (h, name, n) in enumerate(sites)]
+    rows = [
+        (page_id, f"https://site{host}.example/{n}", page(layout, n)[0])
+        for page_id, (host, layout, n) in enumerate(sites)
+    ]
     texts = extract_main_text(spark.createDataFrame(rows, SCHEMA), cohort_pages=20)
     expected = [page(layout, n)[1] for _, layout, n in sites]
     assert rows_of(texts, "page_id", "text") == list(enumerate(expected))
@@ -82,7 +86,7 @@ def test_copies_and_near_copies_do_not_turn_an_article_into_template():
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p>A &amp;amp; <b>B</b>old\n\t&#x1F600;<br>next<p>un<i>closed", "A &amp; Bold 😀 next unclosed"),
+        ("<p>A &amp;amp; <b>B</b>old\n\t&#x1F600;<br>x<p>un<i>shut", "A &amp; Bold 😀 x unshut"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<nav>only a menu</nav><!-- <p>note</p> --><p hidden>unseen", ""),
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
@@ -94,7 +98,7 @@ def test_single_pages(html, text):
     assert extracted(html) == [text]
 
 
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <h1> <![ <article> x <svg> &#".split())), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(SOUP)), max_size=4))
 def test_tag_soup_never_fails(pages):
     assert len(extracted(*map("".join, pages), "")) == len(pages) + 1
 

@@ -39,7 +39,8 @@ def test_every_start_of_the_mix_keeps_the_proportions(corpus, no_broadcasts):
     rows = mixed.orderBy("mix_position").collect()
     assert [row.mix_position for row in rows] == list(range(0, 2000, 10))
     for length in (8, 40, 200):
-        assert Counter(row.source for row in rows[:length]) == {"a": 0.75 * length, None: length / 4}
+        sources = Counter(row.source for row in rows[:length])
+        assert sources == {"a": 3 * length / 4, None: length / 4}
 
 
 def test_repeated_rows_and_a_very_long_text_all_count(spark):

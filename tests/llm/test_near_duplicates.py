@@ -36,7 +36,7 @@ def test_samples_agree_as_often_as_the_sets_are_similar():
     elements = draw.integers(-(2**63), 2**63, 600)
     one = draw.uniform(0.1, 30, 600)
     other = one * draw.choice([0.3, 1, 1, 1, 2], 600)
-    agreement = np.mean(weighted_samples(elements, one, 8000) == weighted_samples(elements, other, 8000))
+    agreement = np.equal(*(weighted_samples(elements, w, 8000) for w in (one, other))).mean()
     similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert agreement == pytest.approx(similarity, abs=0.02)
 

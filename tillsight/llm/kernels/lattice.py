@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillsight.llm.kernels.arrays import bounded, from_binary, offsets_of, ranges, run_offsets
+from tillsight.llm.kernels.arrays import bounded, from_binary, offsets_of, run_offsets
 from tillsight.llm.kernels.words import ChunkMemo, Chunks, cut_at
 
 # A longer run without white space is read as several words.
