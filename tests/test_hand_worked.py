@@ -265,8 +265,8 @@ def test_elasticity_is_taken_over_weeks_from_monday(query):
     weeks = [("2023-01-08 23:59", "1", 16), ("2023-01-09", "2", 4), ("2023-01-16", "4", 1)]
     rows = [
         line(invoice_ts=sold, description=name, unit_price=price, quantity=quantity)
-        for sold, rising, units in weeks
-        for name, price, quantity in [("A", rising, units), ("B", "1", 20 - units), ("C", rising, 5)]
+        for sold, rising, n in weeks
+        for name, price, quantity in [("A", rising, n), ("B", "1", 20 - n), ("C", rising, 5)]
     ]
     assert rows_of(query("price_elasticity", invoice_lines=rows)) == nearly(
         [("A", 3, 1, 4, -2.0, 1.0), ("B", 3, 1, 1, None, None), ("C", 3, 1, 4, 0, 0)]
