@@ -3,18 +3,24 @@
 import random
 import struct
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer, with_clashing_columns
 from tillsight.errors import TillsightError
+from tillsight.llm.kernels.encoding import Encoder
 from tillsight.llm.token_store import TOKENIZER, Layout, ids_checksum, write_tokens
 
-FRAGMENTS = [*"a1.'s  \n\n\t\r  \x85é日<", "<|endoftext|>"]
+FRAGMENTS = [*"a1.'s  \n\n\t\r  \x85é日<×!", "<|endoftext|>"]
+LIBRARY = tokenizer(TOKENIZER)
+ENCODER = Encoder(LIBRARY.to_str())
 
 
 @pytest.mark.parametrize("file", [TOKENIZER, "word_bpe_49k.json"])
@@ -34,6 +40,14 @@ def test_the_files_hold_the_tokenizers_ids_in_order(spark, output, configure, fi
     assert [row.crc for row in rows] == list(map(zlib.crc32, packed))
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+def test_encoding_word_by_word_changes_no_id(texts):
+    ids, offsets = ENCODER(pa.array(texts))
+    expected = [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == expected
+
+
 def test_ranges_of_tokens_cross_documents_and_shards(spark, output, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(n // 2, prose(n // 3, n % 7), "en") for n in range(200)] + [(None, "no id")]

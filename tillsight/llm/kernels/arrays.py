@@ -65,11 +65,13 @@ def unpack(rows: pa.Table, **dtypes: type) -> list[np.ndarray]:
     return [from_binary(rows[name], dtype)[0] for name, dtype in dtypes.items()]
 
 
-def bounded(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Texts, or rows with a `text`, in slices of about `BATCH_BYTES`. No text is ever cut."""
+def bounded(
+    batches: Iterable[pa.Array | pa.RecordBatch], n_bytes: int = BATCH_BYTES
+) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Texts, or rows with a `text`, in slices of about `n_bytes`. No text is ever cut."""
     for batch in batches:
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
-        slots = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // BATCH_BYTES
+        slots = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // n_bytes
         for start, stop in pairwise(run_offsets(slots)):
             yield batch.slice(start, stop - start)
 

@@ -18,6 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillsight.llm.kernels.arrays import as_lists, bounded, offsets_of
 from tillsight.llm.kernels.words import ChunkMemo, PerWorker, as_strings, cut_into_words
 
+BATCH_BYTES = 12 * 2**20
 WORDS_PER_CALL = 64
 
 # Latin, Greek or Cyrillic letters after at most one space, which the tokenizer does not split.
@@ -72,7 +73,7 @@ def encode_rows(
 ) -> Iterator[pa.RecordBatch]:
     """Replace each row's `text` by its `offset` within the task, `n_tokens` and `ids`."""
     encode, written = encoder.get(), 0
-    for batch in bounded(batches):
+    for batch in bounded(batches, BATCH_BYTES):
         ids, offsets = encode(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield (

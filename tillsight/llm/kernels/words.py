@@ -7,7 +7,7 @@ results, so Python sees only the chunks that are new to its worker.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import Any
 
 import numpy as np
@@ -19,8 +19,22 @@ from tillsight.llm.kernels.arrays import as_binary, from_binary
 
 MEMO_BYTES = 64 * 2**20
 
-# Bytes that can start white space in UTF-8, or a special token such as <|endoftext|>.
-UNSAFE_STARTS = [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]
+ANY, VISIBLE, LETTERS = range(256), range(0x21, 0x7F), string.ascii_letters.encode()
+# The second bytes of the letters from À to ÿ in UTF-8.
+ACCENTED = set(range(0x80, 0xC0)) - {0x97, 0xB7}
+# Punctuation that is part of no contraction, and of no special token such as <|endoftext|>.
+MARKS = b'!"#$%&()*,-.:;?'
+# The bytes that start neither white space nor a special token.
+STARTS = set(range(0x21, 0x100)) - {ord("<"), 0xC2, 0xE1, 0xE2, 0xE3}
+
+# What the two bytes before a cut and the two after it may be.
+CUT_RULES = [
+    (ANY, ANY, b" ", STARTS),
+    (ANY, VISIBLE, b" \n", ANY),
+    (VISIBLE, b"\n", STARTS, ANY),
+    (ANY, LETTERS, MARKS, ANY),
+    (b"\xc3", ACCENTED, MARKS, ANY),
+]
 
 Chunks = tuple[pa.BinaryArray, np.ndarray]
 
@@ -28,22 +42,21 @@ Chunks = tuple[pa.BinaryArray, np.ndarray]
 def cut_into_words(texts: pa.Array) -> Chunks:
     """The chunks of all texts, and the offsets of each text's chunks.
 
-    A cut falls where white space follows visible ASCII, where a full stop or a comma follows an
-    ASCII letter, and before a space that leads a word. Byte-level and word-end BPE tokenizers never
-    join or look across such a place.
+    Cuts follow `CUT_RULES`, at places that byte-level and word-end BPE tokenizers never join or
+    look across. A bit per rule says whether a byte is allowed in each of the four positions.
     """
     data, offsets = from_binary(texts, np.uint8)
-    places = np.flatnonzero(data[1:-1] <= ord(".")) + 1
-    before, here, after = (data[places + step] for step in (-1, 0, 1))
-    leads_word = (here == ord(" ")) & ~_among(after, UNSAFE_STARTS)
-    leads_word[np.isin(places + 1, offsets, kind="table")] = False
-    ends_word = _among(here, b" \n") & _among(before, range(0x21, 0x7F))
-    ends_word |= _among(here, b".,") & _among(before, string.ascii_letters.encode())
-    return cut_at(data, offsets, places[ends_word | leads_word])
+    raw, holds = data.tobytes(), np.full(len(data) + 1, 0xFF, np.uint8)
+    for position, allowed in enumerate(zip(*CUT_RULES)):
+        flags = sum(np.isin(ANY, list(values)) << rule for rule, values in enumerate(allowed))
+        looked_up = np.frombuffer(raw.translate(bytes(flags.tolist())), np.uint8)
+        holds[2:-2] &= looked_up[position:][: len(holds[2:-2])]
+    holds[np.add.outer(offsets, [-1, 1]).clip(0, len(data))] = 0
+    return cut_at(data, offsets, holds > 0)
 
 
 def cut_at(data: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> Chunks:
-    """Cut the texts at `offsets` of the `data` at further `places`."""
+    """Cut the texts at `offsets` of the `data` at further `places`, as indices or a mask."""
     marks = np.zeros(len(data) + 1, bool)
     marks[places] = marks[offsets] = True
     cuts = np.flatnonzero(marks)
@@ -100,7 +113,3 @@ class PerWorker:
 def as_strings(chunks: pa.BinaryArray) -> list[str]:
     """Chunks that were cut between characters, as Python strings."""
     return chunks.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-
-
-def _among(data: np.ndarray, values: Iterable[int]) -> np.ndarray:
-    return np.isin(np.arange(256), list(values))[data]

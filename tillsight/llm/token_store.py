@@ -46,6 +46,7 @@ class Layout:
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
             "parquet.page.size.row.check.min": 1,
+            "parquet.size.statistics.enabled": False,
             "parquet.enable.dictionary#doc_id": False,
             "parquet.enable.dictionary#offset": False,
             "parquet.enable.dictionary#ids.list.element": self.id_encoding == "dictionary",
