@@ -32,6 +32,11 @@ LAYOUTS = {
         "<div>{links}</div><div><p>{notice}</p></div><div><h1>{title}</h1><div>{body}"
         "<p>Thanks for reading.</p></div></div><div><p>{advert}</p></div>"
     ),
+    "split by adverts": (
+        "<div class=nav-offset><div class=post-header><h1>{title}</h1></div>"
+        "<div class=part>{opening}<div class=i>{offer}</div></div><div class=j>{advert}</div>"
+        "<div class=part>{rest}</div></div><div class=k><p>{comment}</p></div>"
+    ),
     "table in a form": (
         "<form><table><tr><td>{links}<td class=has-sidebar><h1>{title}</h1>{body}<ul>{links}</ul>"
         "<td>{advert}<tr><td>Made by the site</table></form>"
@@ -49,6 +54,9 @@ def page(layout, n):
         advert=prose((n, "advert"), 8),
         comment=prose((n, "comment"), 30),
         notice=NOTICE,
+        opening=f"<p>{paragraphs[0]}</p>",
+        rest="<br><br>".join(paragraphs[1:]),
+        offer=prose(n % 3, 6),
     )
     return html, " ".join([prose((n, "title"), 4), *paragraphs])
 

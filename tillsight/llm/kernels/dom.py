@@ -32,11 +32,13 @@ ENDED_BY = {
 
 # Words in a class, id or role that mark a part of the page around the article.
 FURNITURE_NAMES = set(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog discussion footer "
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo recommended related replies reply responses share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar trending".split()
 )
+ARTICLE_NAMES = set("article entry post story".split())
 # Words with which such a name describes a state or a topic instead, as in "has-sidebar".
 QUALIFIERS = set("category has no tag with without".split())
 
@@ -150,6 +152,7 @@ def _read_attributes(attributes: dict[str, str | None]) -> tuple[str, set[str]]:
     hints = set()
     for token in f"{classes} {name} {role}".split():
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", token)}
+        words -= {"header"} if words & ARTICLE_NAMES else set()
         hints |= set() if words & QUALIFIERS else words & FURNITURE_NAMES
     if "hidden" in attributes or "display:none" in css.replace(" ", ""):
         hints.add("hidden")

@@ -22,7 +22,9 @@ ALIGNMENT_BAND = 12
 
 CONSTANT_SHARE = 0.6
 LINK_LIST_SHARE = 0.7
+PAGES_PER_ROTATING_TEXT = 3
 HEADLINE_BONUS = 4
+NEVER_WRAPPERS = {"aside", "comment", "comments", "footer", "header", "hidden"}
 
 Label = tuple[str, str]
 
@@ -97,6 +99,8 @@ class Wrapper:
             is_links = sum(block.link_chars for block in blocks) > LINK_LIST_SHARE * chars
             if is_links and not any(block.has_headline or _has_prose(block) for block in blocks):
                 self._template.update(blocks)
+            for child in slot.children:
+                self._find_rotating(child, chars)
             return
         pages_with = Counter(t for run in slot.fillers.values() for t in {b.text for b in run})
         # A sentence that a few articles share is not the site's, so a run needs stronger evidence.
@@ -106,11 +110,20 @@ class Wrapper:
         if not is_run or 2 * sum(block.chars for block in constants) < chars:
             self._template.update(constants)
 
+    def _find_rotating(self, slot: Slot, chars_around: int) -> None:
+        """A small box that takes turns with a few texts, as adverts do, is the site's as well."""
+        blocks = [block for run in slot.fillers.values() for block in run]
+        is_box = slot.label[1] and not any(block.has_headline for block in blocks)
+        if is_box and 2 * sum(block.chars for block in blocks) < chars_around:
+            texts = {tuple(_texts(block, set())) for block in blocks}
+            if len(texts) * PAGES_PER_ROTATING_TEXT <= len(slot.fillers):
+                self._template.update(blocks)
+
     def _score(self, slot: Slot) -> None:
-        """Score a slot by the mean amount of varying text directly in the blocks that fill it."""
+        """Score a slot by the mean amount of varying prose directly in the blocks that fill it."""
         blocks = [block for run in slot.fillers.values() for block in run]
         parts = (part for block in blocks for part in block.children if _is_paragraph(part))
-        slot.score = sum(map(self._varying_chars, parts)) / len(blocks)
+        slot.score = sum(self._varying_chars(p) for p in parts if p.tag != "h1") / len(blocks)
         for child in slot.children:
             self._score(child)
 
@@ -131,7 +144,9 @@ class Wrapper:
         in_article = any(block.tag == "article" and block.has_headline for block in path)
         marked = any(block.tag in ("article", "main") for block in path)
         headed = any(block.has_headline for block in path[-2:] if block is not path[0])
-        return in_article, self._slot_of[path[-1]].score * HEADLINE_BONUS ** (marked + headed)
+        has_own_headline = any(child.tag == "h1" for child in path[-1].children)
+        bonus = HEADLINE_BONUS ** (marked + headed + has_own_headline / 2)
+        return in_article, (self._slot_of[path[-1]].score + 1) * bonus
 
 
 def match_children(slot: Slot, runs: list[list[Block]]) -> tuple[int, list[tuple[int, int]]]:
@@ -183,8 +198,9 @@ def _without_furniture(page: Block) -> Block:
         def stays(child: Block) -> bool:
             hints = child.hints - {"header"} if in_article else child.hints
             prose, page_prose = child.chars - child.link_chars, page.chars - page.link_chars
-            wraps = child.has_headline and 2 * prose > page_prose and _has_prose(child)
-            return not hints or child.tag == "main" or (wraps and "header" not in hints)
+            is_most = prose > (0.5 if child.has_headline else 0.9) * page_prose
+            wraps = is_most and not hints & NEVER_WRAPPERS and _has_prose(child)
+            return not hints or child.tag == "main" or wraps
 
         block.children = [child for child in block.children if stays(child)]
         for child in block.children:
@@ -211,7 +227,8 @@ def _surroundings(path: list[Block]) -> list[Block]:
         for place, block in enumerate(siblings)
         if block is core or (continues and _label(block) == _label(core))
     ]
-    region = siblings[places[0] : places[-1] + 1]
+    span = siblings[places[0] : places[-1] + 1]
+    region = [b for b in span if b.tag != "div" or not b.style or _label(b) == _label(core)]
     if any(block.has_headline for block in region):
         return region
     for parent, child in [(path[-2], region[0]), *zip(path[-3::-1], path[-2::-1])][:2]:
