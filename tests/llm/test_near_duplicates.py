@@ -61,6 +61,22 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, request, monkeypatc
     assert rows_of(classes, "doc_id", "class_id") == all_pairs_classes(texts)
 
 
+def test_large_groups_are_settled_without_comparing_their_pairs(spark, monkeypatch):
+    copied, form = prose("copied", 600), prose("form", 150)
+    texts = [edited(copied, [n % 600], f"edit{n}x") for n in range(1500)]
+    texts += [edited(form, [70], f"name{n}x") for n in range(1500)]
+    verify, n_shipped = band_links._verified, []
+
+    def counting(tiles, *settings):
+        n_shipped.append(tiles.count())
+        return verify(tiles, *settings)
+
+    monkeypatch.setattr(band_links, "_verified", counting)
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert Counter(rows_of(classes, "class_size")) == {(1500,): 1500, (1,): 1500}
+    assert sum(n_shipped) < 1.1 * len(texts)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     long = prose("long", 60_000)
     rows = [

@@ -1,8 +1,9 @@
 """Connecting similar texts that share a band, without listing the pairs of a bucket.
 
 First each text is compared with one leader, the most ordinary text in any of its buckets. That
-settles a large group of near copies in linear time. Then, in the buckets that still hold more than
-one group, the texts outside the largest group are compared with all others there, tile by tile.
+settles a large group of near copies in linear time. Then each bucket sets aside the largest set
+that needs no comparing within itself: one connected group, or its loners, such as the pages of a
+template that each add words of their own. The other texts are compared with all, tile by tile.
 No bucket is capped, and a pair is skipped only if it is already connected or provably too unlike.
 """
 
@@ -25,14 +26,14 @@ TEXT_BYTES = 8 * 2**10
 def link_within_bands(sets: DataFrame, threshold: float) -> DataFrame:
     """The `label` of the connected group of each `key` that has a similar partner."""
     cost = (F.length("shingles") + F.length("weights") + TEXT_BYTES).alias("cost")
-    members = sets.select("key", "rarity", cost, "bands")
+    members = sets.select("key", "rarity", "is_loner", cost, "bands")
     members = members.withColumn("band", F.explode("bands")).drop("bands")
     leader = F.min(F.struct("rarity", "key")).alias("leader")
     buckets = members.groupBy("band").agg(leader, F.count("*").alias("size")).where("size > 1")
     members = materialize(lookup_join(members, materialize(buckets.drop("size")), "band"))
 
     links = _verified(_leader_tiles(members), sets, threshold)
-    labelled = lookup_join(members.select("band", "key", "cost"), _labels(links), "key", "left")
+    labelled = lookup_join(members.drop("rarity", "leader"), _labels(links), "key", "left")
     labelled = materialize(labelled.withColumn("label", F.coalesce("label", "key")))
     return _labels(links.union(_verified(_bucket_tiles(labelled), sets, threshold)))
 
@@ -60,27 +61,31 @@ def _bucket_tiles(labelled: DataFrame) -> DataFrame:
     Buckets with the same members, which different bands often have, are done once.
     """
     groups = labelled.groupBy("band", "label").agg(
-        F.sum("cost").alias("cost"), F.bit_xor(F.xxhash64("key")).alias("members")
+        F.sum("cost").alias("cost"),
+        F.expr("sum(if(is_loner, cost, 0)) AS loner_cost"),
+        F.bit_xor(F.xxhash64("key")).alias("members"),
     )
     buckets = groups.groupBy("band").agg(
-        F.max(F.struct("cost", "label")).alias("largest"),
+        F.expr("if(max(cost) > sum(loner_cost), max(struct(cost, label)).label, NULL) AS largest"),
+        F.expr("greatest(max(cost), sum(loner_cost)) AS inner_cost"),
         F.sum("cost").alias("cost"),
         F.bit_xor("members").alias("members"),
     )
-    mixed = buckets.where("cost > largest.cost").groupBy("members", "largest", "cost")
+    mixed = buckets.where("cost > inner_cost").groupBy("members", "largest", "inner_cost", "cost")
     plan = mixed.agg(F.min("band").alias("band")).selectExpr(
         "band",
-        "largest.label AS largest",
-        f"ceil((cost - largest.cost) / {BLOCK_BYTES}) AS n_outer",
-        f"ceil(largest.cost / {BLOCK_BYTES}) AS n_inner",
+        "largest",
+        f"ceil((cost - inner_cost) / {BLOCK_BYTES}) AS n_outer",
+        f"ceil(inner_cost / {BLOCK_BYTES}) AS n_inner",
     )
-    placed = lookup_join(labelled, materialize(plan), "band").selectExpr(
+    is_inner = F.coalesce(F.col("label") == F.col("largest"), "is_loner")
+    placed = lookup_join(labelled, materialize(plan), "band").withColumn("is_inner", is_inner)
+    placed = placed.selectExpr(
         "band",
         "key",
         "label",
-        "if(label = largest, n_outer + pmod(xxhash64(key), n_inner), pmod(xxhash64(key), n_outer))"
-        " AS block",
-        "explode(sequence(0L, n_outer - 1 + if(label = largest, 0, n_inner))) AS other",
+        "if(is_inner, n_outer, 0) + pmod(xxhash64(key), if(is_inner, n_inner, n_outer)) AS block",
+        "explode(sequence(0L, n_outer - 1 + if(is_inner, 0, n_inner))) AS other",
     )
     return placed.selectExpr(
         "struct(band, least(block, other), greatest(block, other)) AS tile",
@@ -92,7 +97,7 @@ def _bucket_tiles(labelled: DataFrame) -> DataFrame:
 
 
 def _verified(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    filled = salted_join(materialize(tiles), sets.drop("rarity", "bands"), "key")
+    filled = salted_join(materialize(tiles), sets.drop("rarity", "is_loner", "bands"), "key")
     links = spread_by(filled, "tile").groupBy("tile")
     links = links.applyInArrow(lambda tile: link_tile(tile, threshold), "a long, b long")
     with shuffles_released(sets.sparkSession):

@@ -48,7 +48,10 @@ def build_sets(
     n_bands: int,
     band_rows: int,
 ) -> pa.Table:
-    """The set and the band hashes of each text that shares enough weight to have a partner."""
+    """The set and the band hashes of each text that shares enough weight to have a partner.
+
+    A text `is_loner` if it has too much weight of its own to match another such text.
+    """
     keys, first_row = np.unique(profiles["key"].to_numpy(), return_index=True)
     profiles = profiles.take(first_row)
     text, shingle, tf, df = _shared_shingles(keys, profiles, shared, weighting)
@@ -57,7 +60,8 @@ def build_sets(
     own_weight = (size - np.bincount(text, tf, len(keys))) * weighting.idf(1)
     total = own_weight + np.bincount(text, weight, len(keys))
 
-    eligible = total - own_weight >= (threshold - ROUNDING) * total
+    least = threshold - ROUNDING
+    eligible = total - own_weight >= least * total
     shingle, weight = shingle[eligible[text]], weight[eligible[text]]
     offsets = offsets_of(np.bincount(text, minlength=len(keys))[eligible])
     bands = np.empty((len(offsets) - 1, n_bands), np.int64)
@@ -70,6 +74,7 @@ def build_sets(
         {
             "key": keys[eligible],
             "rarity": (total / size)[eligible],
+            "is_loner": (total - own_weight < least * (total + own_weight))[eligible],
             "bands": as_lists(bands.ravel(), n_bands * np.arange(len(offsets))),
             "total": total[eligible],
             "shingles": as_binary(shingle, offsets),

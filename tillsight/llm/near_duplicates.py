@@ -122,7 +122,8 @@ def _weighted_sets(texts: DataFrame, rule: Similarity) -> tuple[DataFrame, DataF
     settings = rule.threshold, rule.n_bands, rule.band_rows
     sets = own.cogroup(others).applyInArrow(
         lambda left, right: build_sets(left, right, weighting, *settings),
-        "key long, rarity double, bands array<long>, total double, shingles binary, weights binary",
+        "key long, rarity double, is_loner boolean, bands array<long>,"
+        " total double, shingles binary, weights binary",
     )
     with shuffles_released(spark):
         return profiles, store(sets, "weighted-sets")
