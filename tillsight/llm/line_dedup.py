@@ -83,11 +83,11 @@ def suspected_repeats(hashes: DataFrame) -> DataFrame:
 
 def _suspected_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """The `doc_key`, `line` number and `key` of the long lines that may occur twice."""
-    lines = documents.select(
-        document_key().alias("doc_key"), F.transform(_lines(), _line_key).alias("keys")
-    ).select("doc_key", F.posexplode("keys").alias("line", "key"))
-    long_lines = lines.where(F.length("key") >= min_chars)
-    hashes = store(long_lines.select("doc_key", "line", F.xxhash64("key").alias("hash")), "lines")
+    texts = documents.select(document_key().alias("doc_key"), "text")
+    lines = texts.select("doc_key", F.posexplode(_lines()).alias("line", "content"))
+    long_lines = lines.where(F.length(F.btrim("content", F.lit(BLANKS))) >= min_chars)
+    key_hash = F.xxhash64(_line_key(F.col("content"))).alias("hash")
+    hashes = store(long_lines.select("doc_key", "line", key_hash), "line-hashes")
     numbers = suspected_repeats(hashes).groupBy("doc_key").agg(F.collect_set("line").alias("line"))
 
     holders = join_by_key(documents, document_key(), store(numbers, "suspects"), "inner")
