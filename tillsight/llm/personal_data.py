@@ -97,20 +97,18 @@ def grow_identifiers(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -
     return known
 
 
-def masked_text(mask: str = "*") -> Column:
-    """The text with every character of its `spans` replaced, so that all positions stay valid."""
+def masked_text() -> Column:
+    """The text with a star for every character of its `spans`, so that positions stay valid."""
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))
 
     def masked(characters: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(characters) - 1)
-        shown = F.transform(F.array_except(places, covered), lambda at: 2 * at)
-        hidden = F.transform(F.array_distinct(covered), lambda at: 2 * at + 1)
-        # The lowest bit says whether a place is hidden, so one sort merges the two lists.
-        merged = F.transform(
-            F.sort_array(F.concat(shown, hidden)),
-            lambda code: F.when(code % 2 == 1, mask).otherwise(characters[F.shiftright(code, 1)]),
-        )
-        return F.concat_ws("", merged)
+        def placed(at: Column, character: Column) -> Column:
+            return F.struct(at.alias("at"), character.alias("character"))
+
+        visible = F.array_except(F.sequence(F.lit(0), F.size(characters) - 1), covered)
+        shown = F.transform(visible, lambda at: placed(at, characters[at]))
+        hidden = F.transform(F.array_distinct(covered), lambda at: placed(at, F.lit("*")))
+        return F.concat_ws("", F.sort_array(F.concat(shown, hidden))["character"])
 
     characters = F.regexp_extract_all(whole_text(), F.lit("(?s)."), 0)
     return F.when(F.size("spans") > 0, let(characters, masked)).otherwise(whole_text())
