@@ -5,12 +5,12 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.errors import TillsightError
+from tillsight.plans.settings import switched_on
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -51,16 +51,9 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each enclosed write as soon as that write is done."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if before != "true":
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return switched_on(spark, SHUFFLE_CLEANUP_SETTING)
 
 
 def materialize_by(frame: DataFrame, column: str) -> DataFrame:
