@@ -71,7 +71,9 @@ def test_encodings_row_groups_and_page_indexes(spark, output, encoding, named):
     group = footer.row_group(0)
     columns = {c.path_in_schema: c for c in map(group.column, range(group.num_columns))}
     assert footer.num_row_groups > 2
-    assert named in columns["ids.list.element"].encodings
+    picked = pq.read_table(f"{output}/tokens", columns=["ids"], filters=[("doc_id", "=", 700)])
+    assert LIBRARY.decode(picked["ids"][0].as_py()[:-1]) == prose(700, 60)
+    assert named in columns["ids.array"].encodings
     assert "DELTA_BINARY_PACKED" in columns["doc_id"].encodings
     assert all(column.has_column_index and column.has_offset_index for column in columns.values())
 

@@ -20,6 +20,7 @@ from tillsight.llm.kernels.words import ChunkMemo, PerWorker, as_strings, cut_in
 
 BATCH_BYTES = 12 * 2**20
 WORDS_PER_CALL = 64
+IDS = pa.list_(pa.field("element", pa.int32(), nullable=False))
 
 # Latin, Greek or Cyrillic letters after at most one space, which the tokenizer does not split.
 SINGLE_PIECE = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
@@ -80,7 +81,7 @@ def encode_rows(
             batch.drop_columns("text")
             .append_column("offset", pa.array(written + offsets[:-1]))
             .append_column("n_tokens", pa.array(np.diff(offsets)))
-            .append_column("ids", as_lists(ids, offsets))
+            .append_column("ids", as_lists(ids, offsets).cast(IDS))
         )
         written += len(ids)
 

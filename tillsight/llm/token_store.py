@@ -16,15 +16,19 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from tillsight.errors import TillsightError
 from tillsight.llm.documents import in_batches, whole_text
 from tillsight.llm.kernels.encoding import Encoder, checksums, encode_rows
 from tillsight.llm.kernels.words import PerWorker
 from tillsight.llm.vocabularies import read_vocabulary
+from tillsight.plans.settings import switched_on
 from tillsight.plans.tasks import keyed_schema
 
 TOKENIZER = "byte_bpe_50k.json"
+# Lists without a group around every id, which all Parquet readers know and Spark writes faster.
+TWO_LEVEL_LISTS = "spark.sql.parquet.writeLegacyFormat"
 OWN_COLUMNS = {"text", "shard", "offset", "start", "n_tokens", "ids"}
 
 
@@ -49,7 +53,7 @@ class Layout:
             "parquet.size.statistics.enabled": False,
             "parquet.enable.dictionary#doc_id": False,
             "parquet.enable.dictionary#offset": False,
-            "parquet.enable.dictionary#ids.list.element": self.id_encoding == "dictionary",
+            "parquet.enable.dictionary#ids.array": self.id_encoding == "dictionary",
         }
 
 
@@ -120,9 +124,11 @@ def write_tokens(
     order = [order_by, F.xxhash64("text"), "doc_id", "shard"]
     rows = documents.select(shard, *kept, whole_text().alias("text"))
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(shard, *kept, "text")
-    schema = keyed_schema(rows, ["shard", *kept], "offset long, n_tokens long, ids array<int>")
+    schema = keyed_schema(rows, ["shard", *kept], "offset long, n_tokens long")
+    schema.add("ids", ArrayType(IntegerType(), containsNull=False))
     tokens = rows.mapInArrow(lambda batches: encode_rows(batches, encoder, end_id), schema)
-    tokens.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
+    with switched_on(spark, TWO_LEVEL_LISTS):
+        tokens.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
 
     sizes = spark.read.parquet(f"{folder}/tokens").groupBy("shard").agg(
         F.count("*").alias("n_documents"),
