@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -62,6 +64,7 @@ def pack_by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch
 
 def unpack(rows: pa.Table, **dtypes: type) -> list[np.ndarray]:
     """The named columns of packed rows, each joined into one array."""
+    release_memory()
     return [from_binary(rows[name], dtype)[0] for name, dtype in dtypes.items()]
 
 
@@ -74,6 +77,14 @@ def bounded(
         slots = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // n_bytes
         for start, stop in pairwise(run_offsets(slots)):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would keep the peak of each step."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 class HashIndex:

@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillsight.llm.kernels.arrays import as_lists, bounded, offsets_of
 from tillsight.llm.kernels.words import ChunkMemo, PerWorker, as_strings, cut_into_words
 
-BATCH_BYTES = 12 * 2**20
+BATCH_BYTES = 6 * 2**20
 WORDS_PER_CALL = 64
 IDS = pa.list_(pa.field("element", pa.int32(), nullable=False))
 

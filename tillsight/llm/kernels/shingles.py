@@ -89,10 +89,11 @@ def shared_postings(bucket: pa.Table, n_buckets: int) -> pa.Table:
     """The postings of shingles that two or more texts hold, with that `df`, packed by text."""
     key, shingle, tf = unpack(bucket, **POSTING)
     order = np.argsort(shingle)
-    order = order[_run_lengths(shingle[order]) > 1]
+    order = order[_has_twin(shingle[order])]
     order = order[np.lexsort((key[order], shingle[order]))]
     order = order[run_offsets(shingle[order], key[order])[:-1]]
-    df = _run_lengths(shingle[order]).astype(np.int32)
+    n_holders = np.diff(run_offsets(shingle[order]))
+    df = np.repeat(n_holders.astype(np.int32), n_holders)
     order, df = order[df > 1], df[df > 1]
     by_text = np.argsort(key[order], kind="stable")
     key, shingle, tf = (column[order[by_text]] for column in (key, shingle, tf))
@@ -100,6 +101,6 @@ def shared_postings(bucket: pa.Table, n_buckets: int) -> pa.Table:
     return pa.table(packed)
 
 
-def _run_lengths(values: np.ndarray) -> np.ndarray:
-    lengths = np.diff(run_offsets(values))
-    return np.repeat(lengths, lengths)
+def _has_twin(ordered: np.ndarray) -> np.ndarray:
+    same = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
+    return same[1:] | same[:-1]
