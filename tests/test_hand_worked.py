@@ -239,6 +239,25 @@ def test_a_line_is_unusual_only_beyond_its_limit(query):
     assert flags == [(75, 1.5, False, True), (76, 1.5, True, False)]
 
 
+def test_three_shared_baskets_are_enough_and_two_are_not(query):
+    baskets = [("1", "1", "ABC"), ("1", "2", "ABBC"), ("2", "1", "AB"), ("2", "2", "A")]
+    baskets += [("3", "1", ["D", None]), ("3", None, "AC")]
+    rows = [
+        line(customer_id=customer, invoice_no=invoice, description=name)
+        for customer, invoice, names in baskets
+        for name in names
+    ]
+    pairs = query("bought_together", invoice_lines=rows)
+    assert rows_of(pairs) == nearly([("A", "B", 3, 3 / 4, 1, 5 / 4)])
+
+
+def test_a_pair_exactly_on_the_threshold_is_similar(query):
+    buyers = {"A": range(10), "B": range(7, 17), "C": range(15, 25), "D": range(4), None: range(9)}
+    rows = [line(customer_id=str(n), description=name) for name in buyers for n in buyers[name]]
+    pairs = query("approx_similar_pairs", invoice_lines=rows)
+    assert rows_of(pairs) == nearly([("A", "B", 10, 10, 0.3)])
+
+
 def test_cancellations_use_up_the_latest_earlier_purchase(spark, output):
     bought = [("1", "MUG", 5, "01-01"), ("2", "MUG", 3, "02-01"), ("3", "LAMP", 4, "01-15")]
     cancelled = [("C1", "MUG", -1, "02-01"), *[("C2", "MUG", 2, "03-01")] * 3]
