@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a setting on for the enclosed jobs. Other threads see it too, so it must be harmless."""
+def set_to(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting for the enclosed jobs. Other threads see it too, so it must be harmless."""
     before = spark.conf.get(setting, None)
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         if before is None:
             spark.conf.unset(setting)
-        elif before != "true":
+        elif before != value:
             spark.conf.set(setting, before)
+
+
+def switched_on(spark: SparkSession, setting: str) -> AbstractContextManager[None]:
+    """As `set_to`, for a setting that is on or off."""
+    return set_to(spark, setting, "true")
