@@ -7,13 +7,16 @@ work on narrow tables without the text, which carry a `doc_key` to find their ro
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.kernels.arrays import BATCH_BYTES
 from tillsight.plans.joins import lookup_join
 from tillsight.plans.names import unused_name
+from tillsight.plans.settings import set_to
 
 BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,6 +47,11 @@ def in_batches(kernel: Callable, result_type: str, column: Column, *settings: ob
     return F.arrow_udf(apply, result_type)(column)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the enclosed jobs send texts to Python a few MB at a time, as both sides buffer them."""
+    return set_to(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def document_key(**more: Column) -> Column:
     """A key that is never null, and that two rows share only if id, text and `more` are equal."""
     fields = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64(whole_text()), **more}

@@ -22,6 +22,8 @@ from tillsight.llm.kernels.arrays import (
 from tillsight.llm.kernels.hashing import window_hashes, word_hashes
 
 POSTING = {"key": np.int64, "shingle": np.int64, "tf": np.int32}
+# Hashing takes about forty times the memory of the texts.
+SLICE_BYTES = 2 * 2**20
 
 
 class Shingled(NamedTuple):
@@ -36,7 +38,7 @@ class Shingled(NamedTuple):
 
 def shingled(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Shingled]:
     """Hash the runs of `width` words. A shorter text is one shingle, unless it has no word."""
-    for rows in bounded(batches):
+    for rows in bounded(batches, SLICE_BYTES):
         words, offsets = word_hashes(rows["text"])
         n_words = np.diff(offsets)
         padding = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)

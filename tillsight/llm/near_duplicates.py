@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.band_links import link_within_bands
-from tillsight.llm.documents import document_key, join_by_key, whole_text
+from tillsight.llm.documents import document_key, join_by_key, small_batches, whole_text
 from tillsight.llm.kernels.arrays import HashIndex
 from tillsight.llm.kernels.shingles import list_shingles, postings, profile_rows, shared_postings
 from tillsight.llm.kernels.weighted_sets import Weighting, build_sets
@@ -74,7 +74,8 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
 def _classes(documents: DataFrame, rule: Similarity) -> DataFrame:
     text = whole_text().alias("text")
     texts = documents.select("doc_id", document_key()["text_hash"].alias("key"), text)
-    profiles, sets = _weighted_sets(texts, rule)
+    with small_batches(documents.sparkSession):
+        profiles, sets = _weighted_sets(texts, rule)
     labels = link_within_bands(sets, rule.threshold)
     members = materialize(
         lookup_join(profiles.select("doc_id", "key"), labels, "key", "left").select(

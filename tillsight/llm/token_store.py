@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from tillsight.errors import TillsightError
-from tillsight.llm.documents import in_batches, whole_text
+from tillsight.llm.documents import in_batches, small_batches, whole_text
 from tillsight.llm.kernels.encoding import Encoder, checksums, encode_rows
 from tillsight.llm.kernels.words import PerWorker
 from tillsight.llm.vocabularies import read_vocabulary
@@ -127,7 +127,7 @@ def write_tokens(
     schema = keyed_schema(rows, ["shard", *kept], "offset long, n_tokens long")
     schema.add("ids", ArrayType(IntegerType(), containsNull=False))
     tokens = rows.mapInArrow(lambda batches: encode_rows(batches, encoder, end_id), schema)
-    with switched_on(spark, TWO_LEVEL_LISTS):
+    with switched_on(spark, TWO_LEVEL_LISTS), small_batches(spark):
         tokens.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
 
     sizes = spark.read.parquet(f"{folder}/tokens").groupBy("shard").agg(
