@@ -83,6 +83,16 @@ def test_only_alignment_tells_a_constant_from_content():
     assert "Print this page" in extracted(one)[0]
 
 
+def test_one_long_article_does_not_hide_the_template_from_short_ones():
+    parts = [prose(("long", n), 25) for n in range(100)]
+    body = "".join(f"<p>{a}</p><ul><li>{b}</ul>" for a, b in zip(parts[::2], parts[1::2]))
+    layout = "<div class=d><h1>{}</h1><div class=e>Print this page</div>{}</div>"
+    pages = [layout.format("Long", body)]
+    pages += [layout.format(f"Short {n}", f"<p>{prose(n, 25)}</p>") for n in range(6)]
+    expected = [" ".join(["Long", *parts]), *(f"Short {n} {prose(n, 25)}" for n in range(6))]
+    assert extracted(*pages) == expected
+
+
 def test_copies_and_near_copies_do_not_turn_an_article_into_template():
     html, article = page("semantic", 3)
     assert extracted(html, html, html) == [article] * 3

@@ -16,9 +16,7 @@ from itertools import groupby
 import pyarrow as pa
 
 from tillsight.llm.kernels.dom import PROSE, Block, parse_page
-
-# Siblings are aligned within this distance of the diagonal, which keeps long lists linear.
-ALIGNMENT_BAND = 12
+from tillsight.llm.kernels.tree_matching import Label, Siblings, match_siblings
 
 CONSTANT_SHARE = 0.6
 LINK_LIST_SHARE = 0.7
@@ -26,8 +24,6 @@ PAGES_PER_ROTATING_TEXT = 3
 HEADLINE_BONUS = 4
 NEVER_WRAPPERS = {"aside", "comment", "comments", "footer", "header", "hidden"}
 
-Label = tuple[str, str]
-
 
 @dataclass(eq=False, slots=True)
 class Slot:
@@ -78,7 +74,7 @@ class Wrapper:
         self._slot_of[block] = slot
         slot.fillers[page].append(block)
         runs = _runs(block)
-        partner = dict(match_children(slot, runs)[1])
+        partner = dict(match_siblings(_run_shapes(runs), _slot_shapes(slot.children)))
         merged, taken = [], 0
         for number, run in enumerate(runs):
             if number in partner:
@@ -149,32 +145,12 @@ class Wrapper:
         return in_article, (self._slot_of[path[-1]].score + 1) * bonus
 
 
-def match_children(slot: Slot, runs: list[list[Block]]) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the best order-preserving pairing of runs with the slot's children.
-
-    Returns its weight and its pairs of run and child numbers. Nodes match if their tags do; a pair
-    weighs one, more if the styles agree too, plus the best pairing of their own children.
-    """
-    row: dict[int, tuple] = {}
-    nothing, n_children = (0, None), len(slot.children)
-    for number, run in enumerate(runs):
-        middle, (tag, style) = number * n_children // len(runs), _label(run[0])
-        above, row = row, {}
-        edge, inner_runs = max(above, default=-1), _runs(run[0])
-        for place in range(n_children)[max(middle - ALIGNMENT_BAND, 0) : middle + ALIGNMENT_BAND]:
-            options = [row.get(place - 1, nothing), above.get(min(place, edge), nothing)]
-            child = slot.children[place]
-            if child.label[0] == tag:
-                weight, pairs = above.get(min(place - 1, edge), nothing)
-                weight += 1 + 4 * (child.label[1] == style) + match_children(child, inner_runs)[0]
-                options.append((weight, ((number, place), pairs)))
-            row[place] = max(options, key=lambda option: option[0])
-    weight, chain = row[max(row)] if row else nothing
-    pairs = []
-    while chain:
-        pair, chain = chain
-        pairs.append(pair)
-    return weight, pairs
+def _slot_shapes(slots: list[Slot]) -> Siblings:
+    return tuple((slot.label, _slot_shapes(slot.children)) for slot in slots)
+
+
+def _run_shapes(runs: list[list[Block]]) -> Siblings:
+    return tuple((_label(run[0]), _run_shapes(_runs(run[0]))) for run in runs)
 
 
 def _label(block: Block) -> Label:
