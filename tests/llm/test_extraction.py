@@ -1,5 +1,7 @@
 """Articles are recovered from made-up sites with different kinds of template."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -9,6 +11,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.comparison import rows_of
 from tillsight.llm.extraction import extract_main_text
 from tillsight.llm.kernels.wrappers import extract_articles
+from tillsight.plans import joins
 
 SCHEMA = "page_id long, url string, html string"
 SOUP = "<p> </p> <div> </div> <a> <li> <h1> <![ <article> x <svg> &#".split()
@@ -44,7 +47,7 @@ LAYOUTS = {
 }
 
 
-def page(layout, n):
+def page(layout, n, n_offers=3):
     """A page of a site, and its article."""
     paragraphs = [prose((n, part), 25) for part in range(2 + n % 4)]
     html = LAYOUTS[layout].format(
@@ -56,7 +59,7 @@ def page(layout, n):
         notice=NOTICE,
         opening=f"<p>{paragraphs[0]}</p>",
         rest="<br><br>".join(paragraphs[1:]),
-        offer=prose(n % 3, 6),
+        offer=prose(n % n_offers, 6),
     )
     return html, " ".join([prose((n, "title"), 4), *paragraphs])
 
@@ -66,6 +69,13 @@ def extracted(*pages):
     return extract_articles(cohort)["text"].to_pylist()
 
 
+def extracted_by_host(spark, hosts, **settings):
+    pages = [(host, html) for host, htmls in enumerate(hosts) for html in htmls]
+    rows = [(n, f"https://site{host}.example/{n}", html) for n, (host, html) in enumerate(pages)]
+    texts = extract_main_text(spark.createDataFrame(rows, SCHEMA), **settings)
+    return [text for _, text in rows_of(texts, "page_id", "text")]
+
+
 def test_every_site_gives_its_articles_even_when_dealt_into_cohorts(spark):
     sites = [(host, layout, n) for host, layout in enumerate(LAYOUTS) for n in range(60)]
     rows = [
@@ -77,6 +87,36 @@ def test_every_site_gives_its_articles_even_when_dealt_into_cohorts(spark):
     assert rows_of(texts, "page_id", "text") == list(enumerate(expected))
 
 
+def test_rotating_adverts_are_counted_over_the_whole_host(spark):
+    sizes = [(48, 16), (49, 16), (500, 30)]
+    hosts = [[page("split by adverts", n, pool) for n in range(size)] for size, pool in sizes]
+    texts = extracted_by_host(spark, [[html for html, _ in host] for host in hosts])
+    assert texts == [article for host in hosts for _, article in host]
+
+
+def test_copies_do_not_part_the_pages_that_show_the_template(spark):
+    pages = [page("meaningless classes", n) for n in [*[1] * 300, 2]]
+    assert extracted_by_host(spark, [[html for html, _ in pages]]) == [text for _, text in pages]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1], ids=["sent", "shuffled"])
+def test_pages_of_many_layouts_share_one_template(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    pages, articles = [], []
+    for n in range(12):
+        parts = [prose((n, part), 25) for part in range(2 * n + 2)]
+        body = "".join(f"<p>{a}</p><ul><li>{b}</ul>" for a, b in zip(parts[::2], parts[1::2]))
+        pages.append(f"<div class=d><h1>Title {n}</h1>{body}<div class=i>Offer {n % 4}</div></div>")
+        articles.append(" ".join([f"Title {n}", *parts]))
+    assert extracted_by_host(spark, [pages], cohort_pages=4) == articles
+
+
+def test_cohorts_do_not_change_the_texts_of_an_irregular_host(spark):
+    chance, tokens = random.Random(1), [*SOUP, "<div class=a>", "<div class=b>", "<ul>", "y", "z"]
+    pages = ["".join(chance.choices(tokens, k=20)) for _ in range(200)]
+    assert extracted_by_host(spark, [pages], cohort_pages=3) == extracted(*pages)
+
+
 def test_only_alignment_tells_a_constant_from_content():
     (one, article), (other, _) = page("meaningless classes", 1), page("meaningless classes", 2)
     assert extracted(one, other)[0] == article

@@ -1,25 +1,44 @@
 """The main text of web pages, by wrapper induction.
 
 Pages of one host are made from the same template, so aligning their trees shows which parts are
-the site's and which are the page's own. A large host is dealt out into cohorts of a few dozen
-pages, which is evidence enough. Every page takes part, is parsed once and is shuffled once, and no
-task ever holds a whole host.
+the site's and which are the page's own. A small host is read in one task. A large one has its
+distinct layouts merged into one template, what fills each slot summed over all its pages, and the
+verdicts joined back. Every page is parsed once, and no task ever holds the pages of a large host.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.documents import url_host, whole_text
-from tillsight.llm.kernels.wrappers import extract_articles
-from tillsight.plans.joins import lookup_join
-from tillsight.plans.scratch import materialize
+from tillsight.llm.documents import small_batches, url_host, whole_text
+from tillsight.llm.kernels.templates import CONSTANT_SHARE, step_sizes
+from tillsight.llm.kernels.wrappers import (
+    extend_template,
+    extract_articles,
+    fit_layouts,
+    judge_host,
+    outline_pages,
+    read_articles,
+)
+from tillsight.plans.joins import join_suited_to, lookup_join
+from tillsight.plans.scratch import materialize, store
+from tillsight.plans.settings import set_to
 from tillsight.plans.tasks import keyed_schema, spread_by
 
 COHORT_PAGES = 48
 COHORT_BYTES = 8 * 2**20
 
+OUTLINE = """
+    content long, layout_id long, layout string,
+    fillings array<struct<
+        n_blocks long, chars long, link_chars long, has_headline boolean, has_prose boolean,
+        texts array<struct<digest long, chars long, prose long, plain_prose long>>
+    >>,
+    tree string
+"""
+TEMPLATE = "host string, template string, has_grown boolean"
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """One row per page: `page_id`, `url`, the `text` of its article and its `n_chars`.
@@ -31,6 +50,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     A null or empty page has the empty text. A page that is alone on its host, or whose URL is null
     or names no host, is read by its own markup alone. Repeated rows all get a result, and copies of
     a page count once as evidence. Other columns are ignored.
+
+    `cohort_pages` is about how many pages, or distinct layouts, are aligned at a time. It only
+    splits the work: every page is judged by the template and the counts of its whole host.
     """
     html = whole_text("html").alias("html")
     fingerprint = F.xxhash64("page_id", "url", "html")
@@ -38,10 +60,98 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     pages = pages.select("page_id", "url", html).select("*", host)
 
     load = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / COHORT_BYTES)
-    hosts = pages.groupBy("host").agg(F.ceil(load).alias("n_cohorts"))
-    dealt = lookup_join(pages, materialize(hosts.where("n_cohorts > 1")), "host", "left")
-    cohort = F.pmod(fingerprint, F.coalesce("n_cohorts", F.lit(1)))
-    cohorts = spread_by(dealt.withColumn("cohort", cohort).drop("n_cohorts"), "host", "cohort")
+    hosts = pages.groupBy("host").agg(load.alias("load"))
+    large = materialize(hosts.where("load > 1").select("host"))
+    join = join_suited_to(large)
     schema = keyed_schema(pages, ["page_id", "url"], "text string")
-    articles = cohorts.groupBy("host", "cohort").applyInArrow(extract_articles, schema)
+    small = spread_by(join(pages, large, "host", "left_anti"), "host")
+    articles = small.groupBy("host").applyInArrow(extract_articles, schema)
+    if not large.isEmpty():
+        judged = _with_verdicts(_outlines(join(pages, large, "host", "left_semi")), cohort_pages)
+        articles = articles.unionByName(judged.mapInArrow(read_articles, schema))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The parsed pages, stored by column so that counting reads none of their texts."""
+    spark, keys = pages.sparkSession, ["page_id", "url", "host"]
+    schema = keyed_schema(pages, keys, OUTLINE)
+    with small_batches(spark), set_to(spark, "spark.sql.parquet.compression.codec", "zstd"):
+        return store(pages.select(*keys, "html").mapInArrow(outline_pages, schema), "outlines")
+
+
+def _with_verdicts(outlines: DataFrame, cohort_size: int) -> DataFrame:
+    """Each page's `tree`, with its host's `verdicts` on the places of its layout."""
+    slots, templates = _align(outlines.select("host", "layout_id", "layout"), cohort_size)
+    tallies = _tally(outlines.select("host", "layout_id", "content", "fillings"), slots)
+    hosts = templates.groupBy("host").cogroup(tallies.groupBy("host"))
+    verdicts = materialize(hosts.applyInArrow(judge_host, "host string, slot int, verdict string"))
+
+    places = slots.selectExpr("host", "layout_id", "posexplode(slots) AS (place, slot)")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "verdict")))["verdict"]
+    as_json = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("verdicts")
+    by_layout = _join_in_host(places, verdicts, "slot").groupBy("host", "layout_id").agg(as_json)
+    trees = outlines.select("host", "layout_id", "page_id", "url", "tree")
+    return _join_in_host(trees, materialize(by_layout), "layout_id").drop("host", "layout_id")
+
+
+def _align(layouts: DataFrame, cohort_size: int) -> tuple[DataFrame, DataFrame]:
+    """The `slots` that each layout fills in its host's template, and those templates.
+
+    Each step merges a host's fullest misfits into its template. Cohorts then match all its layouts
+    against that same template, until every one fits.
+    """
+    layouts = materialize(layouts.distinct())
+    hosts = layouts.groupBy("host").agg(F.ceil(F.count("*") / cohort_size).alias("n_cohorts"))
+    sized = lookup_join(layouts, materialize(hosts), "host")
+    dealt = spread_by(sized.selectExpr("*", "pmod(layout_id, n_cohorts) cohort"), "host", "cohort")
+    cohorts = dealt.groupBy("host", "cohort").agg(F.collect_list("layout").alias("layouts"))
+    cohorts = materialize(cohorts)
+
+    rank = F.row_number().over(Window.partitionBy("host").orderBy(-F.length("layout"), "layout"))
+    fitted = layouts.withColumn("slots", F.lit(None).cast("array<int>"))
+    templates, sizes = layouts.selectExpr("host", "layout AS template").limit(0), step_sizes()
+    while not (misfits := fitted.where("slots IS NULL")).isEmpty():
+        fullest = misfits.select("host", "layout", rank.alias("rank"))
+        so_far = templates.selectExpr("host", "template AS layout", "0 AS rank")
+        merging = spread_by(so_far.union(fullest.where(F.col("rank") <= next(sizes))), "host")
+        templates = materialize(merging.groupBy("host").applyInArrow(extend_template, TEMPLATE))
+        grown = templates.where("has_grown")
+        settled = lookup_join(fitted, grown.select("host"), "host", "left_anti")
+        refitted = lookup_join(cohorts, grown, "host").mapInArrow(fit_layouts, fitted.schema)
+        fitted = materialize(settled.union(refitted))
+    return fitted.drop("layout"), templates
+
+
+def _tally(pages: DataFrame, slots: DataFrame) -> DataFrame:
+    """The fields of a `Tally` for each host and slot. Copies of a page count once."""
+    placed = _join_in_host(pages, slots, "layout_id").selectExpr(
+        "host", "content", "inline(arrays_zip(slots, fillings)) AS (slot, filling)"
+    )
+    once = placed.groupBy("host", "slot", "content").agg(F.min("filling").alias("filling"))
+    fillings = store(once.select("host", "slot", "filling.*"), "fillings")
+    totals = materialize(
+        fillings.groupBy("host", "slot").agg(
+            F.count("*").alias("n_pages"),
+            *(F.sum(name).alias(name) for name in ("n_blocks", "chars", "link_chars")),
+            *(F.max(name).alias(name) for name in ("has_headline", "has_prose")),
+        )
+    )
+
+    sizes = ["chars", "prose", "plain_prose"]
+    texts = fillings.selectExpr("host", "slot", "inline(texts)").groupBy("host", "slot", "digest")
+    texts = texts.agg(F.count("*").alias("n_pages"), *(F.sum(name).alias(name) for name in sizes))
+    texts = _join_in_host(texts, totals.selectExpr("host", "slot", "n_pages AS n_filled"), "slot")
+    is_common = F.col("n_pages") >= CONSTANT_SHARE * F.col("n_filled")
+    variety = texts.groupBy("host", "slot").agg(
+        F.count("*").alias("n_texts"),
+        F.sum("plain_prose").alias("plain_prose"),
+        F.collect_list(F.when(is_common, F.struct("digest", "n_pages", *sizes))).alias("common"),
+    )
+    return totals.join(variety, ["host", "slot"], "left").fillna(0, ["n_texts", "plain_prose"])
+
+
+def _join_in_host(facts: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    key = F.struct("host", column)
+    keyed = table.withColumn("key", key).drop("host", column)
+    return lookup_join(facts.withColumn("key", key), keyed, "key").drop("key")

@@ -1,156 +1,218 @@
-"""Inducing the template of a few pages of one host, and reading their articles out of it.
+"""Inducing the template of a host's pages, and reading their articles out of it.
 
-Each page's tree is aligned with the template by simple tree matching (Yang, 1991), and nodes that
-find no partner extend it. A slot of the template whose text is constant is part of the site. Of the
-slots that vary, the one with the most prose holds the article; the others hold teasers, adverts and
-comments.
+Each page's layout is aligned with the template, and nodes that find no partner extend it. A slot of
+the template whose text is constant is part of the site. Of the slots that vary, the one with the
+most prose holds the article; the others hold teasers, adverts and comments.
+
+`extract_articles` does this for a host that fits one task. A larger host takes the same steps
+apart: `outline_pages`, `extend_template`, `fit_layouts`, `judge_host` and `read_articles`.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from hashlib import blake2b
 from itertools import groupby
 
 import pyarrow as pa
 
 from tillsight.llm.kernels.dom import PROSE, Block, parse_page
-from tillsight.llm.kernels.tree_matching import Label, Siblings, match_siblings
+from tillsight.llm.kernels.templates import (
+    FILLING,
+    Filling,
+    Slot,
+    Tally,
+    TextCount,
+    Verdict,
+    align,
+    fit,
+    judge,
+    merge,
+    merge_layouts,
+    tally,
+)
+from tillsight.llm.kernels.tree_matching import Label
 
-CONSTANT_SHARE = 0.6
-LINK_LIST_SHARE = 0.7
-PAGES_PER_ROTATING_TEXT = 3
 HEADLINE_BONUS = 4
 NEVER_WRAPPERS = {"aside", "comment", "comments", "footer", "header", "hidden"}
 
 
-@dataclass(eq=False, slots=True)
-class Slot:
-    """A node of the template. A run of like siblings, such as paragraphs, fills a single slot."""
-
-    label: Label
-    children: list[Slot] = field(default_factory=list)
-    fillers: dict[int, list[Block]] = field(default_factory=lambda: defaultdict(list))
-    score: float = 0.0
-
-
 def extract_articles(pages: pa.Table) -> pa.Table:
-    """Replace the `html` of pages of one host by the `text` of their articles."""
-    trees = [_without_furniture(parse_page(html)) for html in pages["html"].to_pylist()]
-    # Copies of a page say nothing about what is constant, so only one of them is aligned.
-    contents = [" ".join(_texts(tree, set())) for tree in trees]
-    distinct = dict(sorted(zip(contents, trees), key=lambda page: page[0]))
-    wrapper = Wrapper(list(distinct.values()))
-    articles = {content: wrapper.article(tree) for content, tree in distinct.items()}
-    texts = pa.array([articles[content] for content in contents], pa.string())
-    return pages.select(["page_id", "url"]).append_column("text", texts)
-
-
-class Wrapper:
-    """The template of some pages, and which of their blocks belong to it."""
-
-    def __init__(self, pages: list[Block]):
-        self._slot_of: dict[Block, Slot] = {}
-        self._template: set[Block] = set()
-        root = Slot(("body", ""))
-        for number, page in enumerate(pages):
-            self._merge(root, page, number)
-        self._find_constants(root, len(pages))
-        self._score(root)
-
-    def article(self, page: Block) -> str:
-        """The varying text of the page's best slot, with its headline and like-styled siblings."""
-        path = max(self._paths([page]), key=self._rank)
-        articles = [block for block in path if block.tag == "article"]
-        region = articles[-1:] or _surroundings(path)
-        # If nothing varies here, the host's pages are near copies and the constants are content.
-        left_out = self._template if self._slot_of[path[-1]].score or not articles else set()
-        if articles:
-            left_out = left_out - set(_headlines(articles[-1]))
-        return " ".join(text for block in region for text in _texts(block, left_out))
-
-    def _merge(self, slot: Slot, block: Block, page: int) -> None:
-        self._slot_of[block] = slot
-        slot.fillers[page].append(block)
-        runs = _runs(block)
-        partner = dict(match_siblings(_run_shapes(runs), _slot_shapes(slot.children)))
-        merged, taken = [], 0
-        for number, run in enumerate(runs):
-            if number in partner:
-                merged += slot.children[taken : partner[number] + 1]
-                taken = partner[number] + 1
-            else:
-                merged.append(Slot(_label(run[0])))
-            for child in run:
-                self._merge(merged[-1], child, page)
-        slot.children = merged + slot.children[taken:]
-
-    def _find_constants(self, slot: Slot, n_pages: int) -> None:
-        blocks = [block for run in slot.fillers.values() for block in run]
-        chars = sum(block.chars for block in blocks)
-        if slot.children:
-            for child in slot.children:
-                self._find_constants(child, n_pages)
-            is_links = sum(block.link_chars for block in blocks) > LINK_LIST_SHARE * chars
-            if is_links and not any(block.has_headline or _has_prose(block) for block in blocks):
-                self._template.update(blocks)
-            for child in slot.children:
-                self._find_rotating(child, chars)
-            return
-        pages_with = Counter(t for run in slot.fillers.values() for t in {b.text for b in run})
-        # A sentence that a few articles share is not the site's, so a run needs stronger evidence.
-        is_run = len(blocks) > len(slot.fillers)
-        enough = max(4, 0.9 * n_pages) if is_run else max(2, CONSTANT_SHARE * len(slot.fillers))
-        constants = [block for block in blocks if pages_with[block.text] >= enough]
-        if not is_run or 2 * sum(block.chars for block in constants) < chars:
-            self._template.update(constants)
-
-    def _find_rotating(self, slot: Slot, chars_around: int) -> None:
-        """A small box that takes turns with a few texts, as adverts do, is the site's as well."""
-        blocks = [block for run in slot.fillers.values() for block in run]
-        is_box = slot.label[1] and not any(block.has_headline for block in blocks)
-        if is_box and 2 * sum(block.chars for block in blocks) < chars_around:
-            texts = {tuple(_texts(block, set())) for block in blocks}
-            if len(texts) * PAGES_PER_ROTATING_TEXT <= len(slot.fillers):
-                self._template.update(blocks)
-
-    def _score(self, slot: Slot) -> None:
-        """Score a slot by the mean amount of varying prose directly in the blocks that fill it."""
-        blocks = [block for run in slot.fillers.values() for block in run]
-        parts = (part for block in blocks for part in block.children if _is_paragraph(part))
-        slot.score = sum(self._varying_chars(p) for p in parts if p.tag != "h1") / len(blocks)
-        for child in slot.children:
-            self._score(child)
-
-    def _varying_chars(self, block: Block) -> int:
-        if block in self._template:
-            return 0
-        if block.text:
-            return block.chars - block.link_chars
-        return sum(map(self._varying_chars, block.children))
-
-    def _paths(self, path: list[Block]) -> Iterator[list[Block]]:
-        yield path
-        for child in path[-1].children:
-            if child.tag and (child.tag not in PROSE or child.has_headline and child.tag != "h1"):
-                yield from self._paths([*path, child])
-
-    def _rank(self, path: list[Block]) -> tuple[bool, float]:
-        in_article = any(block.tag == "article" and block.has_headline for block in path)
-        marked = any(block.tag in ("article", "main") for block in path)
-        headed = any(block.has_headline for block in path[-2:] if block is not path[0])
-        has_own_headline = any(child.tag == "h1" for child in path[-1].children)
-        bonus = HEADLINE_BONUS ** (marked + headed + has_own_headline / 2)
-        return in_article, (self._slot_of[path[-1]].score + 1) * bonus
-
-
-def _slot_shapes(slots: list[Slot]) -> Siblings:
-    return tuple((slot.label, _slot_shapes(slot.children)) for slot in slots)
-
-
-def _run_shapes(runs: list[list[Block]]) -> Siblings:
-    return tuple((_label(run[0]), _run_shapes(_runs(run[0]))) for run in runs)
+    """Replace the `html` of all pages of one host by the `text` of their articles."""
+    parsed = [Page(html) for html in pages["html"].to_pylist()]
+    template, slots = align({page.layout for page in parsed})
+    fillings = (
+        (slot, page.content, filling)
+        for page in parsed
+        for slot, filling in zip(slots[page.layout], page.fillings())
+    )
+    verdicts = judge(template, tally(fillings))
+    texts = []
+    for page in parsed:
+        filled = zip(slots[page.layout], page.places)
+        verdict_of = {block: verdicts[slot] for slot, place in filled for block in place.fillers}
+        texts.append(_article(page.tree, verdict_of))
+    return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each page's `html` by its layout, what fills that, and its parsed tree."""
+    columns = {
+        "content": pa.int64(),
+        "layout_id": pa.int64(),
+        "layout": pa.string(),
+        "fillings": pa.list_(FILLING),
+        "tree": pa.string(),
+    }
+    for batch in batches:
+        pages = (Page(html.as_py()) for html in batch["html"])
+        rows = [(p.content, _digest(p.layout), p.layout, p.fillings(), p.packed()) for p in pages]
+        outlines = batch.drop_columns("html")
+        for n, (name, kind) in enumerate(columns.items()):
+            outlines = outlines.append_column(name, pa.array([row[n] for row in rows], kind))
+        yield outlines
+
+
+def extend_template(layouts: pa.Table) -> pa.Table:
+    """Merge a host's layouts in order of `rank`. Its template so far, if any, has rank 0."""
+    layouts = layouts.sort_by("rank")
+    template = merge_layouts(layout.as_py() for layout in layouts["layout"])
+    has_grown = layouts["rank"][-1].as_py() > 0
+    return pa.table({"host": layouts["host"][:1], "template": [template], "has_grown": [has_grown]})
+
+
+def fit_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each of a cohort's `layouts`, with its `slots` in the `template` if it fits."""
+    for batch in batches:
+        for host, template, cohort in zip(batch["host"], batch["template"], batch["layouts"]):
+            layouts = cohort.as_py()
+            yield pa.record_batch(
+                {
+                    "host": pa.repeat(host, len(layouts)),
+                    "layout_id": pa.array(map(_digest, layouts), pa.int64()),
+                    "layout": layouts,
+                    "slots": pa.array(fit(template.as_py(), layouts), pa.list_(pa.int32())),
+                }
+            )
+
+
+def judge_host(template: pa.Table, counts: pa.Table) -> pa.Table:
+    """The `verdict` on each slot of a host's template, from one row of counts for each."""
+    tallies = {}
+    for row in counts.select(["slot", *Tally._fields]).to_pylist():
+        slot, common = row.pop("slot"), row.pop("common") or []
+        tallies[slot] = Tally(**row, common=[TextCount(**text) for text in common])
+    verdicts = judge(template["template"][0].as_py(), tallies)
+    packed = pa.array([json.dumps(verdicts[slot]) for slot in tallies], pa.string())
+    return counts.select(["host", "slot"]).append_column("verdict", packed)
+
+
+def read_articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each page's `tree`, and the `verdicts` on its layout, by its article's `text`."""
+    for batch in batches:
+        pages = zip(batch["tree"], batch["verdicts"])
+        texts = [_article(*_unpacked(tree.as_py(), verdicts.as_py())) for tree, verdicts in pages]
+        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+class Page:
+    """A parsed page. Its layout is the template of this page alone, and copies share `content`."""
+
+    def __init__(self, html: str):
+        self.tree = _without_furniture(parse_page(html))
+        self.content = _digest(" ".join(_texts(self.tree, set())))
+        root = _own_template(self.tree)
+        self.layout = root.layout()
+        self.places = list(root.walk())
+
+    def fillings(self) -> list[Filling]:
+        """What the page puts into each place of its layout."""
+        blocks = (block for place in self.places for block in place.fillers)
+        plain = {text for block in blocks if _is_plain(block) for text in block.children}
+        return [_filling(place, plain) for place in self.places]
+
+    def packed(self) -> str:
+        """The tree as JSON, each block with its place in the layout."""
+        place_of = {block: n for n, place in enumerate(self.places) for block in place.fillers}
+
+        def pack(b: Block) -> tuple:
+            fields = b.tag, b.style, b.text, b.chars, b.link_chars, b.has_headline
+            return place_of[b], [pack(child) for child in b.children], *fields
+
+        return json.dumps(pack(self.tree), ensure_ascii=False, separators=(",", ":"))
+
+
+def _unpacked(tree: str, verdicts: str) -> tuple[Block, dict[Block, Verdict]]:
+    by_place = [Verdict(*verdict) for verdict in json.loads(verdicts)]
+    verdict_of = {}
+
+    def unpack(place: int, children: list, tag: str, style: str, *rest: object) -> Block:
+        block = Block(tag, style, set(), [unpack(*child) for child in children], *rest)
+        verdict_of[block] = by_place[place]
+        return block
+
+    return unpack(*json.loads(tree)), verdict_of
+
+
+def _own_template(block: Block) -> Slot:
+    children = [merge(map(_own_template, run)) for run in _runs(block)] if block.children else []
+    return Slot(_label(block), children, [block])
+
+
+def _filling(place: Slot, plain: set[Block]) -> Filling:
+    blocks, sizes = place.fillers, {}
+    # Paragraphs are never boxes, and their texts are counted in the places below them.
+    for block in blocks if place.label != ("flow", "") else ():
+        digest = _digest(block.text or "\n".join(_texts(block, set())))
+        chars, prose, plain_prose = sizes.get(digest, (0, 0, 0))
+        own = block.chars - block.link_chars
+        sizes[digest] = chars + block.chars, prose + own, plain_prose + own * (block in plain)
+    return Filling(
+        n_blocks=len(blocks),
+        chars=sum(block.chars for block in blocks),
+        link_chars=sum(block.link_chars for block in blocks),
+        has_headline=any(block.has_headline for block in blocks),
+        has_prose=any(map(_has_prose, blocks)),
+        texts=[(digest, *size) for digest, size in sizes.items()],
+    )
+
+
+def _article(page: Block, verdict_of: dict[Block, Verdict]) -> str:
+    """The varying text of the page's best slot, with its headline and like-styled siblings."""
+    path = max(_paths([page]), key=lambda path: _rank(path, verdict_of[path[-1]].score))
+    articles = [block for block in path if block.tag == "article"]
+    region = articles[-1:] or _surroundings(path)
+    template = {
+        block
+        for block, verdict in verdict_of.items()
+        if verdict.is_template or (verdict.constants and _digest(block.text) in verdict.constants)
+    }
+    # If nothing varies here, the host's pages are near copies and the constants are content.
+    left_out = template if verdict_of[path[-1]].score or not articles else set()
+    if articles:
+        left_out = left_out - set(_headlines(articles[-1]))
+    return " ".join(text for block in region for text in _texts(block, left_out))
+
+
+def _paths(path: list[Block]) -> Iterator[list[Block]]:
+    yield path
+    for child in path[-1].children:
+        if child.tag and (child.tag not in PROSE or child.has_headline and child.tag != "h1"):
+            yield from _paths([*path, child])
+
+
+def _rank(path: list[Block], score: float) -> tuple[bool, float]:
+    in_article = any(block.tag == "article" and block.has_headline for block in path)
+    marked = any(block.tag in ("article", "main") for block in path)
+    headed = any(block.has_headline for block in path[-2:] if block is not path[0])
+    has_own_headline = any(child.tag == "h1" for child in path[-1].children)
+    bonus = HEADLINE_BONUS ** (marked + headed + has_own_headline / 2)
+    return in_article, (score + 1) * bonus
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def _label(block: Block) -> Label:
@@ -216,8 +278,11 @@ def _surroundings(path: list[Block]) -> list[Block]:
 
 
 def _is_paragraph(block: Block) -> bool:
-    is_plain = block.tag == "div" and not block.style and not any(c.tag for c in block.children)
-    return not block.tag or block.tag in PROSE or is_plain
+    return not block.tag or block.tag in PROSE or _is_plain(block)
+
+
+def _is_plain(block: Block) -> bool:
+    return block.tag == "div" and not block.style and not any(c.tag for c in block.children)
 
 
 def _has_prose(block: Block) -> bool:
