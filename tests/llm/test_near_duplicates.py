@@ -19,13 +19,17 @@ def all_pairs_classes(texts):
     def shingles(words):
         return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
 
+    def similar(one, other):
+        return (one & other).total() >= 0.8 * (one | other).total()
+
     tf = {text: shingles(text.split()) for text in texts}
     df = Counter(shingle for counts in tf.values() for shingle in counts)
     idf = {shingle: 1 + math.log((1 + len(tf)) / (1 + n)) for shingle, n in df.items()}
-    sets = [Counter({s: n * idf[s] for s, n in tf[text].items()}) for text in texts]
+    weighted = [Counter({s: n * idf[s] for s, n in tf[text].items()}) for text in texts]
+    even = [Counter(set(tf[text])) for text in texts]
     label = list(range(len(texts)))
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if label[a] != label[b] and (one & other).total() >= 0.8 * (one | other).total():
+    for a, b in combinations(range(len(texts)), 2):
+        if label[a] != label[b] and any(similar(sets[a], sets[b]) for sets in (weighted, even)):
             low, high = sorted((label[a], label[b]))
             label = [low if value == high else value for value in label]
     return list(enumerate(label))
@@ -73,7 +77,45 @@ def test_large_groups_are_settled_without_comparing_their_pairs(spark, monkeypat
 
     monkeypatch.setattr(band_links, "_verified", counting)
     classes = near_duplicate_classes(documents(spark, enumerate(texts)))
-    assert Counter(rows_of(classes, "class_size")) == {(1500,): 1500, (1,): 1500}
+    assert Counter(rows_of(classes, "class_size")) == {(1500,): 3000}
+    assert sum(n_shipped) < 1.1 * len(texts)
+
+
+@pytest.mark.parametrize("n_copies", [2, 300])
+def test_near_copies_are_found_however_many_there_are(spark, n_copies):
+    draw, original = random.Random(0), prose("original", 150)
+    copies = [edited(original, draw.sample(range(150), 3), f"v{n % 9}x") for n in range(n_copies)]
+    texts = [original, *copies, *(prose(n, 40) for n in range(50))]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    expected = [(n, 0 if n <= n_copies else n) for n in range(len(texts))]
+    assert rows_of(classes, "doc_id", "class_id") == expected
+
+
+def test_boilerplate_does_not_hide_a_copy(spark):
+    article, notice = prose("article", 100), prose("notice", 50)
+    texts = [article, f"{article} {notice}", *(f"{prose(n, 40)} {notice}" for n in range(100))]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert rows_of(classes.where("class_size > 1"), "doc_id", "class_id") == [(0, 0), (1, 0)]
+
+
+def test_a_common_refrain_does_not_tie_different_texts_together(spark):
+    texts = [prose(n, 40) + " and again" * 200 for n in range(100)]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert rows_of(classes, "class_size") == [(1,)] * 100
+
+
+def test_pages_with_enough_words_of_their_own_stay_apart_uncompared(spark, monkeypatch):
+    form = prose("form", 150)
+    texts = [edited(form, [30, 60, 90, 120], f"name{n}x") for n in range(1500)]
+    verify, n_shipped = band_links._verified, []
+
+    def counting(tiles, *settings):
+        n_shipped.append(tiles.count())
+        return verify(tiles, *settings)
+
+    monkeypatch.setattr(band_links, "_verified", counting)
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert Counter(rows_of(classes, "class_size")) == {(1,): 1500}
     assert sum(n_shipped) < 1.1 * len(texts)
 
 

@@ -26,8 +26,9 @@ TEXT_BYTES = 8 * 2**10
 def link_within_bands(sets: DataFrame, threshold: float) -> DataFrame:
     """The `label` of the connected group of each `key` that has a similar partner."""
     cost = (F.length("shingles") + F.length("weights") + TEXT_BYTES).alias("cost")
-    members = sets.select("key", "rarity", "is_loner", cost, "bands")
-    members = members.withColumn("band", F.explode("bands")).drop("bands")
+    bands = F.arrays_zip(F.col("bands").alias("band"), "is_loner").alias("bands")
+    members = sets.select("key", "rarity", cost, bands)
+    members = members.select("key", "rarity", "cost", F.inline("bands"))
     leader = F.min(F.struct("rarity", "key")).alias("leader")
     buckets = members.groupBy("band").agg(leader, F.count("*").alias("size")).where("size > 1")
     members = materialize(lookup_join(members, materialize(buckets.drop("size")), "band"))

@@ -65,9 +65,11 @@ def profile_rows(
     for batch in shingled(batches, width):
         entries, numbers = common.find(batch.shingle)
         offsets = np.searchsorted(batch.row[entries], np.arange(len(batch.rows) + 1))
+        n_distinct = np.bincount(batch.row, minlength=len(batch.rows))
         yield (
             batch.rows.drop_columns("text")
             .append_column("size", pa.array(batch.size))
+            .append_column("n_distinct", pa.array(n_distinct))
             .append_column("common", as_lists(numbers.astype(np.int32), offsets))
             .append_column("common_tf", as_lists(batch.tf[entries], offsets))
         )

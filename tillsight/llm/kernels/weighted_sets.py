@@ -2,12 +2,14 @@
 
 A shingle that only one text holds adds to every union and to no intersection. All such shingles of
 a text are therefore merged into one element, which leaves each weighted Jaccard similarity exact.
+
+Each set is sampled and compared under two weightings: by TF-IDF, and evenly, with 1 for each
+distinct shingle, which does not depend on how many copies of the text there are.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,35 +52,46 @@ def build_sets(
 ) -> pa.Table:
     """The set and the band hashes of each text that shares enough weight to have a partner.
 
-    A text `is_loner` if it has too much weight of its own to match another such text.
+    A text `is_loner` in a band if, under that band's weighting, it has too much weight of its own
+    to match another such text.
     """
     keys, first_row = np.unique(profiles["key"].to_numpy(), return_index=True)
     profiles = profiles.take(first_row)
     text, shingle, tf, df = _shared_shingles(keys, profiles, shared, weighting)
-    weight = tf * weighting.idf(df)
-    size = profiles["size"].to_numpy()
-    own_weight = (size - np.bincount(text, tf, len(keys))) * weighting.idf(1)
-    total = own_weight + np.bincount(text, weight, len(keys))
+    size, n_distinct = profiles["size"].to_numpy(), profiles["n_distinct"].to_numpy()
+    n_shared = np.bincount(text, minlength=len(keys))
+    weight = tf * weighting.idf(df), np.ones(len(tf), np.int8)
+    shared_weight = np.column_stack([np.bincount(text, values, len(keys)) for values in weight])
+    own_tf = size - np.bincount(text, tf, len(keys))
+    own_weight = np.column_stack([own_tf * weighting.idf(1), n_distinct - n_shared])
+    total = own_weight + shared_weight
 
     least = threshold - ROUNDING
-    eligible = total - own_weight >= least * total
-    shingle, weight = shingle[eligible[text]], weight[eligible[text]]
-    offsets = offsets_of(np.bincount(text, minlength=len(keys))[eligible])
-    bands = np.empty((len(offsets) - 1, n_bands), np.int64)
-    for row, (n, (start, stop)) in enumerate(zip(np.flatnonzero(eligible), pairwise(offsets))):
-        elements = np.append(shingle[start:stop], keys[n])
-        weights = np.append(weight[start:stop], own_weight[n])
+    sampled = shared_weight >= least * total
+    is_loner = shared_weight < least * (total + own_weight)
+    starts = offsets_of(n_shared)
+    bands = np.empty((sampled.sum(), n_bands), np.int64)
+    for row, (n, by) in enumerate(np.argwhere(sampled)):
+        entries = slice(starts[n], starts[n + 1])
+        # Each weighting samples elements of its own, so that the two never share a band.
+        elements = np.append(shingle[entries], keys[n]) ^ by
+        weights = np.append(weight[by][entries], own_weight[n, by])
         samples = weighted_samples(elements[weights > 0], weights[weights > 0], n_bands * band_rows)
         bands[row] = window_hashes(samples, band_rows)[::band_rows]
+
+    eligible = sampled.any(axis=1)
+    kept, offsets = eligible[text], offsets_of(n_shared[eligible])
+    band_offsets = n_bands * offsets_of(sampled.sum(axis=1)[eligible])
     return pa.table(
         {
             "key": keys[eligible],
-            "rarity": (total / size)[eligible],
-            "is_loner": (total - own_weight < least * (total + own_weight))[eligible],
-            "bands": as_lists(bands.ravel(), n_bands * np.arange(len(offsets))),
-            "total": total[eligible],
-            "shingles": as_binary(shingle, offsets),
-            "weights": as_binary(weight, offsets),
+            "rarity": (total[:, 0] / size)[eligible],
+            "is_loner": as_lists(np.repeat(is_loner[sampled], n_bands), band_offsets),
+            "bands": as_lists(bands.ravel(), band_offsets),
+            "total": total[eligible, 0],
+            "n_distinct": n_distinct[eligible],
+            "shingles": as_binary(shingle[kept], offsets),
+            "weights": as_binary(weight[0][kept], offsets),
         }
     )
 
@@ -113,16 +126,31 @@ def link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     Texts that are already connected are not compared, so a tile yields at most a spanning forest.
     """
     shingles, offsets = from_binary(tile["shingles"], np.int64)
-    weights, _ = from_binary(tile["weights"], np.float64)
-    distinct, column = np.unique(shingles, return_inverse=True)
-    lengths, total = np.diff(offsets), tile["total"].to_numpy()
+    _, column = np.unique(shingles, return_inverse=True)
+    label, links = tile["label"].to_numpy().copy(), []
+    tf_idf, _ = from_binary(tile["weights"], np.float64)
+    for weights, total in (np.ones(len(shingles)), "n_distinct"), (tf_idf, "total"):
+        links += _link(tile, label, column, offsets, weights, tile[total].to_numpy(), threshold)
+    return pa.table([*np.array(links, np.int64).reshape(-1, 2).T], ["a", "b"])
+
+
+def _link(
+    tile: pa.Table,
+    label: np.ndarray,
+    column: np.ndarray,
+    offsets: np.ndarray,
+    weights: np.ndarray,
+    total: np.ndarray,
+    threshold: float,
+) -> list[tuple[int, int]]:
+    """The links under one weighting. Linked texts get the same `label`, in place."""
+    lengths, waiting = np.diff(offsets), tile["answers"].to_numpy().copy()
     shared = np.add.reduceat(weights, offsets[:-1])
-    label, waiting = tile["label"].to_numpy().copy(), tile["answers"].to_numpy().copy()
 
     def similar(overlap: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
         return others[overlap >= (threshold - ROUNDING) * (total[one] + total[others] - overlap)]
 
-    links, own_weights = [], np.zeros(len(distinct))
+    links, own_weights = [], np.zeros(column.max() + 1)
     for one in np.flatnonzero(tile["asks"]):
         waiting[one] = False
         others = np.flatnonzero(waiting & (label != label[one]))
@@ -136,7 +164,7 @@ def link_tile(tile: pa.Table, threshold: float) -> pa.Table:
         for other in np.unique(label[similar(overlap, one, others)]):
             links.append((label[one], other))
             label[label == other] = label[one]
-    return pa.table([*np.array(links, np.int64).reshape(-1, 2).T], ["a", "b"])
+    return links
 
 
 def _shared_shingles(

@@ -1,9 +1,13 @@
 """Near-duplicate classes by weighted MinHash over TF-IDF word shingles.
 
-Weighting lets the shingles of boilerplate count for less than those of a text's own content. The
-steps are: count the texts that hold each shingle; sample each text's weighted set; cut the samples
-into bands; compare texts that share a band exactly; and take the connected components. The texts
-themselves are never shuffled. Texts and shingles are identified by 64-bit hashes.
+Weighting lets the shingles of boilerplate count for less than those of a text's own content. But a
+text with many near copies looks like boilerplate itself, and a few edits would outweigh all that
+the copies share. So texts are also sampled and compared with even weights on their distinct
+shingles, and the greater of the two similarities counts.
+
+The steps are: count the texts that hold each shingle; sample each text's weighted sets; cut the
+samples into bands; compare texts that share a band exactly; and take the connected components. The
+texts themselves are never shuffled. Texts and shingles are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -48,8 +52,8 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity = Similarity()
     """One row per input row: `doc_id`, `class_id`, `class_size`, and whether it `is_first`.
 
     Two texts are linked if the weighted Jaccard similarity of their shingles reaches the threshold,
-    ignoring case, punctuation and spacing. A class is a connected group, named by its smallest id.
-    Document frequencies cover all documents and count exact copies once.
+    by TF-IDF or evenly, ignoring case, punctuation and spacing. A class is a connected group,
+    named by its smallest id. Document frequencies cover all documents and count exact copies once.
 
     A text with fewer words than a shingle is a single shingle. One without any word matches only
     its exact copies, and null is the same as empty. A null id comes last. Repeated rows fare alike.
@@ -99,7 +103,7 @@ def _weighted_sets(texts: DataFrame, rule: Similarity) -> tuple[DataFrame, DataF
     """A narrow row for every document, and the sampled set of every text that may have a link."""
     spark, width = texts.sparkSession, rule.shingle_words
     common = _common_shingles(texts, width)
-    columns = "key long, size long, common array<int>, common_tf array<int>"
+    columns = "key long, size long, n_distinct long, common array<int>, common_tf array<int>"
     profiles = texts.mapInArrow(
         lambda batches: profile_rows(batches, width, common),
         keyed_schema(texts, ["doc_id"], columns),
@@ -123,8 +127,8 @@ def _weighted_sets(texts: DataFrame, rule: Similarity) -> tuple[DataFrame, DataF
     settings = rule.threshold, rule.n_bands, rule.band_rows
     sets = own.cogroup(others).applyInArrow(
         lambda left, right: build_sets(left, right, weighting, *settings),
-        "key long, rarity double, is_loner boolean, bands array<long>,"
-        " total double, shingles binary, weights binary",
+        "key long, rarity double, is_loner array<boolean>, bands array<long>,"
+        " total double, n_distinct long, shingles binary, weights binary",
     )
     with shuffles_released(spark):
         return profiles, store(sets, "weighted-sets")
