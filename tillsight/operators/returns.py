@@ -16,11 +16,12 @@ from tillsight.operators.cleaning import (
     is_cancellation,
     is_positive,
 )
-from tillsight.operators.rfm import customer_features
+from tillsight.operators.rfm import INVOICE, customer_features
 from tillsight.plans.asof import with_latest_event
 from tillsight.plans.joins import lookup_join
-from tillsight.plans.ranking import with_running_totals
-from tillsight.plans.scratch import materialize
+from tillsight.plans.ranking import with_earlier_total
+from tillsight.plans.scratch import store
+from tillsight.plans.screening import screen
 
 CANCELLATION = ["invoice_no", "customer_id", "description", "invoice_ts", "cancelled_quantity"]
 OWNED = ["customer_id", "description"]
@@ -36,12 +37,12 @@ def match_cancellations(raw: DataFrame) -> DataFrame:
     normal = {"customer_id": customer_number(), "cancelled_quantity": F.abs("quantity")}
     cancellations = raw.where(counted & has_customer()).withColumns(normal)
     # Repeats travel as one row with a count, and are told apart again at the end.
-    cancellations = materialize(cancellations.groupBy(CANCELLATION).count())
+    cancellations = store(cancellations.groupBy(CANCELLATION).count(), "cancellations")
     is_complete = F.isnotnull("description") & F.isnotnull("invoice_ts")
     complete = cancellations.where(is_complete)
 
     events = _purchases_of(complete, clean_lines(raw))
-    matched = materialize(with_latest_event(complete, events, OWNED, F.col("invoice_ts")))
+    matched = store(with_latest_event(complete, events, OWNED, F.col("invoice_ts")), "matches")
     rows = _with_units_taken(matched).unionByName(cancellations.where(~is_complete), True)
     rows = rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
     left = F.expr("coalesce(event.units - taken - repeat * cancelled_quantity, 0)")
@@ -66,16 +67,18 @@ def return_rates(lines: DataFrame, matches: DataFrame) -> DataFrame:
 
 def kept_features(lines: DataFrame, matches: DataFrame) -> DataFrame:
     """The customer features without wholly returned purchases, and net of other returned value."""
-    returns = materialize(
-        having(matches, "purchase_ts")
-        .groupBy(_purchase(F.col("purchase_ts")))
-        .agg(
-            (F.sum("returned_quantity") == F.max("purchase_quantity")).alias("is_whole"),
-            F.sum("returned_value").alias("refund"),
-        )
+    by_purchase = having(matches, "purchase_ts").groupBy(_purchase(F.col("purchase_ts")))
+    returns = by_purchase.agg(
+        (F.sum("returned_quantity") == F.max("purchase_quantity")).alias("is_whole"),
+        F.sum("returned_value").alias("refund"),
     )
-    keyed = lines.select("*", _purchase(F.col("invoice_ts")))
-    kept = lookup_join(keyed, returns.where("is_whole").select("purchase"), "purchase", "left_anti")
+    returns = store(returns, "refunds")
+    whole = returns.where("is_whole").select("purchase")
+    keyed = lines.select(*INVOICE, "invoice_ts", "line_total", _purchase(F.col("invoice_ts")))
+    digest = F.xxhash64("purchase")
+    suspects, others = screen(keyed, digest, whole.select(digest))
+    cleared = lookup_join(store(suspects, "suspects"), whole, "purchase", "left_anti")
+    kept = others.unionByName(cleared)
     partly = returns.where("NOT is_whole").groupBy("purchase.customer_id")
     refunds = partly.agg(F.sum("refund").alias("refund"))
     features = customer_features(kept).join(refunds, "customer_id", "left")
@@ -87,22 +90,17 @@ def _purchase(time: Column) -> Column:
 
 
 def _purchases_of(cancellations: DataFrame, lines: DataFrame) -> DataFrame:
-    """The purchases of just those products that their customer has cancelled at some time."""
-    owned = F.struct(*OWNED).alias("owned")
-    wanted = materialize(cancellations.select(owned).distinct())
-    dated = having(lines, "invoice_ts").select(owned, "invoice_ts", "quantity", "line_total")
-    purchases = lookup_join(dated, wanted, "owned", "left_semi").groupBy("owned", "invoice_ts")
+    """The purchases of products that their customer has cancelled at some time, and few others."""
+    digest = F.xxhash64(*OWNED)
+    wanted, _ = screen(having(lines, *OWNED, "invoice_ts"), digest, cancellations.select(digest))
+    purchases = wanted.groupBy(*OWNED, "invoice_ts")
     totals = F.sum("quantity").alias("units"), F.sum("line_total").alias("value")
-    return purchases.agg(F.struct("invoice_ts", *totals).alias("event")).select("owned.*", "event")
+    return purchases.agg(F.struct("invoice_ts", *totals).alias("event")).select(*OWNED, "event")
 
 
 def _with_units_taken(matched: DataFrame) -> DataFrame:
     """Add the units that earlier cancellations have `taken` of the same purchase."""
     units = F.col("cancelled_quantity") * F.col("count")
     keyed = matched.select("*", _purchase(F.col("event.invoice_ts")))
-    order = ["purchase", "invoice_ts", "invoice_no", "cancelled_quantity"]
-    queued = with_running_totals(keyed, order, end=units).withColumn("start", F.col("end") - units)
-    queued = materialize(queued)
-    firsts = materialize(queued.groupBy("purchase").agg(F.min("start").alias("first")))
-    joined = lookup_join(queued, firsts, "purchase")
-    return joined.select(*matched.columns, (F.col("start") - F.col("first")).alias("taken"))
+    order = ["invoice_ts", "invoice_no", "cancelled_quantity"]
+    return with_earlier_total(keyed, ["purchase"], order, units, "taken").drop("purchase")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.plans.scratch import materialize
+from tillsight.plans.scratch import store
 
 
 def with_latest_event(
@@ -27,7 +27,7 @@ def with_latest_event(
     asked = probes.withColumns({"_time": before, "_is_probe": F.lit(True)})
     offered = events.select(*keys, "event", time.alias("_time"), F.lit(False).alias("_is_probe"))
     rows = asked.unionByName(offered, allowMissingColumns=True)
-    rows = materialize(rows.withColumn("_day", F.col("_time").cast("date")))
+    rows = store(rows, "timeline").withColumn("_day", F.col("_time").cast("date"))
 
     earlier_days = Window.partitionBy(*keys).orderBy("_day")
     earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.plans.scratch import materialize
+from tillsight.plans.scratch import materialize, store
 
 Order = Sequence[Column | str]
 
@@ -64,6 +64,23 @@ def with_running_totals(frame: DataFrame, order: Order, **values: Column) -> Dat
     return summed.drop("_range", "_offset")
 
 
+def with_earlier_total(
+    frame: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    """Add the sum of a positive `value` over the rows of the same group that come before a row.
+
+    A large group is summed by many tasks. The keys may not be null.
+    """
+    ranged = frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = store(ranged, "ranges")
+    offsets = _split_groups(ranged.select(*keys, "_range", value.alias("count")), keys).drop("n")
+    earlier = Window.partitionBy(*keys, "_range").orderBy(*order)
+    in_range = F.sum(value).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    total = F.coalesce(in_range, F.lit(0)) + F.coalesce("_offset", F.lit(0))
+    pieces = ranged.join(F.broadcast(offsets), [*keys, "_range"], "left")
+    return pieces.select(*frame.columns, total.alias(name))
+
+
 def order_statistics(
     frame: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]
 ) -> DataFrame:
