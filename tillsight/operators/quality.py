@@ -19,6 +19,7 @@ from tillsight.operators.cleaning import (
     is_purchase,
 )
 from tillsight.plans.components import connected_components
+from tillsight.plans.grouping import repeated_groups
 from tillsight.plans.joins import lookup_join
 from tillsight.plans.ranking import order_statistics
 from tillsight.plans.scratch import materialize
@@ -62,12 +63,12 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
     """The lines that occur more than once, with how often and when they landed."""
-    groups = raw.groupBy(*SOURCE_COLUMNS).agg(
-        F.count("*").alias("n_copies"),
+    return repeated_groups(
+        raw.select(*SOURCE_COLUMNS, "loaded_at"),
+        list(SOURCE_COLUMNS),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return groups.where(F.col("n_copies") > 1)
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
