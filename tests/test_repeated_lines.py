@@ -41,3 +41,9 @@ def test_duplicates_are_listed_by_tasks_of_bounded_size(raw, groups_per_task):
     copies = rows_of(quality.duplicate_lines(raw), "invoice_no", "n_copies")
     assert copies == sorted([("C1", 1000), *((str(n), 2) for n in range(500))])
     assert max(groups_per_task) <= TASK_ROWS
+
+
+def test_duplicates_are_counted_by_tasks_of_bounded_size(raw, groups_per_task):
+    failing = {name: n_rows for name, n_rows in rows_of(quality.quality_report(raw)) if n_rows}
+    assert failing == {"all_rows": 5502, "any_missing": 2, "cancelled": 1000, "duplicate": 1499}
+    assert max(groups_per_task) <= TASK_ROWS

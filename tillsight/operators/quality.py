@@ -43,7 +43,7 @@ def column_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
-    """How many raw lines fail each check. The checks are independent and share one scan."""
+    """How many raw lines fail each check. The checks are independent."""
     checks = {
         "all_rows": F.lit(True),
         "any_missing": F.greatest(*map(F.isnull, SOURCE_COLUMNS)),
@@ -53,12 +53,10 @@ def quality_report(raw: DataFrame) -> DataFrame:
         "non_positive_quantity": F.col("quantity") <= 0,
         "non_positive_price": F.col("unit_price") <= 0,
     }
-    copies = F.col("count")
-    failing = {name: F.when(check, copies) for name, check in checks.items()}
-    failing["duplicate"] = copies - 1
-    sums = [F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in failing.items()]
-    totals = raw.groupBy(*SOURCE_COLUMNS).count().agg(*sums)
-    return totals.unpivot([], list(failing), "check_name", "n_rows")
+    failing = raw.agg(*(F.count_if(check).alias(name) for name, check in checks.items()))
+    repeated = repeated_groups(raw.select(*SOURCE_COLUMNS), list(SOURCE_COLUMNS))
+    surplus = repeated.selectExpr("'duplicate'", "coalesce(sum(n_copies - 1), 0)")
+    return failing.unpivot([], list(checks), "check_name", "n_rows").union(surplus)
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
